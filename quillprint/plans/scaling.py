@@ -1,0 +1,29 @@
+"""Nearest-centroid prediction with every feature scaled to the same spread."""
+
+from pyspark.sql import DataFrame
+
+from quillprint.columns import FEATURES
+from quillprint.functions.numbers import UNITS_PER_ONE
+from quillprint.operators import centroids
+from quillprint.operators.diagnostics import feature_separation
+from quillprint.operators.nearest import weighted_l1
+from quillprint.sources.models import read_tuned_model, write_tuned_model
+
+
+def train_scaled(training: DataFrame, path: str) -> None:
+    """Store the centroids together with each feature's standard deviation, its *scale*."""
+    deviations = dict(feature_separation(training).select("feature", "deviation").collect())
+    scales = {name: deviations[name] for name in FEATURES}
+    write_tuned_model(centroids.fit(training), path, "scales", scales)
+
+
+def predict_scaled(authors: DataFrame, path: str) -> DataFrame:
+    """Predict labelled authors with a stored scaled model; features of scale 0 are left out."""
+    model, scales = read_tuned_model(authors.sparkSession, path, "scales")
+    weights = [1 / (scales[name] * UNITS_PER_ONE) if scales[name] else 0 for name in FEATURES]
+    points = centroids.as_points(authors, "user_id", "mbti AS gold")
+    return (
+        centroids.model_centroids(model)
+        .nearest(points, distance=weighted_l1(weights), tolerance=centroids.TIE_TOLERANCE)
+        .selectExpr("user_id", centroids.PREDICTION, "gold", "nearest.distance AS error")
+    )
