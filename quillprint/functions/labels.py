@@ -1,6 +1,6 @@
-"""The sixteen standard personality types and their four letter positions."""
+"""The sixteen standard personality types and their four letter positions, the axes."""
 
-from quillprint.functions.vectors import array
+from quillprint.functions.vectors import string_array
 
 AXES = ("EI", "NS", "FT", "JP")
 
@@ -12,9 +12,6 @@ def is_standard_type(label: str) -> str:
     return f"({label} RLIKE r'{_STANDARD_TYPE}')"
 
 
-def axis_letters(label: str) -> str:
-    """A standard type as an array of four ``(axis, letter)`` structs."""
-    return array(
-        f"named_struct('axis', '{axis}', 'letter', substr({label}, {position}, 1))"
-        for position, axis in enumerate(AXES, start=1)
-    )
+def axis_letter(label: str, axis: str) -> str:
+    """The letter that a standard type has on an axis."""
+    return f"substr({label}, int(array_position({string_array(AXES)}, {axis})), 1)"

@@ -1,17 +1,13 @@
 """Reports that explain a nearest-centroid model and the features behind it."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from quillprint.columns import FEATURES
 from quillprint.functions import named
-from quillprint.functions.numbers import (
-    UNITS_PER_ONE,
-    from_units,
-    rounded,
-    value_vector,
-)
+from quillprint.functions.numbers import UNITS_PER_ONE, from_units, rounded, value_vector
 from quillprint.functions.vectors import gaps, l1_distance, string_array
 from quillprint.operators.centroids import as_points
 from quillprint.operators.nearest import L1, Centroids
@@ -89,6 +85,35 @@ def feature_separation(authors: DataFrame) -> DataFrame:
     )
 
 
+def feature_deviations(authors: DataFrame) -> dict[str, float]:
+    """Each feature's population standard deviation; exactly 0 where all authors agree.
+
+    It follows from exact sums of the values and their squares, so it is the same on every run.
+    Only values too large for such sums are left to floating-point arithmetic.
+    """
+    units = "try_cast(value AS decimal(15, 0))"
+    sums = (
+        as_points(authors)
+        .selectExpr("posexplode(vector) AS (position, value)")
+        .groupBy("position")
+        .agg(
+            *named(
+                n="count(*)",
+                total=f"sum({units})",
+                squares=f"if(count({units}) = count(*), try_sum({units} * {units}), NULL)",
+                rough="stddev_pop(value)",
+            )
+        )
+    )
+
+    def deviation(row: Row) -> float:
+        if row.squares is None:
+            return row.rough
+        return math.sqrt(row.n * int(row.squares) - int(row.total) ** 2) / row.n
+
+    return {FEATURES[row.position]: deviation(row) / UNITS_PER_ONE for row in sorted(sums.collect())}
+
+
 def feature_quantiles(authors: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per label and feature, ``p05``, ``p50`` and ``p95``, off by at most 1/accuracy in rank."""
     quantiles = f"percentile_approx(value, array(0.05D, 0.5D, 0.95D), {accuracy:d})"

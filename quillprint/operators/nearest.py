@@ -47,9 +47,12 @@ class Centroids:
             self._table = materialize(table)
             self.size = self._table.count()
 
-    def ranked(self, points: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    def ranked(
+        self, points: DataFrame, keys: Sequence[str] = ("user_id",), distance: str = L1
+    ) -> DataFrame:
         """One row per point and centroid: ``label``, ``distance``, ``place`` from 1 and ``least``."""
-        scored = self._attach(points).selectExpr(*keys, f"sort_array({_measured(L1)}) AS scored")
+        best_first = f"sort_array({_measured(distance)})"
+        scored = self._attach(points).selectExpr(*keys, f"{best_first} AS scored")
         rows = scored.selectExpr(
             *keys, "get(scored, 0).distance AS least", "posexplode_outer(scored) AS (idx, match)"
         ).where("idx IS NOT NULL")

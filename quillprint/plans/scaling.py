@@ -5,16 +5,14 @@ from pyspark.sql import DataFrame
 from quillprint.columns import FEATURES
 from quillprint.functions.numbers import UNITS_PER_ONE
 from quillprint.operators import centroids
-from quillprint.operators.diagnostics import feature_separation
+from quillprint.operators.diagnostics import feature_deviations
 from quillprint.operators.nearest import weighted_l1
 from quillprint.sources.models import read_tuned_model, write_tuned_model
 
 
 def train_scaled(training: DataFrame, path: str) -> None:
     """Store the centroids together with each feature's standard deviation, its *scale*."""
-    deviations = dict(feature_separation(training).select("feature", "deviation").collect())
-    scales = {name: deviations[name] for name in FEATURES}
-    write_tuned_model(centroids.fit(training), path, "scales", scales)
+    write_tuned_model(centroids.fit(training), path, "scales", feature_deviations(training))
 
 
 def predict_scaled(authors: DataFrame, path: str) -> DataFrame:

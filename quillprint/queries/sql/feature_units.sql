@@ -5,7 +5,7 @@ WITH fractions AS (
     UNION ALL
     SELECT user_id, variant, feature,
            replace(amount::VARCHAR::DECIMAL(38, 18)::VARCHAR, '.', '')::HUGEINT, 10000000000000
-    FROM selected_profiles, (VALUES
+    FROM (FROM selected_profiles SEMI JOIN post_totals USING (user_id, variant)), (VALUES
         ('followers_friends_ratio', followers_friends_ratio),
         ('is_verified', is_verified::DOUBLE),
         ('has_profile_url', has_profile_url::DOUBLE)) AS listed(feature, amount)
