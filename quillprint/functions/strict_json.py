@@ -1,8 +1,4 @@
-"""JSON parsing that neither ignores trailing text nor converts between JSON types.
-
-Fields are read as ``variant`` and then narrowed one by one, so a value of the wrong type becomes
-null without taking the rest of its record with it.
-"""
+"""JSON parsing that neither ignores trailing text nor converts between JSON types."""
 
 from quillprint.functions import let
 
@@ -13,7 +9,7 @@ _STRICT = """map(
 
 
 def parse_whole(text: str, data_type: str) -> str:
-    """Parse a text as ``data_type``; null unless it is exactly one whole JSON value.
+    """Parse a text as ``data_type``; null unless it is exactly one whole value of that type.
 
     ``from_json`` stops reading after the first value. Inside an envelope it has to read all of
     the text to reach the closing field.
@@ -28,35 +24,25 @@ def parse_whole(text: str, data_type: str) -> str:
     )
 
 
-def member(value: str, name: str) -> str:
-    """A member of a JSON object, null if it is missing or the value is no object."""
-    return f"try_variant_get({value}, '$.{name}')"
-
-
-def is_object(value: str) -> str:
-    """Whether the value is a JSON object."""
-    return f"(try_cast({value} AS map<string, variant>) IS NOT NULL)"
-
+def parse_object(text: str, fields: str) -> str:
+    """Parse a text that is exactly one whole JSON object, else give null.
 
-def as_array(value: str) -> str:
-    """The elements of a JSON array as text, else null."""
-    return f"try_cast({value} AS array<string>)"
+    A field of the wrong JSON type becomes null without taking the others with it. Spark reads
+    any value as a ``string``, so declare text as ``variant`` and narrow it with ``as_string``.
+    """
+    is_object = f"{parse_whole(text, 'struct<>')} IS NOT NULL"
+    return f"if({is_object}, from_json({text}, '{fields}'), NULL)"
 
 
-def as_integer(value: str) -> str:
+def as_integer(variant: str) -> str:
     """A JSON integer that fits 64 bits, else null."""
-    return _as_scalar(value, "BIGINT")
+    return _as_scalar(variant, "BIGINT")
 
 
-def as_string(value: str) -> str:
+def as_string(variant: str) -> str:
     """A JSON string, else null."""
-    return _as_scalar(value, "STRING")
-
-
-def as_boolean(value: str) -> str:
-    """A JSON boolean, else null."""
-    return _as_scalar(value, "BOOLEAN")
+    return _as_scalar(variant, "STRING")
 
 
-def _as_scalar(value: str, type_name: str) -> str:
-    return f"if(schema_of_variant({value}) = '{type_name}', try_cast({value} AS {type_name}), NULL)"
+def _as_scalar(variant: str, name: str) -> str:
+    return f"if(schema_of_variant({variant}) = '{name}', try_cast({variant} AS {name}), NULL)"

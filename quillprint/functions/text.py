@@ -49,15 +49,16 @@ def token_kind(token: str) -> str:
         ELSE 'other' END"""
 
 
-def sentence_starts(tokens: str) -> str:
-    """The positions at which sentences begin in a column made by ``tokenize``.
+def sentence_ends(tokens: str) -> str:
+    """The position after each sentence, for a column made by ``tokenize``.
 
-    A sentence begins at the first token and after each run of ``.``, ``!`` and ``?``.
+    A sentence ends with a run of ``.``, ``!`` and ``?``, or with the text.
     """
-    previous = f"{tokens}[token_idx - 1]"
-    return f"""array_compact(transform({tokens}, (this_token, token_idx) -> if(
-        token_idx = 0 OR {_is_terminator(previous)} AND NOT {_is_terminator("this_token")},
-        token_idx, NULL)))"""
+    # Letters sort after "@", so one comparison dismisses most tokens.
+    is_break = f"""this_token < '@' AND {_is_terminator("this_token")}
+        AND NOT {_is_terminator(f"get({tokens}, token_idx + 1)")}"""
+    breaks = f"transform({tokens}, (this_token, token_idx) -> if({is_break}, token_idx + 1, NULL))"
+    return f"array_compact(array_append({breaks}, nullif(size({tokens}), 0)))"
 
 
 def _is_terminator(token: str) -> str:

@@ -26,9 +26,9 @@ def l1_distance(left: str, right: str) -> str:
     return total(gaps(left, right))
 
 
-def elementwise(aggregate: str, vector: str, width: int) -> str:
-    """Aggregate an array column position by position, e.g. ``elementwise("avg({})", "v", 3)``."""
-    return array(aggregate.format(f"{vector}[{position}]") for position in range(width))
+def by_position(value: str) -> str:
+    """An aggregate that undoes ``posexplode``: the values in the order of their ``position``."""
+    return f"sort_array(collect_list(struct(position, {value} AS element))).element"
 
 
 def array(elements: Iterable[str]) -> str:

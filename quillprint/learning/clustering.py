@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quillprint.functions import named
 from quillprint.functions.numbers import from_units
+from quillprint.functions.vectors import by_position
 from quillprint.operators.centroids import as_points
 from quillprint.operators.nearest import L1, Centroids
 from quillprint.session import local_table, materialize
@@ -80,7 +81,7 @@ def _medians(assigned: DataFrame) -> DataFrame:
         .groupBy(keys)
         .agg(*named(median="min(value)"))
         .groupBy(*named(label="cluster_id"))
-        .agg(*named(vector="sort_array(collect_list(struct(position, median))).median"))
+        .agg(*named(vector=by_position("median")))
     )
 
 

@@ -15,7 +15,7 @@ from quillprint.errors import InputError
 from quillprint.functions import let, named
 from quillprint.functions.labels import AXES, axis_letter
 from quillprint.functions.numbers import exact, value_vector
-from quillprint.functions.vectors import dot
+from quillprint.functions.vectors import by_position, dot
 from quillprint.operators.nearest import Centroids
 from quillprint.session import local_table
 
@@ -109,7 +109,7 @@ def _moments(authors: DataFrame) -> _Moments:
         .groupBy("label", "position")
         .agg(*named(total=f"double(sum({exact('cell')}))"))
         .groupBy("label")
-        .agg(*named(totals="sort_array(collect_list(struct(position, total))).total"))
+        .agg(*named(totals=by_position("total")))
     )
     totals = dict(rows.collect())
     if not totals:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from quillprint.functions.text import sentence_starts, token_kind, tokenize
+from quillprint.functions.text import sentence_ends, token_kind, tokenize
 from quillprint.operators.entities import Gazetteer
 from quillprint.operators.lexicon import Lexicon
 
@@ -56,7 +56,7 @@ class RuleAnnotator:
         """Tokenise ``text`` and count its sentences and gazetteer spans."""
         return self.gazetteer.with_spans(with_tokens(posts)).selectExpr(
             "* EXCEPT (spans)",
-            f"size({sentence_starts('tokens')}) AS n_sentences",
+            f"size({sentence_ends('tokens')}) AS n_sentences",
             "size(spans) AS n_entities",
         )
 
@@ -152,13 +152,13 @@ def sentence_table(posts: DataFrame) -> DataFrame:
     """One row per sentence: ``post_id``, ``sent_idx``, ``start_idx`` and ``n_tokens``."""
     return (
         with_tokens(posts)
-        .selectExpr("post_id", f"{sentence_starts('tokens')} AS starts", "size(tokens) AS total")
+        .selectExpr("post_id", f"{sentence_ends('tokens')} AS ends")
         .selectExpr(
             "post_id",
-            """inline(transform(starts, (start_idx, sent_idx) -> named_struct(
+            """inline(transform(ends, (stop, sent_idx) -> named_struct(
                 'sent_idx', sent_idx,
-                'start_idx', start_idx,
-                'n_tokens', coalesce(get(starts, sent_idx + 1), total) - start_idx)))""",
+                'start_idx', coalesce(get(ends, sent_idx - 1), 0),
+                'n_tokens', stop - coalesce(get(ends, sent_idx - 1), 0))))""",
         )
     )
 

@@ -13,7 +13,7 @@ from quillprint.columns import FEATURES
 from quillprint.errors import InputError
 from quillprint.functions import named
 from quillprint.functions.numbers import divide_half_even, exact, from_units, unit_vector
-from quillprint.functions.vectors import elementwise
+from quillprint.functions.vectors import by_position
 from quillprint.operators.nearest import Centroids
 
 # Sums of inexact doubles that agree to this relative precision count as equal.
@@ -25,7 +25,7 @@ ERROR = f"{from_units('nearest.distance')} AS error"
 
 def fit(authors: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The exact mean of each feature per ``mbti``, rounded to five decimals."""
-    sums = label_sums(as_points(authors, "mbti", features=features), len(features))
+    sums = label_sums(as_points(authors, "mbti", features=features))
     return as_model(mean_vectors(sums), features).drop("authors")
 
 
@@ -67,13 +67,15 @@ def as_points(table: DataFrame, *kept: str, features: Sequence[str] = FEATURES)
     return table.selectExpr(*kept, f"{unit_vector(features)} AS vector")
 
 
-def label_sums(
-    points: DataFrame, width: int = len(FEATURES), keys: Sequence[str] = ()
-) -> DataFrame:
+def label_sums(points: DataFrame, *keys: str) -> DataFrame:
     """Per ``label`` and further ``keys``: the number of ``authors`` and their exact ``sums``."""
-    label = "coalesce(mbti, raise_error('A training author has no label.'))"
-    return points.groupBy(*keys, *named(label=label)).agg(
-        *named(authors="count(*)", sums=elementwise(f"sum({exact('{}')})", "vector", width))
+    label = "coalesce(mbti, raise_error('A training author has no label.')) AS label"
+    return (
+        points.selectExpr(*keys, label, "posexplode_outer(vector) AS (position, units)")
+        .groupBy(*keys, "label", "position")
+        .agg(*named(authors="count(*)", summed=f"sum({exact('units')})"))
+        .groupBy(*keys, "label")
+        .agg(*named(authors="min(authors)", sums=by_position("summed")))
     )
 
 
@@ -109,7 +111,7 @@ def classify_vectors(vectors: DataFrame, key: str, width: int) -> DataFrame:
         .groupBy("label", "position")
         .agg(*named(mean="avg(value)"))
         .groupBy("label")
-        .agg(*named(vector="sort_array(collect_list(struct(position, mean))).mean"))
+        .agg(*named(vector=by_position("mean")))
     )
     if not centroids.size:
         raise InputError("No usable vector has a label.")

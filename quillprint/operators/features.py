@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.columns import LINGUISTIC_FEATURES, POST_FEATURES
+from quillprint.columns import FEATURES, LINGUISTIC_FEATURES, POST_FEATURES
 from quillprint.functions import named
 from quillprint.functions.numbers import rounded
-from quillprint.functions.text import is_word, sentence_starts, text_length, token_kind
+from quillprint.functions.text import is_word, sentence_ends, text_length, token_kind
 from quillprint.operators.annotators import Annotator, with_tokens
 
 # The post column that each engagement feature averages.
@@ -118,7 +118,7 @@ def single_text_features(texts: DataFrame, key: str) -> DataFrame:
         **{name: f"size(filter(kinds, k -> k = '{kind}'))" for name, kind in _COUNTED_KINDS.items()},
         "tokens_count": "size(tokens)",
         "word_length": "length(array_join(words, ''))",
-        "sent_length": f"size(tokens) / greatest(size({sentence_starts('tokens')}), 1)",
+        "sent_length": f"size(tokens) / greatest(size({sentence_ends('tokens')}), 1)",
         "vocab_size": "size(array_distinct(words))",
         "tweet_length": text_length("text"),
         "named_entities": "0",
@@ -134,12 +134,21 @@ def single_text_features(texts: DataFrame, key: str) -> DataFrame:
     )
 
 
+def author_features(measured: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Complete rows of post features with their author's profile, and round them."""
+    keys = [name for name in measured.columns if name not in POST_FEATURES]
+    joined = measured.join(profiles, "user_id")
+    return round_features(joined.selectExpr(*keys, "description", *FEATURES))
+
+
 def round_features(table: DataFrame) -> DataFrame:
     """Round the twenty features that are doubles to five decimals."""
     values = {name: name for name in ("followers_friends_ratio", *POST_FEATURES)}
     # A sum of fractions can land a hair beside an exact half; put it back before rounding.
     values["sent_length"] = "round(sent_length, 11)"
-    return table.withColumns({name: F.expr(rounded(value)) for name, value in values.items()})
+    return table.selectExpr(
+        *(f"{rounded(values[c])} AS {c}" if c in values else f"`{c}`" for c in table.columns)
+    )
 
 
 def _exploded(

@@ -9,10 +9,18 @@ BROADCAST_BYTES = 128 * 2**20
 SALTS = 1024
 
 _CELL_BYTES = 32
+_DECOMPRESSION_MARGIN = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table and tell whether every executor can hold a copy."""
+    """Whether every executor can hold a copy of a table.
+
+    The table is measured by a job, unless its size on record is so far below the limit that Spark
+    would broadcast it unasked.
+    """
+    on_record = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if on_record * _DECOMPRESSION_MARGIN <= BROADCAST_BYTES:
+        return True
     sizes = [str(_CELL_BYTES * len(table.columns))]
     for name, data_type in table.dtypes:
         if data_type == "string":

@@ -38,6 +38,10 @@ class Timeline:
             return owned
         return top_per_group(owned, ["user_id"], "post_id DESC", self.limit, "recency")
 
+    def originals(self, posts: DataFrame) -> DataFrame:
+        """The posts on a timeline less its reposts, which have used up their places."""
+        return self.select(posts).where("NOT is_repost")
+
 
 SNAPSHOT = Timeline()
 ROLLING = Timeline(cutoff=None)
@@ -52,19 +56,18 @@ def public_accounts(profiles: DataFrame) -> DataFrame:
 def retained_posts(posts: DataFrame, accounts: DataFrame, timeline: Timeline) -> DataFrame:
     """The original posts on the timelines of ``accounts``, a table of distinct ``user_id``.
 
-    Reposts use up places before they are dropped. The join comes after the limit, so it reuses
-    the limit's partitioning and meets no prolific author.
+    The join comes after the limit, so it reuses that partitioning and meets no prolific author.
     """
-    return timeline.select(posts).where("NOT is_repost").join(accounts, "user_id")
+    return timeline.originals(posts).join(accounts, "user_id")
 
 
 def latest_posts_by(fetches: DataFrame, author_ids: DataFrame) -> DataFrame:
-    """The latest fetch of each post by the authors in a one-column table marked for broadcast.
+    """The latest fetch of each post by a few authors, whose ids must pass ``fits_broadcast``.
 
     A later fetch can name another author, so other people's fetches still compete, but they
     enter the shuffle without their text.
     """
-    marked = fetches.withColumn("is_wanted", F.col("user_id").isin(author_ids))
+    marked = fetches.withColumn("is_wanted", F.col("user_id").isin(F.broadcast(author_ids)))
     lightened = marked.withColumn("text", F.expr("if(is_wanted, text, NULL)"))
     return latest_fetch(lightened, "post_id").where("is_wanted").drop("is_wanted")
 

@@ -34,7 +34,7 @@ def cross_validate(authors: DataFrame, folds: int = 5, seed: int = SEED) -> Data
     if points.count() < folds:
         raise InputError(f"Cross-validation needs at least {folds} training authors.")
     other_folds = f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS fold"
-    sums = label_sums(points.selectExpr("mbti", "vector", other_folds), keys=["fold"])
+    sums = label_sums(points.selectExpr("mbti", "vector", other_folds), "fold")
     centroids = Centroids(mean_vectors(sums).select("fold", "label", "vector"))
     predictions = materialize(
         centroids.nearest(points, distance=_within("fold")).selectExpr(
@@ -142,7 +142,7 @@ def predict_with_each(authors: DataFrame, models: DataFrame) -> DataFrame:
 
 def compare_views(training: DataFrame, gold: DataFrame, views: int) -> DataFrame:
     """Train and evaluate once per numbered ``view`` of the features; one row for every view."""
-    sums = label_sums(as_points(training, "view", "mbti"), keys=["view"])
+    sums = label_sums(as_points(training, "view", "mbti"), "view")
     centroids = Centroids(mean_vectors(sums).select("view", "label", "vector"))
     points = as_points(gold, "user_id", "view", "mbti AS gold")
     predictions = centroids.nearest(points, ["user_id", "view"], _within("view")).selectExpr(

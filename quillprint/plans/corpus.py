@@ -12,10 +12,10 @@ from quillprint.errors import InputError
 from quillprint.operators import timelines
 from quillprint.operators.annotators import Annotator, RuleAnnotator
 from quillprint.operators.entities import Gazetteer
-from quillprint.operators.features import post_features, round_features
+from quillprint.operators.features import author_features, post_features, round_features
 from quillprint.operators.lexicon import Lexicon
 from quillprint.operators.records import flatten_posts, flatten_profiles, latest_fetch
-from quillprint.operators.skew import broadcast_if_small, fits_broadcast
+from quillprint.operators.skew import fits_broadcast
 from quillprint.operators.timelines import SNAPSHOT, Timeline
 from quillprint.session import materialize
 from quillprint.sources.archive import Archive
@@ -47,10 +47,7 @@ class Cohort:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Flat posts and profiles, one row per fetch, and the rules that turn them into features.
-
-    Methods that take ``authors`` want a table with ``user_id`` and may read it more than once.
-    """
+    """Flat posts and profiles, one row per fetch, and the rules that turn them into features."""
 
     post_fetches: DataFrame
     profile_fetches: DataFrame
@@ -88,30 +85,15 @@ class Corpus:
 
     def retained_posts(self, authors: DataFrame | None = None) -> DataFrame:
         """The posts that features are built from, of ``authors`` or of all public accounts."""
-        posts, accounts = self._narrowed_to(authors)
-        if self.timeline.limit is None:
-            accounts = broadcast_if_small(materialize(accounts))
-        return timelines.retained_posts(posts, accounts, self.timeline)
+        if authors is None and self.timeline.limit is not None:
+            accounts = timelines.public_accounts(self.profiles)
+            return timelines.retained_posts(self.posts, accounts, self.timeline)
+        return self._posts_of(self._public_profiles(authors))
 
     def features(self, authors: DataFrame | None = None) -> DataFrame:
         """``user_id``, ``n_posts``, ``description`` and the 22 features of the usable authors."""
-        features = self.with_profiles(self._post_features(authors))
-        return features if authors is None else features.join(authors, "user_id", "left_semi")
-
-    def with_profiles(self, measured: DataFrame) -> DataFrame:
-        """Complete rows of post features with their author's public profile, and round them."""
-        keys = [name for name in measured.columns if name not in _EXTRACTED]
-        joined = measured.join(self.profiles.where("NOT protected"), "user_id")
-        return round_features(joined.select(*keys, *_EXTRACTED))
-
-    def assess(self, authors: DataFrame) -> DataFrame:
-        """Add to every row of ``authors`` either its features or the ``reason`` it has none."""
-        joined = authors.join(self.profiles, "user_id", "left").join(
-            self._post_features(authors), "user_id", "left"
-        )
-        return round_features(
-            joined.selectExpr(*authors.columns, *_EXTRACTED, timelines.drop_reason("n_posts"))
-        )
+        profiles = self._public_profiles(authors)
+        return author_features(self._post_features(profiles), profiles)
 
     def extract(self, **rosters: DataFrame) -> list[Cohort]:
         """Extract several tables of distinct authors in one pass over the archive.
@@ -120,7 +102,12 @@ class Corpus:
         """
         tagged = (table.withColumn("cohort", F.lit(name)) for name, table in rosters.items())
         everyone = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-        assessed = materialize(self.assess(materialize(everyone)))
+        accounts = materialize(everyone.join(self.profiles, "user_id", "left"))
+        measured = self._post_features(accounts.where("NOT protected"))
+        assessed = accounts.join(measured, "user_id", "left").selectExpr(
+            *everyone.columns, *_EXTRACTED, timelines.drop_reason("n_posts")
+        )
+        assessed = materialize(round_features(assessed))
         tallies = assessed.groupBy("cohort", "reason").count().collect()
 
         def cohort(name: str) -> Cohort:
@@ -134,20 +121,20 @@ class Corpus:
 
         return [cohort(name) for name in rosters]
 
-    def _post_features(self, authors: DataFrame | None) -> DataFrame:
-        if self.timeline.limit is not None:
-            return post_features(self.retained_posts(authors), self.annotator)
-        # Without a limit, a join on the author would gather a prolific one in a single task.
-        # So everyone is measured, and the callers' joins then pick among one row per author.
-        posts, _ = self._narrowed_to(authors)
-        return post_features(self.timeline.select(posts).where("NOT is_repost"), self.annotator)
-
-    def _narrowed_to(self, authors: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """Latest posts and public accounts, one of the two cut down to ``authors``."""
-        accounts = timelines.public_accounts(self.profiles)
-        if authors is None:
-            return self.posts, accounts
-        ids = authors.select("user_id")
+    def _public_profiles(self, authors: DataFrame | None) -> DataFrame:
+        public = self.profiles.where("NOT protected")
+        return materialize(public if authors is None else public.join(authors, "user_id", "semi"))
+
+    def _post_features(self, accounts: DataFrame) -> DataFrame:
+        """The post features of at least the given accounts."""
+        # With no limit, joining many accounts would gather a prolific author in a single task.
+        # Measuring everyone instead leaves the choice to a later join on one row per author.
+        if self.timeline.limit is None and not fits_broadcast(accounts.select("user_id")):
+            return post_features(self.timeline.originals(self.posts), self.annotator)
+        return post_features(self._posts_of(accounts), self.annotator)
+
+    def _posts_of(self, accounts: DataFrame) -> DataFrame:
+        ids = accounts.select("user_id")
         if fits_broadcast(ids):
-            return timelines.latest_posts_by(self.post_fetches, F.broadcast(ids)), accounts
-        return self.posts, accounts.join(ids, "user_id", "left_semi")
+            return self.timeline.originals(timelines.latest_posts_by(self.post_fetches, ids))
+        return timelines.retained_posts(self.posts, ids.distinct(), self.timeline)

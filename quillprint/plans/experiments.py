@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from quillprint.functions.vectors import array
 from quillprint.operators.centroids import model_centroids
 from quillprint.operators.diagnostics import prediction_stability
-from quillprint.operators.features import post_features, post_features_by_view
+from quillprint.operators.features import author_features, post_features, post_features_by_view
 from quillprint.operators.timelines import with_halves
 from quillprint.operators.validation import compare_views
 from quillprint.plans.corpus import Corpus
@@ -24,12 +24,13 @@ def sweep_limits(
     """
     ascending = array(f"{limit:d}" for limit in sorted(limits))
     widest = replace(corpus, timeline=replace(corpus.timeline, limit=max(limits)))
-    posts = widest.retained_posts(materialize(training.union(gold))).selectExpr(
+    posts = widest.retained_posts(training.union(gold)).selectExpr(
         "*",
         f"size(filter({ascending}, post_limit -> post_limit < recency)) AS first_view",
         f"{len(limits) - 1} AS last_view",
     )
-    features = materialize(corpus.with_profiles(post_features_by_view(posts, corpus.annotator)))
+    measured = post_features_by_view(posts, corpus.annotator)
+    features = materialize(author_features(measured, corpus.profiles))
     results = compare_views(
         materialize(features.join(training, "user_id")), features.join(gold, "user_id"), len(limits)
     )
@@ -38,6 +39,6 @@ def sweep_limits(
 
 def compare_halves(corpus: Corpus, authors: DataFrame, model: DataFrame) -> DataFrame:
     """Predict from the older and from the newer half of each author's retained posts."""
-    halves = with_halves(corpus.retained_posts(materialize(authors)))
+    halves = with_halves(corpus.retained_posts(authors))
     measured = post_features(halves, corpus.annotator, keys=("user_id", "is_newer"))
-    return prediction_stability(corpus.with_profiles(measured), model_centroids(model))
+    return prediction_stability(author_features(measured, corpus.profiles), model_centroids(model))

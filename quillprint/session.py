@@ -15,13 +15,20 @@ from quillprint.errors import InputError
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Annotating a shuffled post costs far more than its size suggests, so keep partitions small.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One feature extraction generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with adaptive execution on; ``config`` overrides the defaults."""
+    """Start a session with settings that suit these jobs; ``config`` overrides them."""
     builder = SparkSession.builder.appName("quillprint").config(map=_DEFAULTS | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

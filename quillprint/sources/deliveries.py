@@ -8,20 +8,22 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quillprint.functions import named
-from quillprint.functions.strict_json import (
-    as_array,
-    as_boolean,
-    as_integer,
-    as_string,
-    is_object,
-    member,
-    parse_whole,
-)
+from quillprint.functions.strict_json import as_string, parse_object
 from quillprint.operators.records import flatten_posts, flatten_profiles
 from quillprint.session import materialize
 
+_POST_FIELDS = """
+    id bigint, user struct<id: bigint>, created_at string, text variant,
+    entities struct<hashtags: array<string>, user_mentions: array<string>,
+                    urls: array<string>, media: array<string>>,
+    favorite_count bigint, retweet_count bigint, in_reply_to_status_id bigint,
+    retweeted_status struct<id: bigint>"""
+_PROFILE_FIELDS = """
+    id bigint, description variant, followers_count bigint, friends_count bigint,
+    verified boolean, url variant, protected boolean"""
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -33,52 +35,31 @@ class Delivery:
 
 def parse_post_lines(lines: DataFrame) -> Delivery:
     """Parse posts, whose author is the ``id`` of their ``user`` object."""
-    lists = ", ".join(
-        f"'{name}', {as_array(member('record.entities', name))}"
-        for name in ("hashtags", "user_mentions", "urls", "media")
+    return _parse(
+        lines,
+        _POST_FIELDS,
+        flatten_posts,
+        user_id="user.id",
+        text=as_string("text"),
+        created_at="try_cast(created_at AS timestamp_ntz)",
     )
-    integers = ("id", "favorite_count", "retweet_count", "in_reply_to_status_id")
-    columns = {
-        **{name: as_integer(f"record.{name}") for name in integers},
-        "user_id": as_integer(member("record.user", "id")),
-        "text": as_string("record.text"),
-        "entities": f"named_struct({lists})",
-        "retweeted_status": f"if({is_object('record.retweeted_status')}, true, NULL)",
-        "created_at": f"try_cast({as_string('record.created_at')} AS timestamp_ntz)",
-    }
-    fields = (*integers, "user", "text", "entities", "retweeted_status", "created_at")
-    return _parse(lines, fields, columns, flatten_posts)
 
 
 def parse_profile_lines(lines: DataFrame) -> Delivery:
     """Parse account lookups."""
-    types = {
-        "id": as_integer,
-        "description": as_string,
-        "followers_count": as_integer,
-        "friends_count": as_integer,
-        "verified": as_boolean,
-        "url": as_string,
-        "protected": as_boolean,
-    }
-    columns = {name: narrow(f"record.{name}") for name, narrow in types.items()}
-    return _parse(lines, tuple(types), columns, flatten_profiles)
+    texts = {name: as_string(name) for name in ("description", "url")}
+    return _parse(lines, _PROFILE_FIELDS, flatten_profiles, **texts)
 
 
 def _parse(
-    lines: DataFrame,
-    fields: tuple[str, ...],
-    columns: dict[str, str],
-    flatten: Callable[[DataFrame], DataFrame],
+    lines: DataFrame, fields: str, flatten: Callable[[DataFrame], DataFrame], **columns: str
 ) -> Delivery:
-    record_type = "struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">"
-    typed = (
-        lines.selectExpr("*", f"{parse_whole('line', record_type)} AS record")
-        .select("line_id", "fetched_at", "line", *named(**columns))
-        .selectExpr("* EXCEPT (line)", "if(id IS NULL, line, NULL) AS line")
+    # Both outputs read the stored result, so no line is parsed for each.
+    parsed = materialize(
+        lines.selectExpr("*", f"{parse_object('line', fields)} AS record")
+        .selectExpr("line_id", "fetched_at", "if(record.id IS NULL, line, NULL) AS line", "record.*")
+        .withColumns({name: F.expr(sql) for name, sql in columns.items()})
     )
-    # Both outputs read the stored result, so each line is parsed once.
-    parsed = materialize(typed)
     return Delivery(
         records=flatten(parsed.where("id IS NOT NULL")),
         rejected=parsed.where("id IS NULL").select("line_id", "line"),

@@ -1,5 +1,6 @@
 """Whole text files as rows, and rows as files."""
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
 
+log = logging.getLogger(__name__)
+
 
 def require_ending(path: str, ending: str, role: str) -> None:
     """Fail, before any work is done, if a job was given the wrong kind of path."""
@@ -17,7 +20,7 @@ def require_ending(path: str, ending: str, role: str) -> None:
         raise InputError(f"The {role} path must end in {ending}: {path}")
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str, include_empty: bool = True) -> DataFrame:
     """One ``(folder_name, file_name, content)`` row per file of a path, a folder tree or a glob."""
     try:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -26,11 +29,20 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
             raise
         raise InputError(f"There is no file at {path}.") from error
     rows = files.selectExpr("_metadata.file_path AS uri", "CAST(content AS string) AS content")
-    return rows.unionByName(_empty_files(files), allowMissingColumns=True).selectExpr(
+    if include_empty:
+        rows = rows.unionByName(_empty_files(files), allowMissingColumns=True)
+    return rows.selectExpr(
         f"{_path_part(-2)} AS folder_name", f"{_path_part(-1)} AS file_name", "content"
     )
 
 
+def log_rejections(parsed: DataFrame, kind: str) -> None:
+    """Log how many files have each ``status`` other than ok, with an example."""
+    rejected = parsed.where("status != 'ok'").groupBy("status")
+    for status, count, example in rejected.agg(F.count("*"), F.min("file_name")).collect():
+        log.warning("Rejected %d %s file(s) as %s, such as %s.", count, kind, status, example)
+
+
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write each ``(folder_name, file_name, content)`` row as a file below ``folder``.
 
@@ -60,13 +72,12 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
 def original_name(name: str) -> str:
     """The name that ``unpack_files`` was given for a file or folder."""
-    return f"if({name} = '%', '', url_decode({name}))"
+    return f"url_decode(trim(LEADING '~' FROM {name}))"
 
 
 def _escaped_name(name: str) -> str:
     encoded = f"replace(url_encode({name}), '*', '%2A')"
-    visible = f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
-    return f"if({name} = '', '%', {visible})"
+    return f"regexp_replace({encoded}, '^(?![^._])', '~')"
 
 
 def _empty_files(files: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ percent-encoded, which its index cell announces.
 """
 
 import json
-import logging
 from collections.abc import Sequence
 from itertools import chain
 
@@ -13,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.columns import FEATURES
 from quillprint.errors import InputError
-from quillprint.functions import named
 from quillprint.functions.numbers import value_vector
 from quillprint.functions.vectors import string_array
-from quillprint.session import materialize
-from quillprint.sources.files import read_files, require_ending
+from quillprint.session import local_table, materialize
+from quillprint.sources.files import log_rejections, read_files, require_ending
 from quillprint.sources.filesystem import FileSystem
 from quillprint.sources.outputs import Output
 
@@ -25,8 +23,7 @@ ENDING = ".tsv"
 
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _ENCODED = " (label encoded)"
-
-log = logging.getLogger(__name__)
+_PARSED_SCHEMA = "file_name string, centroids array<struct<mbti: string, means: array<double>>>"
 
 
 def parse_model_files(files: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -76,25 +73,28 @@ def model_rows(parsed: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
 def screen_model_files(files: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The ``model_rows`` of many files; the rejected ones are logged and skipped."""
     parsed = materialize(parse_model_files(files, features))
-    for status, count, example in _status_counts(parsed):
-        if status != "ok":
-            log.warning("Rejected %d model file(s) as %s, such as %s.", count, status, example)
+    log_rejections(parsed, "model")
     return model_rows(parsed, features)
 
 
 def only_model(files: DataFrame, name: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The model in a table of exactly one file; fails if it is missing or rejected."""
-    parsed = materialize(parse_model_files(files, features))
-    found = [(status, count) for status, count, _ in _status_counts(parsed)]
-    if found != [("ok", 1)]:
-        problem = ", ".join(f"{count} file(s) {status}" for status, count in found) or "no file"
-        raise InputError(f"{name} is not one usable model: {problem}.")
-    return model_rows(parsed, features).drop("file_name")
+    """The model in a table of exactly one file; fails if it is missing or rejected.
+
+    The result is a constant, so it stays the same when the file is replaced.
+    """
+    parsed = parse_model_files(files, features)
+    found = parsed.take(2)
+    if len(found) != 1:
+        raise InputError(f"{name} must be exactly one model file that is not empty.")
+    if found[0].status != "ok":
+        raise InputError(f"The model {name} is rejected as {found[0].status}.")
+    constant = local_table(files.sparkSession, [found[0].asDict(True)], _PARSED_SCHEMA)
+    return model_rows(constant, features).drop("file_name")
 
 
 def read_model(spark: SparkSession, path: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Read and check one model file, whose columns must be exactly ``features``."""
-    return only_model(read_files(spark, path), path, features)
+    return only_model(read_files(spark, path, include_empty=False), path, features)
 
 
 def write_model(model: DataFrame, path: str) -> None:
@@ -135,8 +135,3 @@ def read_tuned_model(
     folder = output.latest().folder
     values = json.loads(output.files.read_text(f"{folder}/{name}.json"))
     return read_model(spark, f"{folder}/model{ENDING}", list(values)), values
-
-
-def _status_counts(parsed: DataFrame) -> list[tuple[str, int, str]]:
-    summary = parsed.groupBy("status").agg(*named(files="count(*)", example="min(file_name)"))
-    return summary.collect()

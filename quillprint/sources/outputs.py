@@ -66,13 +66,14 @@ class Output:
         return f"{self.path}/run-{number:08d}"
 
 
-def write_tables(path: str, **tables: DataFrame) -> None:
-    """Store named tables together, as Parquet, in one run."""
+def write_tables(path: str, **tables: DataFrame) -> str:
+    """Store named tables together, as Parquet, in one run; returns the run's folder."""
     spark = next(iter(tables.values())).sparkSession
     schemas = {name: table.schema.toDDL() for name, table in tables.items()}
     with Output(spark, path).new_run(schemas=schemas) as run:
         for name, table in tables.items():
             table.write.parquet(f"{run.folder}/{name}")
+    return run.folder
 
 
 def read_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:

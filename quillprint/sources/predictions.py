@@ -27,4 +27,6 @@ def write_predictions(predictions: DataFrame, path: str, *partition_by: str) ->
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The predictions of the newest complete run at ``path``."""
     run = Output(spark, path).latest()
-    return spark.read.schema(run.notes["schema"]).options(**_TSV, multiLine=True).csv(run.folder)
+    # Left at its default, the null marker would also turn a quoted empty label into null.
+    reader = spark.read.options(**_TSV, multiLine=True, nullValue="\0")
+    return reader.schema(run.notes["schema"]).csv(run.folder)

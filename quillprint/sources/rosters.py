@@ -4,24 +4,21 @@ The outer keys mean nothing, ids may be quoted, and the label is optional. A fil
 value and so is parsed by one task; a large roster is a folder of such files.
 """
 
-import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.functions import let, named
-from quillprint.functions.strict_json import as_integer, as_string, is_object, member, parse_whole
+from quillprint.functions.strict_json import as_integer, as_string, parse_whole
 from quillprint.session import materialize
-from quillprint.sources.files import read_files
+from quillprint.sources.files import log_rejections, read_files
 from quillprint.sources.filesystem import FileSystem
 from quillprint.sources.outputs import write_tables
 
 ENDING = ".json"
 ENTRIES_PER_FILE = 100_000
 
-log = logging.getLogger(__name__)
-
 
 def parse_roster_files(files: DataFrame) -> DataFrame:
     """Add ``status`` and the array ``entries`` to rows with ``file_name`` and ``content``.
@@ -29,19 +26,12 @@ def parse_roster_files(files: DataFrame) -> DataFrame:
     The status is ``bad_extension``, ``bad_format``, ``bad_id`` or ``ok``. One bad entry rejects
     its file, whose ``entries`` are then null; only rejected files keep their ``content``.
     """
-    # Sorted by key and then backwards by position, the entry that counts leads its key's run.
-    by_key = f"""array_sort(
-        transform(map_entries({parse_whole("content", "map<string, variant>")}),
-                  (pair, idx) -> named_struct('rank', struct(pair.key, -idx), 'body', pair.value)),
-        (a, b) -> CASE WHEN a.rank < b.rank THEN -1 WHEN a.rank > b.rank THEN 1 ELSE 0 END)"""
-    last_per_key = "filter(pairs, (pair, idx) -> idx = 0 OR pair.rank.key != pairs[idx - 1].rank.key)"
-    digits = rf"regexp_extract({as_string('id')}, r'^[0-9]+\z', 0)"
-    user_id = f"coalesce({as_integer('id')}, try_cast({digits} AS bigint))"
-    entries = f"""transform({let("pairs", by_key, last_per_key)}, pair -> named_struct(
+    digits = rf"regexp_extract({as_string('pair.body.user_id')}, r'^[0-9]+\z', 0)"
+    entries = f"""transform({_last_per_key(_entry_map("content"))}, pair -> named_struct(
         'entry_key', pair.rank.key,
-        'is_object', {is_object("pair.body")},
-        'user_id', {let("id", member("pair.body", "user_id"), user_id)},
-        'mbti', try_cast({member("pair.body", "mbti")} AS string)))"""
+        'is_object', pair.body IS NOT NULL,
+        'user_id', coalesce({as_integer("pair.body.user_id")}, try_cast({digits} AS bigint)),
+        'mbti', pair.body.mbti))"""
     status = f"""CASE
         WHEN NOT endswith(file_name, '{ENDING}') THEN 'bad_extension'
         WHEN entries IS NULL OR exists(entries, entry -> NOT entry.is_object) THEN 'bad_format'
@@ -73,12 +63,9 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 def screen_roster_files(files: DataFrame, quarantine: str | None = None) -> DataFrame:
     """Parse files once, log how many are rejected, and store those at ``quarantine``."""
     parsed = materialize(parse_roster_files(files))
-    rejected = rejected_files(parsed)
-    summary = rejected.groupBy("status").agg(*named(files="count(*)", example="min(file_name)"))
-    for status, count, example in summary.collect():
-        log.warning("Rejected %d roster file(s) as %s, such as %s.", count, status, example)
+    log_rejections(parsed, "roster")
     if quarantine:
-        write_tables(quarantine, rejected=rejected)
+        write_tables(quarantine, rejected=rejected_files(parsed))
     return parsed
 
 
@@ -114,3 +101,21 @@ def write_rosters(authors: DataFrame, by: str, sizes: dict[str, int], folder: st
         if not parts:
             files.write_text(f"{target}/part-00000{ENDING}", ["{}"])
     files.remove(staged)
+
+
+def _entry_map(content: str) -> str:
+    """The file's entries, repeated keys included; an entry that is no object is null."""
+    entry = "struct<user_id: variant, mbti: string>"
+    all_objects = parse_whole(content, f"map<string, {entry}>")
+    anything = parse_whole(content, "map<string, variant>")
+    return f"coalesce({all_objects}, try_cast({anything} AS map<string, {entry}>))"
+
+
+def _last_per_key(entry_map: str) -> str:
+    """Sorted by key and then backwards by position, the entry that counts leads its key's run."""
+    by_key = f"""array_sort(
+        transform(map_entries({entry_map}), (pair, idx) ->
+            named_struct('rank', struct(pair.key, -idx), 'body', pair.value)),
+        (a, b) -> CASE WHEN a.rank < b.rank THEN -1 WHEN a.rank > b.rank THEN 1 ELSE 0 END)"""
+    leads = "idx = 0 OR pair.rank.key != pairs[idx - 1].rank.key"
+    return let("pairs", by_key, f"filter(pairs, (pair, idx) -> {leads})")

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from quillprint.operators import centroids
-from quillprint.operators.features import engagement_features, post_features
+from quillprint.operators.features import author_features, engagement_features, post_features
 from quillprint.operators.records import flatten_posts
 from quillprint.operators.skew import broadcast_if_small, matching
 from quillprint.operators.timelines import public_accounts, retained_posts
@@ -80,7 +80,8 @@ class PredictionStream(TimelineStream):
 
     def measure(self, retained: DataFrame) -> DataFrame:
         """Extract all features and score them."""
-        features = self.corpus.with_profiles(post_features(retained, self.corpus.annotator))
+        measured = post_features(retained, self.corpus.annotator)
+        features = author_features(measured, self.corpus.profiles)
         points = centroids.as_points(features, "user_id", "n_posts")
         return self._centroids.nearest(points).selectExpr(
             "user_id", "n_posts", centroids.PREDICTION, centroids.ERROR
