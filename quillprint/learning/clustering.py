@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from quillprint.functions import named
 from quillprint.functions.numbers import from_units
-from quillprint.functions.vectors import by_position
+from quillprint.functions.vectors import array, by_position
 from quillprint.operators.centroids import as_points
 from quillprint.operators.nearest import L1, Centroids
+from quillprint.operators.skew import hash_sample
 from quillprint.session import local_table, materialize
 
 SEED_POINTS_PER_CLUSTER = 250
@@ -31,7 +32,7 @@ def cluster_authors(
 ) -> DataFrame:
     """Give each author a ``cluster_id`` and their ``distance`` to that cluster's median.
 
-    Starting centres come from a fixed-size hash sample. Passes over all authors then alternate
+    Starting centres come from a hash sample of bounded size. Passes over all authors then alternate
     assignment and exact medians until at most ``unsettled_share`` of them have a nearer centre.
     """
     points = as_points(authors, "user_id")
@@ -47,14 +48,20 @@ def cluster_authors(
         measured = materialize(
             centres.nearest(own).selectExpr(*own.columns, "nearest.label", "nearest.distance")
         )
-        if not measured.selectExpr(
-            f"count_if(distance < own_distance) > {unsettled_share} * count(*)"
-        ).first()[0]:
+        is_settled, in_use = measured.selectExpr(
+            f"count_if(distance < own_distance) <= {unsettled_share} * count(*)",
+            "sort_array(collect_set(cluster_id))",
+        ).first()
+        if is_settled:
             break
         assigned = measured.selectExpr("user_id", "vector", "label AS cluster_id")
     else:
         log.warning("The clusters have not settled after %d passes.", max_passes)
-    return measured.selectExpr("user_id", "cluster_id", f"{from_units('own_distance')} AS distance")
+    return measured.selectExpr(
+        "user_id",
+        f"int(array_position({array(map(str, in_use))}, cluster_id)) - 1 AS cluster_id",
+        f"{from_units('own_distance')} AS distance",
+    )
 
 
 def _medians(assigned: DataFrame) -> DataFrame:
@@ -70,14 +77,13 @@ def _medians(assigned: DataFrame) -> DataFrame:
     # One row per cluster and feature, so the broadcast is bounded by the parameters.
     brackets = F.broadcast(values.groupBy(keys).agg(*named(bracket=bracket)))
     group = "PARTITION BY cluster_id, position"
+    is_past_middle = f"2 * sum(count) OVER ({group} ORDER BY value) >= sum(count) OVER ({group})"
     return (
         values.join(brackets, keys)
         .groupBy(*keys, *named(value="least(greatest(value, bracket[0]), bracket[1])"))
         .count()
-        .selectExpr(
-            "*", f"2 * sum(count) OVER ({group} ORDER BY value) >= sum(count) OVER ({group}) AS past"
-        )
-        .where("past")
+        .withColumn("is_past_middle", F.expr(is_past_middle))
+        .where("is_past_middle")
         .groupBy(keys)
         .agg(*named(median="min(value)"))
         .groupBy(*named(label="cluster_id"))
@@ -86,10 +92,11 @@ def _medians(assigned: DataFrame) -> DataFrame:
 
 
 def _starting_centres(points: DataFrame, clusters: int, seed: int) -> Centroids:
-    drawn = points.orderBy(F.xxhash64(F.lit(seed), "user_id"), "user_id")
-    sample = np.array([row.vector for row in drawn.take(clusters * SEED_POINTS_PER_CLUSTER)])
+    drawn = hash_sample(points, "user_id", clusters * SEED_POINTS_PER_CLUSTER, points.count(), seed)
+    sample = np.array([vector for _, vector in sorted(drawn.collect())])
     random = np.random.default_rng(seed)
-    attempts = [_settle(sample, _spread_out(sample, clusters, random)) for _ in range(_SEED_ATTEMPTS)]
+    starts = [_spread_out(sample, clusters, random) for _ in range(_SEED_ATTEMPTS)]
+    attempts = [_settle(sample, centres) for centres in starts]
     best = min(attempts, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
     rows = [{"label": number, "vector": centre} for number, centre in enumerate(best.tolist())]
     return Centroids(local_table(points.sparkSession, rows, "label int, vector array<double>"))
@@ -97,7 +104,7 @@ def _starting_centres(points: DataFrame, clusters: int, seed: int) -> Centroids:
 
 def _spread_out(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
     """Draw centres one by one, favouring the points that are far from those drawn so far."""
-    centres = sample[:1]
+    centres = random.choice(sample, 1)
     while len(centres) < clusters and (far := _distances(sample, centres).min(axis=1)).any():
         centres = np.vstack([centres, random.choice(sample, p=far / far.sum())])
     return centres

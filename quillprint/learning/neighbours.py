@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quillprint.functions import named
 from quillprint.functions.numbers import from_units
 from quillprint.operators.centroids import as_points
-from quillprint.operators.skew import top_per_group
+from quillprint.operators.skew import hash_sample, top_per_group
 from quillprint.session import materialize
 
 CELL_ROWS = 512
@@ -49,8 +49,9 @@ def similar_authors(
     # Of many authors with equal features, only those with the smallest ids can ever be picked.
     points = as_points(labelled, "user_id", "mbti")
     known = materialize(top_per_group(points, ["vector"], "user_id", count + 1, "place"))
-    depth = min(_depth_for(known.count()), MAX_ROUTING_DEPTH)
-    sample = known.orderBy(F.xxhash64("user_id")).limit(2**depth * _SAMPLE_ROWS_PER_CELL)
+    total = known.count()
+    depth = min(_depth_for(total), MAX_ROUTING_DEPTH)
+    sample = hash_sample(known, "user_id", 2**depth * _SAMPLE_ROWS_PER_CELL, total)
     tree = CellTree.fit(_vectors(sample.toArrow()), depth, count + 1)
     index = _routed(known.selectExpr("user_id", "mbti", "vector", "0D AS reach"), tree)
 

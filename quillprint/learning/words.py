@@ -29,7 +29,7 @@ _TERM = """CASE
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """The ``uses`` of each ``term`` in the column ``text``, per combination of the other columns."""
+    """The ``uses`` of each ``term`` in ``text``, per combination of the other columns."""
     keys = [name for name in texts.columns if name != "text"]
     tokens = f"explode(array_append({tokenize('text')}, {_PRIOR_TERM})) AS token"
     return (

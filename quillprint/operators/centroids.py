@@ -14,7 +14,7 @@ from quillprint.errors import InputError
 from quillprint.functions import named
 from quillprint.functions.numbers import divide_half_even, exact, from_units, unit_vector
 from quillprint.functions.vectors import by_position
-from quillprint.operators.nearest import Centroids
+from quillprint.operators.nearest import L1, Centroids
 
 # Sums of inexact doubles that agree to this relative precision count as equal.
 TIE_TOLERANCE = 1e-9
@@ -31,12 +31,24 @@ def fit(authors: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
 
 def predict(authors: DataFrame, model: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per author: ``user_id``, ``prediction``, ``gold`` if labelled, and the distance ``error``."""
-    gold = ["mbti AS gold"] if "mbti" in authors.columns else []
-    points = as_points(authors, "user_id", *gold, features=features)
-    return (
-        model_centroids(model, features)
-        .nearest(points)
-        .selectExpr("user_id", PREDICTION, *(["gold"] if gold else []), ERROR)
+    return assign(authors, model_centroids(model, features), features=features)
+
+
+def assign(
+    authors: DataFrame,
+    centroids: Centroids,
+    *kept: str,
+    features: Sequence[str] = FEATURES,
+    error: str = ERROR,
+    distance: str = L1,
+    tolerance: float = 0.0,
+) -> DataFrame:
+    """``predict`` with prepared centroids, further ``kept`` columns, or another distance."""
+    gold = ["gold"] if "mbti" in authors.columns else []
+    labelled = authors.withColumnRenamed("mbti", "gold")
+    points = as_points(labelled, "user_id", *kept, *gold, features=features)
+    return centroids.nearest(points, distance=distance, tolerance=tolerance).selectExpr(
+        "user_id", *kept, PREDICTION, *gold, error
     )
 
 

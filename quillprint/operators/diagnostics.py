@@ -111,7 +111,8 @@ def feature_deviations(authors: DataFrame) -> dict[str, float]:
             return row.rough
         return math.sqrt(row.n * int(row.squares) - int(row.total) ** 2) / row.n
 
-    return {FEATURES[row.position]: deviation(row) / UNITS_PER_ONE for row in sorted(sums.collect())}
+    in_order = sorted(sums.collect())
+    return {FEATURES[row.position]: deviation(row) / UNITS_PER_ONE for row in in_order}
 
 
 def feature_quantiles(authors: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -126,7 +127,7 @@ def feature_quantiles(authors: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def typical_authors(authors: DataFrame, centroids: Centroids, count: int = 10) -> DataFrame:
-    """Each label's ``count`` authors nearest to its centroid, and the ``count`` farthest from it."""
+    """Each label's ``count`` authors nearest to its centroid, and as many farthest from it."""
     points = as_points(authors, "user_id", "mbti")
     sides = centroids.nearest(points, distance=f"if(centroid.label = mbti, {L1}, NULL)").selectExpr(
         "user_id",

@@ -45,7 +45,8 @@ def label_metrics(predictions: DataFrame) -> DataFrame:
     """Precision, recall and F1 of each label that occurs as gold or as prediction."""
     return (
         predictions.selectExpr(
-            "prediction = gold AS is_hit", "stack(2, gold, true, prediction, false) AS (mbti, is_gold)"
+            "prediction = gold AS is_hit",
+            "stack(2, gold, true, prediction, false) AS (mbti, is_gold)",
         )
         .groupBy("mbti")
         .agg(
@@ -112,7 +113,7 @@ def bootstrap_intervals(
         random = np.random.default_rng([seed, rows["block"][0].as_py()])
         draws = (random.integers(len(rows), size=len(rows)) for _ in range(replicates))
         sums = np.array([(hits[draw].sum(), errors[draw].sum()) for draw in draws])
-        return pa.table({"replicate": np.arange(replicates), "hits": sums[:, 0], "units": sums[:, 1]})
+        return pa.table([np.arange(replicates), *sums.T], ["replicate", "hits", "units"])
 
     tails = f"array({(1 - confidence) / 2!r}D, {(1 + confidence) / 2!r}D)"
     return (

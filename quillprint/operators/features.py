@@ -115,7 +115,7 @@ def single_text_features(texts: DataFrame, key: str) -> DataFrame:
     No lexicon or gazetteer is used: a word is its own lemma, and no adjective or name is found.
     """
     values = {
-        **{name: f"size(filter(kinds, k -> k = '{kind}'))" for name, kind in _COUNTED_KINDS.items()},
+        **{f: f"size(filter(kinds, k -> k = '{kind}'))" for f, kind in _COUNTED_KINDS.items()},
         "tokens_count": "size(tokens)",
         "word_length": "length(array_join(words, ''))",
         "sent_length": f"size(tokens) / greatest(size({sentence_ends('tokens')}), 1)",

@@ -32,7 +32,9 @@ def spacy_model(name: str = "de_core_news_sm") -> Callable[[], LanguageModel]:
     return load
 
 
-def suffix_model(adjective_endings: tuple[str, ...] = ("lich", "ig")) -> Callable[[], LanguageModel]:
+def suffix_model(
+    adjective_endings: tuple[str, ...] = ("lich", "ig"),
+) -> Callable[[], LanguageModel]:
     """A model for languages without resources.
 
     It splits at white space, knows adjectives by their endings, and takes a capital inside a

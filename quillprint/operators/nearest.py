@@ -50,12 +50,14 @@ class Centroids:
     def ranked(
         self, points: DataFrame, keys: Sequence[str] = ("user_id",), distance: str = L1
     ) -> DataFrame:
-        """One row per point and centroid: ``label``, ``distance``, ``place`` from 1 and ``least``."""
-        best_first = f"sort_array({_measured(distance)})"
-        scored = self._attach(points).selectExpr(*keys, f"{best_first} AS scored")
-        rows = scored.selectExpr(
-            *keys, "get(scored, 0).distance AS least", "posexplode_outer(scored) AS (idx, match)"
-        ).where("idx IS NOT NULL")
+        """Per point and centroid: ``label``, ``distance``, ``place`` and the ``least`` distance."""
+        rows = (
+            self._attach(points)
+            .selectExpr(*keys, f"sort_array({_measured(distance)}) AS scored")
+            .selectExpr("*", "get(scored, 0).distance AS least")
+            .selectExpr(*keys, "least", "posexplode_outer(scored) AS (idx, match)")
+            .where("idx IS NOT NULL")
+        )
         place, least = "idx + 1", "least"
         if not self._is_inline:
             order = f"PARTITION BY {', '.join(keys)} ORDER BY match"
@@ -99,7 +101,7 @@ class Centroids:
     ) -> DataFrame:
         """Like ``nearest`` for an array of ``distances``: one row per point and ``variant``."""
         winners = f"""transform(sequence(0, {variants - 1}), k -> array_min(transform(scored, s ->
-            named_struct('distance', s.distance[k], 'tie_order', s.tie_order, 'label', s.label))))"""
+            struct(s.distance[k] AS distance, s.tie_order, s.label))))"""
         rows = self._attach(points).selectExpr(
             *points.columns,
             f"posexplode({let('scored', _measured(distances), winners)}) AS (variant, nearest)",

@@ -44,7 +44,7 @@ def reply_threads(posts: DataFrame) -> DataFrame:
     placed = materialize(
         links.select("post_id")
         .join(_climb(materialize(edges)), "post_id", "left")
-        .selectExpr("post_id", "coalesce(ancestor, post_id) AS root_id", "coalesce(depth, 0) AS depth")
+        .select("post_id", *named(root_id="nvl(ancestor, post_id)", depth="nvl(depth, 0)"))
     )
     return with_group_size(placed, "root_id", "post_id", "thread_size").select(
         *placed.columns, "thread_size"

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 
 from quillprint.functions import let
 from quillprint.functions.text import text_length
-from quillprint.functions.vectors import string_array
+from quillprint.functions.vectors import array, string_array
 from quillprint.operators.skew import broadcast_if_small
 from quillprint.session import materialize
 
 # Up to this many terms are tried on every post directly; more go through an index join.
 INLINE_TERMS = 256
 
-_ANCHOR_LENGTH = 4
+# A term is indexed by its longest start that has one of these lengths.
+_ANCHOR_LENGTHS = "array(0, 1, 2, 4, 8, 16, 32, 64)"
 
 
 def search_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -30,11 +31,13 @@ def search_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pair each term with the posts that hold its first characters anywhere in their text."""
-    index = materialize(terms.selectExpr("term", f"left(term, {_ANCHOR_LENGTH}) AS anchor"))
-    runs = f"""flatten(transform(letters, (letter, idx) -> transform(
-        sequence(1, {_ANCHOR_LENGTH}), n -> array_join(slice(letters, idx + 1, n), ''))))"""
-    anchors = let("letters", "split(text, '')", f"array_distinct(array_append({runs}, ''))")
+    """Pair each term with the posts that hold its anchor anywhere in their text."""
+    length = f"array_max(filter({_ANCHOR_LENGTHS}, n -> n <= length(term)))"
+    index = materialize(terms.selectExpr("term", f"left(term, {length}) AS anchor"))
+    lengths = array(str(n) for (n,) in index.selectExpr("length(anchor)").distinct().collect())
+    runs = f"""flatten(transform(letters, (letter, idx) ->
+        transform({lengths}, n -> array_join(slice(letters, idx + 1, n), ''))))"""
+    anchors = let("letters", "split(text, '')", f"array_distinct({runs})")
     return (
         texts.selectExpr("post_id", f"explode({anchors}) AS anchor")
         .join(broadcast_if_small(index), "anchor")

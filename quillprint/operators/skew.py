@@ -51,6 +51,16 @@ def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(broadcast_if_small(others.select(key)), key, "left_semi")
 
 
+def not_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose keys do not occur in ``others``, likewise."""
+    return rows.join(broadcast_if_small(others.select(*keys)), list(keys), "left_anti")
+
+
+def hash_sample(rows: DataFrame, identity: str, size: int, total: int, seed: int = 0) -> DataFrame:
+    """About ``size`` of the ``total`` rows, the same on every run and drawn without a shuffle."""
+    return rows.where(f"pmod(xxhash64({seed:d}, {identity}), {max(total, 1)}) < {size:d}")
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal the rows of a few input files over all cores; a table of many files is left alone."""
     cores = table.sparkSession.sparkContext.defaultParallelism

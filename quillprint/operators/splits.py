@@ -55,7 +55,7 @@ def stratified_folds(authors: DataFrame, folds: int, seed: int = SEED) -> DataFr
 
 def split_proportions(split: DataFrame) -> DataFrame:
     """Per label and part: the ``authors``, their share of the label, and the part's share."""
-    parts = array(f"named_struct('split', '{p}', 'authors', {p}, 'overall', all_{p})" for p in PARTS)
+    parts = array(f"struct('{p}' AS split, {p} AS authors, all_{p} AS overall)" for p in PARTS)
     counts = {"size": "count(*)"} | {part: f"count_if(split = '{part}')" for part in PARTS}
     return (
         split.groupBy("mbti")

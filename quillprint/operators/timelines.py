@@ -61,14 +61,19 @@ def retained_posts(posts: DataFrame, accounts: DataFrame, timeline: Timeline) ->
     return timeline.originals(posts).join(accounts, "user_id")
 
 
-def latest_posts_by(fetches: DataFrame, author_ids: DataFrame) -> DataFrame:
-    """The latest fetch of each post by a few authors, whose ids must pass ``fits_broadcast``.
+def latest_posts(fetches: DataFrame, author_ids: DataFrame | None = None) -> DataFrame:
+    """The latest fetch of each post, for timelines: reposts come without their text.
 
-    A later fetch can name another author, so other people's fetches still compete, but they
-    enter the shuffle without their text.
+    ``author_ids``, which must pass ``fits_broadcast``, narrows the result to those authors. A
+    later fetch can name another author, so other people's fetches still compete, but they too
+    enter the shuffle without text.
     """
-    marked = fetches.withColumn("is_wanted", F.col("user_id").isin(F.broadcast(author_ids)))
-    lightened = marked.withColumn("text", F.expr("if(is_wanted, text, NULL)"))
+    is_wanted = F.lit(True)
+    if author_ids is not None:
+        is_wanted = F.col("user_id").isin(F.broadcast(author_ids))
+    lightened = fetches.withColumn("is_wanted", is_wanted).withColumn(
+        "text", F.expr("if(is_wanted AND NOT is_repost, text, NULL)")
+    )
     return latest_fetch(lightened, "post_id").where("is_wanted").drop("is_wanted")
 
 

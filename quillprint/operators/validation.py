@@ -41,6 +41,7 @@ def cross_validate(authors: DataFrame, folds: int = 5, seed: int = SEED) -> Data
             "user_id", "mbti AS gold", "fold", PREDICTION, ERROR
         )
     )
+    # One row per fold, so the broadcast is bounded by the parameter.
     per_fold = scores(predictions, "fold").selectExpr("fold", "accuracy AS fold_accuracy")
     return predictions.join(F.broadcast(per_fold), "fold").select(
         *predictions.columns, "fold_accuracy"
@@ -106,10 +107,12 @@ def forward_selection(training: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def self_train(training: DataFrame, pool: DataFrame, max_passes: int = 10) -> DataFrame:
-    """Predict the unlabelled ``pool``, refit with those predictions, and repeat until they settle."""
+    """Predict the unlabelled ``pool``, refit with those labels, and repeat until they settle."""
     labelled, points = as_points(training, "mbti"), as_points(pool, "user_id")
-    state = fit_centroids(labelled).nearest(points).selectExpr(
-        "user_id", "vector", "nearest.label AS first_prediction", PREDICTION, ERROR
+    state = (
+        fit_centroids(labelled)
+        .nearest(points)
+        .selectExpr("user_id", "vector", "nearest.label AS first_prediction", PREDICTION, ERROR)
     )
     passes, settled = 1, False
     while passes < max_passes and not settled:
@@ -130,14 +133,17 @@ def self_train(training: DataFrame, pool: DataFrame, max_passes: int = 10) -> Da
     )
 
 
-def predict_with_each(authors: DataFrame, models: DataFrame) -> DataFrame:
+def predict_with_each(
+    authors: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Predict labelled authors with every model of a table that has ``file_name``."""
-    centroids = Centroids(
-        as_points(models, "file_name", "mbti AS label", "model_order AS tie_order")
+    identity = ("file_name", "mbti AS label", "model_order AS tie_order")
+    points = as_points(authors, "user_id", "mbti AS gold", features=features)
+    return (
+        Centroids(as_points(models, *identity, features=features))
+        .nearest_per_group(points, "file_name")
+        .selectExpr("file_name", "user_id", PREDICTION, "gold", ERROR)
     )
-    return centroids.nearest_per_group(
-        as_points(authors, "user_id", "mbti AS gold"), "file_name"
-    ).selectExpr("file_name", "user_id", PREDICTION, "gold", ERROR)
 
 
 def compare_views(training: DataFrame, gold: DataFrame, views: int) -> DataFrame:

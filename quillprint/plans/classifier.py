@@ -12,9 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.columns import AUTHOR_COLUMNS, FEATURES
+from quillprint.functions import named
+from quillprint.functions.numbers import rounded
 from quillprint.operators import centroids, splits
 from quillprint.operators.evaluation import scores
 from quillprint.operators.rosters import author_labels, labelled_authors, listed_authors
+from quillprint.operators.validation import predict_with_each
 from quillprint.plans.corpus import Cohort, Corpus
 from quillprint.session import materialize
 from quillprint.sources import models, predictions, rosters
@@ -78,11 +81,13 @@ def split_roster(
 class Classifier:
     """Trains and applies nearest-centroid models over the given ``features`` of a corpus.
 
+    The features may include the columns of ``extra``, a table with one row per ``user_id``.
     Rejected roster files are logged, and also stored below ``quarantine`` if that is set.
     """
 
     corpus: Corpus
     features: Sequence[str] = FEATURES
+    extra: DataFrame | None = None
     quarantine: str | None = None
 
     def author_features(self, roster: Roster) -> DataFrame:
@@ -132,37 +137,51 @@ class Classifier:
         The split comes first, so unusable authors keep their place in it.
         """
         _check_paths([roster], model_path)
-        split = split_roster(self._spark, self._roster(roster, "split"), f"{folder}/split", seed)
+        entries = self._roster(roster, "split")
+        split = split_roster(self.corpus.spark, entries, f"{folder}/split", seed)
         output_path = f"{folder}/test_predictions{predictions.ENDING}"
         train, test = split.paths["train"], split.paths["test"]
         return split, self.train_evaluate(train, model_path, test, output_path)
 
-    @property
-    def _spark(self) -> SparkSession:
-        return self.corpus.post_fetches.sparkSession
+    def compare_models(self, gold: Roster, stored: DataFrame, output_path: str) -> DataFrame:
+        """Score every ``file_name`` of ``read_models`` in one pass, and store its predictions."""
+        _check_paths([gold], stored, output_path)
+        (cohort,) = self.corpus.extract(gold=self._labelled(gold, "gold"))
+        predicted = materialize(predict_with_each(self._authors(cohort), stored, self.features))
+        predictions.write_predictions(predicted, output_path, "file_name")
+        labels = stored.groupBy("file_name").agg(*named(labels="count(*)"))
+        return labels.join(scores(predicted, "file_name"), "file_name")
 
     def _roster(self, roster: Roster, role: str) -> DataFrame:
-        return _as_table(self._spark, roster, self.quarantine and f"{self.quarantine}/{role}")
+        return _as_table(self.corpus.spark, roster, self.quarantine and f"{self.quarantine}/{role}")
 
     def _labelled(self, roster: Roster, role: str) -> DataFrame:
         return labelled_authors(self._roster(roster, role))
 
     def _model(self, model: Model) -> DataFrame:
         if isinstance(model, str):
-            return models.read_model(self._spark, model, self.features)
+            return models.read_model(self.corpus.spark, model, self.features)
         centroids.check_model(model, self.features)
         return model
 
+    def _authors(self, cohort: Cohort) -> DataFrame:
+        usable = cohort.required()
+        if self.extra is None:
+            return usable
+        added = [name for name in self.extra.columns if name in self.features]
+        values = named(**{name: rounded(f"double(`{name}`)") for name in added})
+        return usable.join(self.extra.select("user_id", *values), "user_id", "left")
+
     def _fit(self, training: Cohort, model_path: str) -> DataFrame:
-        models.write_model(centroids.fit(training.required(), self.features), model_path)
+        models.write_model(centroids.fit(self._authors(training), self.features), model_path)
         log.info("Wrote the model of %d authors to %s.", training.n_usable, model_path)
         return self._model(model_path)
 
     def _predict(self, cohort: Cohort, model: DataFrame, output_path: str) -> DataFrame:
-        predicted = centroids.predict(cohort.required(), model, self.features)
+        predicted = centroids.predict(self._authors(cohort), model, self.features)
         predictions.write_predictions(predicted, output_path)
         log.info("Wrote %d predictions to %s.", cohort.n_usable, output_path)
-        return predictions.read_predictions(self._spark, output_path)
+        return predictions.read_predictions(self.corpus.spark, output_path)
 
     def _evaluate(
         self, gold: Cohort, model: DataFrame, output_path: str, trained: int | None = None

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.columns import FEATURES
@@ -73,26 +73,36 @@ class Corpus:
             profile_fetches=self.profile_fetches.unionByName(profiles, allowMissingColumns=True),
         )
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.post_fetches.sparkSession
+
     @cached_property
     def posts(self) -> DataFrame:
-        """The latest fetch of each post."""
-        return latest_fetch(self.post_fetches, "post_id")
+        """The latest fetch of each post; reposts have no text, as no feature reads it."""
+        return timelines.latest_posts(self.post_fetches)
 
     @cached_property
     def profiles(self) -> DataFrame:
         """The latest lookup of each account."""
         return latest_fetch(self.profile_fetches, "user_id")
 
+    def public_profiles(self, authors: DataFrame | None = None) -> DataFrame:
+        """The profiles that are not protected, of ``authors`` or of all, computed once."""
+        public = self.profiles.where("NOT protected")
+        return materialize(public if authors is None else public.join(authors, "user_id", "semi"))
+
     def retained_posts(self, authors: DataFrame | None = None) -> DataFrame:
         """The posts that features are built from, of ``authors`` or of all public accounts."""
         if authors is None and self.timeline.limit is not None:
             accounts = timelines.public_accounts(self.profiles)
             return timelines.retained_posts(self.posts, accounts, self.timeline)
-        return self._posts_of(self._public_profiles(authors))
+        return self._posts_of(self.public_profiles(authors))
 
     def features(self, authors: DataFrame | None = None) -> DataFrame:
         """``user_id``, ``n_posts``, ``description`` and the 22 features of the usable authors."""
-        profiles = self._public_profiles(authors)
+        profiles = self.public_profiles(authors)
         return author_features(self._post_features(profiles), profiles)
 
     def extract(self, **rosters: DataFrame) -> list[Cohort]:
@@ -121,10 +131,6 @@ class Corpus:
 
         return [cohort(name) for name in rosters]
 
-    def _public_profiles(self, authors: DataFrame | None) -> DataFrame:
-        public = self.profiles.where("NOT protected")
-        return materialize(public if authors is None else public.join(authors, "user_id", "semi"))
-
     def _post_features(self, accounts: DataFrame) -> DataFrame:
         """The post features of at least the given accounts."""
         # With no limit, joining many accounts would gather a prolific author in a single task.
@@ -136,5 +142,5 @@ class Corpus:
     def _posts_of(self, accounts: DataFrame) -> DataFrame:
         ids = accounts.select("user_id")
         if fits_broadcast(ids):
-            return self.timeline.originals(timelines.latest_posts_by(self.post_fetches, ids))
+            return self.timeline.originals(timelines.latest_posts(self.post_fetches, ids))
         return timelines.retained_posts(self.posts, ids.distinct(), self.timeline)

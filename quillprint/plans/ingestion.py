@@ -1,10 +1,8 @@
 """Stored tables that hold the latest fetch of each post or account."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quillprint.operators.records import latest_fetch
-from quillprint.operators.skew import matching
 from quillprint.session import materialize
 from quillprint.sources.deliveries import Delivery
 from quillprint.sources.outputs import read_tables, write_tables
@@ -23,30 +21,33 @@ def load_latest(table: KeyedTable, fetches: DataFrame) -> None:
 
 
 def newer_fetches(table: KeyedTable, fetches: DataFrame) -> DataFrame:
-    """The fetches that beat what ``table`` holds, with the ``outcome`` inserted or updated."""
+    """The fetches that beat what ``table`` holds.
+
+    The struct ``former`` has the author and time of the row that one replaces, or is null.
+    """
     (key,) = table.keys
     arrivals = materialize(_latest(table, fetches))
-    if not table.exists():
-        return arrivals.withColumn("outcome", F.lit("inserted"))
-    version = "struct(fetched_at, line_id)"
-    stored = matching(table.read(), arrivals, key).selectExpr(key, f"{version} AS stored")
-    return materialize(
-        arrivals.join(stored, key, "left")
-        .where(f"stored IS NULL OR {version} > stored")
-        .selectExpr(*arrivals.columns, "if(stored IS NULL, 'inserted', 'updated') AS outcome")
+    stored = table.look_up(arrivals).selectExpr(
+        key, "struct(user_id, struct(fetched_at, line_id) AS version) AS former"
     )
+    is_news = "former IS NULL OR struct(fetched_at, line_id) > former.version"
+    return materialize(arrivals.join(stored, key, "left").where(is_news))
 
 
 def merge_delivery(table: KeyedTable, delivery: Delivery, quarantine: KeyedTable) -> DataFrame:
     """Upsert a delivery and return the rows that changed, with their ``outcome``.
 
     Only those rows are written. Deliveries may be applied twice, in pieces and in any order.
-    ``quarantine`` is keyed by ``line_id``, so it too holds each unusable line once.
+    ``quarantine`` is keyed by ``LINE_KEY``, so it too holds each unusable line once.
     """
     quarantine.upsert(delivery.rejected)
+    if not table.exists():
+        load_latest(table, delivery.records)
+        return table.read().selectExpr("*", "'inserted' AS outcome")
     changes = newer_fetches(table, delivery.records)
-    table.upsert(changes.drop("outcome"))
-    return changes
+    table.upsert(changes.drop("former"))
+    outcome = "if(former IS NULL, 'inserted', 'updated') AS outcome"
+    return changes.selectExpr("* EXCEPT (former)", outcome)
 
 
 def _latest(table: KeyedTable, fetches: DataFrame) -> DataFrame:

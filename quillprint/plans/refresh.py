@@ -74,7 +74,7 @@ def changed_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     The outcome is inserted, updated or deleted; a deleted author's values are null.
     """
     values = ", ".join(name for name in fresh.columns if name != "user_id")
-    outcome = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    outcome = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))"
     return (
         stored.selectExpr("user_id", f"struct({values}) AS old")
         .join(fresh.selectExpr("user_id", f"struct({values}) AS new"), "user_id", "full")

@@ -39,7 +39,7 @@ def backfill_snapshots(
     Each pass over the archive is committed on its own, so a rerun after a stop keeps the months
     that were finished.
     """
-    output = Output(corpus.posts.sparkSession, path)
+    output = Output(corpus.spark, path)
     finished = {month for run in output.runs() for month in run.notes["months"]}
     months = corpus.posts.selectExpr("trunc(created_at, 'MONTH')").distinct().dropna().collect()
     pending = sorted(month for (month,) in months if month.isoformat() not in finished)

@@ -104,7 +104,8 @@ def timeline_limit_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Whether unlabelled authors get the same type from their older and their newer posts."""
     inputs = Inputs(spark, folder)
-    return experiments.compare_halves(inputs.corpus, inputs.listed(INFERENCE), inputs.current_model())
+    model = inputs.current_model()
+    return experiments.compare_halves(inputs.corpus, inputs.listed(INFERENCE), model)
 
 
 def _fitted(training: DataFrame) -> Centroids:
@@ -113,9 +114,4 @@ def _fitted(training: DataFrame) -> Centroids:
 
 def _gold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     training, gold = Inputs(spark, folder).training_and_gold()
-    points = centroids.as_points(gold, "user_id", "n_posts", "mbti AS gold")
-    return (
-        _fitted(training)
-        .nearest(points)
-        .selectExpr("user_id", "n_posts", "gold", centroids.PREDICTION, centroids.ERROR)
-    )
+    return centroids.assign(gold, _fitted(training), "n_posts")

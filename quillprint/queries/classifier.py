@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.columns import FEATURES
-from quillprint.functions.numbers import rounded
 from quillprint.operators import centroids, validation
-from quillprint.operators.evaluation import scores
 from quillprint.operators.rosters import GOLD, INFERENCE, TRAINING
 from quillprint.operators.skew import spread
 from quillprint.plans.classifier import Classifier
-from quillprint.plans.scaling import predict_scaled, train_scaled
+from quillprint.plans.tuning import predict_scaled, train_scaled
 from quillprint.queries.inputs import CURRENT_MODEL, Inputs
 from quillprint.queries.records import replies_received
 from quillprint.session import local_table, materialize
-from quillprint.sources.predictions import write_predictions
 
 EMBEDDING_WIDTH = 64
 
@@ -27,10 +24,7 @@ def train_model(spark: SparkSession, folder: str) -> DataFrame:
 def predict_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Train, then predict and store each gold author's type beside their own label."""
     inputs = Inputs(spark, folder)
-    evaluation = Classifier(inputs.corpus).train_evaluate(
-        inputs.roster(TRAINING), _model_path(inputs), inputs.roster(GOLD), _output_path(inputs)
-    )
-    return evaluation.predictions
+    return _gold_predictions(inputs, Classifier(inputs.corpus))
 
 
 def split_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +43,9 @@ def train_evaluate_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Training with a gold set, both read from roster files; returns one row of totals."""
     inputs = Inputs(spark, folder)
     files = inputs.unpack_rosters(TRAINING, GOLD)
+    training, gold = f"{files}/{TRAINING}.json", f"{files}/{GOLD}.json"
     evaluation = Classifier(inputs.corpus).train_evaluate(
-        f"{files}/{TRAINING}.json", _model_path(inputs), f"{files}/{GOLD}.json", _output_path(inputs)
+        training, _model_path(inputs), gold, _output_path(inputs)
     )
     schema = """trained bigint, labels bigint, gold_authors bigint, scored bigint, correct bigint,
         accuracy double, mean_error double"""
@@ -62,18 +57,15 @@ def score_stored_model(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     roster_path = f"{inputs.unpack_rosters(INFERENCE)}/{INFERENCE}.json"
     model_path = f"{inputs.unpack_models()}/{CURRENT_MODEL}"
-    return Classifier(inputs.corpus).predict(roster_path, model_path, _output_path(inputs)).drop("gold")
+    predictions = Classifier(inputs.corpus).predict(roster_path, model_path, _output_path(inputs))
+    return predictions.drop("gold")
 
 
 def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     """The gold accuracy and mean error of every accepted model file, all scored in one pass."""
     inputs = Inputs(spark, folder)
-    models = inputs.stored_models()
-    (gold,) = inputs.corpus.extract(gold=inputs.labelled(GOLD))
-    predictions = materialize(validation.predict_with_each(gold.required(), models))
-    write_predictions(predictions, _output_path(inputs), "file_name")
-    labels = models.groupBy("file_name").count().withColumnRenamed("count", "labels")
-    return labels.join(scores(predictions, "file_name"), "file_name")
+    classifier, models = Classifier(inputs.corpus), inputs.stored_models()
+    return classifier.compare_models(inputs.roster(GOLD), models, _output_path(inputs))
 
 
 def scaled_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,12 +78,9 @@ def scaled_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def extra_feature_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Gold predictions with replies received per post as a 23rd feature."""
-    rates = replies_received(spark, folder)
-    extra = materialize(rates.selectExpr("user_id", f"{rounded('reply_rate')} AS reply_rate"))
-    training, gold = Inputs(spark, folder).training_and_gold()
-    features = (*FEATURES, "reply_rate")
-    model = centroids.fit(training.join(extra, "user_id"), features)
-    return centroids.predict(gold.join(extra, "user_id"), model, features)
+    inputs = Inputs(spark, folder)
+    rates = materialize(replies_received(spark, folder).select("user_id", "reply_rate"))
+    return _gold_predictions(inputs, Classifier(inputs.corpus, (*FEATURES, "reply_rate"), rates))
 
 
 def self_train_centroids(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +98,12 @@ def classify_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _gold_predictions(inputs: Inputs, classifier: Classifier) -> DataFrame:
+    return classifier.train_evaluate(
+        inputs.roster(TRAINING), _model_path(inputs), inputs.roster(GOLD), _output_path(inputs)
+    ).predictions
+
+
 def _model_path(inputs: Inputs) -> str:
     return f"{inputs.workspace}/model.tsv"
 

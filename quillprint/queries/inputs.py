@@ -9,7 +9,7 @@ from quillprint.operators.entities import Gazetteer
 from quillprint.operators.lexicon import Lexicon
 from quillprint.operators.records import flatten_posts, flatten_profiles, latest_fetch
 from quillprint.operators.rosters import GOLD, TRAINING, labelled_authors, listed_authors
-from quillprint.operators.timelines import SNAPSHOT, public_accounts, retained_posts
+from quillprint.operators.timelines import SNAPSHOT, latest_posts, public_accounts, retained_posts
 from quillprint.plans.corpus import Corpus
 from quillprint.session import scratch_folder
 from quillprint.sources import rosters
@@ -51,7 +51,8 @@ class Inputs:
 
     def retained_posts(self) -> DataFrame:
         """The posts of every public account under the standard snapshot."""
-        return retained_posts(self.posts(), public_accounts(self.profiles()), SNAPSHOT)
+        posts = latest_posts(flatten_posts(self.table("posts")))
+        return retained_posts(posts, public_accounts(self.profiles()), SNAPSHOT)
 
     def lexicon(self) -> Lexicon:
         """The archive's lexicon."""

@@ -1,4 +1,4 @@
-"""Learned models, each fitted, stored and then applied from the stored copy; clusters; neighbours."""
+"""Learned models, each stored and then applied from the stored copy; clusters and neighbours."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,23 +11,20 @@ from quillprint.learning.taggers import (
     LearnedAnnotator,
     Lemmatizer,
     PosTagger,
+    TokenModel,
     annotated_tokens,
 )
-from quillprint.learning.weights import fit_weights
-from quillprint.operators import centroids
 from quillprint.operators.features import post_features
 from quillprint.operators.rosters import GOLD, INFERENCE, TRAINING, labelled_authors
 from quillprint.operators.skew import spread
+from quillprint.plans.tuning import train_weighted
 from quillprint.queries.inputs import Inputs
 from quillprint.session import local_table, materialize
-from quillprint.sources.models import write_tuned_model
 from quillprint.sources.outputs import read_tables, write_tables
 
 _IS_TRAINING = f"roster_name = '{TRAINING}'"
 _IS_GOLD = f"roster_name = '{GOLD}'"
 
-TokenModel = PosTagger | Lemmatizer | EntityFinder
-
 
 def learned_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Gold predictions, with a confidence, from a discriminant model of the same 22 features."""
@@ -46,10 +43,7 @@ def learned_axis_scores(spark: SparkSession, folder: str) -> DataFrame:
 def learned_feature_weights(spark: SparkSession, folder: str) -> DataFrame:
     """A distance weight per feature, which keeps the centroid model and raises its accuracy."""
     inputs = Inputs(spark, folder)
-    training = inputs.training()
-    model = materialize(centroids.fit(training))
-    weights = fit_weights(training, model)
-    write_tuned_model(model, inputs.workspace, "weights", weights)
+    weights = train_weighted(inputs.training(), inputs.workspace)
     rows = [{"feature": name, "weight": weight} for name, weight in weights.items()]
     return local_table(spark, rows, "feature string, weight double")
 
@@ -125,8 +119,8 @@ def _subset(inputs: Inputs, name: str) -> DataFrame:
 
 def _fitted(inputs: Inputs, kind: type[TokenModel]) -> TokenModel:
     path = f"{inputs.workspace}/{kind.__name__}"
-    write_tables(path, **vars(kind.fit(_subset(inputs, "train"))))
-    return kind(**read_tables(inputs.archive.spark, path))
+    kind.fit(_subset(inputs, "train")).save(path)
+    return kind.load(inputs.archive.spark, path)
 
 
 def _held_out_answers(inputs: Inputs, kind: type[TokenModel], field: str) -> DataFrame:

@@ -8,7 +8,7 @@ from quillprint.operators.skew import broadcast_if_small, spread
 from quillprint.plans.ingestion import load_latest, merge_delivery, store_delivery
 from quillprint.queries.inputs import Inputs
 from quillprint.session import materialize
-from quillprint.sources.deliveries import Delivery, parse_post_lines, parse_profile_lines
+from quillprint.sources.deliveries import LINE_KEY, Delivery, parse_post_lines, parse_profile_lines
 from quillprint.sources.tables import KeyedTable
 
 
@@ -104,7 +104,7 @@ def _merged(
     spark, key = archived.sparkSession, columns[0]
     table = KeyedTable(spark, f"{workspace}/latest", [key])
     load_latest(table, archived)
-    quarantine = KeyedTable(spark, f"{workspace}/quarantine", ["line_id"])
+    quarantine = KeyedTable(spark, f"{workspace}/quarantine", LINE_KEY)
     outcomes = merge_delivery(table, delivery, quarantine).select(key, "outcome")
     return (
         table.read()

@@ -68,8 +68,9 @@ def roster_issues(spark: SparkSession, folder: str) -> DataFrame:
 def dropped_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The listed authors who get no features, and why."""
     inputs = Inputs(spark, folder)
-    authors = timelines.with_drop_reason(inputs.listed(), inputs.profiles(), inputs.retained_posts())
-    return authors.where("reason IS NOT NULL")
+    return timelines.with_drop_reason(
+        inputs.listed(), inputs.profiles(), inputs.retained_posts()
+    ).where("reason IS NOT NULL")
 
 
 def roster_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,5 +32,5 @@ def statement(name: str) -> str:
         tables[table] = text
 
     include("answer", name)
-    definitions = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in tables.items())
-    return f"WITH {definitions}\nSELECT * FROM answer"
+    parts = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in tables.items())
+    return f"WITH {parts}\nSELECT * FROM answer"

@@ -57,7 +57,7 @@ def stream_model_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_type_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Posts, replies, reposts and active authors per day and type of the public training authors."""
+    """Posts, replies, reposts and active authors per day and type of the training roster."""
     inputs = Inputs(spark, folder)
     labels = inputs.labelled(TRAINING).join(public_accounts(inputs.profiles()), "user_id")
     return TypeActivityStream(labels, inputs.workspace).catch_up(inputs.archive.stream("posts"))

@@ -38,8 +38,9 @@ def entity_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_text_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every post reduced to the counts that linguistic features are summed from."""
-    corpus = Inputs(spark, folder).corpus
-    return features.post_text_counts(corpus.posts, corpus.annotator)
+    inputs = Inputs(spark, folder)
+    annotator = annotators.RuleAnnotator(inputs.lexicon(), inputs.gazetteer())
+    return features.post_text_counts(inputs.posts(), annotator)
 
 
 def custom_annotator(spark: SparkSession, folder: str) -> DataFrame:

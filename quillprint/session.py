@@ -61,7 +61,7 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A few computed rows, such as fitted coefficients, as a constant that needs no Python worker."""
+    """A few computed rows, such as fitted coefficients, as a constant in the query plan."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 

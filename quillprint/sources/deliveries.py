@@ -7,13 +7,15 @@ of the wrong JSON type counts as missing and leaves the other fields alone.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.functions.strict_json import as_string, parse_object
 from quillprint.operators.records import flatten_posts, flatten_profiles
 from quillprint.session import materialize
 
+LINE_KEY = ("line_id", "fetched_at")
+
 _POST_FIELDS = """
     id bigint, user struct<id: bigint>, created_at string, text variant,
     entities struct<hashtags: array<string>, user_mentions: array<string>,
@@ -27,12 +29,22 @@ _PROFILE_FIELDS = """
 
 @dataclass(frozen=True)
 class Delivery:
-    """Every line of a delivery, either as a flat record or as ``(line_id, line)`` in rejected."""
+    """Every line of a delivery, either as a flat record or, unchanged, among the rejected."""
 
     records: DataFrame
     rejected: DataFrame
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines files as a table of lines, each fetched when its file was last modified."""
+    modified = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
+    return spark.read.text(path).selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "value AS line",
+        f"convert_timezone('UTC', {modified}) AS fetched_at",
+    )
+
+
 def parse_post_lines(lines: DataFrame) -> Delivery:
     """Parse posts, whose author is the ``id`` of their ``user`` object."""
     return _parse(
@@ -57,10 +69,10 @@ def _parse(
     # Both outputs read the stored result, so no line is parsed for each.
     parsed = materialize(
         lines.selectExpr("*", f"{parse_object('line', fields)} AS record")
-        .selectExpr("line_id", "fetched_at", "if(record.id IS NULL, line, NULL) AS line", "record.*")
+        .selectExpr(*LINE_KEY, "if(record.id IS NULL, line, NULL) AS line", "record.*")
         .withColumns({name: F.expr(sql) for name, sql in columns.items()})
     )
     return Delivery(
         records=flatten(parsed.where("id IS NOT NULL")),
-        rejected=parsed.where("id IS NULL").select("line_id", "line"),
+        rejected=parsed.where("id IS NULL").select(*LINE_KEY, "line"),
     )

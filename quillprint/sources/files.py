@@ -36,6 +36,13 @@ def read_files(spark: SparkSession, path: str, include_empty: bool = True) -> Da
     )
 
 
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of one ``(file_name, content)`` row per non-empty file that appears in a folder."""
+    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, True)
+    rows = files.selectExpr("_metadata.file_path AS uri", "value AS content")
+    return rows.selectExpr(f"{_path_part(-1)} AS file_name", "content")
+
+
 def log_rejections(parsed: DataFrame, kind: str) -> None:
     """Log how many files have each ``status`` other than ok, with an example."""
     rejected = parsed.where("status != 'ok'").groupBy("status")

@@ -97,6 +97,11 @@ def read_model(spark: SparkSession, path: str, features: Sequence[str] = FEATURE
     return only_model(read_files(spark, path, include_empty=False), path, features)
 
 
+def read_models(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Read all accepted model files of a folder into one table with ``file_name``."""
+    return screen_model_files(read_files(spark, folder), features)
+
+
 def write_model(model: DataFrame, path: str) -> None:
     """Write a model, sorted by label, as one file that takes the place of an earlier one."""
     require_ending(path, ENDING, "model")

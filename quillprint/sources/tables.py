@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
-from quillprint.operators.skew import broadcast_if_small, first_per_group
+from quillprint.operators.skew import broadcast_if_few, first_per_group, not_matching
 from quillprint.sources.outputs import Output, Run
 
 MAX_LAYERS = 8
@@ -39,6 +39,17 @@ class KeyedTable:
             raise InputError(f"No table is stored at {self._output.path}.")
         return self._combine(layers).where("NOT is_deleted").drop("is_deleted")
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose single numeric key occurs in ``wanted``.
+
+        Ids grow with time, so the range of the wanted keys lets the scan skip most old files.
+        """
+        (key,) = self.keys
+        keys = wanted.select(key)
+        count, low, high = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+        in_range = self.read().where(F.col(key).between(low, high))
+        return in_range.join(broadcast_if_few(keys, count), key, "left_semi")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, covers_from=0)
@@ -66,9 +77,8 @@ class KeyedTable:
         rows = reader.parquet(base.folder)
         if newer:
             changes = reader.parquet(*(layer.folder for layer in newer))
-            untouched = rows.join(broadcast_if_small(changes.select(self.keys)), self.keys, "anti")
             latest = first_per_group(changes, self.keys, "_run DESC")
-            rows = latest.unionByName(untouched)
+            rows = latest.unionByName(not_matching(rows, changes, *self.keys))
         return rows.drop("_run")
 
     def _write(self, rows: DataFrame, covers_from: int | None = None) -> None:

@@ -6,7 +6,7 @@ from quillprint.columns import PROFILE_COLUMNS
 from quillprint.functions import named
 from quillprint.operators.records import flatten_profiles
 from quillprint.plans.ingestion import merge_delivery
-from quillprint.sources.deliveries import parse_post_lines
+from quillprint.sources.deliveries import LINE_KEY, parse_post_lines
 from quillprint.streaming.job import StreamJob
 
 
@@ -15,7 +15,7 @@ class PostLineStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, ["post_id"])
-        self.quarantine = self.side_table("quarantine", ["line_id"])
+        self.quarantine = self.side_table("quarantine", LINE_KEY)
 
     def apply(self, batch: DataFrame) -> None:
         """Merge the batch like any other delivery."""

@@ -14,13 +14,13 @@ from quillprint.streaming.job import StreamJob
 
 
 class RosterFileStream(StreamJob):
-    """Answers each arriving ``(file_name, content)`` roster with a prediction or a reason per author.
+    """Answers each arriving ``(file_name, content)`` with a prediction or a reason per author.
 
     Every account is scored once when the job is made, so a batch never reads the posts.
     """
 
     def __init__(self, corpus: Corpus, model: DataFrame, folder: str):
-        super().__init__(model.sparkSession, folder, ["file_name", "user_id"])
+        super().__init__(corpus.spark, folder, ["file_name", "user_id"])
         self.quarantine = self.side_table("quarantine", ["file_name"])
         predictions = centroids.predict(corpus.features(), model)
         accounts = corpus.profiles.select("user_id", "protected")
@@ -47,7 +47,7 @@ class ModelStream(StreamJob):
     """
 
     def __init__(self, corpus: Corpus, folder: str, model_path: str):
-        super().__init__(corpus.post_fetches.sparkSession, folder, ["mbti"])
+        super().__init__(corpus.spark, folder, ["mbti"])
         self._model_path = model_path
         self._members = self.side_table("members", ["user_id"])
         self._points = materialize(centroids.as_points(corpus.features(), "user_id"))

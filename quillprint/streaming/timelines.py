@@ -1,15 +1,15 @@
 """Features and predictions over each public author's rolling timeline."""
 
 from abc import abstractmethod
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from quillprint.errors import InputError
+from quillprint.functions import named
 from quillprint.operators import centroids
 from quillprint.operators.features import author_features, engagement_features, post_features
 from quillprint.operators.records import flatten_posts
-from quillprint.operators.skew import broadcast_if_small, matching
-from quillprint.operators.timelines import public_accounts, retained_posts
+from quillprint.operators.skew import matching, not_matching
 from quillprint.plans.corpus import Corpus
 from quillprint.plans.ingestion import load_latest, newer_fetches
 from quillprint.session import materialize
@@ -19,14 +19,20 @@ from quillprint.streaming.job import StreamJob
 class TimelineStream(StreamJob):
     """Recomputes, for each batch of raw posts, the rows of just the authors that it touches.
 
-    The corpus supplies the profiles, the annotator and the timeline rule. Posts beyond the limit
-    stay stored: a later fetch can give a post to another author, and an older one then moves up.
+    The corpus supplies the profiles, the annotator and the timeline rule. A batch works on the
+    stored timelines, which hold at most ``limit`` posts per author. The table of all posts tells
+    which fetches are news. It is searched by author only when a later fetch has taken a post
+    away from someone, so that an older one moves up.
     """
 
     def __init__(self, corpus: Corpus, folder: str):
-        super().__init__(corpus.profile_fetches.sparkSession, folder, ["user_id"])
-        self.corpus = replace(corpus, profile_fetches=materialize(corpus.profiles))
+        if corpus.timeline.limit is None:
+            raise InputError("A rolling timeline needs a limit.")
+        super().__init__(corpus.spark, folder, ["user_id"])
+        self.corpus = corpus
+        self.profiles = corpus.public_profiles()
         self._posts = self.side_table("posts", ["post_id"])
+        self._timelines = self.side_table("timelines", ["user_id"])
 
     @abstractmethod
     def measure(self, retained: DataFrame) -> DataFrame:
@@ -34,29 +40,44 @@ class TimelineStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Flatten each fetch."""
-        return flatten_posts(stream)
+        return flatten_posts(stream).drop("parent_id", "created_at", "is_malformed")
 
     def apply(self, batch: DataFrame) -> None:
-        """Update the touched authors, then the stored posts.
-
-        In that order, a repeated batch still finds the former authors of the posts it changes.
-        """
+        """Load the first batch in bulk, and every later one as changes."""
         if not self.table.exists():
             load_latest(self._posts, batch)
-            self.table.replace(self._rows(self._posts.read()))
+            self.table.replace(self._rows(self.corpus.timeline.select(self._posts.read())))
             return
-        changes = newer_fetches(self._posts, batch).drop("outcome")
-        stored, changed_ids = self._posts.read(), broadcast_if_small(changes.select("post_id"))
-        former = stored.join(changed_ids, "post_id", "left_semi").select("user_id")
-        touched = materialize(former.union(changes.select("user_id")).dropna().distinct())
-        unchanged = matching(stored, touched, "user_id").join(changed_ids, "post_id", "left_anti")
-        rows = touched.join(self._rows(unchanged.unionByName(changes)), "user_id", "left")
+        if not self._timelines.exists():
+            self._timelines.replace(_packed(self.corpus.timeline.select(self._posts.read())))
+        self._update(newer_fetches(self._posts, batch))
+
+    def _update(self, changes: DataFrame) -> None:
+        arrivals = changes.drop("former")
+        authors = changes.selectExpr("explode(array(user_id, former.user_id)) AS user_id")
+        touched = materialize(authors.dropna().distinct())
+        unchanged = not_matching(self._held_posts(touched, changes), arrivals, "post_id")
+        current = materialize(self.corpus.timeline.select(unchanged.unionByName(arrivals)))
+        rows = touched.join(self._rows(current), "user_id", "left")
         self.table.upsert(rows.selectExpr("*", "n_posts IS NULL AS is_deleted"))
-        self._posts.upsert(changes)
-
-    def _rows(self, posts: DataFrame) -> DataFrame:
-        accounts = public_accounts(self.corpus.profiles)
-        return self.measure(retained_posts(posts, accounts, self.corpus.timeline))
+        timelines = touched.join(_packed(current), "user_id", "left")
+        self._timelines.upsert(timelines.selectExpr("*", "posts IS NULL AS is_deleted"))
+        # Written last, so that a repeated batch still sees the same changes and former authors.
+        self._posts.upsert(arrivals)
+
+    def _held_posts(self, touched: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored posts that can be on the touched authors' new timelines."""
+        held = self._timelines.look_up(touched).selectExpr("inline(posts)")
+        lost = "former.user_id IS NOT NULL AND NOT former.user_id <=> user_id"
+        losers = changes.where(lost).select("former.user_id")
+        if losers.isEmpty():
+            return held
+        history = matching(self._posts.read(), losers, "user_id")
+        return not_matching(held, losers, "user_id").unionByName(history)
+
+    def _rows(self, on_timelines: DataFrame) -> DataFrame:
+        originals = on_timelines.where("NOT is_repost")
+        return self.measure(originals.join(self.profiles.select("user_id"), "user_id"))
 
 
 class EngagementStream(TimelineStream):
@@ -64,7 +85,7 @@ class EngagementStream(TimelineStream):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Flatten each fetch; its text is not needed."""
-        return super().prepare(stream).drop("text", "is_malformed")
+        return super().prepare(stream).drop("text")
 
     def measure(self, retained: DataFrame) -> DataFrame:
         """Average the posts' metadata."""
@@ -80,9 +101,11 @@ class PredictionStream(TimelineStream):
 
     def measure(self, retained: DataFrame) -> DataFrame:
         """Extract all features and score them."""
-        measured = post_features(retained, self.corpus.annotator)
-        features = author_features(measured, self.corpus.profiles)
-        points = centroids.as_points(features, "user_id", "n_posts")
-        return self._centroids.nearest(points).selectExpr(
-            "user_id", "n_posts", centroids.PREDICTION, centroids.ERROR
-        )
+        features = author_features(post_features(retained, self.corpus.annotator), self.profiles)
+        return centroids.assign(features, self._centroids, "n_posts")
+
+
+def _packed(on_timelines: DataFrame) -> DataFrame:
+    """One row per author, with their timeline as the array ``posts``."""
+    fields = ", ".join(sorted(set(on_timelines.columns) - {"recency"}))
+    return on_timelines.groupBy("user_id").agg(*named(posts=f"collect_list(struct({fields}))"))

@@ -13,8 +13,10 @@ PROLIFIC = AUTHORS[2]
 LABELS = ["INTJ"] * 5 + ["ENFP"] * 4 + ["ISTP", "ESFJ", "infp", "INTJ ", "", "a\tb\n", "😀", "￮"]
 PIECES = [
     *"Anna mag schöne schön Tage Tag New York von der a-b-c Süd-West O'Neil ${x} \\ ß 東京".split(),
-    *"? ! . .. ... ?! … :-) ;) :D :(( 3,5 1/2 12a ² ٣ @du_1 @ #tag 5% https://a.example/x?y.".split(),
-    *("😀", "👩‍🔬", "über", " ", " ", "\u0085", "\n", "\t", "\x00", '"', "a a a"),
+    *"? ! . .. ... ?! … :-) ;) :D :(( 3,5 1/2 12a ² ٣ @du_1 @ #tag 5%".split(),
+    "https://a.example/x?y.",
+    *("😀", "👩\u200d🔬", "u\u0308ber", "\u00a0", "\u2028", "\u0085"),
+    *("\n", "\t", "\x00", '"', "a a a"),
 ]
 PHRASES = [
     *(["Anna"], ["Anna"], ["New", "York"], ["York"], ["York", "von", "der"], ["a", "a"]),
@@ -36,7 +38,7 @@ def write_awkward_archive(folder, seed=1):
     return write_archive(
         folder,
         posts=posts,
-        profiles=[_profile(draw, user, time) for user in AUTHORS[:-3] for time in (0, user % 3 + 1)] * 2,
+        profiles=2 * [_profile(draw, u, time) for u in AUTHORS[:-3] for time in (0, u % 3 + 1)],
         roster=roster,
         roster_files=_roster_files(roster),
         model_files=_model_files(draw),
@@ -46,7 +48,7 @@ def write_awkward_archive(folder, seed=1):
         lexicon=LEXICON,
         gazetteer=list(enumerate(PHRASES)),
         search_terms=[(term,) for term in TERMS],
-        documents=[(number, _text(draw)) for number in range(30)] + [(99, "a-" * 20_000 + "1," * 9000)],
+        documents=enumerate([*(_text(draw) for _ in range(30)), "a-" * 20_000 + "1," * 9000]),
         embeddings=[_embedding(draw, number) for number in range(60)],
     )
 
@@ -61,7 +63,8 @@ def _text(draw):
 
 
 def _author(draw):
-    return _maybe(draw, PROLIFIC if draw.random() < 0.4 else draw.choice(AUTHORS[:52] + AUTHORS[-3:]))
+    writers = AUTHORS[:52] + AUTHORS[-3:]
+    return _maybe(draw, PROLIFIC if draw.random() < 0.4 else draw.choice(writers))
 
 
 def _posts(draw):
@@ -130,7 +133,8 @@ def _model_files(draw):
         return {name: round(draw.random() * 12, decimals) for name in FEATURES}
 
     twin = centroid(5)
-    in_use = [("ISTP", twin), ("ENFP", twin), *((label, centroid(5)) for label in ("INTJ ", "Z", "A"))]
+    in_use = [("ISTP", twin), ("ENFP", twin)]
+    in_use += [(label, centroid(5)) for label in ("INTJ ", "Z", "A")]
     return [
         ("model.tsv", model_tsv(in_use)),
         ("_fine grained=1.tsv", model_tsv([("INTJ", centroid(7)), ("ENFP", centroid(6))])),
@@ -147,7 +151,7 @@ def _post_line(draw, posts):
         "id": draw.choice([draw.choice(posts)["id"], SNAPSHOT_CUTOFF - 900 - draw.randrange(9)]),
         "user": draw.choice([{"id": draw.choice(AUTHORS)}] * 8 + [{"id": "4"}, 4, None]),
         "text": draw.choice([_text(draw)] * 8 + [5, {"a": 1}]),
-        "entities": draw.choice([{"hashtags": [1, {}], "user_mentions": [], "urls": [None]}, [], None])
+        "entities": draw.choice([{"hashtags": [1, {}], "user_mentions": [], "urls": [None]}, 1, 0])
         or {"hashtags": "[1]", "media": []},
         "favorite_count": draw.choice([3, 3, "100+", "3", 1.5, True, 2**64]),
         "retweet_count": 1,
@@ -173,7 +177,8 @@ def _tagged_post(draw, number):
 
     forms = draw.choices([*PIECES, "", "-5", "Wort\n", "::"], k=draw.randrange(9))
     tokens = _maybe(draw, [_maybe(draw, token(form)) for form in forms])
-    return (number, _maybe(draw, number % 9), "train" if number % 4 else "test", " ".join(forms), tokens)
+    subset = "train" if number % 4 else "test"
+    return (number, _maybe(draw, number % 9), subset, " ".join(forms), tokens)
 
 
 def _embedding(draw, number):

@@ -31,11 +31,12 @@ def fit(points, labelled):
     model = {}
     for label in sorted(set(labelled.values())):
         members = [points[user] for user, own in labelled.items() if own == label]
-        model[label] = np.array([round(Fraction(int(total), len(members))) for total in sum(members)])
+        means = (Fraction(int(total), len(members)) for total in sum(members))
+        model[label] = np.array([round(mean) for mean in means])
     return model
 
 
 def predict(point, model, positions=slice(None)):
     """The nearest label and its distance."""
-    distance, label = min((abs(point - mean)[positions].sum(), label) for label, mean in model.items())
+    distance, label = min((abs(point - m)[positions].sum(), label) for label, m in model.items())
     return label, distance / UNIT

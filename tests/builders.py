@@ -1,6 +1,7 @@
 """Builders of small tables. Every id, name and text in the tests is made up."""
 
 import json
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -54,7 +55,8 @@ def line(line_id, content, fetched=0):
 
 
 def roster_json(*entries):
-    return json.dumps({n: {"user_id": user, "mbti": mbti} for n, (user, mbti) in enumerate(entries)})
+    listings = [{"user_id": user, "mbti": mbti} for user, mbti in entries]
+    return json.dumps(dict(enumerate(listings)))
 
 
 def model_tsv(centroids, features=FEATURES, newline="\n"):
@@ -89,6 +91,15 @@ def write_archive(folder, **tables):
     return str(folder)
 
 
+@contextmanager
+def setting(spark, name, value):
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, (frame.select(*columns) if columns else frame).collect())

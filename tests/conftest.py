@@ -1,13 +1,16 @@
 """The shared Spark session and the archives that tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from quillprint.operators import entities, nearest, search, skew
+from quillprint.queries.catalogue import REPORTS
 from quillprint.session import build_session
 from tests.awkward import write_awkward_archive
+from tests.builders import setting
 
 
 def pytest_addoption(parser):
@@ -21,12 +24,15 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
             # Tests run many small queries, which the quick compiler serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.maxPlanStringLength": "100000",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -51,6 +57,30 @@ def archive(request, data_dir):
     return request.getfixturevalue("awkward_archive") if name == "awkward" else str(data_dir / name)
 
 
+@pytest.fixture(scope="module")
+def finished_reports():
+    return {}
+
+
+@pytest.fixture
+def report(request, spark, finished_reports):
+    """Runs a test's report. The first call runs those of all its parameters, side by side."""
+
+    def run(folder, name):
+        return REPORTS[name](spark, folder).toArrow()
+
+    def result(folder, name):
+        test = request.function
+        if test not in finished_reports:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(6) as pool:
+                finished_reports[test] = {each: pool.submit(run, folder, each) for each in names}
+        return finished_reports[test][name].result()
+
+    return result
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Sends every operator down the path that it takes when a table is too large to broadcast."""
@@ -58,6 +88,5 @@ def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(entities, "INLINE_PHRASES", 1)
     monkeypatch.setattr(search, "INLINE_TERMS", 1)
     monkeypatch.setattr(nearest, "BLOCK_SIZE", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield

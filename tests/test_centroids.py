@@ -43,13 +43,14 @@ def test_least_sum_of_differences_wins_and_ties_go_to_the_first_label(model):
 
 def test_ties_are_exact_and_follow_the_order_of_a_stored_model(spark):
     # In floating point, 0.1 + 0.2 exceeds 0.3.
-    stored = table([(1, "A", 0.3, 0), (0, "Z", 0.1, 0.2)], "model_order int, mbti string, x double, y double")
+    rows = [(1, "A", 0.3, 0), (0, "Z", 0.1, 0.2)]
+    stored = table(rows, "model_order int, mbti string, x double, y double")
     origin = table([(1, 0, 0)], "user_id bigint, x double, y double")
     assert rows_of(centroids.predict(origin, stored, XY)) == [(1, "Z", 0.3)]
 
 
 def test_division_rounds_like_exact_fractions(spark):
-    cases = [(total, count) for total in (*range(-9, 10), 10**18 + 1) for count in (1, 2, 3, 4, 2000)]
+    cases = [(total, n) for total in (*range(-9, 10), 10**18 + 1) for n in (1, 2, 3, 4, 2000)]
     quotient = divide_half_even(exact("total"), "count")
     assert rows_of(table(cases, "total bigint, count bigint").selectExpr("*", quotient)) == sorted(
         (total, count, float(round(Fraction(total, count)))) for total, count in cases

@@ -48,10 +48,12 @@ def two_posts(user):
 def corpus(spark, tmp_path_factory):
     # Three times 7/3 tokens per sentence over 64 posts is an exact half at the sixth decimal.
     thirds = ["a. b. c d e", "a. b. c d e", "a. b. c d e"]
-    halves = [post(1000 + n, 3, (thirds + [None] * 61)[n], favorite_count=int(n < 3)) for n in range(64)]
+    texts = enumerate(thirds + [None] * 61)
+    halves = [post(1000 + n, 3, text, favorite_count=int(n < 3)) for n, text in texts]
+    empty = post(22, 2, None, entities=None)
     folder = write_archive(
         tmp_path_factory.mktemp("archive"),
-        posts=[*two_posts(1), *two_posts(2), post(22, 2, None, entities=None), *halves, post(40, 4)],
+        posts=[*two_posts(1), *two_posts(2), empty, *halves, post(40, 4)],
         profiles=[
             *map(profile, (1, 2)),
             profile(3, friends_count=1, followers_count=320),
@@ -70,7 +72,8 @@ def features(corpus):
 
 def test_every_feature_is_a_total_per_post(features):
     assert set(features) == {1, 2, 3}
-    assert [features[1][name] for name in POST_FEATURES] == [round(v, 5) for v in TWO_POSTS.values()]
+    wanted = [round(value, 5) for value in TWO_POSTS.values()]
+    assert [features[1][name] for name in POST_FEATURES] == wanted
 
 
 def test_a_post_without_text_or_metadata_only_adds_to_the_divisor(features):
@@ -110,7 +113,8 @@ def test_a_stopped_backfill_keeps_its_finished_months(spark, tmp_path, monkeypat
         post(post_id, 1, text, created_at=datetime(2020, month, 5))
         for post_id, month, text in ((1, 1, "a b"), (3, 2, "b c"), (4, 4, "d"), (2, 5, "e f g"))
     ]
-    corpus = Corpus.from_archive(Archive(spark, write_archive(tmp_path, posts=posts, profiles=[profile(1)])))
+    folder = write_archive(tmp_path, posts=posts, profiles=[profile(1)])
+    corpus = Corpus.from_archive(Archive(spark, folder))
     path, compute = str(tmp_path / "snapshots"), snapshots.month_end_features
 
     def stop_in_april(corpus, months, limit):
@@ -121,8 +125,10 @@ def test_a_stopped_backfill_keeps_its_finished_months(spark, tmp_path, monkeypat
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(snapshots, "month_end_features", stop_in_april)
         snapshots.backfill_snapshots(corpus, path, limit=2, months_per_pass=2)
-    assert snapshots.backfill_snapshots(corpus, path, limit=2) == [date(2020, 4, 1), date(2020, 5, 1)]
-    assert rows_of(snapshots.read_snapshots(spark, path), "month_start", "tokens_count", "vocab_size") == [
+    completed = snapshots.backfill_snapshots(corpus, path, limit=2)
+    assert completed == [date(2020, 4, 1), date(2020, 5, 1)]
+    stored = snapshots.read_snapshots(spark, path)
+    assert rows_of(stored, "month_start", "tokens_count", "vocab_size") == [
         (date(2020, 1, 1), 2.0, 2.0),
         (date(2020, 2, 1), 2.0, 1.5),
         (date(2020, 4, 1), 1.5, 1.5),

@@ -10,6 +10,7 @@ from quillprint.learning import clustering, discriminant, neighbours, words
 from quillprint.learning.taggers import EntityFinder, Lemmatizer, annotated_tokens
 from quillprint.learning.weights import fit_weights
 from quillprint.operators import centroids
+from quillprint.plans.tuning import predict_weighted, train_weighted
 from quillprint.queries import learning
 from tests.brute_force import fit, usable_labels, vectors
 from tests.builders import rows_of, table
@@ -34,7 +35,7 @@ def f1(gold, predicted):
 def mean_auc(rows):
     areas = []
     for axis in ("EI", "NS", "FT", "JP"):
-        first, second = ([r.probability for r in rows if r.gold_letter == letter] for letter in axis)
+        first, second = ([r.probability for r in rows if r.gold_letter == side] for side in axis)
         areas.append((np.sign(np.subtract.outer(first, second)).mean() + 1) / 2)
     return np.mean(areas)
 
@@ -99,7 +100,8 @@ def test_feature_weights(spark, archive):
 def test_pos_tagger(spark, archive):
     rows = learning.learned_pos_tagger(spark, archive).collect()
     assert accuracy(rows) >= 0.95
-    assert f1(*({r[:2] for r in rows if r[column] == "ADJ"} for column in ("gold", "prediction"))) >= 0.85
+    adjectives = ({r[:2] for r in rows if r[column] == "ADJ"} for column in ("gold", "prediction"))
+    assert f1(*adjectives) >= 0.85
 
 
 def test_lemmatizer(spark, archive):
@@ -112,7 +114,8 @@ def test_entity_finder(spark, archive):
 
 
 def test_learned_annotator_agrees_with_the_rules_but_for_what_it_learned(spark, archive):
-    learned = learning.learned_annotator_features(spark, archive).toPandas().set_index("user_id").sort_index()
+    report = learning.learned_annotator_features(spark, archive)
+    learned = report.toPandas().set_index("user_id").sort_index()
     ruled = expected(archive, "linguistic_features").to_pandas().set_index("user_id").sort_index()
     own = ["vocab_size", "adjectives", "named_entities"]
     np.testing.assert_allclose(learned.drop(columns=own), ruled.drop(columns=own))
@@ -124,7 +127,8 @@ def test_a_lemmatizer_edits_unseen_words_like_those_that_end_alike(spark):
         tokens = [{"form": form, "lemma": lemma} for form, lemma in pairs]
         return table([{"text_id": 1, "tokens": tokens}, {"text_id": 2}], "tagged_posts")
 
-    model = Lemmatizer.fit(posts(("gesagt", "sagen"), ("Bäume", "Baum"), (None, "x"), ("und", None)))
+    examples = posts(("gesagt", "sagen"), ("Bäume", "Baum"), (None, "x"), ("und", None))
+    model = Lemmatizer.fit(examples)
     tokens = annotated_tokens(posts(("gefragt", None), ("Träume", None), ("5%", None)))
     assert rows_of(model.apply(tokens), "idx", "lemma") == [(0, "fragen"), (1, "Traum"), (2, "5%")]
 
@@ -139,13 +143,16 @@ def test_an_entity_finder_tags_every_odd_token_in_a_valid_order(spark, awkward_a
 
 def test_authors_without_known_words_get_the_commonest_label(spark):
     schema = "user_id bigint, mbti string, text string"
-    texts = [(n, "INTJ", "ruhe " * 50) for n in range(3)] + [(n, "INTP", "Fest " * 75) for n in (3, 4)]
+    texts = [(n, "INTJ", "ruhe " * 50) for n in range(3)]
+    texts += [(n, "INTP", "Fest " * 75) for n in (3, 4)]
     training = words.term_counts(table(texts, schema))
-    asked = words.term_counts(table([(1, "ENTJ", None), (2, "ENTJ", "neu"), (3, "ENTJ", "fest")], schema))
+    new_texts = [(1, "ENTJ", None), (2, "ENTJ", "neu"), (3, "ENTJ", "fest")]
+    asked = words.term_counts(table(new_texts, schema))
     types = words.predict_types(asked, words.fit_types(training))
     assert rows_of(types, "user_id", "prediction") == [(1, "INTJ"), (2, "INTJ"), (3, "INTP")]
     axes = words.predict_axes(asked, words.fit_axes(training)).where("user_id = 1")
-    assert dict(rows_of(axes, "axis", "probability")) == pytest.approx({"EI": 0, "NS": 1, "FT": 0, "JP": 0.6})
+    priors = {"EI": 0, "NS": 1, "FT": 0, "JP": 0.6}
+    assert dict(rows_of(axes, "axis", "probability")) == pytest.approx(priors)
 
 
 def test_models_do_not_depend_on_the_partitioning(spark):
@@ -158,6 +165,14 @@ def test_models_do_not_depend_on_the_partitioning(spark):
     assert max(weights, key=weights.get) == FEATURES[3]
 
 
+def test_stored_weights_silence_the_features_that_say_nothing(spark, tmp_path):
+    authors, _ = made_up_authors(200)
+    noisy = authors.withColumn(FEATURES[4], authors[FEATURES[4]] * 1000)
+    assert accuracy(centroids.predict(noisy, centroids.fit(noisy)).collect()) < 0.7
+    train_weighted(noisy, str(tmp_path))
+    assert accuracy(predict_weighted(noisy, str(tmp_path)).collect()) > 0.9
+
+
 def test_exact_neighbours_despite_copies_and_split_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
     monkeypatch.setattr(neighbours, "MAX_ROUTING_DEPTH", 2)

@@ -30,7 +30,8 @@ def unlabelled(spark, archive, points):
 
 
 def assert_quotas(archive, split):
-    assert sorted((r.user_id, r.mbti) for r in split) == sorted(labels(archive, "corpus", "file_labels").items())
+    listed = labels(archive, "corpus", "file_labels")
+    assert sorted((row.user_id, row.mbti) for row in split) == sorted(listed.items())
     quotas = expected(archive, "split_proportions").to_pylist()
     assert Counter((row.mbti, row.split) for row in split) == Counter(
         {(row["mbti"], row["split"]): row["authors"] for row in quotas}
@@ -78,7 +79,8 @@ def test_forward_feature_selection(spark, archive, points, training):
         chosen.append(max(unused, key=lambda position: correct(training, [*chosen, position])))
         if steps and correct(training, chosen) <= steps[-1][2]:
             break
-        steps.append((len(chosen), FEATURES[chosen[-1]], correct(training, chosen), correct(gold, chosen)))
+        counts = correct(training, chosen), correct(gold, chosen)
+        steps.append((len(chosen), FEATURES[chosen[-1]], *counts))
     assert rows_of(analysis.forward_feature_selection(spark, archive)) == steps
 
 
@@ -113,13 +115,15 @@ def test_cluster_authors(spark, archive, points):
 
 def test_similar_authors(spark, archive, points, training, unlabelled):
     found = defaultdict(list)
-    for user, place, neighbour, label, distance in rows_of(learning.similar_authors(spark, archive)):
+    rows = rows_of(learning.similar_authors(spark, archive))
+    for user, place, neighbour, label, distance in rows:
         found[user].append((distance, neighbour))
         assert (place, label) == (len(found[user]), training[neighbour])
     assert set(found) == unlabelled
     close_enough = []
     for user, neighbours in found.items():
-        true = sorted((abs(points[user] - points[o]).sum() / UNIT, o) for o in training if o != user)
+        others = set(training) - {user}
+        true = sorted((abs(points[user] - points[other]).sum() / UNIT, other) for other in others)
         assert len(neighbours) == 10 and neighbours == sorted(set(neighbours) & set(true))
         close_enough += [distance <= true[9][0] for distance, _ in neighbours]
     assert np.mean(close_enough) >= 0.97
@@ -127,7 +131,8 @@ def test_similar_authors(spark, archive, points, training, unlabelled):
 
 def test_accuracy_interval(spark, archive):
     predictions = expected(archive, "predict_gold").to_pandas()
-    samples = {"accuracy": predictions.prediction == predictions.gold, "mean_error": predictions.error}
+    hits = predictions.prediction == predictions.gold
+    samples = {"accuracy": hits, "mean_error": predictions.error}
     rows = rows_of(analysis.accuracy_interval(spark, archive))
     assert [row[0] for row in rows] == list(samples)
     for metric, scored, estimate, lower, upper in rows:
@@ -143,15 +148,17 @@ def test_approx_feature_quantiles(spark, archive, points, training):
     assert len(rows) == len(set(training.values())) * len(FEATURES)
     for label, feature, n, *estimates in rows:
         column = FEATURES.index(feature)
-        values = sorted(points[user][column] / UNIT for user, own in training.items() if own == label)
+        values = sorted(points[u][column] / UNIT for u, own in training.items() if own == label)
         assert n == len(values)
         for share, estimate in zip((0.05, 0.5, 0.95), estimates, strict=True):
-            assert estimate in [v for i, v in enumerate(values, 1) if abs(i - share * n) <= 0.01 * n + 1]
+            close = [v for i, v in enumerate(values, 1) if abs(i - share * n) <= 0.01 * n + 1]
+            assert estimate in close
 
 
 def test_approx_vocabulary(spark, archive):
     posts = expected(archive, "flatten_posts").to_pylist()
-    authors = {p["post_id"]: p["user_id"] for p in posts if not p["is_repost"] and p["user_id"] is not None}
+    originals = [post for post in posts if not post["is_repost"] and post["user_id"] is not None]
+    authors = {post["post_id"]: post["user_id"] for post in originals}
     lemmas = defaultdict(set)
     for use in expected(archive, "word_uses").to_pylist():
         lemmas[authors.get(use["post_id"])].add(use["lemma"])

@@ -20,22 +20,22 @@ WITHOUT_BROADCASTS = """
 """.split()
 
 
-def check(spark, folder, name):
+def check(report, folder, name):
     wanted = expected(folder, name)
     assert len(wanted)
-    assert_same_table(REPORTS[name](spark, folder).toArrow(), wanted)
+    assert_same_table(report(folder, name), wanted)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_report(spark, archive, name):
-    check(spark, archive, name)
+def test_report(report, archive, name):
+    check(report, archive, name)
 
 
 @pytest.mark.parametrize("name", ON_AWKWARD_ROWS)
-def test_awkward_rows(spark, awkward_archive, name):
-    check(spark, awkward_archive, name)
+def test_awkward_rows(report, awkward_archive, name):
+    check(report, awkward_archive, name)
 
 
 @pytest.mark.parametrize("name", WITHOUT_BROADCASTS)
-def test_without_broadcasts(spark, awkward_archive, nothing_is_small, name):
-    check(spark, awkward_archive, name)
+def test_without_broadcasts(report, awkward_archive, nothing_is_small, name):
+    check(report, awkward_archive, name)

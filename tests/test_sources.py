@@ -6,11 +6,11 @@ import pytest
 
 from quillprint import InputError
 from quillprint.sources import models, predictions, rosters, tables
-from quillprint.sources.deliveries import parse_post_lines
+from quillprint.sources.deliveries import parse_post_lines, parse_profile_lines, read_lines
 from quillprint.sources.files import original_name, read_files, unpack_files
 from quillprint.sources.outputs import read_tables, write_tables
 from quillprint.sources.tables import KeyedTable
-from tests.builders import line, model_tsv, roster_json, rows_of, table
+from tests.builders import line, model_tsv, roster_json, rows_of, setting, table
 
 XY = ("x", "y")
 FILES = "file_name string, content string"
@@ -45,7 +45,10 @@ MODEL_STATUSES = {
     "\tmbti\tx\ty\n0\tA\t1\n": "bad_value",
     "\tmbti\tx\ty\n0\tA\t1\t2\t\n": "bad_value",
     model_tsv([("", {})], XY): "bad_value",
-    **{model_tsv([("A", {"x": x})], XY): "bad_value" for x in ("", "NaN", "1,5", " 1", "1d", "9e999")},
+    **{
+        model_tsv([("A", {"x": cell})], XY): "bad_value"
+        for cell in ("", "NaN", "1,5", " 1", "1d", "9e999")
+    },
     model_tsv([("A", {}), ("A", {"x": 1})], XY): "repeated_label",
 }
 
@@ -94,7 +97,8 @@ def test_written_rosters_are_sharded_and_read_back(spark, tmp_path, monkeypatch)
 
 
 def test_unpacked_files_stay_in_their_folder_and_keep_their_names(spark, tmp_path):
-    rows = sorted(("..", name, name) for name in ("../up", "_hidden", ".", "~a", "a:b*", "ü %41.gz"))
+    risky = ("../up", "_hidden", ".", "~a", "a:b*", "ü %41.gz")
+    rows = sorted(("..", name, name) for name in risky)
     unpack_files(table(rows, f"folder_name string, {FILES}"), str(tmp_path / "files"))
     assert [path.name for path in tmp_path.iterdir()] == ["files"]
     files = read_files(spark, str(tmp_path / "files"))
@@ -129,14 +133,26 @@ def test_each_line_is_either_a_record_or_quarantined(spark):
         r'{"id": 9223372036854775807, "text": "😀\n", "favorite_count": "100+"}',
         '{"id": 1, "id": 2, "text": 5, "user": {"id": 7, "x": 1, "x": 2}, "favorite_count": 3}',
     ]
-    unusable = [None, '{"id": 1,}', '{"id": 1}{"id": 2}', '[{"id": 1}]', '{"id": 1.0}', '{"id": 1, "x": "\t"}']
+    unusable = [None, '{"id": 1,}', '{"id": 1}{"id": 2}', '[{"id": 1}]']
+    unusable += ['{"id": 1.0}', '{"id": 1, "x": "\t"}']
     lines = [line(number, text) for number, text in enumerate(usable + unusable)]
     delivery = parse_post_lines(table(lines, "post_lines"))
     assert rows_of(delivery.records, "post_id", "user_id", "text", "fav_count") == [
         (2, 7, None, 3),
         (2**63 - 1, None, "😀\n", 0),
     ]
-    assert rows_of(delivery.rejected) == list(enumerate(unusable, start=len(usable)))
+    rejected = rows_of(delivery.rejected, "line_id", "line")
+    assert rejected == list(enumerate(unusable, start=len(usable)))
+
+
+def test_lines_from_files_are_numbered_in_order_across_splits(spark, tmp_path):
+    for name, first in (("a.jsonl", 0), ("b.jsonl", 500)):
+        (tmp_path / name).write_text("".join(f'{{"id": {first + n}}}\n' for n in range(500)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        numbered = rows_of(parse_profile_lines(read_lines(spark, str(tmp_path))).records)
+    line_ids = [row[-1] for row in numbered]
+    assert len(set(line_ids)) == 1000
+    assert line_ids == sorted(line_ids[:500]) + sorted(line_ids[500:])
 
 
 def test_a_rerun_replaces_earlier_and_partial_output(spark, tmp_path):
@@ -168,7 +184,7 @@ def test_upserts_deletes_and_folding_behave_like_a_dict(spark, tmp_path, monkeyp
     KeyedTable(spark, str(tmp_path), ["k"]).replace(pairs(*wanted.items()).coalesce(1))
     stored = KeyedTable(spark, str(tmp_path), ["k"])
     for step in range(8):
-        changes = [(step, None, True), (step + 1, f"v{step}", False), (step // 2 - 1, "back", False)]
+        changes = [(step, None, True), (step + 1, str(step), False), (step // 2 - 1, "back", False)]
         stored.upsert(table(changes, "k bigint, v string, is_deleted boolean").coalesce(1))
         del wanted[step]
         wanted |= {key: value for key, value, is_deleted in changes if not is_deleted}

@@ -11,6 +11,7 @@ from quillprint import Archive, Corpus, Timeline
 from quillprint.columns import POST_COLUMNS
 from quillprint.operators.timelines import ROLLING, public_accounts
 from quillprint.queries.inputs import Inputs
+from quillprint.sources.files import watch_files
 from quillprint.sources.models import read_model
 from quillprint.sources.tables import KeyedTable
 from quillprint.streaming.activity import TypeActivityStream
@@ -49,7 +50,8 @@ def feed(spark, awkward_archive, tmp_path, monkeypatch):
             upsert(table, changes)
             raise RuntimeError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        crash = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(KeyedTable, "upsert", write_then_die)
             job.catch_up(stream)
         return job.catch_up(stream)
@@ -78,7 +80,8 @@ def test_engagement(inputs, folder, feed, check):
 
 
 def test_predictions(inputs, folder, feed, check):
-    job = PredictionStream(Corpus.from_archive(inputs.archive, ROLLING), inputs.current_model(), folder)
+    corpus = Corpus.from_archive(inputs.archive, ROLLING)
+    job = PredictionStream(corpus, inputs.current_model(), folder)
     check(feed(job, "posts"), "stream_live_predictions")
 
 
@@ -91,6 +94,15 @@ def test_roster_files(inputs, folder, feed, check):
     )
 
 
+def test_roster_files_can_be_watched_in_a_folder(spark, inputs, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "new ü.json").write_text('{"0":\n{"user_id": 999}}')
+    job = RosterFileStream(inputs.corpus, inputs.current_model(), folder)
+    answers = job.catch_up(watch_files(spark, str(inbox)))
+    assert rows_of(answers) == [("new ü.json", 999, None, None, "unavailable")]
+
+
 def test_model(spark, inputs, folder, feed, check):
     job = ModelStream(inputs.corpus, folder, f"{folder}/model.tsv")
     model = feed(job, "roster", "roster_name = 'corpus'")
@@ -103,7 +115,7 @@ def test_type_activity(inputs, folder, feed, check):
     check(feed(TypeActivityStream(labels, folder), "posts"), "stream_type_activity")
 
 
-def test_an_author_leaves_and_returns_as_reposts_fill_and_free_the_timeline(spark, tmp_path, folder):
+def test_an_author_leaves_and_returns_as_reposts_come_and_go(spark, tmp_path, folder):
     archive = Archive(spark, write_archive(tmp_path, profiles=[profile(1)], posts=[post(1, 1)]))
     corpus = Corpus.from_archive(archive, Timeline(limit=1, cutoff=None))
 

@@ -1,12 +1,15 @@
 """Tokens, sentences, entities and language models."""
 
+import sys
+from types import SimpleNamespace
+
 import pytest
 
 from quillprint.functions.text import token_kind, tokenize
 from quillprint.operators import annotators
 from quillprint.operators.entities import Gazetteer
 from quillprint.operators.language_models import spacy_model, suffix_model
-from tests.builders import rows_of, table
+from tests.builders import rows_of, setting, table
 
 KINDS = {
     "alpha": ["schöne", "drei", "東京"],
@@ -15,7 +18,7 @@ KINDS = {
     "emoticon": [":-)", "::"],
     "punct": ["?!", ":", ";)", "…", "."],
     "number": ["3,5", "1/2", "-7", "٣"],
-    "special": ["😀", "€", "Süd-West", "a "],
+    "special": ["😀", "€", "Süd-West", "a\u2028"],
     "other": [":D", "@du", "+", "", "a\n", None],
 }
 
@@ -30,10 +33,10 @@ def test_each_token_has_one_kind(spark):
 
 
 def test_tokens(spark):
-    text = "RT @du_1: http hat https://a.example/x?y. 3,5kg Süd-West...:-(( a b!?"
+    text = "RT @du_1: http hat https://a.example/x?y. 3,5kg Süd-West...:-(( a\u00a0b!?"
     (tokens,) = texts(text).selectExpr(tokenize("text")).first()
     assert " ".join(tokens) == (
-        "RT @du_1 : http hat https://a.example/x?y. 3,5 kg Süd-West ... :-(( a   b ! ?"
+        "RT @du_1 : http hat https://a.example/x?y. 3,5 kg Süd-West ... :-(( a \u00a0 b ! ?"
     )
 
 
@@ -75,14 +78,14 @@ def test_an_empty_gazetteer_finds_nothing(spark):
 
 
 def test_suffix_model(spark):
-    posts = texts("Ärger FREUDIG Anna. Ende?! 3,5", None, "", "a b")
+    posts = texts("Ärger FREUDIG Anna. Ende?! 3,5", None, "", "a\u00a0b")
     assert rows_of(annotators.ModelAnnotator(suffix_model()).token_table(posts)) == [
         (0, 0, "Ärger", 0, "alpha", "Ärger", "X", False),
         (0, 1, "FREUDIG", 0, "alpha", "freudig", "ADJ", True),
         (0, 2, "Anna.", 0, "other", "anna.", "X", True),
         (0, 3, "Ende?!", 1, "other", "ende?!", "X", False),
         (0, 4, "3,5", 2, "number", "3,5", "X", False),
-        (3, 0, "a b", 0, "special", "a b", "X", False),
+        (3, 0, "a\u00a0b", 0, "special", "a\u00a0b", "X", False),
     ]
 
 
@@ -96,12 +99,20 @@ def test_a_model_is_loaded_once_per_task_and_given_many_texts(spark):
 
         return annotate
 
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    try:
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
         tokens = annotators.ModelAnnotator(load).token_table(texts(*"abcde").repartition(1))
         assert {lemma for (lemma,) in rows_of(tokens, "lemma")} == {"[3]", "[3, 2]"}
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_spacy_tokens_are_converted(monkeypatch):
+    # A stand-in for the optional package, with the attributes of its tokens.
+    word = SimpleNamespace(text="Tage", lemma_="Tag", pos_="NOUN", ent_iob_="O", is_sent_start=None)
+    pipeline = SimpleNamespace(pipe=lambda batch: ([word] * len(text) for text in batch))
+    monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load={"tiny": pipeline}.get))
+    assert list(spacy_model("tiny")()(["x", ""])) == [[("Tage", "Tag", "NOUN", "O", False)], []]
+    monkeypatch.setitem(sys.modules, "spacy", None)
+    with pytest.raises(ImportError, match="needs the spacy package"):
+        spacy_model()()
 
 
 def test_spacy_pipeline():
