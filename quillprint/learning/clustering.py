@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillprint.columns import FEATURES
 from quillprint.functions import named
 from quillprint.functions.numbers import from_units
 from quillprint.functions.vectors import array, by_position
@@ -18,7 +19,7 @@ SEED_POINTS_PER_CLUSTER = 250
 
 _SEED_ATTEMPTS = 3
 _SEED_PASSES = 40
-_SKETCH_ACCURACY = 10_000
+_SKETCH_ACCURACY = 2000
 
 log = logging.getLogger(__name__)
 
@@ -73,9 +74,17 @@ def _medians(assigned: DataFrame) -> DataFrame:
     keys = ["cluster_id", "position"]
     values = assigned.selectExpr("cluster_id", "posexplode(vector) AS (position, value)")
     margin = 4 / _SKETCH_ACCURACY
-    bracket = f"percentile_approx(value, array({0.5 - margin}, {0.5 + margin}), {_SKETCH_ACCURACY})"
+    ends = f"array({0.5 - margin}, {0.5 + margin})"
+    sketches = array(
+        f"percentile_approx(vector[{position}], {ends}, {_SKETCH_ACCURACY})"
+        for position in range(len(FEATURES))
+    )
     # One row per cluster and feature, so the broadcast is bounded by the parameters.
-    brackets = F.broadcast(values.groupBy(keys).agg(*named(bracket=bracket)))
+    brackets = F.broadcast(
+        assigned.groupBy("cluster_id")
+        .agg(*named(brackets=sketches))
+        .selectExpr("cluster_id", "posexplode(brackets) AS (position, bracket)")
+    )
     group = "PARTITION BY cluster_id, position"
     is_past_middle = f"2 * sum(count) OVER ({group} ORDER BY value) >= sum(count) OVER ({group})"
     return (

@@ -14,8 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from quillprint.functions import named
 from quillprint.functions.numbers import from_units
@@ -30,6 +29,7 @@ MAX_ROUTING_DEPTH = 12
 BLOCK_ROWS = 200_000
 
 _SAMPLE_ROWS_PER_CELL = 64
+_ROUTED_AT_ONCE = 512
 _DISTANCES_AT_ONCE = 2**16
 _MATCHES = "user_id bigint, neighbour_id bigint, mbti string, distance double"
 
@@ -38,7 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def similar_authors(
-    authors: DataFrame, labelled: DataFrame, count: int = 10, slack: float = 2.0
+    authors: DataFrame, labelled: DataFrame, count: int = 10, slack: float = 3.0
 ) -> DataFrame:
     """The ``count`` nearest ``labelled`` authors of each author, never the author themselves.
 
@@ -121,36 +121,44 @@ class CellTree:
         return rows, nodes
 
 
-def _routed(points: DataFrame, tree: CellTree) -> DataFrame:
-    """One row per point and ``cell`` in its reach, dealt into that cell's number of ``parts``."""
+@dataclass(frozen=True)
+class _Routed:
+    """Points with their ``cell``, and an expression for the number of parts that a cell needs."""
+
+    rows: DataFrame
+    parts: str
+
+
+def _routed(points: DataFrame, tree: CellTree) -> _Routed:
+    """One row per point and cell in its ``reach``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, cells = tree.cells(_vectors(batch), batch["reach"].to_numpy())
-            yield batch.take(rows).append_column("cell", pa.array(cells))
+            for start in range(0, len(batch), _ROUTED_AT_ONCE):
+                some = batch.slice(start, _ROUTED_AT_ONCE)
+                rows, cells = tree.cells(_vectors(some), some["reach"].to_numpy())
+                yield some.take(rows).append_column("cell", pa.array(cells))
 
-    routed = materialize(points.mapInArrow(route, f"{points.schema.toDDL()}, cell bigint"))
-    # One row per cell, of which there are at most 2 ** MAX_ROUTING_DEPTH.
-    parts = routed.groupBy("cell").agg(*named(parts=f"ceil(count(*) / {BLOCK_ROWS})"))
-    return routed.join(F.broadcast(parts), "cell")
+    rows = materialize(points.mapInArrow(route, f"{points.schema.toDDL()}, cell bigint"))
+    # At most one row per cell, of which there are at most 2 ** MAX_ROUTING_DEPTH.
+    crowded = rows.groupBy("cell").count().where(f"count > {BLOCK_ROWS}").collect()
+    sizes = "".join(f", {cell}L, {math.ceil(size / BLOCK_ROWS)}" for cell, size in crowded)
+    return _Routed(rows, f"coalesce(map(0L, 1{sizes})[cell], 1)")
 
 
-def _search(queries: DataFrame, index: DataFrame, count: int) -> DataFrame:
+def _search(queries: _Routed, index: _Routed, count: int) -> DataFrame:
     """The best matches within shared cells; each part of a cell meets each of the other side's."""
 
-    def blocks(side: DataFrame, other: DataFrame, own_part: str, other_part: str) -> DataFrame:
-        other_parts = other.selectExpr("cell", "parts AS other_parts").distinct()
-        return side.join(F.broadcast(other_parts), "cell").selectExpr(
+    def blocks(side: _Routed, other: _Routed, own_part: str, other_part: str) -> GroupedData:
+        return side.rows.selectExpr(
             "*",
-            f"pmod(xxhash64(user_id), parts) AS {own_part}",
-            f"explode(sequence(0L, other_parts - 1)) AS {other_part}",
-        )
+            f"pmod(xxhash64(user_id), {side.parts}) AS {own_part}",
+            f"explode(sequence(0L, {other.parts} - 1)) AS {other_part}",
+        ).groupBy("cell", "query_part", "index_part")
 
-    block = ("cell", "query_part", "index_part")
     matches = (
         blocks(queries, index, "query_part", "index_part")
-        .groupBy(*block)
-        .cogroup(blocks(index, queries, "index_part", "query_part").groupBy(*block))
+        .cogroup(blocks(index, queries, "index_part", "query_part"))
         .applyInArrow(lambda asking, known: _search_block(asking, known, count), _MATCHES)
     )
     return top_per_group(matches, ["user_id"], "distance, neighbour_id", count, "place")

@@ -14,8 +14,8 @@ from quillprint.functions.vectors import string_array
 from quillprint.operators.skew import broadcast_if_small, first_per_group
 from quillprint.session import materialize
 
-# Each term gets this many imagined uses, shared among the labels by how much they write.
-SMOOTHING = 60
+# Each term gets this many imagined uses per label, shared out by how much each label writes.
+SMOOTHING = 4
 MIN_AUTHORS = 2
 
 _MICRO = 10**6
@@ -91,7 +91,7 @@ def _fit(examples: DataFrame) -> DataFrame:
     shares = materialize(
         counts.groupBy("task", "label")
         .agg(*named(written="sum(uses)"))
-        .selectExpr("task", "label", "written / sum(written) OVER (PARTITION BY task) AS share")
+        .selectExpr("task", "label", "written / avg(written) OVER (PARTITION BY task) AS share")
     )
     log_odds = f"if(term = {_PRIOR_TERM}, ln(authors), log1p(uses / ({SMOOTHING} * share)))"
     return (

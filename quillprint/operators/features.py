@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.columns import FEATURES, LINGUISTIC_FEATURES, POST_FEATURES
+from quillprint.errors import InputError
 from quillprint.functions import named
 from quillprint.functions.numbers import rounded
 from quillprint.functions.text import is_word, sentence_ends, text_length, token_kind
 from quillprint.operators.annotators import Annotator, with_tokens
 
+MAX_VIEWS = 62
+
 # The post column that each engagement feature averages.
 _ENGAGEMENT = {
     "hashtags": "hashtags_count",
@@ -40,6 +43,7 @@ _COUNTED_KINDS = {
 }
 _LETTERS = "sum(if(kind = 'alpha', length(form), 0))"
 _ADJECTIVES = "count_if(kind = 'alpha' AND pos = 'ADJ')"
+_TALLIES = {"uses": "count(*)", "letters": _LETTERS, "adjective_uses": _ADJECTIVES}
 _POST_COUNT = "sum(if(post IS NULL, 0, uses))"
 _TOTALS = {
     **{feature: f"sum(uses * double(post.{column}))" for feature, column in _ENGAGEMENT.items()},
@@ -67,25 +71,50 @@ def post_features(
     keys: Sequence[str] = ("user_id",),
 ) -> DataFrame:
     """Per group of ``keys``: ``n_posts`` and the chosen features, unrounded."""
-    return _per_post_means(_tallies(posts, annotator, keys, features), keys, features)
+    carried = [column for feature, column in _ENGAGEMENT.items() if feature in features]
+    rows = _exploded(posts, annotator, keys, carried)
+    means = {feature: f"{_TOTALS[feature]} / {_POST_COUNT}" for feature in features}
+    return (
+        rows.groupBy(*keys, "post", "kind", *named(lemma="if(kind = 'alpha', lemma, NULL)"))
+        .agg(*named(**_TALLIES))
+        .groupBy(*keys)
+        .agg(*named(n_posts=_POST_COUNT, **means))
+    )
 
 
-def post_features_by_view(posts: DataFrame, annotator: Annotator) -> DataFrame:
+def post_features_by_view(posts: DataFrame, annotator: Annotator, views: int) -> DataFrame:
     """The features of several overlapping selections of each author's posts, annotated once.
 
-    The selections, or *views*, are numbered, and a post belongs to those from its ``first_view``
-    to its ``last_view``. Returns one row per ``user_id`` and ``view`` that has posts.
+    The selections, or *views*, are numbered from 0, and a post belongs to those from its
+    ``first_view`` to its ``last_view``. Returns one row per ``user_id`` and ``view`` with posts.
+    Totals are kept per set of views, a bit mask, and handed out to single views only at the end.
     """
-    tallies = _tallies(posts, annotator, ("user_id", "first_view", "last_view"), POST_FEATURES)
-    # A lemma counts once per view: in the first of its tallies that reaches the view.
-    counted_up_to = """max(last_view) OVER (PARTITION BY user_id, lemma ORDER BY first_view
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    by_view = (
-        tallies.withColumn("counted_up_to", F.expr(counted_up_to))
-        .withColumn("view", F.expr("explode(sequence(first_view, last_view))"))
-        .withColumn("lemma", F.expr("if(view <= counted_up_to, NULL, lemma)"))
+    if views > MAX_VIEWS:
+        raise InputError(f"One pass can serve at most {MAX_VIEWS} selections of posts.")
+    masked = posts.selectExpr("*", "shiftleft(2L, last_view) - shiftleft(1L, first_view) AS mask")
+    # A word gives two rows. Its use counts in the views of its post, and its lemma counts once in
+    # the union of the views of all its uses.
+    rows = (
+        _exploded(masked, annotator, ("user_id", "mask"), list(_ENGAGEMENT.values()))
+        .selectExpr("*", "explode(if(kind = 'alpha', array(true, false), array(true))) AS is_use")
+        .selectExpr(
+            "* EXCEPT (kind, lemma)",
+            "if(is_use, mask, NULL) AS own_mask",
+            "if(is_use, kind, NULL) AS kind",
+            "if(is_use, NULL, lemma) AS lemma",
+        )
+    )
+    means = {name: f"sum({name}) / sum(n_posts)" for name in POST_FEATURES}
+    return (
+        rows.groupBy("user_id", "own_mask", "post", "kind", "lemma")
+        .agg(*named(mask="bit_or(mask)", **_TALLIES))
+        .groupBy("user_id", "mask")
+        .agg(*named(n_posts=_POST_COUNT, **_TOTALS))
+        .selectExpr("*", f"explode(sequence(0, {views - 1})) AS view")
+        .where("bit_get(mask, view) = 1")
+        .groupBy("user_id", "view")
+        .agg(*named(n_posts="sum(n_posts)", **means))
     )
-    return _per_post_means(by_view, ("user_id", "view"), POST_FEATURES)
 
 
 def post_text_counts(posts: DataFrame, annotator: Annotator) -> DataFrame:
@@ -170,19 +199,3 @@ def _exploded(
         .selectExpr(*keys, "if(slot = 0, post, NULL) AS post", "token")
     )
     return annotator.describe_tokens(rows)
-
-
-def _tallies(
-    posts: DataFrame, annotator: Annotator, keys: Sequence[str], features: Sequence[str]
-) -> DataFrame:
-    carried = [column for feature, column in _ENGAGEMENT.items() if feature in features]
-    return (
-        _exploded(posts, annotator, keys, carried)
-        .groupBy(*keys, "post", "kind", *named(lemma="if(kind = 'alpha', lemma, NULL)"))
-        .agg(*named(uses="count(*)", letters=_LETTERS, adjective_uses=_ADJECTIVES))
-    )
-
-
-def _per_post_means(tallies: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    means = {feature: f"{_TOTALS[feature]} / {_POST_COUNT}" for feature in features}
-    return tallies.groupBy(*keys).agg(*named(n_posts=_POST_COUNT, **means))

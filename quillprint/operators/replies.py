@@ -5,11 +5,15 @@ shuffled inputs on both sides, which lets adaptive execution split the hot parti
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quillprint.functions import named
-from quillprint.operators.skew import broadcast_if_few, with_group_size
+from quillprint.operators.skew import rows_fit_broadcast, with_group_size
 from quillprint.session import materialize
 
+# Jumps through a broadcast table need no shuffle, so one pass can make several.
+_BROADCAST_JUMPS = 7
+
 
 def replies_received(posts: DataFrame, retained: DataFrame) -> DataFrame:
     """Per author of ``retained``, the direct replies that others in ``posts`` wrote to them."""
@@ -43,7 +47,7 @@ def reply_threads(posts: DataFrame) -> DataFrame:
     edges = links.join(links.selectExpr("post_id AS ancestor"), "ancestor", "left_semi")
     placed = materialize(
         links.select("post_id")
-        .join(_climb(materialize(edges)), "post_id", "left")
+        .join(_climb(edges), "post_id", "left")
         .select("post_id", *named(root_id="nvl(ancestor, post_id)", depth="nvl(depth, 0)"))
     )
     return with_group_size(placed, "root_id", "post_id", "thread_size").select(
@@ -52,29 +56,28 @@ def reply_threads(posts: DataFrame) -> DataFrame:
 
 
 def _climb(edges: DataFrame) -> DataFrame:
-    """Move each reply's ``ancestor`` up to its root by pointer doubling.
+    """Move each reply's ``ancestor`` up to its root by pointer jumping.
 
-    Each pass doubles the steps that a pointer spans, so a thread of depth d takes log2(d)
-    passes, and only the replies that have not yet reached their root are written again.
+    Each pass at least doubles the steps that a pointer spans, so a thread of depth d takes about
+    log2(d) passes. Only the replies that have not yet reached their root are written again.
     """
-    non_roots = edges.selectExpr("post_id AS ancestor", "false AS at_root")
-    state = materialize(
-        edges.join(non_roots, "ancestor", "left").selectExpr(
-            "post_id", "ancestor", "1 AS depth", "coalesce(at_root, true) AS at_root"
-        )
-    )
-    arrived, climbing = state.where("at_root"), state.where("NOT at_root")
-    while remaining := climbing.count():
+    climbing = materialize(edges.select("post_id", "ancestor", *named(depth="1", at_root="false")))
+    arrived = climbing.limit(0)
+    is_small = rows_fit_broadcast(climbing, climbing.count())
+    while not climbing.isEmpty():
         above = arrived.union(climbing).toDF("ancestor", "next_ancestor", "steps", "ends_at_root")
-        state = materialize(
-            broadcast_if_few(climbing, remaining)
-            .join(above, "ancestor")
-            .selectExpr(
-                "post_id",
-                "next_ancestor AS ancestor",
-                "depth + steps AS depth",
-                "ends_at_root AS at_root",
-            )
-        )
+        for _ in range(_BROADCAST_JUMPS if is_small else 1):
+            climbing = _jump(climbing, F.broadcast(above) if is_small else above)
+        state = materialize(climbing)
         arrived, climbing = arrived.union(state.where("at_root")), state.where("NOT at_root")
     return arrived
+
+
+def _jump(climbing: DataFrame, above: DataFrame) -> DataFrame:
+    """Follow the ancestor's own pointer; an ancestor without one is a root."""
+    return climbing.join(above, "ancestor", "left").selectExpr(
+        "post_id",
+        "nvl(next_ancestor, ancestor) AS ancestor",
+        "depth + nvl(steps, 0) AS depth",
+        "nvl(ends_at_root, true) AS at_root",
+    )

@@ -40,10 +40,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
-    """Like ``broadcast_if_small`` for a table of numbers whose ``rows`` are already counted."""
-    fits = rows * len(table.columns) * _CELL_BYTES <= BROADCAST_BYTES
-    return F.broadcast(table) if fits else table
+def rows_fit_broadcast(table: DataFrame, rows: int) -> bool:
+    """Like ``fits_broadcast`` for a table of numbers whose ``rows`` are already counted."""
+    return rows * len(table.columns) * _CELL_BYTES <= BROADCAST_BYTES
 
 
 def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -48,20 +48,21 @@ def lexicon_accuracy(tagged_posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def vocabulary_estimates(posts: DataFrame, lexicon: Lexicon, precision: int = 13) -> DataFrame:
-    """Per author, ``n_posts`` and a HyperLogLog estimate of their distinct ``lemmas``.
+    """Per author, ``n_posts`` and a theta sketch's estimate of their distinct ``lemmas``.
 
-    The sketch has ``2 ** precision`` buckets; 13 gives a standard error of about 1.2%.
+    The sketch keeps the ``2 ** precision`` smallest hashes, whatever the order of the words. It
+    is exact up to that many lemmas; beyond, 13 gives a standard error of about 1.1%.
     """
     tokens = posts.where("user_id IS NOT NULL").selectExpr(
         "user_id", f"posexplode_outer({tokenize('text')}) AS (idx, token)"
     )
-    sketch = f"hll_sketch_agg(if(kind = 'alpha', xxhash64(lemma), NULL), {precision:d})"
+    sketch = f"theta_sketch_agg(if(kind = 'alpha', xxhash64(lemma), NULL), {precision:d})"
     return (
         lexicon.look_up(tokens)
         .groupBy("user_id")
         .agg(
             *named(
-                n_posts="count_if(coalesce(idx, 0) = 0)", lemmas=f"hll_sketch_estimate({sketch})"
+                n_posts="count_if(coalesce(idx, 0) = 0)", lemmas=f"theta_sketch_estimate({sketch})"
             )
         )
     )

@@ -8,6 +8,7 @@ a stop and then replaces what the earlier run wrote.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -130,18 +131,23 @@ class Classifier:
         return self._evaluate(held_out, model, output_path, trained=training.n_usable)
 
     def split_train_evaluate(
-        self, roster: Roster, model_path: str, folder: str, seed: int = splits.SEED
+        self,
+        roster: Roster,
+        model_path: str,
+        folder: str,
+        seed: int = splits.SEED,
+        part: Literal["test", "validation"] = "test",
     ) -> tuple[Split, Evaluation]:
-        """Split a roster into ``folder``, train on the stored train part and score the test part.
+        """Split a roster into ``folder``, train on the stored train part and score ``part``.
 
         The split comes first, so unusable authors keep their place in it.
         """
         _check_paths([roster], model_path)
         entries = self._roster(roster, "split")
         split = split_roster(self.corpus.spark, entries, f"{folder}/split", seed)
-        output_path = f"{folder}/test_predictions{predictions.ENDING}"
-        train, test = split.paths["train"], split.paths["test"]
-        return split, self.train_evaluate(train, model_path, test, output_path)
+        output_path = f"{folder}/{part}_predictions{predictions.ENDING}"
+        train, held_out = split.paths["train"], split.paths[part]
+        return split, self.train_evaluate(train, model_path, held_out, output_path)
 
     def compare_models(self, gold: Roster, stored: DataFrame, output_path: str) -> DataFrame:
         """Score every ``file_name`` of ``read_models`` in one pass, and store its predictions."""

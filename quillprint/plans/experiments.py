@@ -29,7 +29,7 @@ def sweep_limits(
         f"size(filter({ascending}, post_limit -> post_limit < recency)) AS first_view",
         f"{len(limits) - 1} AS last_view",
     )
-    measured = post_features_by_view(posts, corpus.annotator)
+    measured = post_features_by_view(posts, corpus.annotator, len(limits))
     features = materialize(author_features(measured, corpus.profiles))
     results = compare_views(
         materialize(features.join(training, "user_id")), features.join(gold, "user_id"), len(limits)

@@ -26,7 +26,7 @@ def month_end_features(corpus: Corpus, months: list[date], limit: int = POST_LIM
         .where("NOT is_repost")
         .join(public_accounts(corpus.profiles), "user_id")
     )
-    return post_features_by_view(posts, corpus.annotator).selectExpr(
+    return post_features_by_view(posts, corpus.annotator, len(months)).selectExpr(
         f"{date_array(months)}[view] AS month_start", "user_id", "n_posts", *POST_FEATURES
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
-from quillprint.operators.skew import broadcast_if_few, first_per_group, not_matching
+from quillprint.operators.skew import first_per_group, not_matching, rows_fit_broadcast
 from quillprint.sources.outputs import Output, Run
 
 MAX_LAYERS = 8
@@ -48,7 +48,9 @@ class KeyedTable:
         keys = wanted.select(key)
         count, low, high = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
         in_range = self.read().where(F.col(key).between(low, high))
-        return in_range.join(broadcast_if_few(keys, count), key, "left_semi")
+        if rows_fit_broadcast(keys, count):
+            keys = F.broadcast(keys)
+        return in_range.join(keys, key, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
