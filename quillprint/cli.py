@@ -96,7 +96,7 @@ _ARGUMENTS = {
     "--limit": {"type": int, "default": POST_LIMIT, "help": "newest posts per author; 0 for all"},
     "--cutoff": {"type": int, "default": SNAPSHOT_CUTOFF, "help": "greatest post id; 0 for none"},
     "--spacy": {"help": "annotate with this spaCy pipeline instead of lexicon and gazetteer"},
-    "--quarantine": {"help": "folder for rejected roster files"},
+    "--quarantine": {"help": "folder for rejected roster files and conflicting listings"},
 }
 _EXTRACTION = ("--limit", "--cutoff", "--spacy", "--quarantine")
 _COMMANDS = {

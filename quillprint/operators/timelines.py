@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from quillprint.functions import named
 from quillprint.functions.vectors import array, date_array
 from quillprint.operators.records import latest_fetch
-from quillprint.operators.skew import top_per_group
+from quillprint.operators.skew import fits_broadcast, hash_sample, top_per_group
+from quillprint.session import materialize
 
 # The standard snapshot: an account's 120 newest posts up to this post id of 23 August 2020.
 POST_LIMIT = 120
 SNAPSHOT_CUTOFF = 1297503860567801856
 
+# Every task passes on up to `limit` posts of a prolific author. With more tasks than this, even
+# that is too much for one reducer, and a sample of one post in so many is consulted first.
+SAMPLE_ONE_IN = 10_000
+
 DROP_REASONS = ("unavailable", "protected", "no_posts")
 
 
@@ -36,6 +41,8 @@ class Timeline:
         owned = posts.where(f"{self.within_cutoff} AND user_id IS NOT NULL")
         if self.limit is None:
             return owned
+        if int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")) > SAMPLE_ONE_IN:
+            owned = _without_outdated(owned, self.limit)
         return top_per_group(owned, ["user_id"], "post_id DESC", self.limit, "recency")
 
     def originals(self, posts: DataFrame) -> DataFrame:
@@ -158,3 +165,20 @@ def timeline_funnel(posts: DataFrame, profiles: DataFrame, timeline: Timeline) -
             "retained",
         )
     )
+
+
+def _without_outdated(posts: DataFrame, limit: int) -> DataFrame:
+    """Drop the posts that are older than ``limit`` sampled posts of the same author.
+
+    They cannot be on a timeline, so the result stays exact. The sample reads no text.
+    """
+    sample = hash_sample(posts, "post_id", 1, SAMPLE_ONE_IN).select("user_id", "post_id")
+    floors = materialize(
+        top_per_group(sample, ["user_id"], "post_id DESC", limit, "place")
+        .where(f"place = {limit:d}")
+        .selectExpr("user_id", "post_id AS floor_id")
+    )
+    if not fits_broadcast(floors):
+        return posts
+    bounded = posts.join(F.broadcast(floors), "user_id", "left")
+    return bounded.where("floor_id IS NULL OR post_id >= floor_id").selectExpr(*posts.columns)

@@ -17,13 +17,18 @@ from quillprint.functions import named
 from quillprint.functions.numbers import rounded
 from quillprint.operators import centroids, splits
 from quillprint.operators.evaluation import scores
-from quillprint.operators.rosters import author_labels, labelled_authors, listed_authors
+from quillprint.operators.rosters import (
+    author_labels,
+    labelled_authors,
+    listed_authors,
+    set_aside_listings,
+)
 from quillprint.operators.validation import predict_with_each
 from quillprint.plans.corpus import Cohort, Corpus
 from quillprint.session import materialize
 from quillprint.sources import models, predictions, rosters
 from quillprint.sources.files import require_ending
-from quillprint.sources.outputs import Output
+from quillprint.sources.outputs import Output, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +88,8 @@ class Classifier:
     """Trains and applies nearest-centroid models over the given ``features`` of a corpus.
 
     The features may include the columns of ``extra``, a table with one row per ``user_id``.
-    Rejected roster files are logged, and also stored below ``quarantine`` if that is set.
+    Rejected roster files are logged. If ``quarantine`` is set, they are stored there, as are the
+    listings of authors with conflicting labels.
     """
 
     corpus: Corpus
@@ -159,10 +165,16 @@ class Classifier:
         return labels.join(scores(predicted, "file_name"), "file_name")
 
     def _roster(self, roster: Roster, role: str) -> DataFrame:
-        return _as_table(self.corpus.spark, roster, self.quarantine and f"{self.quarantine}/{role}")
+        return _as_table(self.corpus.spark, roster, self._quarantine(f"{role}-files"))
+
+    def _quarantine(self, name: str) -> str | None:
+        return self.quarantine and f"{self.quarantine}/{name}"
 
     def _labelled(self, roster: Roster, role: str) -> DataFrame:
-        return labelled_authors(self._roster(roster, role))
+        listings = self._roster(roster, role)
+        if path := self._quarantine(f"{role}-listings"):
+            write_tables(path, rejected=set_aside_listings(listings))
+        return labelled_authors(listings)
 
     def _model(self, model: Model) -> DataFrame:
         if isinstance(model, str):

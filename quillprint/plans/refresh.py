@@ -21,6 +21,7 @@ class Refresh:
 
     Only the authors whom the deliveries touch are measured again, and only rows that differ are
     written. Afterwards a table equals a full rebuild, so a second refresh changes nothing.
+    ``corpus`` is the state that the stored tables were built from, earlier deliveries included.
     """
 
     corpus: Corpus

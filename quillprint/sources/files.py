@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
+from quillprint.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     The executors do the writing. Names are escaped where they could leave the folder or hide
     the file from Spark; ``original_name`` undoes that. Null content gives an empty file.
     """
-    location = folder.replace("s3a://", "s3://", 1)
+    location = FileSystem(files.sparkSession, folder).uri(folder).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(location)

@@ -17,6 +17,10 @@ class FileSystem:
         self._path = self._hadoop.Path
         self._files = self._path(path).getFileSystem(self._settings)
 
+    def uri(self, path: str) -> str:
+        """The absolute URI of a path, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
@@ -44,7 +48,9 @@ class FileSystem:
         """Write a text file so that readers see either its earlier content or all of the new."""
         target = self._files.makeQualified(self._path(path))
         draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
+        # A local checksum file would make the text unreadable once someone edits it by hand.
+        is_local = self._files.getUri().getScheme() == "file"
+        stream = (self._files.getRawFileSystem() if is_local else self._files).create(draft)
         try:
             for piece in pieces:
                 stream.write(piece.encode())

@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from quillprint import InputError
-from quillprint.operators import centroids, skew
+from quillprint import InputError, Timeline
+from quillprint.operators import centroids, skew, timelines
 from quillprint.queries import features, records
 from quillprint.session import scratch_folder, shared_folder
 from tests.builders import rows_of, setting, table
@@ -67,6 +67,15 @@ def test_a_large_limit_is_salted_and_still_exact(spark, plan):
     assert rows_of(top, "id") == [(n,) for n in range(600, 3000)]
 
 
+def test_very_wide_jobs_prune_prolific_authors_first_and_stay_exact(spark, plan, monkeypatch):
+    posts = spark.range(3000).selectExpr("id AS post_id", "if(id % 3 = 0, 0, id % 100) AS user_id")
+    timeline = Timeline(limit=20)
+    wanted = rows_of(timeline.select(posts))
+    monkeypatch.setattr(timelines, "SAMPLE_ONE_IN", 3)
+    assert "floor_id" in plan(timeline.select(posts))
+    assert rows_of(timeline.select(posts)) == wanted
+
+
 def test_a_table_is_measured_before_it_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
     assert skew.fits_broadcast(spark.range(100).selectExpr("string(id) AS text"))

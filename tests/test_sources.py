@@ -114,6 +114,8 @@ def test_a_model_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
     models.write_model(table([("INTJ", 5, 4), ("ENFP", 1, 2.5)], schema), str(path))
     assert path.read_text() == "\tmbti\tx\ty\n0\tENFP\t1.0\t2.5\n1\tINTJ\t5.0\t4.0\n"
     assert rows_of(earlier) == [(order, *row) for order, row in enumerate(odd)]
+    path.write_text(path.read_text().replace("2.5", "3"))
+    assert rows_of(models.read_model(spark, str(path), XY))[0] == (0, "ENFP", 1, 3)
     with pytest.raises(InputError, match="bad_header"):
         models.read_model(spark, str(path), ("x", "z"))
 
