@@ -1,20 +1,21 @@
 """Multinomial naive Bayes over the words of an author's texts.
 
-A model is a table of ``(task, label, term, weight)`` with a row only where a label's authors use
-a term, so it grows with the vocabulary and never leaves the cluster. A *task* is one choice among
-labels: the whole type, or the letter on one axis. Weights are log-odds in millionths.
+A model is a table of ``(task, label, term, weight)``, so the vocabulary never leaves the cluster.
+A *task* is one choice among labels: the whole type, or the letter on one axis. Weights are
+log-odds in millionths.
 """
 
 from pyspark.sql import DataFrame
 
 from quillprint.functions import named
 from quillprint.functions.labels import AXES, axis_letter
+from quillprint.functions.numbers import exact
 from quillprint.functions.text import tokenize
 from quillprint.functions.vectors import string_array
 from quillprint.operators.skew import broadcast_if_small, first_per_group
 from quillprint.session import materialize
 
-# Each term gets this many imagined uses per label, shared out by how much each label writes.
+# Added to both the seen and the expected uses of a term, so that rare ones say little.
 SMOOTHING = 4
 MIN_AUTHORS = 2
 
@@ -83,23 +84,50 @@ def _label_counts(counts: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> DataFrame:
+    """Weigh each term by how much more a label uses it than its share of all writing explains."""
     counts = materialize(
         examples.groupBy("task", "label", "term").agg(
             *named(uses="sum(uses)", authors="sum(authors)")
         )
     )
-    shares = materialize(
+    labels = materialize(
         counts.groupBy("task", "label")
         .agg(*named(written="sum(uses)"))
-        .selectExpr("task", "label", "written / avg(written) OVER (PARTITION BY task) AS share")
+        .groupBy("task")
+        .agg(*named(labels="collect_list(struct(label, written))", all_written="sum(written)"))
     )
-    log_odds = f"if(term = {_PRIOR_TERM}, ln(authors), log1p(uses / ({SMOOTHING} * share)))"
-    return (
-        counts.selectExpr("*", "sum(authors) OVER (PARTITION BY task, term) AS all_authors")
-        .where(f"all_authors >= {MIN_AUTHORS} OR term = {_PRIOR_TERM}")
-        .join(broadcast_if_small(shares), ["task", "label"])
-        .selectExpr("task", "label", "term", f"bigint({log_odds} * {_MICRO}) AS weight")
+    expected = "all_uses * (written / all_written)"
+    lifts = materialize(
+        counts.where(f"term != {_PRIOR_TERM}")
+        .groupBy("task", "term")
+        .agg(
+            *named(
+                by_label="map_from_entries(collect_list(struct(label, uses)))",
+                all_uses="sum(uses)",
+                authors="sum(authors)",
+            )
+        )
+        .where(f"authors >= {MIN_AUTHORS}")
+        .join(broadcast_if_small(labels), "task")
+        .selectExpr("*", "inline(labels)")
+        .selectExpr(
+            "task",
+            "label",
+            "term",
+            "all_uses",
+            f"(nvl(by_label[label], 0) + {SMOOTHING}) / ({expected} + {SMOOTHING}) AS lift",
+        )
     )
+    # Dividing by its mean lift makes each label's term probabilities add up to 1.
+    mean_lift = f"double(sum({exact(f'all_uses * lift * {_MICRO}')})) / sum(all_uses) / {_MICRO}"
+    means = materialize(lifts.groupBy("task", "label").agg(*named(mean_lift=mean_lift)))
+    terms = lifts.join(broadcast_if_small(means), ["task", "label"])
+    priors = counts.where(f"term = {_PRIOR_TERM}")
+    return _weights(terms, "lift / mean_lift").union(_weights(priors, "authors"))
+
+
+def _weights(rows: DataFrame, odds: str) -> DataFrame:
+    return rows.selectExpr("task", "label", "term", f"bigint(ln({odds}) * {_MICRO}) AS weight")
 
 
 def _scores(counts: DataFrame, model: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 
 from quillprint.operators import entities, nearest, search, skew
 from quillprint.queries.catalogue import REPORTS
@@ -63,22 +64,39 @@ def finished_reports():
 
 
 @pytest.fixture
-def report(request, spark, finished_reports):
-    """Runs a test's report. The first call runs those of all its parameters, side by side."""
+def run_report(request, spark, finished_reports):
+    """Gives the rows of the report that a test is about, as an Arrow table.
+
+    That is its parameter ``name``, or else the test is called ``test_<report>``. Small reports
+    leave most cores idle, so the first call also runs those of the test's siblings.
+    """
+
+    def describe(test):
+        if hasattr(test, "callspec"):
+            return test.function, test.callspec.params["name"]
+        return test.module, test.name.removeprefix("test_")
+
+    def run(folder):
+        group, own = describe(request.node)
+        if group not in finished_reports:
+            tests = [describe(t) for t in request.session.items if "run_report" in t.fixturenames]
+            with ThreadPoolExecutor(6) as pool:
+                finished_reports[group] = {
+                    name: pool.submit(lambda report: report(spark, folder).toArrow(), REPORTS[name])
+                    for other, name in tests
+                    if other is group
+                }
+        return finished_reports[group][own].result()
 
-    def run(folder, name):
-        return REPORTS[name](spark, folder).toArrow()
+    return run
 
-    def result(folder, name):
-        test = request.function
-        if test not in finished_reports:
-            cases = [item for item in request.session.items if item.function is test]
-            names = [case.callspec.params["name"] for case in cases]
-            with ThreadPoolExecutor(6) as pool:
-                finished_reports[test] = {each: pool.submit(run, folder, each) for each in names}
-        return finished_reports[test][name].result()
 
-    return result
+@pytest.fixture
+def rows(run_report, archive):
+    """The test's report on the chosen archive, as sorted rows."""
+    table = run_report(archive)
+    in_order = table.sort_by([(name, "ascending") for name in table.column_names])
+    return [Row(**row) for row in in_order.to_pylist()]
 
 
 @pytest.fixture

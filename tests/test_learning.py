@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quillprint.columns import FEATURES
@@ -11,7 +12,6 @@ from quillprint.learning.taggers import EntityFinder, Lemmatizer, annotated_toke
 from quillprint.learning.weights import fit_weights
 from quillprint.operators import centroids
 from quillprint.plans.tuning import predict_weighted, train_weighted
-from quillprint.queries import learning
 from tests.brute_force import fit, usable_labels, vectors
 from tests.builders import rows_of, table
 from tests.expected import expected
@@ -60,29 +60,27 @@ def made_up_authors(count, copies=0):
     return table(rows, AUTHORS), values
 
 
-def test_type_classifier(spark, archive):
-    rows = learning.learned_type_classifier(spark, archive).collect()
+def test_learned_type_classifier(rows, archive):
     assert {row.user_id: row.gold for row in rows} == usable_labels(archive, "gold")
     assert all(0 < row.confidence <= 1 for row in rows)
     assert accuracy(rows) >= baseline(archive) + 0.2
 
 
-def test_text_classifier(spark, archive):
-    rows = learning.learned_text_classifier(spark, archive).collect()
+def test_learned_text_classifier(rows, archive):
     assert {row.user_id: row.gold for row in rows} == usable_labels(archive, "gold")
     assert accuracy(rows) >= baseline(archive) + 0.12
 
 
-def test_axis_scores(spark, archive):
-    assert mean_auc(learning.learned_axis_scores(spark, archive).collect()) >= 0.82
+def test_learned_axis_scores(rows):
+    assert mean_auc(rows) >= 0.82
 
 
-def test_description_scores(spark, archive):
-    assert mean_auc(learning.learned_description_scores(spark, archive).collect()) >= 0.65
+def test_learned_description_scores(rows):
+    assert mean_auc(rows) >= 0.65
 
 
-def test_feature_weights(spark, archive):
-    by_name = dict(learning.learned_feature_weights(spark, archive).collect())
+def test_learned_feature_weights(rows, archive):
+    by_name = dict(rows)
     weights = np.array([by_name[name] for name in FEATURES])
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
     points, gold = vectors(archive), usable_labels(archive, "gold")
@@ -97,25 +95,22 @@ def test_feature_weights(spark, archive):
     assert share_right(weights) >= share_right(np.ones(len(FEATURES))) + 0.1
 
 
-def test_pos_tagger(spark, archive):
-    rows = learning.learned_pos_tagger(spark, archive).collect()
+def test_learned_pos_tagger(rows):
     assert accuracy(rows) >= 0.95
     adjectives = ({r[:2] for r in rows if r[column] == "ADJ"} for column in ("gold", "prediction"))
     assert f1(*adjectives) >= 0.85
 
 
-def test_lemmatizer(spark, archive):
-    assert accuracy(learning.learned_lemmatizer(spark, archive).collect()) >= 0.93
+def test_learned_lemmatizer(rows):
+    assert accuracy(rows) >= 0.93
 
 
-def test_entity_finder(spark, archive):
-    rows = learning.learned_entity_finder(spark, archive).collect()
+def test_learned_entity_finder(rows):
     assert f1(spans(rows, "gold"), spans(rows, "prediction")) >= 0.85
 
 
-def test_learned_annotator_agrees_with_the_rules_but_for_what_it_learned(spark, archive):
-    report = learning.learned_annotator_features(spark, archive)
-    learned = report.toPandas().set_index("user_id").sort_index()
+def test_learned_annotator_features(rows, archive):
+    learned = pd.DataFrame(row.asDict() for row in rows).set_index("user_id")
     ruled = expected(archive, "linguistic_features").to_pandas().set_index("user_id").sort_index()
     own = ["vocab_size", "adjectives", "named_entities"]
     np.testing.assert_allclose(learned.drop(columns=own), ruled.drop(columns=own))

@@ -7,10 +7,8 @@ import numpy as np
 import pytest
 
 from quillprint.columns import FEATURES
-from quillprint.queries import analysis, classifier, learning, rosters, text
 from quillprint.queries.inputs import Inputs
 from tests.brute_force import UNIT, fit, labels, predict, usable_labels, vectors
-from tests.builders import rows_of
 from tests.expected import expected
 
 
@@ -38,12 +36,11 @@ def assert_quotas(archive, split):
     )
 
 
-def test_split_roster(spark, archive):
-    assert_quotas(archive, rosters.split_roster(spark, archive).collect())
+def test_split_roster(rows, archive):
+    assert_quotas(archive, rows)
 
 
-def test_split_train_evaluate(spark, archive, points):
-    rows = classifier.split_train_evaluate(spark, archive).collect()
+def test_split_train_evaluate(rows, archive, points):
     assert_quotas(archive, rows)
     usable = [row for row in rows if row.user_id in points]
     model = fit(points, {row.user_id: row.mbti for row in usable if row.split == "train"})
@@ -56,8 +53,7 @@ def test_split_train_evaluate(spark, archive, points):
     assert mean_error == pytest.approx(np.mean([row.error for row in tested]))
 
 
-def test_cross_validate(spark, archive, points, training):
-    rows = analysis.cross_validate(spark, archive).collect()
+def test_cross_validate(rows, archive, points, training):
     assert sorted((row.user_id, row.gold) for row in rows) == sorted(training.items())
     for fold in range(5):
         model = fit(points, {row.user_id: row.gold for row in rows if row.fold != fold})
@@ -68,7 +64,7 @@ def test_cross_validate(spark, archive, points, training):
             assert row[3:] == (*predict(points[row.user_id], model), accuracy)
 
 
-def test_forward_feature_selection(spark, archive, points, training):
+def test_forward_feature_selection(rows, archive, points, training):
     model, gold = fit(points, training), usable_labels(archive, "gold")
 
     def correct(authors, positions):
@@ -81,10 +77,10 @@ def test_forward_feature_selection(spark, archive, points, training):
             break
         counts = correct(training, chosen), correct(gold, chosen)
         steps.append((len(chosen), FEATURES[chosen[-1]], *counts))
-    assert rows_of(analysis.forward_feature_selection(spark, archive)) == steps
+    assert rows == steps
 
 
-def test_self_train_centroids(spark, archive, points, training, unlabelled):
+def test_self_train_centroids(rows, archive, points, training, unlabelled):
     pool, guesses, history = unlabelled - set(training), {}, []
     while len(history) < 10:
         model = fit(points, training | guesses)
@@ -92,16 +88,15 @@ def test_self_train_centroids(spark, archive, points, training, unlabelled):
         earlier, guesses = guesses, {user: label for user, (label, _) in history[-1].items()}
         if len(history) > 1 and guesses == earlier:
             break
-    assert rows_of(classifier.self_train_centroids(spark, archive)) == sorted(
+    assert rows == sorted(
         (user, history[0][user][0], *history[-1][user], len(history)) for user in pool
     )
 
 
-def test_cluster_authors(spark, archive, points):
+def test_cluster_authors(rows, archive, points):
     def median(users):
         return np.quantile([points[user] for user in users], 0.5, axis=0, method="lower")
 
-    rows = rows_of(learning.cluster_authors(spark, archive))
     users = [user for user, _, _ in rows]
     assert users == sorted(expected(archive, "author_features")["user_id"].to_pylist())
     centres = {n: median(u for u, own, _ in rows if own == n) for n in {row[1] for row in rows}}
@@ -113,9 +108,8 @@ def test_cluster_authors(spark, archive, points):
     assert sum(distance for _, _, distance in rows) <= 0.6 * as_one
 
 
-def test_similar_authors(spark, archive, points, training, unlabelled):
+def test_similar_authors(rows, archive, points, training, unlabelled):
     found = defaultdict(list)
-    rows = rows_of(learning.similar_authors(spark, archive))
     for user, place, neighbour, label, distance in rows:
         found[user].append((distance, neighbour))
         assert (place, label) == (len(found[user]), training[neighbour])
@@ -129,11 +123,10 @@ def test_similar_authors(spark, archive, points, training, unlabelled):
     assert np.mean(close_enough) >= 0.97
 
 
-def test_accuracy_interval(spark, archive):
+def test_accuracy_interval(rows, archive):
     predictions = expected(archive, "predict_gold").to_pandas()
     hits = predictions.prediction == predictions.gold
     samples = {"accuracy": hits, "mean_error": predictions.error}
-    rows = rows_of(analysis.accuracy_interval(spark, archive))
     assert [row[0] for row in rows] == list(samples)
     for metric, scored, estimate, lower, upper in rows:
         values = samples[metric].to_numpy(float)
@@ -143,8 +136,7 @@ def test_accuracy_interval(spark, archive):
         assert bounds[0] <= lower <= bounds[1] and bounds[2] <= upper <= bounds[3]
 
 
-def test_approx_feature_quantiles(spark, archive, points, training):
-    rows = analysis.approx_feature_quantiles(spark, archive).collect()
+def test_approx_feature_quantiles(rows, archive, points, training):
     assert len(rows) == len(set(training.values())) * len(FEATURES)
     for label, feature, n, *estimates in rows:
         column = FEATURES.index(feature)
@@ -155,20 +147,19 @@ def test_approx_feature_quantiles(spark, archive, points, training):
             assert estimate in close
 
 
-def test_approx_vocabulary(spark, archive):
+def test_approx_vocabulary(rows, archive):
     posts = expected(archive, "flatten_posts").to_pylist()
     originals = [post for post in posts if not post["is_repost"] and post["user_id"] is not None]
     authors = {post["post_id"]: post["user_id"] for post in originals}
     lemmas = defaultdict(set)
     for use in expected(archive, "word_uses").to_pylist():
         lemmas[authors.get(use["post_id"])].add(use["lemma"])
-    rows = text.approx_vocabulary(spark, archive).collect()
     assert {row.user_id: row.n_posts for row in rows} == Counter(authors.values())
     for user, _, estimate in rows:
         assert estimate == pytest.approx(len(lemmas[user]), rel=0.05)
 
 
-def test_custom_annotator(spark, archive):
+def test_custom_annotator(rows, archive):
     wanted = []
     for post in expected(archive, "texts").to_pylist():
         tokens, sentence = re.findall(r"[^ \t\r\n]+", post["text"] or ""), 0
@@ -178,4 +169,4 @@ def test_custom_annotator(spark, archive):
             pos = "ADJ" if lemma[-4:] == "lich" or lemma[-2:] == "ig" else "X"
             wanted.append((post["post_id"], idx, token, sentence, lemma, pos, is_name))
             sentence += token[-1] in ".!?"
-    assert rows_of(text.custom_annotator(spark, archive).drop("kind")) == sorted(wanted)
+    assert [row[:4] + row[5:] for row in rows] == sorted(wanted)

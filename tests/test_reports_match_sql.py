@@ -20,22 +20,22 @@ WITHOUT_BROADCASTS = """
 """.split()
 
 
-def check(report, folder, name):
+def check(run_report, folder, name):
     wanted = expected(folder, name)
     assert len(wanted)
-    assert_same_table(report(folder, name), wanted)
+    assert_same_table(run_report(folder), wanted)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_report(report, archive, name):
-    check(report, archive, name)
+def test_report(run_report, archive, name):
+    check(run_report, archive, name)
 
 
 @pytest.mark.parametrize("name", ON_AWKWARD_ROWS)
-def test_awkward_rows(report, awkward_archive, name):
-    check(report, awkward_archive, name)
+def test_awkward_rows(run_report, awkward_archive, name):
+    check(run_report, awkward_archive, name)
 
 
 @pytest.mark.parametrize("name", WITHOUT_BROADCASTS)
-def test_without_broadcasts(report, awkward_archive, nothing_is_small, name):
-    check(report, awkward_archive, name)
+def test_without_broadcasts(run_report, awkward_archive, nothing_is_small, name):
+    check(run_report, awkward_archive, name)
