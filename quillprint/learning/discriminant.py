@@ -37,9 +37,14 @@ class _Moments:
     sums: np.ndarray
     products: np.ndarray
 
-    def discriminants(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Coefficients and bias per row of ``classes``, which marks the labels in that class."""
-        counts, sums = classes @ self.counts, classes @ self.sums
+    def merged(self, classes: dict[str, list[bool]]) -> "_Moments":
+        """The moments of coarser classes, each of which marks the labels that it takes in."""
+        members = np.array(list(classes.values()), float)
+        return _Moments(list(classes), members @ self.counts, members @ self.sums, self.products)
+
+    def discriminants(self) -> tuple[np.ndarray, np.ndarray]:
+        """The coefficients and the bias of each label."""
+        counts, sums = self.counts, self.sums
         total = counts.sum()
         overall = sums.sum(axis=0) / total
         means = (sums + PRIOR_AUTHORS * overall) / (counts[:, None] + PRIOR_AUTHORS)
@@ -52,7 +57,7 @@ class _Moments:
 def fit_types(authors: DataFrame) -> DataFrame:
     """One discriminant per ``mbti`` of the training authors."""
     moments = _moments(authors)
-    coefficients, biases = moments.discriminants(np.eye(len(moments.labels)))
+    coefficients, biases = moments.discriminants()
     return _model(authors.sparkSession, moments.labels, coefficients, biases)
 
 
@@ -70,8 +75,8 @@ def fit_axes(authors: DataFrame) -> DataFrame:
     moments = _moments(authors)
     coefficients, biases = [], []
     for place, axis in enumerate(AXES):
-        sides = np.array([[label[place] == letter for label in moments.labels] for letter in axis])
-        (first, second), (first_bias, second_bias) = moments.discriminants(sides.astype(float))
+        sides = {letter: [label[place] == letter for label in moments.labels] for letter in axis}
+        (first, second), (first_bias, second_bias) = moments.merged(sides).discriminants()
         coefficients.append(first - second)
         biases.append(first_bias - second_bias)
     return _model(authors.sparkSession, list(AXES), np.array(coefficients), np.array(biases))

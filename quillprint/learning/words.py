@@ -96,8 +96,7 @@ def _fit(examples: DataFrame) -> DataFrame:
         .groupBy("task")
         .agg(*named(labels="collect_list(struct(label, written))", all_written="sum(written)"))
     )
-    expected = "all_uses * (written / all_written)"
-    lifts = materialize(
+    vocabulary = materialize(
         counts.where(f"term != {_PRIOR_TERM}")
         .groupBy("task", "term")
         .agg(
@@ -108,15 +107,12 @@ def _fit(examples: DataFrame) -> DataFrame:
             )
         )
         .where(f"authors >= {MIN_AUTHORS}")
-        .join(broadcast_if_small(labels), "task")
+    )
+    seen, expected = "nvl(by_label[label], 0)", "all_uses * (written / all_written)"
+    lifts = (
+        vocabulary.join(broadcast_if_small(labels), "task")
         .selectExpr("*", "inline(labels)")
-        .selectExpr(
-            "task",
-            "label",
-            "term",
-            "all_uses",
-            f"(nvl(by_label[label], 0) + {SMOOTHING}) / ({expected} + {SMOOTHING}) AS lift",
-        )
+        .selectExpr("*", f"({seen} + {SMOOTHING}) / ({expected} + {SMOOTHING}) AS lift")
     )
     # Dividing by its mean lift makes each label's term probabilities add up to 1.
     mean_lift = f"double(sum({exact(f'all_uses * lift * {_MICRO}')})) / sum(all_uses) / {_MICRO}"

@@ -19,6 +19,10 @@ _BLOCK_COPIES = 64
 GAPS = gaps("point", "centroid.vector")
 L1 = total(GAPS)
 
+# A centroid with its distance, as a struct that sorts from best to worst.
+_MATCH = "struct(distance, centroid.tie_order, centroid.label, centroid)"
+_ALL_MATCHES = f"zip_with(distances, centroids, (distance, centroid) -> {_MATCH})"
+
 
 def weighted_l1(weights: Sequence[float]) -> str:
     """The distance in which each absolute difference is multiplied by its weight."""
@@ -37,6 +41,7 @@ class Centroids:
     def __init__(self, table: DataFrame):
         if "tie_order" not in table.columns:
             table = table.withColumn("tie_order", F.lit(0))
+        table = table.selectExpr("tie_order", "label", "* EXCEPT (tie_order, label)")
         rows = [text for (text,) in table.selectExpr("to_json(struct(*))").take(BLOCK_SIZE + 1)]
         self._is_inline = len(rows) <= BLOCK_SIZE
         if self._is_inline:
@@ -47,25 +52,6 @@ class Centroids:
             self._table = materialize(table)
             self.size = self._table.count()
 
-    def ranked(
-        self, points: DataFrame, keys: Sequence[str] = ("user_id",), distance: str = L1
-    ) -> DataFrame:
-        """Per point and centroid: ``label``, ``distance``, ``place`` and the ``least`` distance."""
-        rows = (
-            self._attach(points)
-            .selectExpr(*keys, f"sort_array({_measured(distance)}) AS scored")
-            .selectExpr("*", "get(scored, 0).distance AS least")
-            .selectExpr(*keys, "least", "posexplode_outer(scored) AS (idx, match)")
-            .where("idx IS NOT NULL")
-        )
-        place, least = "idx + 1", "least"
-        if not self._is_inline:
-            order = f"PARTITION BY {', '.join(keys)} ORDER BY match"
-            place, least = f"row_number() OVER ({order})", f"min(least) OVER ({order})"
-        return rows.selectExpr(
-            *keys, "match.label", "match.distance", f"{place} AS place", f"{least} AS least"
-        )
-
     def nearest(
         self,
         points: DataFrame,
@@ -78,21 +64,14 @@ class Centroids:
         A centroid at a null distance is out of the running, and ``nearest`` is null if all are.
         Distances within the relative ``tolerance`` of the smallest count as tied.
         """
-        scored = self._attach(points).selectExpr(
-            *points.columns, f"filter({_measured(distance)}, s -> s.distance IS NOT NULL) AS scored"
-        )
-        if not tolerance:
-            winners = scored.selectExpr(*points.columns, "array_min(scored) AS nearest")
-            return self._across_blocks(winners, keys, "nearest NULLS LAST")
-        least = "array_min(scored.distance)"
+        least = "array_min(distances)"
         if not self._is_inline:
             least = f"min({least}) OVER (PARTITION BY {', '.join(keys)})"
-        first_of_tied = """array_min(transform(
-            filter(scored, s -> s.distance <= reach),
-            s -> named_struct('tie_order', s.tie_order, 'label', s.label, 'whole', s))).whole"""
-        winners = scored.selectExpr("*", f"{least} AS least").selectExpr(
-            *points.columns,
-            f"{let('reach', f'least * (1 + {tolerance!r}D)', first_of_tied)} AS nearest",
+        winner = _first_within("distances", f"least * (1 + {tolerance!r}D)")
+        winners = (
+            self._measure(points, distance)
+            .selectExpr("*", f"{least} AS least")
+            .selectExpr(*points.columns, f"{winner} AS nearest")
         )
         return self._across_blocks(winners, keys, "nearest.tie_order NULLS LAST, nearest.label")
 
@@ -100,11 +79,10 @@ class Centroids:
         self, points: DataFrame, distances: str, variants: int, keys: Sequence[str] = ("user_id",)
     ) -> DataFrame:
         """Like ``nearest`` for an array of ``distances``: one row per point and ``variant``."""
-        winners = f"""transform(sequence(0, {variants - 1}), k -> array_min(transform(scored, s ->
-            struct(s.distance[k] AS distance, s.tie_order, s.label))))"""
-        rows = self._attach(points).selectExpr(
-            *points.columns,
-            f"posexplode({let('scored', _measured(distances), winners)}) AS (variant, nearest)",
+        winner = let("own", "transform(grid, d -> d[k])", _first_within("own", "array_min(own)"))
+        winners = let("grid", "distances", f"transform(sequence(0, {variants - 1}), k -> {winner})")
+        rows = self._measure(points, distances).selectExpr(
+            *points.columns, f"posexplode({winners}) AS (variant, nearest)"
         )
         return self._across_blocks(rows, [*keys, "variant"], "nearest")
 
@@ -112,21 +90,43 @@ class Centroids:
         self, points: DataFrame, group: str, keys: Sequence[str] = ("user_id",)
     ) -> DataFrame:
         """Like ``nearest`` within each value of the centroids' column ``group``."""
-        by_group = f"sort_array(transform({_measured(L1)}, s -> struct(s.centroid.{group}, s)))"
+        by_group = f"sort_array(transform({_ALL_MATCHES}, m -> struct(m.centroid.{group}, m)))"
         leaders = f"filter(ranks, (r, idx) -> idx = 0 OR r.{group} != ranks[idx - 1].{group})"
-        rows = self._attach(points).selectExpr(
+        rows = self._measure(points, L1).selectExpr(
             *points.columns, f"inline({let('ranks', by_group, leaders)}) AS ({group}, nearest)"
         )
         return self._across_blocks(rows, [*keys, group], "nearest")
 
+    def ranked(
+        self, points: DataFrame, keys: Sequence[str] = ("user_id",), distance: str = L1
+    ) -> DataFrame:
+        """Per point and centroid: ``label``, ``distance``, ``place`` and the ``least`` distance."""
+        rows = (
+            self._measure(points, distance)
+            .selectExpr("*", "array_min(distances) AS least")
+            .selectExpr(*keys, "least", f"posexplode(sort_array({_ALL_MATCHES})) AS (idx, match)")
+        )
+        place, least = "idx + 1", "least"
+        if not self._is_inline:
+            order = f"PARTITION BY {', '.join(keys)} ORDER BY match"
+            place, least = f"row_number() OVER ({order})", f"min(least) OVER ({order})"
+        return rows.selectExpr(
+            *keys, "match.label", "match.distance", f"{place} AS place", f"{least} AS least"
+        )
+
+    def _measure(self, points: DataFrame, distance: str) -> DataFrame:
+        """Add the array ``centroids``, in tie order, and the array of ``distances`` to them."""
+        distances = let("point", "vector", f"transform(centroids, centroid -> {distance})")
+        return self._attach(points).selectExpr("*", f"{distances} AS distances")
+
     def _attach(self, points: DataFrame) -> DataFrame:
         if self._is_inline:
-            return points.withColumn("centroids", self._literal)
+            return points.withColumn("centroids", F.sort_array(self._literal))
         blocks = math.ceil(self.size / BLOCK_SIZE)
         packed = (
             self._table.selectExpr("struct(*) AS centroid")
             .groupBy(*named(_block=f"pmod(xxhash64(centroid), {blocks})"))
-            .agg(*named(centroids="collect_list(centroid)"))
+            .agg(*named(centroids="sort_array(collect_list(centroid))"))
             .selectExpr("*", f"explode(sequence(0L, {_BLOCK_COPIES - 1})) AS _copy")
         )
         return points.selectExpr(
@@ -139,11 +139,8 @@ class Centroids:
         return winners if self._is_inline else first_per_group(winners, keys, order)
 
 
-def _measured(distance: str) -> str:
-    """Each attached centroid with its distance, as structs that sort from best to worst."""
-    scored = f"""transform(centroids, centroid -> named_struct(
-        'distance', {distance},
-        'tie_order', centroid.tie_order,
-        'label', centroid.label,
-        'centroid', centroid))"""
-    return let("point", "vector", scored)
+def _first_within(distances: str, reach: str) -> str:
+    """The match with the first centroid that is no farther than ``reach``, or null."""
+    first = let("reach", reach, f"get(filter({distances}, d -> d <= reach), 0)")
+    match = let("centroid", f"centroids[array_position({distances}, distance) - 1]", _MATCH)
+    return let("distance", first, f"if(distance IS NULL, NULL, {match})")

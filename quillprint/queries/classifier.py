@@ -56,7 +56,7 @@ def score_stored_model(spark: SparkSession, folder: str) -> DataFrame:
     """Inference: predict and store the type of everyone in the unlabelled roster files."""
     inputs = Inputs(spark, folder)
     roster_path = f"{inputs.unpack_rosters(INFERENCE)}/{INFERENCE}.json"
-    model_path = f"{inputs.unpack_models()}/{CURRENT_MODEL}"
+    model_path = f"{inputs.unpack_models()}/models/{CURRENT_MODEL}"
     predictions = Classifier(inputs.corpus).predict(roster_path, model_path, _output_path(inputs))
     return predictions.drop("gold")
 

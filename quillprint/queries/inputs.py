@@ -115,7 +115,8 @@ class Inputs:
         return folder
 
     def unpack_models(self) -> str:
-        """Unpack the archived model files into a folder."""
+        """Unpack the archived model files into a folder, below ``models/``."""
         files = self.table("model_files").selectExpr("*", "'models' AS folder_name")
-        unpack_files(files, f"{self.workspace}/stored")
-        return f"{self.workspace}/stored/models"
+        folder = f"{self.workspace}/stored"
+        unpack_files(files, folder)
+        return folder

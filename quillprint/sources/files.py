@@ -57,7 +57,9 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     The executors do the writing. Names are escaped where they could leave the folder or hide
     the file from Spark; ``original_name`` undoes that. Null content gives an empty file.
     """
-    location = FileSystem(files.sparkSession, folder).uri(folder).replace("s3a://", "s3://", 1)
+    target = FileSystem(files.sparkSession, folder)
+    target.make_folder(folder)
+    location = target.uri(folder).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(location)

@@ -62,6 +62,10 @@ class FileSystem:
         context = self._hadoop.FileContext.getFileContext(target.toUri(), self._settings)
         context.rename(draft, target, overwrite)
 
+    def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path(folder))
+
     def move(self, source: str, target: str) -> None:
         """Give a file a new, unused path."""
         destination = self._path(target)
