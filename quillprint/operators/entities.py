@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.functions import named, quoted
+from quillprint.functions import let, named, quoted
 
 # A gazetteer within both bounds becomes part of the query plan; a larger one is joined.
 INLINE_PHRASES = 20_000
@@ -79,13 +79,15 @@ def _span(start: str, width: int | str) -> str:
 
 
 def _merged(matches: str) -> str:
-    """Fold matches, sorted by start, into spans: one that overlaps the last span extends it."""
-    return f"""aggregate({matches}, {_NO_SPANS}, (found, hit) -> CASE
-        WHEN hit.start_idx <= try_element_at(found, -1).end_idx THEN array_append(
-            slice(found, 1, size(found) - 1),
-            named_struct('start_idx', element_at(found, -1).start_idx,
-                         'end_idx', greatest(element_at(found, -1).end_idx, hit.end_idx)))
-        ELSE array_append(found, hit) END)"""
+    """Merge matches, sorted by start, into spans.
+
+    With the ends sorted too, a span closes wherever the n-th end lies before the next start.
+    """
+    opening = "filter(hits.start_idx, (start, n) -> n = 0 OR start > ends[n - 1])"
+    closing = "filter(ends, (stop, n) -> n + 1 = size(hits) OR stop < hits[n + 1].start_idx)"
+    spans = f"zip_with({opening}, {closing}, (start_idx, end_idx) -> struct(start_idx, end_idx))"
+    merged = let("ends", "sort_array(hits.end_idx)", spans)
+    return let("hits", matches, f"if(size(hits) < 2, hits, {merged})")
 
 
 def _starts_one_of(names: set[str], width: int) -> str:

@@ -64,16 +64,18 @@ class Centroids:
         A centroid at a null distance is out of the running, and ``nearest`` is null if all are.
         Distances within the relative ``tolerance`` of the smallest count as tied.
         """
-        least = "array_min(distances)"
-        if not self._is_inline:
-            least = f"min({least}) OVER (PARTITION BY {', '.join(keys)})"
-        winner = _first_within("distances", f"least * (1 + {tolerance!r}D)")
-        winners = (
-            self._measure(points, distance)
-            .selectExpr("*", f"{least} AS least")
-            .selectExpr(*points.columns, f"{winner} AS nearest")
-        )
-        return self._across_blocks(winners, keys, "nearest.tie_order NULLS LAST, nearest.label")
+        measured, stretch = self._measure(points, distance), f"(1 + {tolerance!r}D)"
+        reach = f"array_min(distances) * {stretch}"
+        if self._is_inline:
+            winner = _first_within("distances", reach)
+            return measured.selectExpr(*points.columns, f"{winner} AS nearest")
+        tied_in_block = let("reach", reach, f"filter({_ALL_MATCHES}, m -> m.distance <= reach)")
+        least = f"min(nearest.distance) OVER (PARTITION BY {', '.join(keys)})"
+        candidates = measured.selectExpr(
+            *points.columns, f"explode_outer({tied_in_block}) AS nearest"
+        ).selectExpr("*", f"nearest.distance <= {least} * {stretch} AS is_tied")
+        order = "is_tied DESC, nearest.tie_order, nearest.label"
+        return first_per_group(candidates, keys, order).drop("is_tied")
 
     def nearest_per_variant(
         self, points: DataFrame, distances: str, variants: int, keys: Sequence[str] = ("user_id",)
@@ -105,14 +107,13 @@ class Centroids:
             self._measure(points, distance)
             .selectExpr("*", "array_min(distances) AS least")
             .selectExpr(*keys, "least", f"posexplode(sort_array({_ALL_MATCHES})) AS (idx, match)")
+            .selectExpr(*keys, "least", "idx", "match.distance", "match.tie_order", "match.label")
         )
         place, least = "idx + 1", "least"
         if not self._is_inline:
-            order = f"PARTITION BY {', '.join(keys)} ORDER BY match"
+            order = f"PARTITION BY {', '.join(keys)} ORDER BY distance, tie_order, label"
             place, least = f"row_number() OVER ({order})", f"min(least) OVER ({order})"
-        return rows.selectExpr(
-            *keys, "match.label", "match.distance", f"{place} AS place", f"{least} AS least"
-        )
+        return rows.selectExpr(*keys, "label", "distance", f"{place} AS place", f"{least} AS least")
 
     def _measure(self, points: DataFrame, distance: str) -> DataFrame:
         """Add the array ``centroids``, in tie order, and the array of ``distances`` to them."""

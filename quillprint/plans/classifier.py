@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.columns import AUTHOR_COLUMNS, FEATURES
+from quillprint.errors import InputError
 from quillprint.functions import named
 from quillprint.functions.numbers import rounded
 from quillprint.operators import centroids, splits
@@ -97,6 +98,11 @@ class Classifier:
     extra: DataFrame | None = None
     quarantine: str | None = None
 
+    def __post_init__(self) -> None:
+        offered = {*FEATURES, *(() if self.extra is None else self.extra.columns)}
+        if unknown := [name for name in self.features if name not in offered]:
+            raise InputError(f"No table offers the features {', '.join(unknown)}.")
+
     def author_features(self, roster: Roster) -> DataFrame:
         """``user_id``, ``description`` and the 22 features of the roster's usable authors."""
         (listed,) = self.corpus.extract(listed=listed_authors(self._roster(roster, "listed")))

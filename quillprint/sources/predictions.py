@@ -1,5 +1,7 @@
 """Predictions as TSV files with a header, written in parallel."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.sources.outputs import Output
@@ -27,6 +29,6 @@ def write_predictions(predictions: DataFrame, path: str, *partition_by: str) ->
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The predictions of the newest complete run at ``path``."""
     run = Output(spark, path).latest()
-    # Left at its default, the null marker would also turn a quoted empty label into null.
-    reader = spark.read.options(**_TSV, multiLine=True, nullValue="\0")
+    # An empty cell is null anyway; a marker that never occurs keeps a quoted empty label.
+    reader = spark.read.options(**_TSV, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.schema(run.notes["schema"]).csv(run.folder)

@@ -8,6 +8,7 @@ import pytest
 from quillprint import InputError
 from quillprint.functions.numbers import divide_half_even, exact
 from quillprint.operators import centroids, evaluation, splits
+from quillprint.operators.nearest import Centroids
 from tests.builders import rows_of, table
 
 XY = ("x", "y")
@@ -49,6 +50,22 @@ def test_ties_are_exact_and_follow_the_order_of_a_stored_model(spark):
     assert rows_of(centroids.predict(origin, stored, XY)) == [(1, "Z", 0.3)]
 
 
+@pytest.mark.parametrize("in_blocks", [False, True])
+def test_distances_within_the_tolerance_tie(spark, request, in_blocks):
+    if in_blocks:
+        request.getfixturevalue("nothing_is_small")
+    places = enumerate([[5.0], [1.15], [1.09], [1.05], [9.0], [1.0], [1.01]])
+    model = Centroids(table(places, "label int, vector array<double>"))
+    origin = table([(1, [0.0])], "user_id bigint, vector array<double>")
+
+    def winner(**options):
+        return rows_of(model.nearest(origin, **options), "nearest.label", "nearest.distance")
+
+    assert winner() == [(5, 1.0)]
+    assert winner(tolerance=0.1) == [(2, 1.09)]
+    assert winner(distance="double(NULL)") == [(None, None)]
+
+
 def test_division_rounds_like_exact_fractions(spark):
     cases = [(total, n) for total in (*range(-9, 10), 10**18 + 1) for n in (1, 2, 3, 4, 2000)]
     quotient = divide_half_even(exact("total"), "count")

@@ -122,6 +122,7 @@ def test_a_model_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
 
 def test_predictions_read_back_as_written(spark, tmp_path):
     rows = [(1, " INTJ ", None, 0.00001), (2, "", 'a\t"b"\n', 1e9)]
+    rows += [(3, "INTJ\r", "a\r\nb", 0.0), (4, "\\", "#", 0.0), (5, '""', "\0", 0.0)]
     path = str(tmp_path / "predictions.tsv")
     schema = "user_id bigint, prediction string, gold string, error double"
     predictions.write_predictions(table(rows, schema), path)
