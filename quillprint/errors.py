@@ -1,5 +1,21 @@
 """Exceptions that jobs raise on purpose."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class InputError(ValueError):
     """The paths, tables or model given to a job cannot yield a result."""
+
+
+@contextmanager
+def must_exist(path: str) -> Iterator[None]:
+    """Turn Spark's complaint about a missing ``path`` into an ``InputError``."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise InputError(f"There is no file at {path}.") from error

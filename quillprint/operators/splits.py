@@ -1,16 +1,18 @@
 """Exact, reproducible stratified splits and folds of ``(user_id, mbti)`` tables.
 
-Quotas are worked out on the table of label counts, which has one row per class. Authors are
-never sorted by label in one task.
+Quotas are worked out from one count per class, far less than the model file holds. The authors
+stay distributed, and no class is sorted in one task.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions import named
 from quillprint.functions.vectors import array
 from quillprint.operators.skew import broadcast_if_small, with_shuffled_position
-from quillprint.session import materialize
+from quillprint.session import local_table, materialize
 
 PARTS = ("train", "validation", "test")
 SEED = 42
@@ -26,14 +28,12 @@ def stratified_split(
     validation_percent: int = VALIDATION_PERCENT,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add ``split``, one of ``PARTS``, giving every label its share of each part.
-
-    A part's size is rounded up. Each label gets its proportional share rounded down, and the
-    places left go to the labels with the largest remainders.
-    """
-    sizes = authors.groupBy("mbti").agg(*named(left_over="count(*)"))
-    quotas = _take_quota(_take_quota(sizes, "test", test_percent), "validation", validation_percent)
-    return _with_label_rule(authors, quotas, seed).selectExpr(
+    """Add ``split``, one of ``PARTS``, giving every label its share of each part."""
+    sizes = _label_sizes(authors)
+    test = apportion(sizes, test_percent)
+    rest = {label: size - test[label] for label, size in sizes.items()}
+    validation = apportion(rest, validation_percent)
+    return _with_positions(authors, seed, test=test, validation=validation).selectExpr(
         *authors.columns,
         """CASE WHEN position < test THEN 'test'
             WHEN position < test + validation THEN 'validation'
@@ -43,55 +43,50 @@ def stratified_split(
 
 def stratified_folds(authors: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``. Within each label, and overall, fold sizes differ by at most one."""
-    starts = (
-        authors.groupBy("mbti")
-        .count()
-        .selectExpr("mbti", "sum(count) OVER (ORDER BY mbti) - count AS label_start")
-    )
-    return _with_label_rule(authors, starts, seed).selectExpr(
+    sizes = _label_sizes(authors)
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
+    return _with_positions(authors, seed, label_start=starts).selectExpr(
         *authors.columns, f"int((label_start + position) % {folds:d}) AS fold"
     )
 
 
 def split_proportions(split: DataFrame) -> DataFrame:
     """Per label and part: the ``authors``, their share of the label, and the part's share."""
-    parts = array(f"struct('{p}' AS split, {p} AS authors, all_{p} AS overall)" for p in PARTS)
-    counts = {"size": "count(*)"} | {part: f"count_if(split = '{part}')" for part in PARTS}
-    return (
-        split.groupBy("mbti")
-        .agg(*named(**counts))
-        .selectExpr("*", *(f"sum({name}) OVER () AS all_{name}" for name in counts))
-        .selectExpr("mbti", "size", "all_size", f"inline({parts})")
-        .selectExpr(
-            "mbti",
-            "split",
-            "authors",
-            "authors / size AS label_share",
-            "overall / all_size AS overall_share",
-        )
+    counts = {part: f"count_if(split = '{part}')" for part in PARTS}
+    per_label = materialize(split.groupBy("mbti").agg(*named(size="count(*)", **counts)))
+    shares = per_label.agg(F.struct(*named(**{p: f"sum({p}) / sum(size)" for p in PARTS})))
+    parts = array(
+        f"""struct('{part}' AS split, {part} AS authors, {part} / size AS label_share,
+                   overall.{part} AS overall_share)"""
+        for part in PARTS
     )
+    return per_label.withColumn("overall", shares.scalar()).selectExpr("mbti", f"inline({parts})")
 
 
-def _with_label_rule(authors: DataFrame, per_label: DataFrame, seed: int) -> DataFrame:
-    positions = with_shuffled_position(authors, "mbti", "user_id", seed)
-    return positions.join(broadcast_if_small(materialize(per_label)), "mbti")
-
-
-def _take_quota(sizes: DataFrame, part: str, percent: int) -> DataFrame:
-    """Move each label's quota from its ``left_over`` authors into a column named ``part``."""
-    return (
-        sizes.selectExpr("*", "sum(left_over) OVER () AS everyone")
-        .selectExpr("*", f"(everyone * {percent:d} + 99) DIV 100 AS places")
-        .selectExpr("*", "CAST(left_over AS decimal(19, 0)) * places AS claim")
-        .selectExpr(
-            "*",
-            "claim DIV greatest(everyone, 1) AS certain",
-            "claim % greatest(everyone, 1) AS remainder",
-        )
-        .selectExpr(
-            *sizes.columns,
-            f"""certain + int(row_number() OVER (ORDER BY remainder DESC, mbti)
-                              <= places - sum(certain) OVER ()) AS {part}""",
-        )
-        .withColumn("left_over", F.expr(f"left_over - {part}"))
-    )
+def apportion(sizes: dict[str, int], percent: int) -> dict[str, int]:
+    """Share ``percent`` of all authors, rounded up, among the labels.
+
+    Each label gets its proportional share rounded down. The places left go to the largest
+    remainders, and among equal ones to the first labels.
+    """
+    everyone = sum(sizes.values())
+    places = (everyone * percent + 99) // 100
+    claims = {label: divmod(size * places, max(everyone, 1)) for label, size in sizes.items()}
+    quotas = {label: certain for label, (certain, _) in claims.items()}
+    by_remainder = sorted(claims, key=lambda label: (-claims[label][1], label))
+    for label in by_remainder[: places - sum(quotas.values())]:
+        quotas[label] += 1
+    return quotas
+
+
+def _label_sizes(authors: DataFrame) -> dict[str, int]:
+    return dict(sorted(authors.groupBy("mbti").count().collect()))
+
+
+def _with_positions(authors: DataFrame, seed: int, **per_label: dict[str, int]) -> DataFrame:
+    """Add each author's drawn ``position`` in their label, and a column per keyword."""
+    labels = set().union(*per_label.values())
+    rows = [{"mbti": label} | {c: by[label] for c, by in per_label.items()} for label in labels]
+    schema = ", ".join(["mbti string", *(f"{column} bigint" for column in per_label)])
+    rules = broadcast_if_small(local_table(authors.sparkSession, rows, schema))
+    return with_shuffled_position(authors, "mbti", "user_id", seed).join(rules, "mbti")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillprint.errors import InputError
 from quillprint.functions import named
 from quillprint.functions.vectors import array, date_array
 from quillprint.operators.records import latest_fetch
@@ -31,6 +32,10 @@ class Timeline:
     limit: int | None = POST_LIMIT
     cutoff: int | None = SNAPSHOT_CUTOFF
 
+    def __post_init__(self) -> None:
+        if self.limit is not None and self.limit < 1:
+            raise InputError(f"The limit must be at least one post, not {self.limit}.")
+
     @property
     def within_cutoff(self) -> str:
         """Whether a post is old enough; Spark pushes this test down to the scan."""

@@ -1,36 +1,40 @@
 """Spark session defaults and the shared folder that holds intermediate results."""
 
 import atexit
-import json
 import shutil
 import tempfile
 import uuid
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quillprint.errors import InputError
 
-_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Annotating a shuffled post costs far more than its size suggests, so keep partitions small.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+_AT_START = {
     # One feature extraction generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+# Annotating a shuffled post costs far more than its size suggests, so keep partitions small.
+_UNLESS_CONFIGURED = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session with settings that suit these jobs; ``config`` overrides them."""
-    builder = SparkSession.builder.appName("quillprint").config(map=_DEFAULTS | (config or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("quillprint").config(map=_AT_START | (config or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_CONFIGURED.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,9 +65,9 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A few computed rows, such as fitted coefficients, as a constant in the query plan."""
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    """A few computed rows, such as fitted coefficients, as a table whose size Spark knows."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, fields))
 
 
 @cache

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillprint.errors import must_exist
+
 _LINES = "line_id bigint, line string, fetched_at timestamp_ntz"
 
 SCHEMAS = {
@@ -46,7 +48,8 @@ class Archive:
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        with must_exist(self.path(name)):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, batch_bytes: int = 8 * 2**30) -> DataFrame:
         """Read a table's present and future files as a stream, in batches of bounded size."""

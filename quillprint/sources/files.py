@@ -5,11 +5,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillprint.errors import InputError
+from quillprint.errors import InputError, must_exist
 from quillprint.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -23,12 +22,8 @@ def require_ending(path: str, ending: str, role: str) -> None:
 
 def read_files(spark: SparkSession, path: str, include_empty: bool = True) -> DataFrame:
     """One ``(folder_name, file_name, content)`` row per file of a path, a folder tree or a glob."""
-    try:
+    with must_exist(path):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise InputError(f"There is no file at {path}.") from error
     rows = files.selectExpr("_metadata.file_path AS uri", "CAST(content AS string) AS content")
     if include_empty:
         rows = rows.unionByName(_empty_files(files), allowMissingColumns=True)
