@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 128 * 2**20
 SALTS = 1024
 
+# Generous allowances: per cell of a broadcast hash table, and for files that expand in memory.
 _CELL_BYTES = 32
 _DECOMPRESSION_MARGIN = 32
 

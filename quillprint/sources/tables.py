@@ -33,7 +33,7 @@ class KeyedTable:
         return bool(self._layers())
 
     def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame."""
+        """The rows as of now. They stay readable until the second fold or replacement from now."""
         layers = self._layers()
         if not layers:
             raise InputError(f"No table is stored at {self._output.path}.")
@@ -54,6 +54,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        self._remove_superseded()
         self._write(rows, covers_from=0)
 
     def upsert(self, changes: DataFrame) -> None:
@@ -93,11 +94,14 @@ class KeyedTable:
             run.notes["covers_from"] = run.number if covers_from is None else covers_from
         self._own_folders.add(run.folder)
 
-    def _fold(self, layers: list[Run]) -> None:
-        # Layers that this object wrote and folded last time have had a while to lose their readers.
-        for folder in self._own_folders - {layer.folder for layer in layers}:
+    def _remove_superseded(self) -> None:
+        """Remove the layers that this very object wrote and that an earlier write has replaced."""
+        for folder in self._own_folders - {layer.folder for layer in self._layers()}:
             self._output.files.remove(folder)
             self._own_folders.discard(folder)
+
+    def _fold(self, layers: list[Run]) -> None:
+        self._remove_superseded()
         sizes = [self._output.files.size(layer.folder) for layer in layers]
         first = len(layers) - 2
         while first > 0 and sizes[first - 1] <= _TIER_RATIO * sum(sizes[first:]):

@@ -181,6 +181,15 @@ def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(stored.read()) == [(0, "a"), (1, "b")]
 
 
+def test_a_table_removes_only_its_own_superseded_runs(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["k"]).replace(pairs((0, "from an earlier job")))
+    stored = KeyedTable(spark, str(tmp_path), ["k"])
+    for value in "abc":
+        stored.replace(pairs((0, value)))
+    assert sorted(int(path.name[-1]) for path in tmp_path.iterdir()) == [1, 3, 4]
+    assert rows_of(stored.read()) == [(0, "c")]
+
+
 def test_upserts_deletes_and_folding_behave_like_a_dict(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LAYERS", 3)
     wanted = {key: str(hash(str(key))) for key in range(5000)}
