@@ -93,11 +93,16 @@ def write_archive(folder, **tables):
 
 @contextmanager
 def setting(spark, name, value):
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def rows_of(frame, *columns):

@@ -7,6 +7,11 @@ import pytest
 
 from quillprint import InputError, Timeline
 from quillprint.operators import centroids, skew, timelines
+from quillprint.operators.annotators import RuleAnnotator
+from quillprint.operators.entities import Gazetteer
+from quillprint.operators.features import post_features
+from quillprint.operators.lexicon import Lexicon
+from quillprint.operators.replies import replies_received
 from quillprint.queries import features, records
 from quillprint.session import scratch_folder, shared_folder
 from tests.builders import rows_of, setting, table
@@ -76,6 +81,37 @@ def test_very_wide_jobs_prune_prolific_authors_first_and_stay_exact(spark, plan,
     assert rows_of(timeline.select(posts)) == wanted
 
 
+@pytest.fixture
+def small_skew_counts(spark, nothing_is_small):
+    """Lets adaptive execution treat a few kilobytes as a hot partition."""
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+        setting(spark, "spark.sql.shuffle.partitions", "32"),
+    ):
+        yield
+
+
+def test_the_join_on_a_much_answered_post_is_split(spark, plan, small_skew_counts):
+    posts = spark.range(60_000, numPartitions=4).selectExpr(
+        "id AS post_id", "id AS user_id", "if(id % 3 = 0, 1, id - 1) AS parent_id"
+    )
+    received = replies_received(posts, posts.where("post_id < 50"))
+    assert max(row.replies for row in received.collect()) == 20_001
+    assert "skew=true" in plan(received)
+
+
+def test_the_join_of_frequent_words_with_a_large_lexicon_is_split(spark, plan, small_skew_counts):
+    posts = spark.range(30_000, numPartitions=4).selectExpr(
+        "id AS post_id", "id AS user_id", "concat('der a', id, ' b', id) AS text"
+    )
+    lexicon = Lexicon(table([("der", "der", "ADJ")], "lexicon"))
+    annotator = RuleAnnotator(lexicon, Gazetteer(table([], "gazetteer")))
+    measured = post_features(posts, annotator, ["adjectives"])
+    assert {row.adjectives for row in measured.collect()} == {1}
+    assert "skew=true" in plan(measured)
+
+
 def test_a_table_is_measured_before_it_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
     assert skew.fits_broadcast(spark.range(100).selectExpr("string(id) AS text"))
@@ -83,11 +119,11 @@ def test_a_table_is_measured_before_it_is_broadcast(spark, monkeypatch):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    with setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
-        before = shared_folder(spark)
-        spark.conf.set("spark.checkpoint.dir", "hdfs://cluster/shared/")
+    with (
+        setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"),
+        setting(spark, "spark.checkpoint.dir", "hdfs://cluster/shared/"),
+    ):
         folder = scratch_folder(spark, "job")
-        spark.conf.set("spark.checkpoint.dir", before)
     assert folder.startswith("hdfs://cluster/shared/job-")
 
 
