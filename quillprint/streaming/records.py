@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quillprint.columns import PROFILE_COLUMNS
 from quillprint.functions import named
 from quillprint.operators.records import flatten_profiles
+from quillprint.operators.skew import first_per_group, matching
 from quillprint.plans.ingestion import merge_delivery
+from quillprint.session import materialize
 from quillprint.sources.deliveries import LINE_KEY, parse_post_lines
 from quillprint.streaming.job import StreamJob
 
@@ -27,12 +29,19 @@ class ProfileStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, ["user_id"])
+        self._lookups = self.side_table("lookups", ["user_id", "fetched_at"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Aggregate distinct lookups in Spark's state store, which emits the changed accounts."""
-        return (
-            flatten_profiles(stream)
-            .dropDuplicates(["user_id", "fetched_at"])
+        """Flatten each lookup."""
+        return flatten_profiles(stream)
+
+    def apply(self, batch: DataFrame) -> None:
+        """Record the batch's distinct lookups and sum up the accounts that they belong to."""
+        # Unlike a streaming dropDuplicates, this drops copies before they are shuffled.
+        arrivals = materialize(first_per_group(batch, self._lookups.keys, "fetched_at"))
+        self._lookups.upsert(arrivals)
+        self.table.upsert(
+            matching(self._lookups.read(), arrivals, "user_id")
             .groupBy("user_id")
             .agg(
                 *named(
@@ -43,7 +52,3 @@ class ProfileStream(StreamJob):
             )
             .select("latest.*", "lookups", "ever_protected")
         )
-
-    def apply(self, batch: DataFrame) -> None:
-        """Store the changed accounts."""
-        self.table.upsert(batch)
