@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillprint.session import materialize
+
 BROADCAST_BYTES = 128 * 2**20
 SALTS = 1024
 
@@ -24,7 +26,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         return True
     sizes = [str(_CELL_BYTES * len(table.columns))]
     for name, data_type in table.dtypes:
-        if data_type == "string":
+        if data_type in ("string", "binary"):
             sizes.append(f"coalesce(octet_length(`{name}`), 0L)")
         elif data_type.startswith(("array", "map", "struct")):
             sizes.append(f"coalesce(octet_length(to_json(`{name}`)), 0L) * 4")
@@ -56,6 +58,21 @@ def not_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return rows.join(broadcast_if_small(others.select(*keys)), list(keys), "left_anti")
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, however many of them share a key.
+
+    A table too large to broadcast is joined on the key and a salt drawn from ``identity``. Its
+    rows are copied only for the salts that ask for them, at the price of reading ``rows`` twice.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("_salt", F.expr(salt(identity)))
+    wanted = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
+
+
 def hash_sample(rows: DataFrame, identity: str, size: int, total: int, seed: int = 0) -> DataFrame:
     """About ``size`` of the ``total`` rows, the same on every run and drawn without a shuffle."""
     return rows.where(f"pmod(xxhash64({seed:d}, {identity}), {max(total, 1)}) < {size:d}")
@@ -118,3 +135,20 @@ def with_shuffled_position(rows: DataFrame, key: str, identity: str, seed: int)
     return salted.join(offsets, [key, "_salt"]).selectExpr(
         *rows.columns, f"_offset + row_number() OVER ({in_part}) - 1 AS position"
     )
+
+
+def with_sorted_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Number each group's rows from 0 by the columns ``order``, as ``position``.
+
+    The rows are cut into sorted ranges, so a large group is numbered by many tasks.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    )
+    offsets = ranged.groupBy(key, "_range").count().selectExpr(
+        key, "_range", f"sum(count) OVER (PARTITION BY {key} ORDER BY _range) - count AS _offset"
+    )
+    in_range = f"PARTITION BY {key}, _range ORDER BY {', '.join(order)}"
+    return ranged.join(offsets, [key, "_range"]).selectExpr(
+        *rows.columns, f"_offset + row_number() OVER ({in_range}) - 1 AS position"
+    )

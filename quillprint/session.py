@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quillprint.errors import InputError
+from quillprint.sources.filesystem import FileSystem
 
 _AT_START = {
     # One feature extraction generates more classes than the default cache holds.
@@ -52,8 +55,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new folder in the shared folder, which is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    FileSystem(spark, folder).make_temporary_folder(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A scratch folder for bulky data, which is removed as soon as the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        FileSystem(spark, folder).remove(folder)
+
+
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Write ``table`` to a scratch folder as Parquet and read it back.
+
+    Like ``materialize`` this outlives lost executors. It is also compressed, its size is known
+    to the optimiser, and later reads skip the columns that they do not need.
+    """
+    path = f"{scratch_folder(table.sparkSession, purpose)}/rows"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def materialize(table: DataFrame) -> DataFrame:

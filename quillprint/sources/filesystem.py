@@ -66,6 +66,13 @@ class FileSystem:
         """Make a folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(folder))
 
+    def make_temporary_folder(self, folder: str) -> None:
+        """Make a folder that does not exist yet, and remove it when the application ends."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        self._files.deleteOnExit(self._path(folder))
+
     def move(self, source: str, target: str) -> None:
         """Give a file a new, unused path."""
         destination = self._path(target)
