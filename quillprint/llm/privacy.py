@@ -16,8 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillprint.functions import let
 from quillprint.llm.documents import identified
-from quillprint.llm.expressions import let, running
+from quillprint.llm.expressions import running
 from quillprint.operators.skew import broadcast_if_small, fits_broadcast, look_up
 from quillprint.session import store
 

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillprint.functions import let
 from quillprint.llm.documents import TEXT
-from quillprint.llm.expressions import WORD, let, words
+from quillprint.llm.expressions import WORD, words
 
 
 def _count(pattern: str) -> str:
