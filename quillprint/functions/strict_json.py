@@ -1,26 +1,33 @@
 """JSON parsing that neither ignores trailing text nor converts between JSON types."""
 
+import secrets
+
 from quillprint.functions import let
 
 _STRICT = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'damaged')"""
+_SEAL = secrets.token_hex(16)
 
 
-def parse_whole(text: str, data_type: str) -> str:
-    """Parse a text as ``data_type``; null unless it is exactly one whole value of that type.
+def is_whole_object(text: str) -> str:
+    """Whether a text is exactly one whole JSON object.
 
-    ``from_json`` stops reading after the first value. Inside an envelope it has to read all of
-    the text to reach the closing field.
+    ``from_json`` stops reading after the first value, so the text is put into an array before a
+    random seal. No text can forge the seal, and only one whole value leaves it in second place.
     """
-    envelope = f"""concat('{{"found":[', {text}, '],"closed":true}}')"""
-    schema = f"found array<{data_type}>, closed boolean, damaged string"
-    is_whole = "parsed.damaged IS NULL AND parsed.closed AND size(parsed.found) = 1"
+    values = f"""from_json(concat('[', {text}, ',"{_SEAL}"]'), 'array<string>', {_STRICT})"""
+    return rf"({text} RLIKE r'^\s*\{{' AND slice({values}, 2, 2) = array('{_SEAL}')) IS TRUE"
+
+
+def parse_exactly(whole: str, data_type: str) -> str:
+    """Parse one whole JSON value; null if any part of it is not of the declared type."""
+    envelope = f"""concat('{{"found":', {whole}, '}}')"""
     return let(
         "parsed",
-        f"from_json({envelope}, '{schema}', {_STRICT})",
-        f"if({is_whole}, parsed.found[0], NULL)",
+        f"from_json({envelope}, 'found {data_type}, damaged string', {_STRICT})",
+        "if(parsed.damaged IS NULL, parsed.found, NULL)",
     )
 
 
@@ -30,8 +37,7 @@ def parse_object(text: str, fields: str) -> str:
     A field of the wrong JSON type becomes null without taking the others with it. Spark reads
     any value as a ``string``, so declare text as ``variant`` and narrow it with ``as_string``.
     """
-    is_object = f"{parse_whole(text, 'struct<>')} IS NOT NULL"
-    return f"if({is_object}, from_json({text}, '{fields}'), NULL)"
+    return f"if({is_whole_object(text)}, from_json({text}, '{fields}'), NULL)"
 
 
 def as_integer(variant: str) -> str:

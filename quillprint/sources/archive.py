@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.errors import must_exist
+from quillprint.session import local_table
+from quillprint.sources.filesystem import FileSystem
 
-_LINES = "line_id bigint, line string, fetched_at timestamp_ntz"
+LINES = "line_id bigint, line string, fetched_at timestamp_ntz"
 
 SCHEMAS = {
     "posts": """
@@ -21,8 +23,8 @@ SCHEMAS = {
     "roster": "user_id bigint, mbti string, roster_name string",
     "roster_files": "file_name string, roster_name string, content string",
     "model_files": "file_name string, content string",
-    "post_lines": _LINES,
-    "profile_lines": _LINES,
+    "post_lines": LINES,
+    "profile_lines": LINES,
     "tagged_posts": """
         text_id bigint, user_id bigint, subset_name string, text string,
         tokens array<struct<form: string, lemma: string, pos: string, ent: string,
@@ -51,9 +53,20 @@ class Archive:
         with must_exist(self.path(name)):
             return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def optional_table(self, name: str) -> DataFrame:
+        """Like ``table``, but empty if the archive has no such table."""
+        if FileSystem(self.spark, self.folder).exists(self.path(name)):
+            return self.table(name)
+        return empty_table(self.spark, name)
+
     def stream(self, name: str, batch_bytes: int = 8 * 2**30) -> DataFrame:
         """Read a table's present and future files as a stream, in batches of bounded size."""
         # As a pattern, the path may name a single file; a plain path would have to be a folder.
         pattern = f"{self.folder}/{{{name}}}.parquet"
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table of ``SCHEMAS`` without rows."""
+    return local_table(spark, [], SCHEMAS[name])

@@ -10,9 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillprint.errors import must_exist
+from quillprint.functions import named
 from quillprint.functions.strict_json import as_string, parse_object
 from quillprint.operators.records import flatten_posts, flatten_profiles
+from quillprint.operators.skew import broadcast_if_small, spread
 from quillprint.session import materialize
+from quillprint.sources.archive import LINES
 
 LINE_KEY = ("line_id", "fetched_at")
 
@@ -36,12 +40,33 @@ class Delivery:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """JSON Lines files as a table of lines, each fetched when its file was last modified."""
+    """A delivery as a table of lines: a Parquet table of that form, or else JSON Lines files.
+
+    A file's lines count as fetched when it was last modified. Their ids go up by one from a hash
+    of its path, so they stay the same however Spark splits the file.
+    """
+    with must_exist(path):
+        if path.rstrip("/").endswith(".parquet"):
+            return spread(spark.read.schema(LINES).parquet(path))
+        files = spark.read.text(path)
     modified = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
-    return spark.read.text(path).selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "value AS line",
-        f"convert_timezone('UTC', {modified}) AS fetched_at",
+    lines = materialize(
+        files.selectExpr(
+            "shiftrightunsigned(xxhash64(_metadata.file_path), 2) AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS counter",
+            "value AS line",
+            f"convert_timezone('UTC', {modified}) AS fetched_at",
+        )
+    )
+    before = "sum(n) OVER (PARTITION BY file ORDER BY block) - n"
+    shifts = (
+        lines.groupBy("file", "block")
+        .agg(*named(n="count(*)", first="min(counter)"))
+        .selectExpr("file", "block", f"file + {before} - first AS shift")
+    )
+    return lines.join(broadcast_if_small(materialize(shifts)), ["file", "block"]).selectExpr(
+        "counter + shift AS line_id", "line", "fetched_at"
     )
 
 

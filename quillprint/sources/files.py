@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.errors import InputError, must_exist
+from quillprint.functions import let
 from quillprint.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
+_LONGEST_NAME = 200
+
 
 def require_ending(path: str, ending: str, role: str) -> None:
     """Fail, before any work is done, if a job was given the wrong kind of path."""
@@ -49,8 +52,8 @@ def log_rejections(parsed: DataFrame, kind: str) -> None:
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write each ``(folder_name, file_name, content)`` row as a file below ``folder``.
 
-    The executors do the writing. Names are escaped where they could leave the folder or hide
-    the file from Spark; ``original_name`` undoes that. Null content gives an empty file.
+    The executors do the writing, under each name's ``stored_name``. Null content gives an empty
+    file.
     """
     target = FileSystem(files.sparkSession, folder)
     target.make_folder(folder)
@@ -68,28 +71,40 @@ def unpack_files(files: DataFrame, folder: str) -> None:
         yield from ()
 
     escaped = files.selectExpr(
-        f"{_escaped_name('folder_name')} AS folder_name",
-        f"{_escaped_name('file_name')} AS file_name",
+        f"{stored_name('folder_name')} AS folder_name",
+        f"{stored_name('file_name')} AS file_name",
         "CAST(coalesce(content, '') AS binary) AS content",
     )
     escaped.mapInArrow(write, "written int").write.format("noop").mode("append").save()
 
 
-def original_name(name: str) -> str:
-    """The name that ``unpack_files`` was given for a file or folder."""
-    return f"url_decode(trim(LEADING '~' FROM {name}))"
+def stored_name(name: str) -> str:
+    """The name under which ``unpack_files`` stores a file or folder.
+
+    It is escaped so that it cannot leave the folder or hide the file from Spark. If that makes it
+    too long for a file system, a hash takes the place of all but its ending.
+    """
+    escaped = f"regexp_replace(replace(url_encode({name}), '*', '%2A'), '^(?![^._])', '~')"
+    hashed = "concat('~', sha2(escaped, 256), right(escaped, 16))"
+    return let("escaped", escaped, f"if(length(escaped) > {_LONGEST_NAME}, {hashed}, escaped)")
 
 
-def _escaped_name(name: str) -> str:
-    encoded = f"replace(url_encode({name}), '*', '%2A')"
-    return f"regexp_replace({encoded}, '^(?![^._])', '~')"
+def with_original_names(unpacked: DataFrame, originals: DataFrame) -> DataFrame:
+    """Put the columns of ``originals``, with its ``file_name``, in place of the stored name."""
+    names = originals.selectExpr("*", f"{stored_name('file_name')} AS stored_name")
+    rows = unpacked.withColumnRenamed("file_name", "stored_name")
+    return rows.join(names, "stored_name").drop("stored_name")
 
 
 def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes but never scans them, yet they too must be reported."""
-    listed = files.sparkSession.createDataFrame(
-        pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    )
+    """Spark lists files of no bytes but never scans them, yet they too must be reported.
+
+    The listing that Spark already holds for the scan becomes a table without leaving the JVM.
+    """
+    spark = files.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(files._jdf.inputFiles()).toList()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
     plain = F.expr("regexp_replace(uri, '^[^/]*/+', '') AS uri")
     scanned = files.selectExpr("_metadata.file_path AS uri")
     return listed.select(plain).join(scanned.select(plain), "uri", "anti")

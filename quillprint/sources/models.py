@@ -1,12 +1,13 @@
 """Nearest-centroid models as TSV files: an unnamed row index, ``mbti`` and the features.
 
-Cells are never quoted. A label that is empty or holds a tab or line break is therefore written
-percent-encoded, which its index cell announces.
+Cells are never quoted. A label that is empty or holds a tab or line break is therefore written as
+a stand-in, which a hidden file beside the model explains.
 """
 
+import hashlib
 import json
-from collections.abc import Sequence
-from itertools import chain
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +18,11 @@ from quillprint.functions.vectors import string_array
 from quillprint.session import local_table, materialize
 from quillprint.sources.files import log_rejections, read_files, require_ending
 from quillprint.sources.filesystem import FileSystem
-from quillprint.sources.outputs import Output
+from quillprint.sources.outputs import published_notes, publishing
 
 ENDING = ".tsv"
 
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_ENCODED = " (label encoded)"
 _PARSED_SCHEMA = "file_name string, centroids array<struct<mbti: string, means: array<double>>>"
 
 
@@ -36,7 +36,7 @@ def parse_model_files(files: DataFrame, features: Sequence[str] = FEATURES) -> D
     number = f"try_cast(regexp_extract(get(cells, place), r'{_DECIMAL_NUMBER}', 0) AS double)"
     label = "get(cells, places[0])"
     centroids = f"""transform(slice(lines, 2, size(lines)), cells -> named_struct(
-        'mbti', if(endswith(cells[0], '{_ENCODED}'), try_url_decode(substr({label}, 2)), {label}),
+        'mbti', {label},
         'means', transform(slice(places, 2, size(places)), place -> {number}),
         'is_whole', size(cells) = size(header) + 1 AND {label} != ''))"""
     status = f"""CASE
@@ -77,7 +77,12 @@ def screen_model_files(files: DataFrame, features: Sequence[str] = FEATURES) ->
     return model_rows(parsed, features)
 
 
-def only_model(files: DataFrame, name: str, features: Sequence[str] = FEATURES) -> DataFrame:
+def only_model(
+    files: DataFrame,
+    name: str,
+    features: Sequence[str] = FEATURES,
+    stand_ins: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The model in a table of exactly one file; fails if it is missing or rejected.
 
     The result is a constant, so it stays the same when the file is replaced.
@@ -88,13 +93,17 @@ def only_model(files: DataFrame, name: str, features: Sequence[str] = FEATURES)
         raise InputError(f"{name} must be exactly one model file that is not empty.")
     if found[0].status != "ok":
         raise InputError(f"The model {name} is rejected as {found[0].status}.")
-    constant = local_table(files.sparkSession, [found[0].asDict(True)], _PARSED_SCHEMA)
+    model = found[0].asDict(True)
+    for centroid in model["centroids"]:
+        centroid["mbti"] = (stand_ins or {}).get(centroid["mbti"], centroid["mbti"])
+    constant = local_table(files.sparkSession, [model], _PARSED_SCHEMA)
     return model_rows(constant, features).drop("file_name")
 
 
 def read_model(spark: SparkSession, path: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Read and check one model file, whose columns must be exactly ``features``."""
-    return only_model(read_files(spark, path, include_empty=False), path, features)
+    files = read_files(spark, path, include_empty=False)
+    return only_model(files, path, features, _stand_ins(FileSystem(spark, path), path))
 
 
 def read_models(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -106,37 +115,39 @@ def write_model(model: DataFrame, path: str) -> None:
     """Write a model, sorted by label, as one file that takes the place of an earlier one."""
     require_ending(path, ENDING, "model")
     features = [name for name in model.columns if name not in ("model_order", "mbti")]
-    is_plain = r"mbti RLIKE r'^[^\t\r\n]+\z'"
-    rows = (
-        model.coalesce(1)
-        .sortWithinPartitions("mbti")
-        .selectExpr(
-            f"if({is_plain}, '', '{_ENCODED}')",
-            f"if({is_plain}, mbti, concat('%', url_encode(mbti)))",
-            rf"array_join(CAST({value_vector(features)} AS array<string>), '\t')",
-        )
-    )
-    header = "\t".join(("", "mbti", *features)) + "\n"
-    lines = (
-        f"{index}{note}\t{label}\t{means}\n"
-        for index, (note, label, means) in enumerate(rows.toLocalIterator())
-    )
-    FileSystem(model.sparkSession, path).write_text(path, chain([header], lines))
+    cells = rf"array_join(CAST({value_vector(features)} AS array<string>), '\t')"
+    means = sorted(model.selectExpr("mbti", cells).collect())
+    files = FileSystem(model.sparkSession, path)
+    # Earlier stand-ins stay listed, so the earlier model still reads right if the job stops here.
+    if needed := {_as_cell(label): label for label, _ in means if _as_cell(label) != label}:
+        files.write_text(_stand_in_path(path), [json.dumps(_stand_ins(files, path) | needed)])
+    lines = [f"{index}\t{_as_cell(label)}\t{row}\n" for index, (label, row) in enumerate(means)]
+    files.write_text(path, ["\t".join(("", "mbti", *features)) + "\n", *lines])
+
+
+def write_tuned_model(model: DataFrame, path: str, **settings) -> None:
+    """Store a model in a folder, together with settings such as its features' scales."""
+    with publishing(model.sparkSession, path, **settings) as folder:
+        write_model(model, f"{folder}/model{ENDING}")
+
+
+def read_tuned_model(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
+    """The model and the settings of ``write_tuned_model``."""
+    settings = published_notes(spark, path)
+    return read_model(spark, f"{path}/model{ENDING}"), settings
+
+
+def _as_cell(label: str) -> str:
+    if re.fullmatch(r"[^\t\r\n]+", label):
+        return label
+    return f"label-{hashlib.sha256(label.encode()).hexdigest()}"
 
 
-def write_tuned_model(model: DataFrame, path: str, name: str, values: dict[str, float]) -> None:
-    """Store a model together with one number per feature, such as its scales or weights."""
-    output = Output(model.sparkSession, path)
-    with output.new_run() as run:
-        write_model(model, f"{run.folder}/model{ENDING}")
-        output.files.write_text(f"{run.folder}/{name}.json", [json.dumps(values, indent=1)])
+def _stand_in_path(path: str) -> str:
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return f"{folder}{slash}_{name}.labels"
 
 
-def read_tuned_model(
-    spark: SparkSession, path: str, name: str
-) -> tuple[DataFrame, dict[str, float]]:
-    """The model and the per-feature numbers of the newest ``write_tuned_model``."""
-    output = Output(spark, path)
-    folder = output.latest().folder
-    values = json.loads(output.files.read_text(f"{folder}/{name}.json"))
-    return read_model(spark, f"{folder}/model{ENDING}", list(values)), values
+def _stand_ins(files: FileSystem, path: str) -> dict[str, str]:
+    listed = _stand_in_path(path)
+    return json.loads(files.read_text(listed)) if files.exists(listed) else {}

@@ -1,8 +1,9 @@
-"""Output folders that a job can rewrite at any time without harming readers.
+"""Outputs that a job can rewrite at any time, and that are never seen half written.
 
-Each write goes to a new ``run-NNNNNNNN`` folder and ends by leaving a marker there. The newest
-marked run is the output. A rerun thus replaces earlier and half-written results in one step,
-and nothing at the output path is ever overwritten or deleted.
+Each write goes to a new ``run-NNNNNNNN`` folder and ends by leaving a marker there. Versioned data
+is read from those runs. A *published* output is one whose newest run is moved to the path that the
+user named, so that any tool finds the current rows there and nothing else. The run that it
+replaces goes back to ``<path>.runs``; no earlier output is ever deleted.
 """
 
 import json
@@ -10,6 +11,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,20 +68,41 @@ class Output:
         return f"{self.path}/run-{number:08d}"
 
 
-def write_tables(path: str, **tables: DataFrame) -> str:
-    """Store named tables together, as Parquet, in one run; returns the run's folder."""
+@contextmanager
+def publishing(spark: SparkSession, path: str, **notes) -> Iterator[str]:
+    """A fresh folder to write into, which takes the place of ``path`` if the block succeeds."""
+    path = path.rstrip("/")
+    files, history = FileSystem(spark, path), f"{path}.runs"
+    is_taken = files.exists(path)
+    if is_taken and files.names(path) and not files.exists(f"{path}/{_MARKER}"):
+        raise InputError(f"{path} exists and is no earlier output; name a new path.")
+    with Output(spark, history).new_run(**notes) as run:
+        yield run.folder
+    if is_taken:
+        files.move(path, f"{history}/replaced-{datetime.now(UTC):%Y%m%d-%H%M%S-%f}")
+    files.move(run.folder, path)
+
+
+def published_notes(spark: SparkSession, path: str) -> dict:
+    """The notes of the output published at ``path``."""
+    files = FileSystem(spark, path)
+    if not files.exists(f"{path}/{_MARKER}"):
+        raise InputError(f"No job has finished writing to {path}.")
+    return json.loads(files.read_text(f"{path}/{_MARKER}"))
+
+
+def write_tables(path: str, **tables: DataFrame) -> None:
+    """Publish named tables together, each as Parquet in a folder of its name."""
     spark = next(iter(tables.values())).sparkSession
     schemas = {name: table.schema.toDDL() for name, table in tables.items()}
-    with Output(spark, path).new_run(schemas=schemas) as run:
+    with publishing(spark, path, schemas=schemas) as folder:
         for name, table in tables.items():
-            table.write.parquet(f"{run.folder}/{name}")
-    return run.folder
+            table.write.parquet(f"{folder}/{name}")
 
 
 def read_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The tables of the newest ``write_tables`` to ``path``."""
-    run = Output(spark, path).latest()
+    """The tables that ``write_tables`` published at ``path``."""
     return {
-        name: spark.read.schema(schema).parquet(f"{run.folder}/{name}")
-        for name, schema in run.notes["schemas"].items()
+        name: spark.read.schema(schema).parquet(f"{path}/{name}")
+        for name, schema in published_notes(spark, path)["schemas"].items()
     }

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillprint.sources.outputs import Output
+from quillprint.sources.outputs import published_notes, publishing
 
 ENDING = ".tsv"
 
@@ -19,16 +19,14 @@ _TSV = {
 
 
 def write_predictions(predictions: DataFrame, path: str, *partition_by: str) -> None:
-    """Write predictions as a new run at ``path``."""
-    output = Output(predictions.sparkSession, path)
-    with output.new_run(schema=predictions.schema.toDDL()) as run:
+    """Publish predictions in the folder ``path``."""
+    with publishing(predictions.sparkSession, path, schema=predictions.schema.toDDL()) as folder:
         writer = predictions.write.options(**_TSV, extension=ENDING.lstrip("."))
-        writer.partitionBy(*partition_by).csv(run.folder)
+        writer.partitionBy(*partition_by).csv(folder)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """The predictions of the newest complete run at ``path``."""
-    run = Output(spark, path).latest()
+    """The predictions published at ``path``."""
     # An empty cell is null anyway; a marker that never occurs keeps a quoted empty label.
     reader = spark.read.options(**_TSV, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.schema(run.notes["schema"]).csv(run.folder)
+    return reader.schema(published_notes(spark, path)["schema"]).csv(path)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.functions import let, named
-from quillprint.functions.strict_json import as_integer, as_string, parse_whole
+from quillprint.functions.strict_json import as_integer, as_string, is_whole_object, parse_exactly
 from quillprint.session import materialize
-from quillprint.sources.files import log_rejections, read_files
+from quillprint.sources.files import log_rejections, read_files, unpack_files
 from quillprint.sources.filesystem import FileSystem
 from quillprint.sources.outputs import write_tables
 
@@ -27,7 +27,7 @@ def parse_roster_files(files: DataFrame) -> DataFrame:
     its file, whose ``entries`` are then null; only rejected files keep their ``content``.
     """
     digits = rf"regexp_extract({as_string('pair.body.user_id')}, r'^[0-9]+\z', 0)"
-    entries = f"""transform({_last_per_key(_entry_map("content"))}, pair -> named_struct(
+    entries = f"""transform({_last_per_key(_entry_pairs("content"))}, pair -> named_struct(
         'entry_key', pair.rank.key,
         'is_object', pair.body IS NOT NULL,
         'user_id', coalesce({as_integer("pair.body.user_id")}, try_cast({digits} AS bigint)),
@@ -82,39 +82,36 @@ def write_rosters(authors: DataFrame, by: str, sizes: dict[str, int], folder: st
     """
     shards = max(1, math.ceil(max(sizes.values()) / ENTRIES_PER_FILE))
     pairs = "sort_array(collect_list(struct(string(user_id), struct(mbti, user_id))))"
-    staged = f"{folder}/_staged"
-    (
-        authors.groupBy(by, *named(shard=f"pmod(xxhash64(user_id), {shards})"))
-        .agg(*named(content=f"to_json(map_from_entries({pairs}))"))
-        .select(by, "content")
-        .write.option("maxRecordsPerFile", 1)
-        .partitionBy(by)
-        .text(staged)
+    names = named(
+        folder_name=f"concat({by}, '{ENDING}')",
+        file_name=f"format_string('part-%05d{ENDING}', pmod(xxhash64(user_id), {shards}))",
     )
-    # Spark names text files *.txt, which a roster reader would reject.
-    files = FileSystem(authors.sparkSession, folder)
-    for name in sizes:
-        source, target = f"{staged}/{by}={name}", f"{folder}/{name}{ENDING}"
-        parts = [part for part in files.names(source) if part.startswith("part-")]
-        for number, part in enumerate(parts):
-            files.move(f"{source}/{part}", f"{target}/part-{number:05d}{ENDING}")
-        if not parts:
-            files.write_text(f"{target}/part-00000{ENDING}", ["{}"])
-    files.remove(staged)
-
-
-def _entry_map(content: str) -> str:
-    """The file's entries, repeated keys included; an entry that is no object is null."""
-    entry = "struct<user_id: variant, mbti: string>"
-    all_objects = parse_whole(content, f"map<string, {entry}>")
-    anything = parse_whole(content, "map<string, variant>")
-    return f"coalesce({all_objects}, try_cast({anything} AS map<string, {entry}>))"
+    files = authors.groupBy(*names).agg(*named(content=f"to_json(map_from_entries({pairs}))"))
+    unpack_files(files, folder)
+    for name in (name for name, size in sizes.items() if not size):
+        path = f"{folder}/{name}{ENDING}/part-00000{ENDING}"
+        FileSystem(authors.sparkSession, folder).write_text(path, ["{}"])
 
 
-def _last_per_key(entry_map: str) -> str:
+def _entry_pairs(content: str) -> str:
+    """The file's keys and entries, repeats included; an entry that is no object is null."""
+    entry = "struct<user_id: variant, mbti: string>"
+    all_objects = parse_exactly(content, f"map<string, {entry}>")
+    # Otherwise each entry is read as text. A string may then look like an object, but not in a
+    # copy where every string has been given a first letter.
+    marked = rf"""regexp_replace({content}, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')"""
+    texts, looks = (f"from_json({text}, 'map<string, string>')" for text in (content, marked))
+    one_by_one = f"""zip_with(map_entries({texts}), map_values({looks}), (raw, look) -> named_struct(
+        'key', raw.key,
+        'value', if(startswith(look, '{{'), from_json(raw.value, '{entry}'), NULL)))"""
+    pairs = f"coalesce(map_entries({all_objects}), {one_by_one})"
+    return f"if({is_whole_object(content)}, {pairs}, NULL)"
+
+
+def _last_per_key(entry_pairs: str) -> str:
     """Sorted by key and then backwards by position, the entry that counts leads its key's run."""
     by_key = f"""array_sort(
-        transform(map_entries({entry_map}), (pair, idx) ->
+        transform({entry_pairs}, (pair, idx) ->
             named_struct('rank', struct(pair.key, -idx), 'body', pair.value)),
         (a, b) -> CASE WHEN a.rank < b.rank THEN -1 WHEN a.rank > b.rank THEN 1 ELSE 0 END)"""
     leads = "idx = 0 OR pair.rank.key != pairs[idx - 1].rank.key"

@@ -12,6 +12,7 @@ from quillprint.sources.outputs import Output, Run
 MAX_LAYERS = 8
 
 _TIER_RATIO = 4
+_KEY_RANGES = 32
 
 
 class KeyedTable:
@@ -32,6 +33,10 @@ class KeyedTable:
         """Whether anything has been stored yet."""
         return bool(self._layers())
 
+    def version(self) -> int:
+        """A number that every write raises; 0 before the first."""
+        return next((run.number for run in self._output.runs()), 0)
+
     def read(self) -> DataFrame:
         """The rows as of now. They stay readable until the second fold or replacement from now."""
         layers = self._layers()
@@ -40,22 +45,27 @@ class KeyedTable:
         return self._combine(layers).where("NOT is_deleted").drop("is_deleted")
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose single numeric key occurs in ``wanted``.
+        """The rows whose single numeric key occurs in ``wanted``, which is read several times.
 
-        Ids grow with time, so the range of the wanted keys lets the scan skip most old files.
+        The scan is told the ranges in which the wanted keys lie. In layers that are stored in key
+        order, it skips all files and row groups outside them.
         """
         (key,) = self.keys
         keys = wanted.select(key)
-        count, low, high = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
-        in_range = self.read().where(F.col(key).between(low, high))
+        count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+        if not count:
+            return self.read().limit(0)
+        stretches = keys.dropna().groupBy(F.expr(f"{key} DIV {(high - low) // _KEY_RANGES + 1}"))
+        ranges = stretches.agg(F.min(key), F.max(key)).collect()
+        in_range = " OR ".join(f"{key} BETWEEN {start}L AND {end}L" for _, start, end in ranges)
         if rows_fit_broadcast(keys, count):
             keys = F.broadcast(keys)
-        return in_range.join(keys, key, "left_semi")
+        return self.read().where(in_range).join(keys, key, "left_semi")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, in_key_order: bool = False) -> None:
+        """Make ``rows`` the whole table. Key order costs a shuffle and speeds up ``look_up``."""
         self._remove_superseded()
-        self._write(rows, covers_from=0)
+        self._write(rows.orderBy(self.keys) if in_key_order else rows, covers_from=0)
 
     def upsert(self, changes: DataFrame) -> None:
         """Store one new row per key; where an ``is_deleted`` column is true, remove the key."""
@@ -109,4 +119,4 @@ class KeyedTable:
         folded = self._combine(layers[first:])
         if first == 0:
             folded = folded.where("NOT is_deleted")
-        self._write(folded, covers_from=layers[first].notes["covers_from"])
+        self._write(folded.orderBy(self.keys), covers_from=layers[first].notes["covers_from"])

@@ -7,7 +7,7 @@ import pytest
 from quillprint import InputError
 from quillprint.sources import models, predictions, rosters, tables
 from quillprint.sources.deliveries import parse_post_lines, parse_profile_lines, read_lines
-from quillprint.sources.files import original_name, read_files, unpack_files
+from quillprint.sources.files import read_files, unpack_files, with_original_names
 from quillprint.sources.outputs import read_tables, write_tables
 from quillprint.sources.tables import KeyedTable
 from tests.builders import line, model_tsv, roster_json, rows_of, setting, table
@@ -34,6 +34,12 @@ ROSTER_STATUSES = {
     "{'7': {'user_id': 1}}": "bad_format",
     '{"7": {"user_id": 1}}]}': "bad_format",
     "{},{}": "bad_format",
+    '{"0":{"user_id":1}}],"x":[1': "bad_format",
+    '{"0":{"user_id":1}},"guessed"]': "bad_format",
+    '{"0":{"user_id":1,"x":{"a":1,"a":2}},"1":5,"1":{"user_id":2}}': "ok",
+    '{"0":"\\\\","0":{"user_id":"2","mbti":"\\""}}': "ok",
+    '{"0":[],"0":{"user_id":1.0}}': "bad_id",
+    '{"0":{"user_id":{"a":1,"a":2}}}': "bad_id",
     '""': "bad_format",
 }
 MODEL_STATUSES = {
@@ -97,13 +103,13 @@ def test_written_rosters_are_sharded_and_read_back(spark, tmp_path, monkeypatch)
 
 
 def test_unpacked_files_stay_in_their_folder_and_keep_their_names(spark, tmp_path):
-    risky = ("../up", "_hidden", ".", "~a", "a:b*", "ü %41.gz")
-    rows = sorted(("..", name, name) for name in risky)
-    unpack_files(table(rows, f"folder_name string, {FILES}"), str(tmp_path / "files"))
+    risky = ("../up", "_hidden", ".", "~a", "a:b*", "ü %41.gz", "я" * 48 + ".json", "x" * 300)
+    given = table([("..", name, name) for name in risky], f"folder_name string, {FILES}")
+    unpack_files(given, str(tmp_path / "files"))
     assert [path.name for path in tmp_path.iterdir()] == ["files"]
-    files = read_files(spark, str(tmp_path / "files"))
-    names = (original_name("folder_name"), original_name("file_name"))
-    assert rows_of(files.selectExpr(*names, "content")) == rows
+    assert len(list(tmp_path.glob("files/*/*.json"))) == 1
+    files = with_original_names(read_files(spark, f"{tmp_path}/files"), given.select("file_name"))
+    assert rows_of(files, "file_name", "content") == sorted(zip(risky, risky))
 
 
 def test_a_model_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
@@ -120,6 +126,13 @@ def test_a_model_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
         models.read_model(spark, str(path), ("x", "z"))
 
 
+def test_the_index_cell_says_nothing_about_the_label(spark, tmp_path):
+    rows = "0 (label encoded)\tINTJ\t1\t2\n1 (label encoded)\tENTJ\t3\t4\n"
+    (tmp_path / "model.tsv").write_text(f"\tmbti\tx\ty\n{rows}")
+    model = models.read_model(spark, f"{tmp_path}/model.tsv", XY)
+    assert rows_of(model) == [(0, "INTJ", 1, 2), (1, "ENTJ", 3, 4)]
+
+
 def test_predictions_read_back_as_written(spark, tmp_path):
     rows = [(1, " INTJ ", None, 0.00001), (2, "", 'a\t"b"\n', 1e9)]
     rows += [(3, "INTJ\r", "a\r\nb", 0.0), (4, "\\", "#", 0.0), (5, '""', "\0", 0.0)]
@@ -127,7 +140,7 @@ def test_predictions_read_back_as_written(spark, tmp_path):
     schema = "user_id bigint, prediction string, gold string, error double"
     predictions.write_predictions(table(rows, schema), path)
     assert rows_of(predictions.read_predictions(spark, path)) == rows
-    headers = {part.read_text().partition("\n")[0] for part in Path(path).glob("*/part-*.tsv")}
+    headers = {part.read_text().partition("\n")[0] for part in Path(path).glob("part-*.tsv")}
     assert headers == {"user_id\tprediction\tgold\terror"}
 
 
@@ -137,7 +150,8 @@ def test_each_line_is_either_a_record_or_quarantined(spark):
         '{"id": 1, "id": 2, "text": 5, "user": {"id": 7, "x": 1, "x": 2}, "favorite_count": 3}',
     ]
     unusable = [None, '{"id": 1,}', '{"id": 1}{"id": 2}', '[{"id": 1}]']
-    unusable += ['{"id": 1.0}', '{"id": 1, "x": "\t"}']
+    unusable += ['{"id": 1.0}', '{"id": 1, "x": "\t"}', '"{\\"id\\": 1}"', '{"id": 1, "x": 01}']
+    unusable += ['{"id":1}],"closed":true} junk', '{"id":2}],"x":[1', '{"id":3}] junk']
     lines = [line(number, text) for number, text in enumerate(usable + unusable)]
     delivery = parse_post_lines(table(lines, "post_lines"))
     assert rows_of(delivery.records, "post_id", "user_id", "text", "fav_count") == [
@@ -148,7 +162,7 @@ def test_each_line_is_either_a_record_or_quarantined(spark):
     assert rejected == list(enumerate(unusable, start=len(usable)))
 
 
-def test_lines_from_files_are_numbered_in_order_across_splits(spark, tmp_path):
+def test_lines_from_files_are_numbered_in_order_however_they_are_split(spark, tmp_path):
     for name, first in (("a.jsonl", 0), ("b.jsonl", 500)):
         (tmp_path / name).write_text("".join(f'{{"id": {first + n}}}\n' for n in range(500)))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
@@ -156,18 +170,26 @@ def test_lines_from_files_are_numbered_in_order_across_splits(spark, tmp_path):
     line_ids = [row[-1] for row in numbered]
     assert len(set(line_ids)) == 1000
     assert line_ids == sorted(line_ids[:500]) + sorted(line_ids[500:])
+    assert rows_of(parse_profile_lines(read_lines(spark, str(tmp_path))).records) == numbered
 
 
 def test_a_rerun_replaces_earlier_and_partial_output(spark, tmp_path):
-    path = str(tmp_path)
-    (tmp_path / "notes.txt").write_text("not the job's")
-    write_tables(path, rows=pairs((1, "first")))
+    path = f"{tmp_path}/out"
+    write_tables(path, rows=pairs((1, "first")), more=pairs((1, "first")))
     with pytest.raises(Exception, match="stopped"):
         write_tables(path, rows=pairs((1, "half")), more=pairs((1, "")).selectExpr(FAILING))
     assert rows_of(read_tables(spark, path)["rows"]) == [(1, "first")]
     write_tables(path, rows=pairs((2, "second")))
-    assert rows_of(read_tables(spark, path)["rows"]) == [(2, "second")]
-    assert (tmp_path / "notes.txt").exists()
+    assert rows_of(spark.read.option("recursiveFileLookup", True).parquet(path)) == [(2, "second")]
+    assert rows_of(spark.read.parquet(f"{path}.runs/replaced-*/rows")) == [(1, "first")]
+
+
+def test_an_output_never_takes_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the job's")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(InputError, match="no earlier output"):
+            write_tables(str(path), rows=pairs((1, "first")))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_path):
