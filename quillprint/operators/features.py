@@ -10,18 +10,21 @@ already partitioned by author are not shuffled at all.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.columns import FEATURES, LINGUISTIC_FEATURES, POST_FEATURES
-from quillprint.errors import InputError
 from quillprint.functions import named
 from quillprint.functions.numbers import rounded
 from quillprint.functions.text import is_word, sentence_ends, text_length, token_kind
 from quillprint.operators.annotators import Annotator, with_tokens
+from quillprint.operators.skew import look_up
+from quillprint.session import materialize
 
-MAX_VIEWS = 62
+POSTS_PER_PART = 4096
+VIEWS_PER_PASS = 62
 
 # The post column that each engagement feature averages.
 _ENGAGEMENT = {
@@ -72,13 +75,34 @@ def post_features(
 ) -> DataFrame:
     """Per group of ``keys``: ``n_posts`` and the chosen features, unrounded."""
     carried = [column for feature, column in _ENGAGEMENT.items() if feature in features]
-    rows = _exploded(posts, annotator, keys, carried)
     means = {feature: f"{_TOTALS[feature]} / {_POST_COUNT}" for feature in features}
+    tallies = _tallied(posts, annotator, keys, carried)
+    return tallies.groupBy(*keys).agg(*named(n_posts=_POST_COUNT, **means))
+
+
+def history_features(posts: DataFrame, annotator: Annotator, activity: DataFrame) -> DataFrame:
+    """``post_features`` for authors with any number of posts, which come in any partitioning.
+
+    The posts are shuffled by author before they turn into tokens. Authors with many rows in
+    ``activity``, a cheap stand-in for the posts, are cut into parts. Only those parts' distinct
+    lemmas are shuffled again, to count each once.
+    """
+    parts = activity.groupBy("user_id").agg(*named(parts=f"ceil(count(*) / {POSTS_PER_PART})"))
+    dealt = (
+        look_up(posts, materialize(parts.where("parts > 1")), ["user_id"], "post_id", "left")
+        .withColumn("part", F.expr("pmod(xxhash64(post_id), parts)"))
+        .repartition("user_id", "part")
+    )
+    sums = {name: f"sum({name})" for name in ("n_posts", *POST_FEATURES)}
+    means = {name: f"sum({name}) / sum(n_posts)" for name in POST_FEATURES}
     return (
-        rows.groupBy(*keys, "post", "kind", *named(lemma="if(kind = 'alpha', lemma, NULL)"))
-        .agg(*named(**_TALLIES))
-        .groupBy(*keys)
-        .agg(*named(n_posts=_POST_COUNT, **means))
+        _tallied(dealt, annotator, ("user_id", "part"), list(_ENGAGEMENT.values()))
+        .groupBy("user_id", "part", *named(shared="if(part IS NULL, NULL, lemma)"))
+        .agg(*named(n_posts=_POST_COUNT, **_TOTALS))
+        .groupBy("user_id", "shared")
+        .agg(*named(**sums | {"vocab_size": "max(vocab_size)"}))
+        .groupBy("user_id")
+        .agg(*named(n_posts="sum(n_posts)", **means))
     )
 
 
@@ -89,9 +113,20 @@ def post_features_by_view(posts: DataFrame, annotator: Annotator, views: int) ->
     ``first_view`` to its ``last_view``. Returns one row per ``user_id`` and ``view`` with posts.
     Totals are kept per set of views, a bit mask, and handed out to single views only at the end.
     """
-    if views > MAX_VIEWS:
-        raise InputError(f"One pass can serve at most {MAX_VIEWS} selections of posts.")
-    masked = posts.selectExpr("*", "shiftleft(2L, last_view) - shiftleft(1L, first_view) AS mask")
+    passes = (
+        _view_features(posts, annotator, first, min(first + VIEWS_PER_PASS, views) - 1)
+        for first in range(0, views, VIEWS_PER_PASS)
+    )
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _view_features(posts: DataFrame, annotator: Annotator, first: int, last: int) -> DataFrame:
+    """The views from ``first`` to ``last``, which are as many as one mask can hold."""
+    mask = f"""shiftleft(2L, least(last_view, {last}) - {first})
+        - shiftleft(1L, greatest(first_view - {first}, 0))"""
+    masked = posts.where(f"first_view <= {last} AND last_view >= {first}").withColumn(
+        "mask", F.expr(mask)
+    )
     # A word gives two rows. Its use counts in the views of its post, and its lemma counts once in
     # the union of the views of all its uses.
     rows = (
@@ -110,8 +145,8 @@ def post_features_by_view(posts: DataFrame, annotator: Annotator, views: int) ->
         .agg(*named(mask="bit_or(mask)", **_TALLIES))
         .groupBy("user_id", "mask")
         .agg(*named(n_posts=_POST_COUNT, **_TOTALS))
-        .selectExpr("*", f"explode(sequence(0, {views - 1})) AS view")
-        .where("bit_get(mask, view) = 1")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS view")
+        .where(f"bit_get(mask, view - {first}) = 1")
         .groupBy("user_id", "view")
         .agg(*named(n_posts="sum(n_posts)", **means))
     )
@@ -180,6 +215,14 @@ def round_features(table: DataFrame) -> DataFrame:
     )
 
 
+def _tallied(
+    posts: DataFrame, annotator: Annotator, keys: Sequence[str], carried: Sequence[str]
+) -> DataFrame:
+    rows = _exploded(posts, annotator, keys, carried)
+    lemma = named(lemma="if(kind = 'alpha', lemma, NULL)")
+    return rows.groupBy(*keys, "post", "kind", *lemma).agg(*named(**_TALLIES))
+
+
 def _exploded(
     posts: DataFrame, annotator: Annotator, keys: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:

@@ -1,14 +1,14 @@
 """The reply graph: replies that authors draw, and the threads that posts belong to.
 
-One post may draw a large share of all replies. Every join on a parent therefore has freshly
-shuffled inputs on both sides, which lets adaptive execution split the hot partition.
+One post may draw a large share of all replies. Every join on a parent is therefore broadcast,
+salted, or has freshly shuffled inputs on both sides, which lets adaptive execution split it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions import named
-from quillprint.operators.skew import rows_fit_broadcast, with_group_size
+from quillprint.operators.skew import look_up, rows_fit_broadcast, salted_join, with_group_size
 from quillprint.session import materialize
 
 # Jumps through a broadcast table need no shuffle, so one pass can make several.
@@ -44,7 +44,8 @@ def reply_threads(posts: DataFrame) -> DataFrame:
     links = materialize(
         posts.selectExpr("post_id", "if(parent_id < post_id, parent_id, NULL) AS ancestor")
     )
-    edges = links.join(links.selectExpr("post_id AS ancestor"), "ancestor", "left_semi")
+    present = links.selectExpr("post_id AS ancestor")
+    edges = look_up(links.dropna(), present, ["ancestor"], "post_id", "left_semi")
     placed = materialize(
         links.select("post_id")
         .join(_climb(edges), "post_id", "left")
@@ -66,16 +67,19 @@ def _climb(edges: DataFrame) -> DataFrame:
     is_small = rows_fit_broadcast(climbing, climbing.count())
     while not climbing.isEmpty():
         above = arrived.union(climbing).toDF("ancestor", "next_ancestor", "steps", "ends_at_root")
-        for _ in range(_BROADCAST_JUMPS if is_small else 1):
-            climbing = _jump(climbing, F.broadcast(above) if is_small else above)
+        if is_small:
+            for _ in range(_BROADCAST_JUMPS):
+                climbing = _jump(climbing.join(F.broadcast(above), "ancestor", "left"))
+        else:
+            climbing = _jump(salted_join(climbing, above, ["ancestor"], "post_id", "left"))
         state = materialize(climbing)
         arrived, climbing = arrived.union(state.where("at_root")), state.where("NOT at_root")
     return arrived
 
 
-def _jump(climbing: DataFrame, above: DataFrame) -> DataFrame:
+def _jump(joined: DataFrame) -> DataFrame:
     """Follow the ancestor's own pointer; an ancestor without one is a root."""
-    return climbing.join(above, "ancestor", "left").selectExpr(
+    return joined.selectExpr(
         "post_id",
         "nvl(next_ancestor, ancestor) AS ancestor",
         "depth + nvl(steps, 0) AS depth",

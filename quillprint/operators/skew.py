@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quillprint.session import materialize
 
 BROADCAST_BYTES = 128 * 2**20
+FILTER_WORDS = 2**21
 SALTS = 1024
 
 # Generous allowances: per cell of a broadcast hash table, and for files that expand in memory.
@@ -53,6 +54,19 @@ def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(broadcast_if_small(others.select(key)), key, "left_semi")
 
 
+def possibly_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose key occurs in ``others`` and a few more, without shuffling them.
+
+    The keys go into a Bloom filter: a table of 64-bit words, in one of which each key sets three
+    bits. However many keys there are, at most ``FILTER_WORDS`` rows are broadcast.
+    """
+    word = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})")
+    bits = " | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3))
+    words = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_set = (word == F.col("_word")) & F.expr(f"(({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def not_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` whose keys do not occur in ``others``, likewise."""
     return rows.join(broadcast_if_small(others.select(*keys)), list(keys), "left_anti")
@@ -63,11 +77,20 @@ def look_up(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, however many of them share a key.
 
-    A table too large to broadcast is joined on the key and a salt drawn from ``identity``. Its
-    rows are copied only for the salts that ask for them, at the price of reading ``rows`` twice.
+    The table is broadcast if it fits, and otherwise meets the rows in a ``salted_join``.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, identity, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str, how: str = "inner"
+) -> DataFrame:
+    """Join on the keys and a salt that each of the ``rows`` draws from its ``identity``.
+
+    The table is copied only for the salts that ask for it, at the price of reading ``rows`` twice.
+    """
     salted = rows.withColumn("_salt", F.expr(salt(identity)))
     wanted = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from quillprint.errors import InputError
 from quillprint.functions import named
 from quillprint.functions.vectors import array, date_array
 from quillprint.operators.records import latest_fetch
-from quillprint.operators.skew import fits_broadcast, hash_sample, top_per_group
+from quillprint.operators.skew import fits_broadcast, hash_sample, possibly_matching, top_per_group
 from quillprint.session import materialize
 
 # The standard snapshot: an account's 120 newest posts up to this post id of 23 August 2020.
@@ -30,7 +30,7 @@ class Timeline:
     """An account's ``limit`` greatest post ids up to ``cutoff``; ``None`` lifts either bound."""
 
     limit: int | None = POST_LIMIT
-    cutoff: int | None = SNAPSHOT_CUTOFF
+    cutoff: int | None = None
 
     def __post_init__(self) -> None:
         if self.limit is not None and self.limit < 1:
@@ -55,9 +55,9 @@ class Timeline:
         return self.select(posts).where("NOT is_repost")
 
 
-SNAPSHOT = Timeline()
-ROLLING = Timeline(cutoff=None)
-WHOLE_HISTORY = Timeline(limit=None, cutoff=None)
+SNAPSHOT = Timeline(cutoff=SNAPSHOT_CUTOFF)
+ROLLING = Timeline()
+WHOLE_HISTORY = Timeline(limit=None)
 
 
 def public_accounts(profiles: DataFrame) -> DataFrame:
@@ -77,12 +77,13 @@ def latest_posts(fetches: DataFrame, author_ids: DataFrame | None = None) -> Dat
     """The latest fetch of each post, for timelines: reposts come without their text.
 
     ``author_ids``, which must pass ``fits_broadcast``, narrows the result to those authors. A
-    later fetch can name another author, so other people's fetches still compete, but they too
-    enter the shuffle without text.
+    later fetch can name another author, so a first scan of the two ids finds the posts that were
+    ever theirs. All fetches of those posts compete, other people's without their text.
     """
     is_wanted = F.lit(True)
     if author_ids is not None:
         is_wanted = F.col("user_id").isin(F.broadcast(author_ids))
+        fetches = possibly_matching(fetches, fetches.where(is_wanted), "post_id")
     lightened = fetches.withColumn("is_wanted", is_wanted).withColumn(
         "text", F.expr("if(is_wanted AND NOT is_repost, text, NULL)")
     )

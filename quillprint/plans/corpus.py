@@ -1,6 +1,7 @@
 """Feature extraction: from an archive of posts and profiles to one feature row per author."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
@@ -12,11 +13,16 @@ from quillprint.errors import InputError
 from quillprint.operators import timelines
 from quillprint.operators.annotators import Annotator, RuleAnnotator
 from quillprint.operators.entities import Gazetteer
-from quillprint.operators.features import author_features, post_features, round_features
+from quillprint.operators.features import (
+    author_features,
+    history_features,
+    post_features,
+    round_features,
+)
 from quillprint.operators.lexicon import Lexicon
 from quillprint.operators.records import flatten_posts, flatten_profiles, latest_fetch
-from quillprint.operators.skew import fits_broadcast
-from quillprint.operators.timelines import SNAPSHOT, Timeline
+from quillprint.operators.skew import fits_broadcast, look_up, matching
+from quillprint.operators.timelines import ROLLING, Timeline
 from quillprint.session import materialize
 from quillprint.sources.archive import Archive
 
@@ -35,6 +41,22 @@ class Cohort:
     n_usable: int
     n_listed: int
 
+    @classmethod
+    def together(cls, cohorts: Sequence["Cohort"]) -> "Cohort":
+        """Several cohorts as one, whose tables name each row's own cohort as its ``role``."""
+
+        def united(field: str) -> DataFrame:
+            parts = (getattr(c, field).selectExpr(f"'{c.name}' AS role", "*") for c in cohorts)
+            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+        return cls(
+            " or ".join(cohort.name for cohort in cohorts),
+            united("usable"),
+            united("dropped"),
+            sum(cohort.n_usable for cohort in cohorts),
+            sum(cohort.n_listed for cohort in cohorts),
+        )
+
     def required(self) -> DataFrame:
         """The usable authors with their features; fails if there are none."""
         if not self.n_usable:
@@ -52,15 +74,20 @@ class Corpus:
     post_fetches: DataFrame
     profile_fetches: DataFrame
     annotator: Annotator
-    timeline: Timeline = SNAPSHOT
+    timeline: Timeline = ROLLING
 
     @classmethod
     def from_archive(
-        cls, archive: Archive, timeline: Timeline = SNAPSHOT, annotator: Annotator | None = None
+        cls, archive: Archive, timeline: Timeline = ROLLING, annotator: Annotator | None = None
     ) -> "Corpus":
-        """The archive's corpus, by default annotated with its own lexicon and gazetteer."""
+        """The archive's corpus, by default annotated with its own lexicon and gazetteer.
+
+        Without a lexicon every word is its own lemma and none is an adjective, and without a
+        gazetteer no names are found.
+        """
         annotator = annotator or RuleAnnotator(
-            Lexicon(archive.table("lexicon")), Gazetteer(archive.table("gazetteer"))
+            Lexicon(archive.optional_table("lexicon")),
+            Gazetteer(archive.optional_table("gazetteer")),
         )
         posts, profiles = archive.table("posts"), archive.table("profiles")
         return cls(flatten_posts(posts), flatten_profiles(profiles), annotator, timeline)
@@ -90,8 +117,10 @@ class Corpus:
 
     def public_profiles(self, authors: DataFrame | None = None) -> DataFrame:
         """The profiles that are not protected, of ``authors`` or of all, computed once."""
-        public = self.profiles.where("NOT protected")
-        return materialize(public if authors is None else public.join(authors, "user_id", "semi"))
+        lookups = self.profile_fetches
+        if authors is not None:
+            lookups = matching(lookups, authors, "user_id")
+        return materialize(latest_fetch(lookups, "user_id").where("NOT protected"))
 
     def retained_posts(self, authors: DataFrame | None = None) -> DataFrame:
         """The posts that features are built from, of ``authors`` or of all public accounts."""
@@ -132,15 +161,16 @@ class Corpus:
         return [cohort(name) for name in rosters]
 
     def _post_features(self, accounts: DataFrame) -> DataFrame:
-        """The post features of at least the given accounts."""
-        # With no limit, joining many accounts would gather a prolific author in a single task.
-        # Measuring everyone instead leaves the choice to a later join on one row per author.
-        if self.timeline.limit is None and not fits_broadcast(accounts.select("user_id")):
-            return post_features(self.timeline.originals(self.posts), self.annotator)
-        return post_features(self._posts_of(accounts), self.annotator)
+        posts = self._posts_of(accounts)
+        if self.timeline.limit is None:
+            return history_features(posts, self.annotator, self.post_fetches.select("user_id"))
+        return post_features(posts, self.annotator)
 
     def _posts_of(self, accounts: DataFrame) -> DataFrame:
         ids = accounts.select("user_id")
         if fits_broadcast(ids):
-            return self.timeline.originals(timelines.latest_posts(self.post_fetches, ids))
-        return timelines.retained_posts(self.posts, ids.distinct(), self.timeline)
+            fetches = self.post_fetches.where(self.timeline.within_cutoff)
+            return self.timeline.originals(timelines.latest_posts(fetches, ids))
+        if self.timeline.limit is not None:
+            return timelines.retained_posts(self.posts, ids.distinct(), self.timeline)
+        return look_up(self.timeline.originals(self.posts), ids, ["user_id"], "post_id", "left_semi")

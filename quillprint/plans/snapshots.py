@@ -1,5 +1,6 @@
 """Backfill of every author's post features as of each month's end."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from quillprint.functions.vectors import date_array
 from quillprint.operators.features import post_features_by_view
 from quillprint.operators.timelines import POST_LIMIT, public_accounts, with_month_views
 from quillprint.plans.corpus import Corpus
-from quillprint.sources.outputs import Output
+from quillprint.sources.filesystem import FileSystem
 
 _SCHEMA = "month_start date, user_id bigint, n_posts bigint, " + ", ".join(
     f"{name} double" for name in POST_FEATURES
@@ -31,28 +32,34 @@ def month_end_features(corpus: Corpus, months: list[date], limit: int = POST_LIM
     )
 
 
-def backfill_snapshots(
-    corpus: Corpus, path: str, limit: int = POST_LIMIT, months_per_pass: int = 24
-) -> list[date]:
+def backfill_snapshots(corpus: Corpus, path: str, limit: int = POST_LIMIT) -> list[date]:
     """Store, in one folder per month, the months that are still missing; returns those months.
 
-    Each pass over the archive is committed on its own, so a rerun after a stop keeps the months
-    that were finished.
+    The posts are annotated once. Each month is then committed on its own, so a rerun after a stop
+    leaves the finished months untouched.
     """
-    output = Output(corpus.spark, path)
-    finished = {month for run in output.runs() for month in run.notes["months"]}
+    files = FileSystem(corpus.spark, path)
+    files.make_folder(path)
+    finished = set(files.names(path))
     months = corpus.posts.selectExpr("trunc(created_at, 'MONTH')").distinct().dropna().collect()
-    pending = sorted(month for (month,) in months if month.isoformat() not in finished)
-    for start in range(0, len(pending), months_per_pass):
-        batch = pending[start : start + months_per_pass]
-        with output.new_run(months=[month.isoformat() for month in batch]) as run:
-            rows = month_end_features(corpus, batch, limit)
-            rows = rows.selectExpr("*", "date_format(month_start, 'yyyy-MM') AS month")
-            rows.write.partitionBy("month").parquet(run.folder)
+    pending = sorted(month for (month,) in months if _folder_name(month) not in finished)
+    if pending:
+        staged = f"{path}/_staged-{uuid.uuid4().hex}"
+        try:
+            rows = month_end_features(corpus, pending, limit)
+            rows.write.partitionBy("month_start").parquet(staged)
+            for name in map(_folder_name, pending):
+                files.make_folder(f"{staged}/{name}")
+                files.move(f"{staged}/{name}", f"{path}/{name}")
+        finally:
+            files.remove(staged)
     return pending
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """All finished months of a backfill."""
-    folders = [run.folder for run in Output(spark, path).runs()]
-    return spark.read.schema(_SCHEMA).option("recursiveFileLookup", True).parquet(*folders)
+    """All finished months of a backfill; a filter on ``month_start`` skips the other folders."""
+    return spark.read.schema(_SCHEMA).parquet(path).selectExpr("month_start", "* EXCEPT (month_start)")
+
+
+def _folder_name(month: date) -> str:
+    return f"month_start={month.isoformat()}"

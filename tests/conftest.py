@@ -44,6 +44,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample archives.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,15 +80,15 @@ def run_report(request, spark, finished_reports):
 
     def run(folder):
         group, own = describe(request.node)
-        if group not in finished_reports:
-            tests = [describe(t) for t in request.session.items if "run_report" in t.fixturenames]
-            with ThreadPoolExecutor(6) as pool:
-                finished_reports[group] = {
-                    name: pool.submit(lambda report: report(spark, folder).toArrow(), REPORTS[name])
-                    for other, name in tests
-                    if other is group
-                }
-        return finished_reports[group][own].result()
+        forced = "nothing_is_small" in request.fixturenames
+        tests = [describe(t) for t in request.session.items if "run_report" in t.fixturenames]
+        with ThreadPoolExecutor(6) as pool:
+            for other, name in tests:
+                if other is group and (name, folder, forced) not in finished_reports:
+                    finished_reports[name, folder, forced] = pool.submit(
+                        lambda report: report(spark, folder).toArrow(), REPORTS[name]
+                    )
+        return finished_reports[own, folder, forced].result()
 
     return run
 

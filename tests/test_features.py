@@ -10,6 +10,7 @@ from quillprint.columns import POST_FEATURES
 from quillprint.operators.annotators import ModelAnnotator
 from quillprint.operators.language_models import suffix_model
 from quillprint.plans import snapshots
+from quillprint.sources.filesystem import FileSystem
 from tests.builders import post, profile, rows_of, table, write_archive
 
 TWO_POSTS = {
@@ -108,29 +109,51 @@ def test_a_language_model_can_take_the_place_of_the_rules(corpus):
     assert (author.n_posts, author.tokens_count, author.named_entities) == (1, 7.0, 3.0)
 
 
-def test_a_stopped_backfill_keeps_its_finished_months(spark, tmp_path, monkeypatch):
+def test_a_stopped_backfill_keeps_its_finished_months(spark, tmp_path, monkeypatch, capsys):
     posts = [
         post(post_id, 1, text, created_at=datetime(2020, month, 5))
         for post_id, month, text in ((1, 1, "a b"), (3, 2, "b c"), (4, 4, "d"), (2, 5, "e f g"))
     ]
     folder = write_archive(tmp_path, posts=posts, profiles=[profile(1)])
     corpus = Corpus.from_archive(Archive(spark, folder))
-    path, compute = str(tmp_path / "snapshots"), snapshots.month_end_features
+    path, move = str(tmp_path / "snapshots"), FileSystem.move
 
-    def stop_in_april(corpus, months, limit):
-        if date(2020, 4, 1) in months:
+    def stop_in_april(files, source, target):
+        if target.endswith("2020-04-01"):
             raise KeyboardInterrupt
-        return compute(corpus, months, limit)
+        move(files, source, target)
+
+    def written():
+        return {(file, file.stat().st_mtime_ns) for file in tmp_path.glob("snapshots/*/*.parquet")}
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(snapshots, "month_end_features", stop_in_april)
-        snapshots.backfill_snapshots(corpus, path, limit=2, months_per_pass=2)
+        patch.setattr(FileSystem, "move", stop_in_april)
+        snapshots.backfill_snapshots(corpus, path, limit=2)
+    finished = written()
     completed = snapshots.backfill_snapshots(corpus, path, limit=2)
-    assert completed == [date(2020, 4, 1), date(2020, 5, 1)]
+    assert completed == [date(2020, 4, 1), date(2020, 5, 1)] and set() < finished < written()
     stored = snapshots.read_snapshots(spark, path)
+    stored.where("month_start = '2020-02-01'").explain()
+    assert "PartitionFilters: [isnotnull(month_start" in capsys.readouterr().out
     assert rows_of(stored, "month_start", "tokens_count", "vocab_size") == [
         (date(2020, 1, 1), 2.0, 2.0),
         (date(2020, 2, 1), 2.0, 1.5),
         (date(2020, 4, 1), 1.5, 1.5),
         (date(2020, 5, 1), 1.5, 1.5),
     ]
+
+
+def test_more_months_than_one_pass_can_serve(spark, tmp_path):
+    months = [date(2020 + n // 12, 1 + n % 12, 1) for n in range(70)]
+    posts = [
+        post(n, 1, created_at=datetime(month.year, month.month, 5), favorite_count=2 * n)
+        for n, month in enumerate(months)
+    ]
+    archive = Archive(spark, write_archive(tmp_path, posts=posts, profiles=[profile(1)]))
+    rows = snapshots.month_end_features(Corpus.from_archive(archive), months, limit=2)
+    assert rows_of(rows, "month_start", "favs") == list(zip(months, [0, *range(1, 139, 2)]))
+
+
+def test_there_is_no_cutoff_unless_one_is_asked_for(spark, tmp_path):
+    archive = Archive(spark, write_archive(tmp_path, posts=[post(2**62, 1)], profiles=[profile(1)]))
+    assert rows_of(Corpus.from_archive(archive).retained_posts(), "post_id") == [(2**62,)]

@@ -1,20 +1,24 @@
 """Properties of the physical plans that matter on a cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
-from quillprint import InputError, Timeline
+from quillprint import Archive, Corpus, InputError, Timeline
 from quillprint.operators import centroids, skew, timelines
 from quillprint.operators.annotators import RuleAnnotator
 from quillprint.operators.entities import Gazetteer
-from quillprint.operators.features import post_features
+from quillprint.operators.features import history_features, post_features
 from quillprint.operators.lexicon import Lexicon
 from quillprint.operators.replies import replies_received
+from quillprint.plans.refresh import Refresh
 from quillprint.queries import features, records
-from quillprint.session import scratch_folder, shared_folder
-from tests.builders import rows_of, setting, table
+from quillprint.session import scratch_folder, shared_folder, short_lived_folder
+from quillprint.sources.tables import KeyedTable
+from tests.builders import line, post, profile, rows_of, setting, table, write_archive
+from tests.metrics import scanned_rows, shuffled_rows
 
 
 @pytest.fixture
@@ -47,15 +51,73 @@ def test_text_is_tokenised_once_in_the_jvm_and_tokens_are_not_shuffled(spark, ar
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", text)
 
 
-@pytest.mark.parametrize("accounts_are_many", [False, True])
-def test_a_whole_history_is_never_gathered_by_author(
-    spark, archive, plan, monkeypatch, accounts_are_many
-):
-    if accounts_are_many:
-        monkeypatch.setattr("quillprint.plans.corpus.fits_broadcast", lambda accounts: False)
-    text = plan(features.full_history_features(spark, archive))
-    before_tokens = text[text.index("regexp_extract_all") : text.index("posts.parquet")]
-    assert shuffle_keys(before_tokens) == ["post_id"]
+@pytest.fixture
+def crowd(spark, tmp_path):
+    """A thousand authors with ten posts each."""
+    posts = [post(n, n % 1000) for n in range(10_000)]
+    folder = write_archive(tmp_path, posts=posts, profiles=map(profile, range(1000)))
+    return Corpus.from_archive(Archive(spark, folder))
+
+
+def test_an_extraction_shuffles_only_the_fetches_of_its_authors(spark, crowd):
+    assert shuffled_rows(crowd.features(spark.range(10).toDF("user_id")))["post_id"] == 100
+
+
+def test_a_refresh_shuffles_only_the_fetches_of_the_touched_author(spark, crowd, tmp_path):
+    delivered = table([line(1, {"id": 10_000, "user": {"id": 7}})], "post_lines")
+    everyone, nothing = spark.range(1000).toDF("user_id"), table([], "profile_lines")
+    refresh = Refresh.from_lines(crowd, everyone, delivered, nothing, f"{tmp_path}/quarantine")
+    assert max(shuffled_rows(refresh._features()).values()) == 11
+
+
+@pytest.mark.parametrize("partitions", ["8", "100"])
+def test_whole_histories_shuffle_posts_and_only_the_lemmas_of_split_authors(spark, partitions):
+    words = "concat_ws(' ', transform(sequence(1, 9), n -> repeat('x', 1 + int(id * n % 50))))"
+    counts = ["hashtags_count", "mentions_count", "fav_count", "rt_count"]
+    posts = spark.range(30_000).selectExpr(
+        "id AS post_id",
+        "if(id % 3 = 0, 0, 1 + id % 97) AS user_id",
+        f"{words} AS text",
+        *(f"0 AS {name}" for name in (*counts, "has_media", "has_url", "is_reply")),
+    )
+    annotator = RuleAnnotator(Lexicon(table([], "lexicon")), Gazetteer(table([], "gazetteer")))
+    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+        measured = history_features(posts, annotator, posts)
+        moved = shuffled_rows(measured)
+    # The prolific author has three parts, each with 50 lemmas and a row of totals.
+    assert moved["user_id part"] == 30_000 and 97 + 51 < moved["user_id shared"] <= 97 + 3 * 51
+    assert set(moved) == {"user_id part", "user_id shared", "user_id"}
+    assert {round(row.vocab_size * row.n_posts) for row in measured.collect()} == {50}
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, nothing_is_small):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    known = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "16"),
+    ):
+        joined = skew.look_up(rows, known, ["key"], "id", "left")
+        found = rows_of(joined.selectExpr("id", "value", "spark_partition_id()"))
+    assert max(Counter(row[2] for row in found).values()) < 1.3 * 30_000 / 16
+    assert [row[:2] for row in found] == rows_of(rows.join(known, "key", "left"), "id", "value")
+
+
+def test_a_full_bloom_filter_still_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 8)
+    passed = skew.possibly_matching(spark.range(5000), spark.range(100), "id")
+    assert passed.where("id < 100").count() == 100 < passed.count() < 1000
+
+
+def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "20"),
+    ):
+        stored.replace(spark.range(20_000).repartition(4, "id"), in_key_order=True)
+    found = stored.look_up(table([(3,), (19_990,), (None,)], "id bigint"))
+    assert rows_of(found) == [(3,), (19_990,)] and scanned_rows(found) < 3000
 
 
 def test_scoring_needs_no_shuffle_or_join(spark, plan):
@@ -118,13 +180,15 @@ def test_a_table_is_measured_before_it_is_broadcast(spark, monkeypatch):
     assert not skew.fits_broadcast(spark.range(100).selectExpr("repeat(id, 500) AS text"))
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
+def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
     with (
         setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"),
-        setting(spark, "spark.checkpoint.dir", "hdfs://cluster/shared/"),
+        setting(spark, "spark.checkpoint.dir", f"file:{tmp_path}/"),
     ):
         folder = scratch_folder(spark, "job")
-    assert folder.startswith("hdfs://cluster/shared/job-")
+        with short_lived_folder(spark, "bulk") as bulk:
+            spark.range(1).write.parquet(f"{bulk}/rows")
+    assert [f"file:{path}" for path in tmp_path.iterdir()] == [folder]
 
 
 def test_a_cluster_must_name_its_shared_folder():
