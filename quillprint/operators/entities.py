@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions import let, named, quoted
+from quillprint.operators.skew import look_up
 
 # A gazetteer within both bounds becomes part of the query plan; a larger one is joined.
-INLINE_PHRASES = 20_000
-INLINE_PHRASE_BYTES = 256
+INLINE_PHRASES = 4000
+INLINE_PHRASE_BYTES = 4000
 
+_OPENER_BUCKETS = 2**19
 _NO_SPANS = "CAST(array() AS array<struct<start_idx: int, end_idx: int>>)"
 
 
@@ -33,10 +35,8 @@ class Gazetteer:
         """
         if self._inline_matches is not None:
             return posts.withColumn("spans", F.expr(_merged(self._inline_matches)))
-        spans = self._joined_matches(posts).selectExpr("post_id", f"{_merged('matches')} AS spans")
-        return posts.join(spans, "post_id", "left").withColumn(
-            "spans", F.expr(f"coalesce(spans, {_NO_SPANS})")
-        )
+        matched = self._with_joined_matches(posts)
+        return matched.selectExpr(*posts.columns, f"{_merged('matches')} AS spans")
 
     @cached_property
     def _inline_matches(self) -> str | None:
@@ -59,21 +59,46 @@ class Gazetteer:
         return f"""array_compact(transform(tokens, (token, idx) ->
             if({may_start}, CASE {longest_first} END, NULL)))"""
 
-    def _joined_matches(self, posts: DataFrame) -> DataFrame:
-        """Every match of each post, found by joining its token runs of each phrase length."""
-        widths = self._phrases.agg(F.collect_set("width")).scalar()
-        runs = """inline(flatten(transform(widths, width -> transform(tokens, (token, idx) ->
-            named_struct('idx', idx, 'width', width,
-                         'name', array_join(slice(tokens, idx + 1, width), ' '))))))"""
+    def _with_joined_matches(self, posts: DataFrame) -> DataFrame:
+        """Add every post's ``matches``, from the runs that start with a phrase's first token.
+
+        Each post turns into its tokens and one closing row, and is put together again. While the
+        gazetteer fits a broadcast that needs no shuffle for posts partitioned by post or author.
+        """
+        # Hashing the first tokens into buckets bounds this broadcast, whatever the gazetteer.
+        openers = self._phrases.groupBy(*named(_opener=_bucket("split_part(name, ' ', 1)"))).agg(
+            *named(_widths="collect_set(width)")
+        )
+        keys = [name for name in ("post_id", "user_id") if name in posts.columns]
+        others = [name for name in posts.columns if name not in keys]
+        runs = (
+            posts.selectExpr("*", "posexplode(array_append(tokens, NULL)) AS (_idx, _token)")
+            .withColumn("_opener", F.expr(f"if(_token IS NULL, NULL, {_bucket('_token')})"))
+            .join(F.broadcast(openers), "_opener", "left")
+            .where("_token IS NULL OR _widths IS NOT NULL")
+            .selectExpr("*", "explode_outer(_widths) AS _width")
+            .selectExpr(
+                *keys,
+                *(f"if(_token IS NULL, {name}, NULL) AS {name}" for name in others),
+                "_idx",
+                "_width",
+                "array_join(slice(tokens, _idx + 1, _width), ' ') AS _name",
+            )
+        )
+        known = self._phrases.selectExpr("name AS _name", "width AS _width", "true AS _is_known")
+        matches = f"sort_array(collect_list(if(_is_known, {_span('_idx', '_width')}, NULL)))"
         return (
-            posts.withColumn("widths", widths)
-            .selectExpr("post_id", runs)
-            .join(self._phrases, ["name", "width"], "left_semi")
-            .groupBy("post_id")
-            .agg(*named(matches=f"sort_array(collect_list({_span('idx', 'width')}))"))
+            look_up(runs, known, ["_name", "_width"], "post_id", "left")
+            .where("_width IS NULL OR _is_known")
+            .groupBy(keys)
+            .agg(*named(**{name: f"any_value({name}, true)" for name in others}, matches=matches))
         )
 
 
+def _bucket(token: str) -> str:
+    return f"pmod(xxhash64({token}), {_OPENER_BUCKETS})"
+
+
 def _span(start: str, width: int | str) -> str:
     return f"named_struct('start_idx', {start}, 'end_idx', {start} + {width} - 1)"
 

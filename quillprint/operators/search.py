@@ -1,45 +1,53 @@
 """Literal, case-sensitive substring search over posts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import reduce
 
-from quillprint.functions import let
-from quillprint.functions.text import text_length
-from quillprint.functions.vectors import array, string_array
-from quillprint.operators.skew import broadcast_if_small
-from quillprint.session import materialize
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Up to this many terms are tried on every post directly; more go through an index join.
-INLINE_TERMS = 256
+from quillprint.functions.text import text_length
+from quillprint.functions.vectors import string_array
 
-# A term is indexed by its longest start that has one of these lengths.
-_ANCHOR_LENGTHS = "array(0, 1, 2, 4, 8, 16, 32, 64)"
+# Terms go to the executors in blocks of about this size, each of which takes a pass over the posts.
+BLOCK_BYTES = 4 * 2**20
+# Up to this many terms are tried one by one. For more, an automaton finds them all in one reading.
+INLINE_TERMS = 64
 
 
 def search_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per distinct ``term`` and post whose text contains it."""
-    distinct = terms.select("term").dropna().distinct()
-    texts = posts.where("text IS NOT NULL").selectExpr(
-        "post_id", "user_id", "text", f"{text_length('text')} AS text_length"
-    )
-    few = [term for (term,) in distinct.take(INLINE_TERMS + 1)]
-    if len(few) <= INLINE_TERMS:
-        found = f"filter(CAST({string_array(few)} AS array<string>), term -> contains(text, term))"
-        matches = texts.selectExpr("*", f"explode({found}) AS term")
-    else:
-        matches = _candidates(texts, distinct).join(texts, "post_id").where("contains(text, term)")
-    return matches.select("term", "post_id", "user_id", "text_length")
-
-
-def _candidates(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pair each term with the posts that hold its anchor anywhere in their text."""
-    length = f"array_max(filter({_ANCHOR_LENGTHS}, n -> n <= length(term)))"
-    index = materialize(terms.selectExpr("term", f"left(term, {length}) AS anchor"))
-    lengths = array(str(n) for (n,) in index.selectExpr("length(anchor)").distinct().collect())
-    runs = f"""flatten(transform(letters, (letter, idx) ->
-        transform({lengths}, n -> array_join(slice(letters, idx + 1, n), ''))))"""
-    anchors = let("letters", "split(text, '')", f"array_distinct({runs})")
-    return (
-        texts.selectExpr("post_id", f"explode({anchors}) AS anchor")
-        .join(broadcast_if_small(index), "anchor")
-        .select("post_id", "term")
-    )
+    """One row per distinct ``term`` and post whose text contains it. Posts are not shuffled."""
+    wanted = terms.select("term").dropna()
+    ((size,),) = wanted.selectExpr("coalesce(sum(octet_length(term) + 8), 0)").collect()
+    blocks = size // BLOCK_BYTES + 1
+    texts = posts.where("text IS NOT NULL").withColumn("text_length", F.expr(text_length("text")))
+
+    def search(block: int) -> DataFrame:
+        own = wanted.where(f"pmod(xxhash64(term), {blocks}) = {block}").distinct()
+        found = _contained(posts.sparkSession, own.toArrow()["term"].to_pylist())
+        return texts.select(F.explode(found).alias("term"), "post_id", "user_id", "text_length")
+
+    return reduce(DataFrame.union, map(search, range(blocks)))
+
+
+def _contained(spark: SparkSession, terms: list[str]) -> Column:
+    """Those of the distinct ``terms`` that occur in ``text``."""
+    if len(terms) <= INLINE_TERMS:
+        listed = f"CAST({string_array(terms)} AS array<string>)"
+        return F.expr(f"filter({listed}, term -> contains(text, term))")
+    shared = spark.sparkContext.broadcast(terms)
+
+    @F.arrow_udf("array<string>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for term in shared.value:
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+        everywhere = {""} & set(shared.value)
+        for texts in batches:
+            found = ({term for _, term in automaton.iter(text)} for text in texts.to_pylist())
+            yield pa.array([list(own | everywhere) for own in found], pa.list_(pa.string()))
+
+    return find("text")

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from quillprint.functions.text import token_kind, tokenize
-from quillprint.operators import annotators
+from quillprint.operators import annotators, search
 from quillprint.operators.entities import Gazetteer
 from quillprint.operators.language_models import spacy_model, suffix_model
 from tests.builders import rows_of, setting, table
+from tests.metrics import shuffled_rows
 
 KINDS = {
     "alpha": ["schöne", "drei", "東京"],
@@ -73,6 +74,29 @@ def test_overlapping_matches_merge_and_touching_ones_do_not(spark, request, is_l
     ]
 
 
+def test_a_large_gazetteer_is_joined_without_shuffling_the_posts(spark):
+    names = spark.range(100_000).selectExpr("array(concat('a', id % 1000), concat('b', id)) AS phrase")
+    gazetteer = Gazetteer(names.union(table([(["x"] * 60,)], "phrase array<string>")))
+    posts = texts("a7 b99007 a7 b8", "x " * 61, None).repartition("post_id")
+    spans = annotators.span_table(posts, gazetteer)
+    assert rows_of(spans) == [(0, 0, 1), (1, 0, 60)]
+    assert {keys: n for keys, n in shuffled_rows(spans).items() if "post_id" in keys} == {"post_id": 3}
+
+
+def test_many_terms_are_searched_in_blocks_with_the_same_rows(spark, monkeypatch):
+    terms = [*(f"{n} " for n in range(400)), "", "😀", "ä😀\n", "\0", "1 ", None]
+    contents = ["", "12 399 ä😀\n", "400 \0", "1 1 1 "]
+    schema = "post_id bigint, user_id bigint, text string"
+    posts = table([(n, 1, t) for n, t in enumerate([*contents, None])], schema)
+    monkeypatch.setattr(search, "BLOCK_BYTES", 2000)
+    assert rows_of(search.search_posts(posts, table(zip(terms), "search_terms"))) == sorted(
+        (term, n, 1, len(text))
+        for n, text in enumerate(contents)
+        for term in set(terms) - {None}
+        if term in text
+    )
+
+
 def test_an_empty_gazetteer_finds_nothing(spark):
     assert annotators.span_table(texts("a"), Gazetteer(table([], "gazetteer"))).isEmpty()
 
