@@ -1,7 +1,5 @@
 """k-medians clustering of authors under the classifier's distance."""
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,37 +10,29 @@ from quillprint.functions.numbers import from_units
 from quillprint.functions.vectors import array, by_position
 from quillprint.operators.centroids import as_points
 from quillprint.operators.nearest import L1, Centroids
-from quillprint.operators.skew import hash_sample
 from quillprint.session import local_table, materialize
 
-SEED_POINTS_PER_CLUSTER = 250
-
-_SEED_ATTEMPTS = 3
-_SEED_PASSES = 40
+_SEEDING_PASSES = 3
 _SKETCH_ACCURACY = 2000
 
-log = logging.getLogger(__name__)
-
 
 def cluster_authors(
-    authors: DataFrame,
-    clusters: int = 16,
-    unsettled_share: float = 0.02,
-    max_passes: int = 100,
-    seed: int = 42,
+    authors: DataFrame, clusters: int = 16, unsettled_share: float = 0.02, seed: int = 42
 ) -> DataFrame:
     """Give each author a ``cluster_id`` and their ``distance`` to that cluster's median.
 
-    Starting centres come from a hash sample of bounded size. Passes over all authors then alternate
-    assignment and exact medians until at most ``unsettled_share`` of them have a nearer centre.
+    Passes over all authors alternate assignment and exact medians until at most
+    ``unsettled_share`` of them have a nearer centre. That is bound to happen, since every pass
+    before it lowers the total distance.
     """
-    points = as_points(authors, "user_id")
+    points = materialize(as_points(authors, "user_id"))
     assigned = materialize(
         _starting_centres(points, clusters, seed)
         .nearest(points)
         .selectExpr("user_id", "vector", "nearest.label AS cluster_id")
     )
-    for _ in range(max_passes):
+    is_settled = False
+    while not is_settled:
         centres = Centroids(_medians(assigned))
         own = centres.nearest(assigned, distance=f"if(centroid.label = cluster_id, {L1}, NULL)")
         own = own.selectExpr(*assigned.columns, "nearest.distance AS own_distance")
@@ -50,14 +40,10 @@ def cluster_authors(
             centres.nearest(own).selectExpr(*own.columns, "nearest.label", "nearest.distance")
         )
         is_settled, in_use = measured.selectExpr(
-            f"count_if(distance < own_distance) <= {unsettled_share} * count(*)",
+            f"count_if(distance < own_distance) <= {max(unsettled_share, 0)} * count(*)",
             "sort_array(collect_set(cluster_id))",
         ).first()
-        if is_settled:
-            break
         assigned = measured.selectExpr("user_id", "vector", "label AS cluster_id")
-    else:
-        log.warning("The clusters have not settled after %d passes.", max_passes)
     return measured.selectExpr(
         "user_id",
         f"int(array_position({array(map(str, in_use))}, cluster_id)) - 1 AS cluster_id",
@@ -101,34 +87,36 @@ def _medians(assigned: DataFrame) -> DataFrame:
 
 
 def _starting_centres(points: DataFrame, clusters: int, seed: int) -> Centroids:
-    drawn = hash_sample(points, "user_id", clusters * SEED_POINTS_PER_CLUSTER, points.count(), seed)
-    sample = np.array([vector for _, vector in sorted(drawn.collect())])
-    random = np.random.default_rng(seed)
-    starts = [_spread_out(sample, clusters, random) for _ in range(_SEED_ATTEMPTS)]
-    attempts = [_settle(sample, centres) for centres in starts]
-    best = min(attempts, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
-    rows = [{"label": number, "vector": centre} for number, centre in enumerate(best.tolist())]
-    return Centroids(local_table(points.sparkSession, rows, "label int, vector array<double>"))
-
-
-def _spread_out(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """Draw centres one by one, favouring the points that are far from those drawn so far."""
-    centres = random.choice(sample, 1)
-    while len(centres) < clusters and (far := _distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=far / far.sum())])
-    return centres
-
-
-def _settle(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_SEED_PASSES):
-        nearest = _distances(sample, centres).argmin(axis=1)
-        members = (sample[nearest == number] for number in np.unique(nearest))
-        moved = np.array([np.quantile(rows, 0.5, axis=0, method="lower") for rows in members])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.abs(sample - centre).sum(axis=1) for centre in centres])
+    """Draw candidates from all points, and pick the centres among these by their followings.
+
+    Each pass draws twice as many candidates as there are clusters, with chances in proportion to
+    the distance from the earlier ones. Only the candidates are collected.
+    """
+
+    def as_centres(vectors: list) -> Centroids:
+        rows = [{"label": number, "vector": vector} for number, vector in enumerate(vectors)]
+        return Centroids(local_table(points.sparkSession, rows, "label int, vector array<double>"))
+
+    def draw(rows: DataFrame, weight: str, count: int, turn: int) -> list:
+        uniform = f"(shiftrightunsigned(xxhash64({seed:d}, {turn}, user_id), 12) + 0.5D) / {2**52}L"
+        winners = rows.orderBy(F.expr(f"-ln({uniform}) / {weight}"), "user_id").limit(count)
+        return [vector for (vector,) in winners.select("vector").collect()]
+
+    candidates = draw(points, "1", 1, 0)
+    for turn in range(1, _SEEDING_PASSES + 1):
+        apart = as_centres(candidates).nearest(points).where("nearest.distance > 0")
+        candidates += draw(apart, "nearest.distance", 2 * clusters, turn)
+    tallies = sorted(as_centres(candidates).nearest(points).groupBy("nearest.label").count().collect())
+    vectors = np.array([candidates[label] for label, _ in tallies])
+    followings = np.array([count for _, count in tallies])
+    return as_centres(vectors[_pick_greedily(vectors, followings, clusters)].tolist())
+
+
+def _pick_greedily(vectors: np.ndarray, followings: np.ndarray, count: int) -> list[int]:
+    """One by one, the candidates that most lower the total distance of all followings."""
+    distances = np.array([np.abs(vectors - vector).sum(axis=1) for vector in vectors])
+    picked, nearest = [], np.full(len(vectors), np.inf)
+    while len(picked) < count and nearest.any():
+        picked.append(int((np.minimum(distances, nearest) @ followings).argmin()))
+        nearest = np.minimum(nearest, distances[picked[-1]])
+    return picked

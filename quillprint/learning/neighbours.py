@@ -5,7 +5,6 @@ in an author's own cell gives a radius that holds enough neighbours; a second on
 cell that reaches into that radius. No pair beyond an author's best few is ever emitted.
 """
 
-import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,24 +13,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
+from quillprint.columns import FEATURES
 from quillprint.functions import named
 from quillprint.functions.numbers import from_units
+from quillprint.functions.vectors import array, double_array
 from quillprint.operators.centroids import as_points
-from quillprint.operators.skew import hash_sample, top_per_group
+from quillprint.operators.skew import look_up, top_per_group
 from quillprint.session import materialize
 
+# The tree is split until no cell holds more labelled authors than one task should, and so that
+# every core has a few cells. Inside a task it is split further, down to the smaller size.
 CELL_ROWS = 512
-# The tree that routes rows is fitted to a sample and so has a bounded depth. Cells that end up
-# larger are cut into blocks of this many rows, inside which a further tree is fitted.
-MAX_ROUTING_DEPTH = 12
-BLOCK_ROWS = 200_000
+TASK_ROWS = 100_000
 
-_SAMPLE_ROWS_PER_CELL = 64
+_QUANTILES = (0, 0.1, 0.5, 0.9, 1)
 _ROUTED_AT_ONCE = 512
 _DISTANCES_AT_ONCE = 2**16
 _MATCHES = "user_id bigint, neighbour_id bigint, mbti string, distance double"
+# A node sends values up to its cut on its axis to its first child, and the others to the next
+# node. It spans low to high on that axis. A cell is a node without children.
+_NODE = np.dtype(
+    [("parent", int), ("child", int), ("axis", int), ("cut", float), ("low", float), ("high", float)]
+)
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,22 +52,23 @@ def similar_authors(
     and a ``slack`` of 1 gives the exact answer.
     """
     # Of many authors with equal features, only those with the smallest ids can ever be picked.
-    points = as_points(labelled, "user_id", "mbti")
-    known = materialize(top_per_group(points, ["vector"], "user_id", count + 1, "place"))
-    total = known.count()
-    depth = min(_depth_for(total), MAX_ROUTING_DEPTH)
-    sample = hash_sample(known, "user_id", 2**depth * _SAMPLE_ROWS_PER_CELL, total)
-    tree = CellTree.fit(_vectors(sample.toArrow()), depth, count + 1)
-    index = _routed(known.selectExpr("user_id", "mbti", "vector", "0D AS reach"), tree)
+    points = as_points(labelled, "user_id", "mbti", "0D AS reach")
+    known = materialize(top_per_group(points, ["vector"], "user_id", count + 1, "n").drop("n"))
+    tree = _grow_tree(known)
+    index = materialize(_routed(known, tree))
 
     queries = as_points(authors, "user_id")
     at_home = queries.selectExpr("*", "0D AS reach", "double('inf') AS radius")
     radii = (
         _search(_routed(at_home, tree), index, count)
-        .groupBy("user_id")
-        .agg(*named(radius=f"if(count(*) < {count}, double('inf'), max(distance))"))
+        .where(f"place = {count}")
+        .select("user_id", "distance")
+    )
+    around = (
+        queries.join(radii, "user_id", "left")
+        .selectExpr(*queries.columns, "coalesce(distance, double('inf')) AS radius")
+        .selectExpr("*", f"radius / {slack!r}D AS reach")
     )
-    around = queries.join(radii, "user_id").selectExpr("*", f"radius / {slack!r}D AS reach")
     return _search(_routed(around, tree), index, count).selectExpr(
         "user_id", "place", "neighbour_id", "mbti", f"{from_units('distance')} AS distance"
     )
@@ -70,67 +76,96 @@ def similar_authors(
 
 @dataclass(frozen=True)
 class CellTree:
-    """A complete k-d tree in arrays: node 1 is the root, and node n has children 2n and 2n + 1.
+    """A k-d tree as an array of nodes, of which the first is the root."""
 
-    A node sends values up to its ``cut`` on its ``axis`` left; it spans ``low`` to ``high`` there.
-    """
+    nodes: np.ndarray
 
-    depth: int
-    axis: np.ndarray
-    cut: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    @classmethod
+    def single_cell(cls) -> "CellTree":
+        """The tree before any split."""
+        return cls(np.zeros(1, _NODE))
 
     @classmethod
-    def fit(cls, vectors: np.ndarray, depth: int, min_rows: int) -> "CellTree":
-        """Halve each node on its most spread-out axis, unless a half would be too small."""
-        nodes = 2**depth
-        tree = cls(depth, np.zeros(nodes, int), *np.full((3, nodes), np.inf))
-        unbounded = np.full(vectors.shape[1], np.inf)
-        pending = [(1, vectors, -unbounded, unbounded)] if depth else []
-        while pending:
-            node, rows, low, high = pending.pop()
-            medians = np.median(rows, axis=0)
-            axis = np.abs(rows - medians).mean(axis=0).argmax()
-            is_left = rows[:, axis] <= medians[axis]
-            tree.axis[node], tree.low[node], tree.high[node] = axis, low[axis], high[axis]
-            children = [(2 * node, rows, low, high)]
-            if min_rows <= is_left.sum() <= len(rows) - min_rows:
-                tree.cut[node] = medians[axis]
-                on_axis = np.arange(len(low)) == axis
-                children = [
-                    (2 * node, rows[is_left], low, np.where(on_axis, medians, high)),
-                    (2 * node + 1, rows[~is_left], np.where(on_axis, medians, low), high),
-                ]
-            if 2 * node < nodes:
-                pending += children
-        return tree
+    def fit(cls, vectors: np.ndarray, cell_rows: int) -> "CellTree":
+        """A tree for vectors at hand, whose cells hold at most ``cell_rows`` different ones."""
+        tree = cls.single_cell()
+        while True:
+            crowded = {
+                cell: np.quantile(vectors[rows], _QUANTILES, axis=0, method="lower").T
+                for cell, rows in _by_cell(*tree.cells(vectors, np.zeros(len(vectors)))).items()
+                if len(rows) > cell_rows
+            }
+            if not (grown := tree.split(crowded)):
+                return tree
+            tree = grown
+
+    def split(self, quantiles: dict[int, np.ndarray]) -> "CellTree | None":
+        """Halve cells on their most spread-out axes, given each axis's ``_QUANTILES`` in them.
+
+        Gives ``None`` if none can be halved.
+        """
+        nodes, children = self.nodes.copy(), []
+        for cell, per_axis in sorted(quantiles.items()):
+            least, lower, median, upper, greatest = np.transpose(per_axis)
+            spreads = upper - lower if (upper > lower).any() else greatest - least
+            if not spreads.any():
+                continue
+            axis = spreads.argmax()
+            top = upper[axis] if upper[axis] > lower[axis] else greatest[axis]
+            cut = min(median[axis], np.nextafter(top, -np.inf))
+            child = len(nodes) + len(children)
+            nodes[cell] = (nodes["parent"][cell], child, axis, cut, *self._span(cell, axis))
+            children += [(cell, 0, 0, 0, 0, 0)] * 2
+        return CellTree(np.append(nodes, np.array(children, _NODE))) if children else None
 
     def cells(self, vectors: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers, paired with every cell that is within that row's ``reach``."""
         rows = np.arange(len(vectors))
-        nodes, away = np.ones_like(rows), np.zeros(len(rows))
-        for _ in range(self.depth):
-            values, cuts = vectors[rows, self.axis[nodes]], self.cut[nodes]
-            near = 2 * nodes + (values > cuts)
-            beyond = away + np.abs(cuts - np.clip(values, self.low[nodes], self.high[nodes]))
-            crosses = np.isfinite(cuts) & (beyond <= reach[rows]) & (reach[rows] > 0)
+        places, away, found = np.zeros_like(rows), np.zeros(len(rows)), []
+        while len(rows):
+            is_cell = self.nodes["child"][places] == 0
+            found.append((rows[is_cell], places[is_cell]))
+            rows, away, nodes = rows[~is_cell], away[~is_cell], self.nodes[places[~is_cell]]
+            values = vectors[rows, nodes["axis"]]
+            is_right = values > nodes["cut"]
+            beyond = away + np.abs(nodes["cut"] - np.clip(values, nodes["low"], nodes["high"]))
+            crosses = (beyond <= reach[rows]) & (reach[rows] > 0)
             rows = np.concatenate([rows, rows[crosses]])
-            nodes = np.concatenate([near, near[crosses] ^ 1])
+            places = np.concatenate([nodes["child"] + is_right, (nodes["child"] + ~is_right)[crosses]])
             away = np.concatenate([away, beyond[crosses]])
-        return rows, nodes
-
-
-@dataclass(frozen=True)
-class _Routed:
-    """Points with their ``cell``, and an expression for the number of parts that a cell needs."""
-
-    rows: DataFrame
-    parts: str
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _span(self, place: int, axis: int) -> tuple[float, float]:
+        low, high = -np.inf, np.inf
+        while place:
+            parent = self.nodes[self.nodes["parent"][place]]
+            if parent["axis"] == axis and parent["child"] == place:
+                high = min(high, parent["cut"])
+            elif parent["axis"] == axis:
+                low = max(low, parent["cut"])
+            place = self.nodes["parent"][place]
+        return low, high
+
+
+def _grow_tree(known: DataFrame) -> CellTree:
+    """Split all crowded cells at once, level by level, by the quantiles of all their authors."""
+    total, cores = known.count(), known.sparkSession.sparkContext.defaultParallelism
+    cell_rows = min(max(total // (4 * cores), CELL_ROWS), TASK_ROWS)
+    quantiles = array(
+        f"percentile_approx(vector[{axis}], {double_array(_QUANTILES)}, 200)"
+        for axis in range(len(FEATURES))
+    )
+    tree = CellTree.single_cell()
+    while True:
+        cells = _routed(known.select("vector", "reach"), tree).groupBy("cell")
+        crowded = cells.agg(*named(quantiles=quantiles, n="count(*)")).where(f"n > {cell_rows}")
+        if not (grown := tree.split(dict(crowded.drop("n").collect()))):
+            return tree
+        tree = grown
 
 
-def _routed(points: DataFrame, tree: CellTree) -> _Routed:
-    """One row per point and cell in its ``reach``."""
+def _routed(points: DataFrame, tree: CellTree) -> DataFrame:
+    """One row per point and ``cell`` in its ``reach``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,26 +174,21 @@ def _routed(points: DataFrame, tree: CellTree) -> _Routed:
                 rows, cells = tree.cells(_vectors(some), some["reach"].to_numpy())
                 yield some.take(rows).append_column("cell", pa.array(cells))
 
-    rows = materialize(points.mapInArrow(route, f"{points.schema.toDDL()}, cell bigint"))
-    # At most one row per cell, of which there are at most 2 ** MAX_ROUTING_DEPTH.
-    crowded = rows.groupBy("cell").count().where(f"count > {BLOCK_ROWS}").collect()
-    sizes = "".join(f", {cell}L, {math.ceil(size / BLOCK_ROWS)}" for cell, size in crowded)
-    return _Routed(rows, f"coalesce(map(0L, 1{sizes})[cell], 1)")
+    return points.mapInArrow(route, f"{points.schema.toDDL()}, cell bigint")
 
 
-def _search(queries: _Routed, index: _Routed, count: int) -> DataFrame:
-    """The best matches within shared cells; each part of a cell meets each of the other side's."""
+def _search(queries: DataFrame, index: DataFrame, count: int) -> DataFrame:
+    """The best matches within shared cells. A much-visited cell is copied for several tasks."""
+    queries = materialize(queries)
+    visits = materialize(queries.groupBy("cell").agg(*named(parts=f"ceil(count(*) / {TASK_ROWS})")))
 
-    def blocks(side: _Routed, other: _Routed, own_part: str, other_part: str) -> GroupedData:
-        return side.rows.selectExpr(
-            "*",
-            f"pmod(xxhash64(user_id), {side.parts}) AS {own_part}",
-            f"explode(sequence(0L, {other.parts} - 1)) AS {other_part}",
-        ).groupBy("cell", "query_part", "index_part")
+    def in_parts(rows: DataFrame, part: str):
+        sized = look_up(rows, visits, ["cell"], "user_id")
+        return sized.selectExpr("*", f"{part} AS part").groupBy("cell", "part")
 
     matches = (
-        blocks(queries, index, "query_part", "index_part")
-        .cogroup(blocks(index, queries, "index_part", "query_part"))
+        in_parts(queries, "pmod(xxhash64(user_id), parts)")
+        .cogroup(in_parts(index, "explode(sequence(0L, parts - 1))"))
         .applyInArrow(lambda asking, known: _search_block(asking, known, count), _MATCHES)
     )
     return top_per_group(matches, ["user_id"], "distance, neighbour_id", count, "place")
@@ -185,7 +215,7 @@ def _best_per_cell(queries: pa.Table, known: pa.Table, count: int) -> Iterator[t
     points, targets = _vectors(queries), _vectors(known)
     point_ids, target_ids = queries["user_id"].to_numpy(), known["user_id"].to_numpy()
     radii = queries["radius"].to_numpy()
-    tree = CellTree.fit(targets, _depth_for(len(targets)), count + 1)
+    tree = CellTree.fit(targets, CELL_ROWS)
     members = _by_cell(*tree.cells(targets, np.zeros(len(targets))))
     for cell, visitors in _by_cell(*tree.cells(points, queries["reach"].to_numpy())).items():
         inside = members[cell]
@@ -206,7 +236,3 @@ def _by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
 
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-
-
-def _depth_for(rows: int) -> int:
-    return math.ceil(math.log2(max(1, rows / CELL_ROWS)))

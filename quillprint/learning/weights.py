@@ -1,8 +1,8 @@
 """A weight per feature that makes the nearest-centroid distance more accurate.
 
 The chance of a label is taken to fall exponentially with the weighted distance to its centroid.
-The likelihood of the training labels is then concave in the weights, and a few Newton steps,
-each one pass over the authors, reach its maximum.
+The likelihood of the training labels is then concave in the weights, and Newton steps, each one
+pass over the authors, reach its maximum. A step that overshoots is halved.
 """
 
 from collections.abc import Iterator
@@ -17,13 +17,12 @@ from quillprint.functions import named
 from quillprint.functions.numbers import exact, value_vector
 from quillprint.operators.diagnostics import feature_deviations
 
-NEWTON_STEPS = 3
 RIDGE = 3.0
+# Fitting ends when a step promises less gain in log-likelihood per author than this.
+TOLERANCE = 1e-6
 
-_GRID = 10**4
+_GRID = 10**7
 _CELLS_PER_SLICE = 2**22
-# A gap of more deviations than this counts as this many, so that no outlier steers the weights.
-_LARGEST_GAP = 50
 
 
 def fit_weights(training: DataFrame, model: DataFrame) -> dict[str, float]:
@@ -32,19 +31,30 @@ def fit_weights(training: DataFrame, model: DataFrame) -> dict[str, float]:
     scales = np.where(deviations > 0, deviations, np.inf)
     means = dict(model.selectExpr("mbti", value_vector(FEATURES)).collect())
     points = training.selectExpr("mbti", f"{value_vector(FEATURES)} AS vector")
+    enough = TOLERANCE * training.count()
+
+    def newton_step(weights: np.ndarray) -> tuple[float, np.ndarray, float]:
+        loss, gradient, curvature = _derivatives(points, means, scales, weights)
+        stiffened = curvature + RIDGE * np.eye(len(weights))
+        step = _solve_non_negative(stiffened, curvature @ weights - gradient) - weights
+        return loss + RIDGE * weights @ weights / 2, step, -(gradient + RIDGE * weights) @ step
+
     weights = np.zeros(len(FEATURES))
-    for _ in range(NEWTON_STEPS):
-        gradient, curvature = _derivatives(points, means, scales, weights)
-        target = curvature @ weights - gradient
-        weights = _solve_non_negative(curvature + RIDGE * np.eye(len(FEATURES)), target)
+    loss, step, promise = newton_step(weights)
+    while promise > enough:
+        attempt = newton_step(weights + step)
+        if attempt[0] < loss:
+            weights, (loss, step, promise) = weights + step, attempt
+        else:
+            step, promise = step / 2, promise / 2
     unscaled = weights / scales if weights.any() else np.ones(len(FEATURES))
     return dict(zip(FEATURES, (unscaled / unscaled.sum()).tolist(), strict=True))
 
 
 def _derivatives(
     points: DataFrame, means: dict[str, list[float]], scales: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Gradient and Hessian of the negative log-likelihood, summed over all authors."""
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negative log-likelihood with its gradient and Hessian, summed over all authors."""
     labels = sorted(means)
     centroids = np.array([means[label] for label in labels])
     width = len(weights)
@@ -53,14 +63,16 @@ def _derivatives(
     def sum_slice(rows: pa.RecordBatch) -> np.ndarray:
         vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), 1, width)
         own = pc.index_in(rows["mbti"], pa.array(labels)).to_numpy()
-        gaps = np.minimum(np.abs(vectors - centroids) / scales, _LARGEST_GAP)
+        gaps = np.abs(vectors - centroids) / scales
         distances = (gaps * weights).sum(axis=2, keepdims=True)
-        odds = np.exp(distances.min(axis=1, keepdims=True) - distances)
+        behind = distances - distances.min(axis=1, keepdims=True)
+        odds = np.exp(-behind)
+        losses = behind[np.arange(len(rows)), own] + np.log(odds.sum(axis=1))
         chances = odds / odds.sum(axis=1, keepdims=True)
         excess = gaps - (chances * gaps).sum(axis=1, keepdims=True)
         gradients = excess[np.arange(len(rows)), own]
         hessians = (chances * excess).transpose(0, 2, 1) @ excess
-        cells = np.hstack([gradients, hessians.reshape(len(rows), -1)])
+        cells = np.hstack([losses, gradients, hessians.reshape(len(rows), -1)])
         return np.rint(cells * _GRID).sum(axis=0)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,13 +87,15 @@ def _derivatives(
         .agg(*named(total=f"double(sum({exact('cell')})) / {_GRID}"))
     )
     cells = np.array([total for _, total in sorted(totals.collect())])
-    return cells[:width], cells[width:].reshape(width, width)
+    return cells[0], cells[1 : width + 1], cells[width + 1 :].reshape(width, width)
 
 
-def _solve_non_negative(matrix: np.ndarray, target: np.ndarray, sweeps: int = 200) -> np.ndarray:
+def _solve_non_negative(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Minimise ``x @ matrix @ x / 2 - target @ x`` over x >= 0 by coordinate descent."""
     solution = np.zeros(len(target))
-    for _ in range(sweeps):
+    while True:
+        before = solution.copy()
         for i, row in enumerate(matrix):
             solution[i] = max(0.0, solution[i] + (target[i] - row @ solution) / row[i])
-    return solution
+        if np.allclose(solution, before, rtol=1e-9, atol=1e-12):
+            return solution

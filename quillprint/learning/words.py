@@ -1,8 +1,8 @@
 """Multinomial naive Bayes over the words of an author's texts.
 
-A model is a table of ``(task, label, term, weight)``, so the vocabulary never leaves the cluster.
-A *task* is one choice among labels: the whole type, or the letter on one axis. Weights are
-log-odds in millionths.
+A model is a table with a row per ``term`` and its array of ``(task, label, weight)``, so the
+vocabulary never leaves the cluster. A *task* is one choice among labels: the whole type, or the
+letter on one axis. Weights are log-odds in millionths.
 """
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,11 @@ from quillprint.functions.labels import AXES, axis_letter
 from quillprint.functions.numbers import exact
 from quillprint.functions.text import tokenize
 from quillprint.functions.vectors import string_array
-from quillprint.operators.skew import broadcast_if_small, first_per_group
+from quillprint.operators.skew import broadcast_if_small, first_per_group, look_up
 from quillprint.session import materialize
 
 # Added to both the seen and the expected uses of a term, so that rare ones say little.
 SMOOTHING = 4
-MIN_AUTHORS = 2
 
 _MICRO = 10**6
 # Every author has this term exactly once; its weight is the label's prior.
@@ -103,10 +102,8 @@ def _fit(examples: DataFrame) -> DataFrame:
             *named(
                 by_label="map_from_entries(collect_list(struct(label, uses)))",
                 all_uses="sum(uses)",
-                authors="sum(authors)",
             )
         )
-        .where(f"authors >= {MIN_AUTHORS}")
     )
     seen, expected = "nvl(by_label[label], 0)", "all_uses * (written / all_written)"
     lifts = (
@@ -119,7 +116,9 @@ def _fit(examples: DataFrame) -> DataFrame:
     means = materialize(lifts.groupBy("task", "label").agg(*named(mean_lift=mean_lift)))
     terms = lifts.join(broadcast_if_small(means), ["task", "label"])
     priors = counts.where(f"term = {_PRIOR_TERM}")
-    return _weights(terms, "lift / mean_lift").union(_weights(priors, "authors"))
+    weights = _weights(terms, "lift / mean_lift").union(_weights(priors, "authors"))
+    packed = "sort_array(collect_list(struct(task, label, weight)))"
+    return weights.groupBy("term").agg(*named(weights=packed))
 
 
 def _weights(rows: DataFrame, odds: str) -> DataFrame:
@@ -128,7 +127,8 @@ def _weights(rows: DataFrame, odds: str) -> DataFrame:
 
 def _scores(counts: DataFrame, model: DataFrame) -> DataFrame:
     return (
-        counts.join(broadcast_if_small(model), "term")
+        look_up(counts, model, ["term"], "user_id")
+        .selectExpr("user_id", "mbti", "uses", "inline(weights)")
         .groupBy("user_id", "mbti", "task", "label")
         .agg(*named(score="sum(uses * weight)"))
     )

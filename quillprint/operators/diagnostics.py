@@ -1,19 +1,22 @@
 """Reports that explain a nearest-centroid model and the features behind it."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quillprint.columns import FEATURES
 from quillprint.functions import named
-from quillprint.functions.numbers import UNITS_PER_ONE, from_units, rounded, value_vector
+from quillprint.functions.numbers import UNITS_PER_ONE, exact, from_units, rounded, value_vector
 from quillprint.functions.vectors import gaps, l1_distance, string_array
 from quillprint.operators.centroids import as_points
 from quillprint.operators.nearest import L1, Centroids
 from quillprint.operators.skew import top_per_group
 
 _FEATURE_NAME = f"{string_array(FEATURES)}[position] AS feature"
+_PART = 10**12
 
 
 def class_distances(authors: DataFrame, centroids: Centroids) -> DataFrame:
@@ -86,33 +89,35 @@ def feature_separation(authors: DataFrame) -> DataFrame:
 
 
 def feature_deviations(authors: DataFrame) -> dict[str, float]:
-    """Each feature's population standard deviation; exactly 0 where all authors agree.
+    """Each feature's population standard deviation; exactly 0 where all authors agree."""
+    return deviations_by_view(authors.withColumn("view", F.lit(0))).get(0, {})
 
-    It follows from exact sums of the values and their squares, so it is the same on every run.
-    Only values too large for such sums are left to floating-point arithmetic.
+
+def deviations_by_view(authors: DataFrame) -> dict[int, dict[str, float]]:
+    """The ``feature_deviations`` of each ``view`` that has authors.
+
+    They follow from exact sums of the values and their squares, so they are the same on every run.
+    Values are split into a high and a low part, whose products fit a decimal.
     """
-    units = "try_cast(value AS decimal(15, 0))"
-    sums = (
-        as_points(authors)
-        .selectExpr("posexplode(vector) AS (position, value)")
-        .groupBy("position")
-        .agg(
-            *named(
-                n="count(*)",
-                total=f"sum({units})",
-                squares=f"if(count({units}) = count(*), try_sum({units} * {units}), NULL)",
-                rough="stddev_pop(value)",
-            )
+    parts = (
+        as_points(authors, "view")
+        .selectExpr("view", "posexplode(vector) AS (position, value)")
+        .selectExpr(
+            "view",
+            "position",
+            f"CAST({exact('value')} DIV {_PART}L AS decimal(16, 0)) AS high",
+            f"CAST({exact('value')} % {_PART}L AS decimal(16, 0)) AS low",
         )
     )
-
-    def deviation(row: Row) -> float:
-        if row.squares is None:
-            return row.rough
-        return math.sqrt(row.n * int(row.squares) - int(row.total) ** 2) / row.n
-
-    in_order = sorted(sums.collect())
-    return {FEATURES[row.position]: deviation(row) / UNITS_PER_ONE for row in in_order}
+    summed = ("1", "high", "low", "high * high", "high * low", "low * low")
+    sums = parts.groupBy("view", "position").agg(*(F.sum(F.expr(term)) for term in summed))
+    deviations = defaultdict(dict)
+    for view, position, *totals in sorted(sums.collect()):
+        n, high, low, high_high, high_low, low_low = map(int, totals)
+        squares = high_high * _PART**2 + 2 * high_low * _PART + low_low
+        spread = math.sqrt(n * squares - (high * _PART + low) ** 2)
+        deviations[view][FEATURES[position]] = spread / n / UNITS_PER_ONE
+    return dict(deviations)
 
 
 def feature_quantiles(authors: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -12,6 +12,7 @@ from quillprint.functions import named
 from quillprint.functions.labels import AXES, is_standard_type
 from quillprint.functions.numbers import UNITS_PER_ONE, exact
 from quillprint.functions.vectors import array
+from quillprint.operators.skew import with_shuffled_position
 
 ACTIVITY_BANDS = (1, 5, 20, 60)
 BOOTSTRAP_BLOCK_ROWS = 4096
@@ -99,30 +100,41 @@ def accuracy_by_activity(
 def bootstrap_intervals(
     predictions: DataFrame, confidence: float = 0.95, replicates: int = 2000, seed: int = 42
 ) -> DataFrame:
-    """Percentile intervals for accuracy and mean error. Reads ``predictions`` twice.
+    """Percentile intervals for accuracy and mean error. Reads ``predictions`` several times.
 
-    Authors are hashed into blocks of a few thousand, and each block is resampled on its own.
-    Random blocks that large hide no measurable share of the variance.
+    Every replicate draws n of the n authors with replacement. The authors lie in numbered blocks,
+    and the draws are shared among these by halving the blocks again and again with binomial draws.
+    All blocks compute the same shares from the seed, so none needs to see another.
     """
-    overall = scores(predictions).first()
-    blocks = max(1, math.ceil(overall.scored / BOOTSTRAP_BLOCK_ROWS))
+    overall, block_rows = scores(predictions).first(), BOOTSTRAP_BLOCK_ROWS
+    total = overall.scored
+
+    def draws_from(block: int) -> np.ndarray:
+        draws, start, end = np.full(replicates, total), 0, math.ceil(total / block_rows)
+        while end - start > 1:
+            middle = (start + end) // 2
+            share = (middle - start) / (min(end, total / block_rows) - start)
+            left = np.random.default_rng([seed, start, end]).binomial(draws, share)
+            draws, start, end = (
+                (left, start, middle) if block < middle else (draws - left, middle, end)
+            )
+        return draws
 
     def resample(block: pa.Table) -> pa.Table:
-        rows = block.sort_by("user_id")
+        rows, number = block.sort_by("user_id"), block["block"][0].as_py()
         hits, errors = rows["hit"].to_numpy(), rows["units"].to_numpy()
-        random = np.random.default_rng([seed, rows["block"][0].as_py()])
-        draws = (random.integers(len(rows), size=len(rows)) for _ in range(replicates))
+        random = np.random.default_rng([seed, number, number + 1])
+        draws = (random.integers(len(rows), size=size) for size in draws_from(number))
         sums = np.array([(hits[draw].sum(), errors[draw].sum()) for draw in draws])
         return pa.table([np.arange(replicates), *sums.T], ["replicate", "hits", "units"])
 
     tails = f"array({(1 - confidence) / 2!r}D, {(1 + confidence) / 2!r}D)"
+    outcomes = predictions.selectExpr(
+        "user_id", "0 AS everyone", "double(prediction <=> gold) AS hit", f"{_ERROR_UNITS} AS units"
+    )
     return (
-        predictions.selectExpr(
-            "user_id",
-            f"pmod(xxhash64(user_id), {blocks}) AS block",
-            "double(prediction <=> gold) AS hit",
-            f"{_ERROR_UNITS} AS units",
-        )
+        with_shuffled_position(outcomes, "everyone", "user_id", seed)
+        .withColumn("block", F.expr(f"position DIV {block_rows}"))
         .groupBy("block")
         .applyInArrow(resample, "replicate bigint, hits double, units double")
         .groupBy("replicate")
