@@ -6,6 +6,7 @@ differences to their features. Features are not scaled, so the large ones domina
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -91,6 +92,18 @@ def label_sums(points: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def add_sums(parts: Sequence[DataFrame]) -> DataFrame:
+    """Add up several ``label_sums``."""
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .selectExpr("label", "authors", "posexplode(sums) AS (position, summed)")
+        .groupBy("label", "position")
+        .agg(*named(authors="sum(authors)", summed="sum(summed)"))
+        .groupBy("label")
+        .agg(*named(authors="min(authors)", sums=by_position("summed")))
+    )
+
+
 def mean_vectors(sums: DataFrame) -> DataFrame:
     """Add to ``label_sums`` the mean ``vector``, rounded to whole units."""
     mean = divide_half_even("summed", "authors")

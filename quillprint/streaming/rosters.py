@@ -50,6 +50,7 @@ class ModelStream(StreamJob):
         super().__init__(corpus.spark, folder, ["mbti"])
         self._model_path = model_path
         self._members = self.side_table("members", ["user_id"])
+        self._sums = self.side_table("sums", ["label"])
         self._points = materialize(centroids.as_points(corpus.features(), "user_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -61,9 +62,33 @@ class ModelStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        """Add or remove the batch's authors, then average the members and publish the result."""
+        """Add the authors who join to their labels' exact sums, and subtract those who leave."""
         listed = materialize(batch)
-        self._members.upsert(matching(self._points, listed, "user_id").join(listed, "user_id"))
-        sums = centroids.label_sums(self._members.read())
+        if not self._members.exists():
+            self._members.replace(listed.select("user_id", "mbti").limit(0))
+        known = self._members.look_up(listed).withColumnRenamed("mbti", "former")
+        changes = materialize(
+            matching(self._points, listed, "user_id")
+            .join(listed.join(known, "user_id", "left"), "user_id")
+            .where("is_deleted = (former IS NOT NULL)")
+            .selectExpr("user_id", "coalesce(former, mbti) AS mbti", "is_deleted", "vector")
+        )
+        self._add_once(changes, self._members.version())
+        self._members.upsert(changes.drop("vector"))
+        sums = self._sums.read().where("authors > 0")
         self.table.replace(centroids.as_model(centroids.mean_vectors(sums)))
         write_model(self.table.read().drop("authors"), self._model_path)
+
+    def _add_once(self, changes: DataFrame, version: int) -> None:
+        """The sums note which version of the members they moved on from, so a repeat is noticed."""
+        parts = [
+            centroids.label_sums(changes.where("NOT is_deleted")),
+            centroids.label_sums(changes.where("is_deleted")).selectExpr(
+                "label", "-authors AS authors", "transform(sums, summed -> -summed) AS sums"
+            ),
+        ]
+        if self._sums.exists():
+            if not self._sums.read().where(f"moved_from = {version}").isEmpty():
+                return
+            parts.append(self._sums.read().drop("moved_from"))
+        self._sums.replace(centroids.add_sums(parts).selectExpr("*", f"{version} AS moved_from"))

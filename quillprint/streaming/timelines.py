@@ -49,7 +49,8 @@ class TimelineStream(StreamJob):
             self.table.replace(self._rows(self.corpus.timeline.select(self._posts.read())))
             return
         if not self._timelines.exists():
-            self._timelines.replace(_packed(self.corpus.timeline.select(self._posts.read())))
+            timelines = _packed(self.corpus.timeline.select(self._posts.read()))
+            self._timelines.replace(timelines, in_key_order=True)
         self._update(newer_fetches(self._posts, batch))
 
     def _update(self, changes: DataFrame) -> None:

@@ -1,6 +1,7 @@
-"""Each stream, fed in shuffled batches with a crash on the way, ends where the batch SQL does."""
+"""Each stream, fed in shuffled batches with crashes on the way, ends where the batch SQL does."""
 
 import random
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -35,7 +36,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def feed(spark, awkward_archive, tmp_path, monkeypatch):
-    """Streams a table in two batches; the second dies after its first write and is run again."""
+    """Streams a table in two batches; the second is stopped after each of its writes in turn."""
 
     def run(job, name, condition="true"):
         rows = pq.read_table(Path(awkward_archive) / f"{name}.parquet").to_pylist()
@@ -44,17 +45,24 @@ def feed(spark, awkward_archive, tmp_path, monkeypatch):
         stream = Archive(spark, str(tmp_path)).stream(name).where(condition)
         job.catch_up(stream)
         add_file(tmp_path, name, rows[1::2])
-        upsert = KeyedTable.upsert
-
-        def write_then_die(table, changes):
-            upsert(table, changes)
-            raise RuntimeError("stopped")
-
-        crash = pytest.raises(StreamingQueryException, match="stopped")
-        with monkeypatch.context() as patch, crash:
-            patch.setattr(KeyedTable, "upsert", write_then_die)
-            job.catch_up(stream)
-        return job.catch_up(stream)
+        write = KeyedTable._write
+        for last_write in count(1):
+            writes = count(1)
+
+            def write_then_die(*arguments, **options):
+                write(*arguments, **options)
+                if next(writes) == last_write:
+                    raise RuntimeError("stopped")
+
+            with monkeypatch.context() as patch:
+                patch.setattr(KeyedTable, "_write", write_then_die)
+                try:
+                    result = job.catch_up(stream)
+                except StreamingQueryException as error:
+                    assert "RuntimeError: stopped" in str(error)
+                else:
+                    assert last_write > 1
+                    return result
 
     return run
 
@@ -110,6 +118,19 @@ def test_model(spark, inputs, folder, feed, check):
     check(read_model(spark, f"{folder}/model.tsv"), "train_model")
 
 
+def test_a_label_leaves_the_model_with_its_last_author(spark, tmp_path, folder):
+    posts = [post(n, n, favorite_count=10 * n) for n in (1, 2, 3)]
+    archive = Archive(spark, write_archive(tmp_path, posts=posts, profiles=map(profile, (1, 2, 3))))
+    job = ModelStream(Corpus.from_archive(archive), folder, f"{folder}/model.tsv")
+
+    def after(*listings):
+        add_file(tmp_path, "roster", listings)
+        return rows_of(job.catch_up(archive.stream("roster")), "mbti", "authors", "favs")
+
+    assert after((1, "A"), (2, "A"), (3, "B")) == [("A", 2, 15), ("B", 1, 30)]
+    assert after((1, "A"), (2, "B"), (3, "A")) == [("A", 1, 10)]
+
+
 def test_type_activity(inputs, folder, feed, check):
     labels = inputs.labelled("corpus").join(public_accounts(inputs.profiles()), "user_id")
     check(feed(TypeActivityStream(labels, folder), "posts"), "stream_type_activity")
