@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from quillprint.errors import InputError
+from quillprint.learning.taggers import LearnedAnnotator
 from quillprint.operators.annotators import ModelAnnotator
 from quillprint.operators.language_models import spacy_model
 from quillprint.operators.splits import SEED
-from quillprint.operators.timelines import POST_LIMIT, SNAPSHOT_CUTOFF, Timeline
+from quillprint.operators.timelines import POST_LIMIT, Timeline
 from quillprint.plans.classifier import Classifier, Evaluation, split_roster
 from quillprint.plans.corpus import Corpus
+from quillprint.plans.retraining import check_annotator, learn_annotator, retrain_on_deliveries
+from quillprint.plans.selection import select_settings
 from quillprint.queries.catalogue import REPORTS
 from quillprint.session import build_session
 from quillprint.sources.archive import Archive
@@ -46,6 +49,42 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Predict the type of every usable author of a roster with a stored model."""
     _classifier(spark, arguments).predict(arguments.roster, arguments.model, arguments.output)
+    print(arguments.output)
+
+
+def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Merge raw deliveries into stored tables, retrain, and predict the gold and listed authors."""
+    retrain_on_deliveries(
+        _classifier(spark, arguments),
+        post_lines=arguments.post_lines,
+        profile_lines=arguments.profile_lines,
+        tables=arguments.tables,
+        roster=arguments.roster,
+        gold=arguments.gold,
+        listed=arguments.listed,
+        model_path=arguments.model,
+        output_path=arguments.output,
+    )
+    print(arguments.output)
+
+
+def _tune(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Choose the post limit and the distance on a validation part, and test the choice once."""
+    corpus, predictions = _corpus(spark, arguments), f"{arguments.output}/test_predictions.tsv"
+    chosen = select_settings(
+        corpus, arguments.roster, arguments.output, predictions, seed=arguments.seed
+    )
+    for name, value in (vars(chosen.winner) | {"test_accuracy": chosen.test_accuracy}).items():
+        print(f"{name}\t{value}")
+
+
+def _learn(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Learn an annotator from the archive's annotated posts, for use with --annotator."""
+    posts = Archive(spark, arguments.archive).table("tagged_posts")
+    annotator = learn_annotator(posts.where("subset_name = 'train'"), arguments.output)
+    check = check_annotator(annotator, posts.where("subset_name = 'test'"))
+    for name, deviation in check.deviations.items():
+        print(f"{name}\t{deviation}")
 
 
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -57,7 +96,8 @@ def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _features(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the feature table of a roster's authors as Parquet."""
     features = _classifier(spark, arguments).author_features(arguments.roster)
-    print(write_tables(arguments.output, features=features))
+    write_tables(arguments.output, features=features)
+    print(arguments.output)
 
 
 def _split(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -69,14 +109,24 @@ def _split(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one of the ready-made reports and store its rows as Parquet."""
     rows = REPORTS[arguments.name](spark, arguments.archive)
-    print(write_tables(arguments.output, **{arguments.name: rows}))
+    write_tables(arguments.output, **{arguments.name: rows})
+    print(arguments.output)
 
 
 def _classifier(spark: SparkSession, arguments: argparse.Namespace) -> Classifier:
-    timeline = Timeline(arguments.limit or None, arguments.cutoff or None)
-    annotator = ModelAnnotator(spacy_model(arguments.spacy)) if arguments.spacy else None
-    corpus = Corpus.from_archive(Archive(spark, arguments.archive), timeline, annotator)
-    return Classifier(corpus, quarantine=arguments.quarantine)
+    quarantine = arguments.quarantine or f"{arguments.output.rstrip('/')}.quarantine"
+    return Classifier(_corpus(spark, arguments, arguments.limit or None), quarantine=quarantine)
+
+
+def _corpus(spark: SparkSession, arguments: argparse.Namespace, limit: int | None = None) -> Corpus:
+    timeline, annotator = Timeline(limit, arguments.cutoff or None), None
+    if arguments.annotator and arguments.spacy:
+        raise InputError("Choose either --annotator or --spacy.")
+    if arguments.annotator:
+        annotator = LearnedAnnotator.load(spark, arguments.annotator)
+    elif arguments.spacy:
+        annotator = ModelAnnotator(spacy_model(arguments.spacy))
+    return Corpus.from_archive(Archive(spark, arguments.archive), timeline, annotator)
 
 
 def _show(evaluation: Evaluation) -> None:
@@ -86,7 +136,11 @@ def _show(evaluation: Evaluation) -> None:
 
 
 _ARGUMENTS = {
-    "archive": {"help": "folder of Parquet tables: posts, profiles, lexicon, gazetteer"},
+    "archive": {"help": "folder of Parquet tables: posts, profiles; lexicon, gazetteer if any"},
+    "post_lines": {"help": "delivered posts: JSON Lines files, or a .parquet table of lines"},
+    "profile_lines": {"help": "delivered account lookups, likewise"},
+    "tables": {"help": "folder of the merged tables; the first run fills it from the archive"},
+    "gold": {"help": "labelled roster to predict and evaluate"},
     "roster": {"help": "keyed JSON file, folder or glob, ending in .json"},
     "model": {"help": "model file, ending in .tsv"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
@@ -94,16 +148,23 @@ _ARGUMENTS = {
     "--gold": {"help": "labelled roster to evaluate on"},
     "--seed": {"type": int, "default": SEED, "help": "seed of the split"},
     "--limit": {"type": int, "default": POST_LIMIT, "help": "newest posts per author; 0 for all"},
-    "--cutoff": {"type": int, "default": SNAPSHOT_CUTOFF, "help": "greatest post id; 0 for none"},
+    "--cutoff": {"type": int, "help": "ignore posts with a greater id"},
+    "--listed": {"help": "unlabelled roster to predict as well"},
+    "--annotator": {"help": "annotate with what the learn command stored in this folder"},
     "--spacy": {"help": "annotate with this spaCy pipeline instead of lexicon and gazetteer"},
-    "--quarantine": {"help": "folder for rejected roster files and conflicting listings"},
+    "--quarantine": {"help": "folder for rejected files and dropped authors; OUTPUT.quarantine"},
 }
-_EXTRACTION = ("--limit", "--cutoff", "--spacy", "--quarantine")
+_CORPUS = ("--cutoff", "--annotator", "--spacy")
+_EXTRACTION = ("--limit", *_CORPUS, "--quarantine")
+_DELIVERIES = ("archive", "post_lines", "profile_lines", "tables")
 _COMMANDS = {
     "train": (_train, "archive", "roster", "model", "output", "--gold", "--seed", *_EXTRACTION),
     "predict": (_predict, "archive", "roster", "model", "output", *_EXTRACTION),
     "evaluate": (_evaluate, "archive", "roster", "model", "output", *_EXTRACTION),
     "features": (_features, "archive", "roster", "output", *_EXTRACTION),
+    "update": (_update, *_DELIVERIES, "roster", "gold", "model", "output", "--listed", *_EXTRACTION),
+    "tune": (_tune, "archive", "roster", "output", "--seed", *_CORPUS),
+    "learn": (_learn, "archive", "output"),
     "split": (_split, "roster", "output", "--seed"),
     "report": (_report, "archive", "name", "output"),
 }

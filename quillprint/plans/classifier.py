@@ -8,6 +8,7 @@ a stop and then replaces what the earlier run wrote.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from quillprint.plans.corpus import Cohort, Corpus
 from quillprint.session import materialize
 from quillprint.sources import models, predictions, rosters
 from quillprint.sources.files import require_ending
-from quillprint.sources.outputs import Output, write_tables
+from quillprint.sources.outputs import publishing, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -79,9 +80,9 @@ def split_roster(
     total = sum(sizes.values())
     shares = ", ".join(f"{part} {size / max(total, 1):.2%}" for part, size in sizes.items())
     log.info("Split %d authors: %s.", total, shares)
-    with Output(spark, folder).new_run(sizes=sizes) as run:
-        rosters.write_rosters(split, "split", sizes, run.folder)
-    return Split(split, {part: f"{run.folder}/{part}{rosters.ENDING}" for part in sizes})
+    with publishing(spark, folder, sizes=sizes) as draft:
+        rosters.write_rosters(split, "split", sizes, draft)
+    return Split(split, {part: f"{folder}/{part}{rosters.ENDING}" for part in sizes})
 
 
 @dataclass(frozen=True)
@@ -89,8 +90,8 @@ class Classifier:
     """Trains and applies nearest-centroid models over the given ``features`` of a corpus.
 
     The features may include the columns of ``extra``, a table with one row per ``user_id``.
-    Rejected roster files are logged. If ``quarantine`` is set, they are stored there, as are the
-    listings of authors with conflicting labels.
+    Rejected roster files and dropped authors are logged. If ``quarantine`` is set, they are stored
+    there with their reasons, as are the listings of authors with conflicting labels.
     """
 
     corpus: Corpus
@@ -105,37 +106,37 @@ class Classifier:
 
     def author_features(self, roster: Roster) -> DataFrame:
         """``user_id``, ``description`` and the 22 features of the roster's usable authors."""
-        (listed,) = self.corpus.extract(listed=listed_authors(self._roster(roster, "listed")))
+        (listed,) = self._extract(listed=listed_authors(self._roster(roster, "listed")))
         return listed.required().selectExpr(*AUTHOR_COLUMNS)
 
     def train(self, roster: Roster, model_path: str) -> DataFrame:
         """Fit the roster's labelled authors, store the model and return the stored copy."""
-        _check_paths([roster], model_path)
-        (training,) = self.corpus.extract(training=self._labelled(roster, "training"))
+        check_paths([roster], model_path)
+        (training,) = self._extract(training=self._labelled(roster, "training"))
         return self._fit(training, model_path)
 
     def predict(self, roster: Roster, model: Model, output_path: str) -> DataFrame:
         """Predict and store a type for each usable author, beside ``gold`` where there is one."""
-        _check_paths([roster], model, output_path)
+        check_paths([roster], model, output_path)
         model, entries = self._model(model), self._roster(roster, "listed")
         has_labels = "mbti" in entries.columns and not entries.where("mbti IS NOT NULL").isEmpty()
         authors = author_labels(entries) if has_labels else listed_authors(entries)
-        (listed,) = self.corpus.extract(listed=authors)
+        (listed,) = self._extract(listed=authors)
         return self._predict(listed, model, output_path)
 
     def evaluate(self, gold: Roster, model: Model, output_path: str) -> Evaluation:
         """Predict the labelled authors of ``gold``, store the predictions and score them."""
-        _check_paths([gold], model, output_path)
+        check_paths([gold], model, output_path)
         model = self._model(model)
-        (cohort,) = self.corpus.extract(gold=self._labelled(gold, "gold"))
+        (cohort,) = self._extract(gold=self._labelled(gold, "gold"))
         return self._evaluate(cohort, model, output_path)
 
     def train_evaluate(
         self, roster: Roster, model_path: str, gold: Roster, output_path: str
     ) -> Evaluation:
         """Train on one roster and evaluate the stored model on another, reading posts once."""
-        _check_paths([roster, gold], model_path, output_path)
-        training, held_out = self.corpus.extract(
+        check_paths([roster, gold], model_path, output_path)
+        training, held_out = self._extract(
             training=self._labelled(roster, "training"), gold=self._labelled(gold, "gold")
         )
         held_out.required()
@@ -154,22 +155,58 @@ class Classifier:
 
         The split comes first, so unusable authors keep their place in it.
         """
-        _check_paths([roster], model_path)
+        check_paths([roster], model_path)
         entries = self._roster(roster, "split")
         split = split_roster(self.corpus.spark, entries, f"{folder}/split", seed)
         output_path = f"{folder}/{part}_predictions{predictions.ENDING}"
         train, held_out = split.paths["train"], split.paths[part]
         return split, self.train_evaluate(train, model_path, held_out, output_path)
 
+    def train_predict(
+        self, roster: Roster, model_path: str, gold: Roster, listed: Roster | None, output_path: str
+    ) -> DataFrame:
+        """Train, then predict the labelled authors of ``gold`` and everyone ``listed``.
+
+        Posts are read once. Returns a row per ``role`` (training, gold or listed) and author: the
+        label, the features or else the ``reason`` why there are none, and the stored prediction.
+        """
+        check_paths([roster, gold, listed], model_path, output_path)
+        authors = {"training": self._labelled(roster, "training"), "gold": self._labelled(gold, "gold")}
+        if listed is not None:
+            unlabelled = listed_authors(self._roster(listed, "listed"))
+            authors["listed"] = unlabelled.selectExpr("*", "CAST(NULL AS string) AS mbti")
+        training, *others = self._extract(**authors)
+        scored = Cohort.together(others)
+        scored.required()
+        model = centroids.model_centroids(self._fit(training, model_path), self.features)
+        predicted = (
+            centroids.assign(self._authors(cohort), model, features=self.features).selectExpr(
+                f"'{cohort.name}' AS role", "*"
+            )
+            for cohort in others
+            if cohort.n_usable
+        )
+        stored = self._store(reduce(DataFrame.unionByName, predicted), output_path)
+        _log_scores(stored.where("role = 'gold'"))
+        everyone = Cohort.together([training, *others])
+        assessed = everyone.usable.unionByName(everyone.dropped, allowMissingColumns=True)
+        return assessed.join(stored.drop("gold"), ["role", "user_id"], "left")
+
     def compare_models(self, gold: Roster, stored: DataFrame, output_path: str) -> DataFrame:
         """Score every ``file_name`` of ``read_models`` in one pass, and store its predictions."""
-        _check_paths([gold], stored, output_path)
-        (cohort,) = self.corpus.extract(gold=self._labelled(gold, "gold"))
+        check_paths([gold], stored, output_path)
+        (cohort,) = self._extract(gold=self._labelled(gold, "gold"))
         predicted = materialize(predict_with_each(self._authors(cohort), stored, self.features))
         predictions.write_predictions(predicted, output_path, "file_name")
         labels = stored.groupBy("file_name").agg(*named(labels="count(*)"))
         return labels.join(scores(predicted, "file_name"), "file_name")
 
+    def _extract(self, **authors: DataFrame) -> list[Cohort]:
+        cohorts = self.corpus.extract(**authors)
+        if path := self._quarantine("authors"):
+            write_tables(path, dropped=Cohort.together(cohorts).dropped)
+        return cohorts
+
     def _roster(self, roster: Roster, role: str) -> DataFrame:
         return _as_table(self.corpus.spark, roster, self._quarantine(f"{role}-files"))
 
@@ -203,24 +240,35 @@ class Classifier:
 
     def _predict(self, cohort: Cohort, model: DataFrame, output_path: str) -> DataFrame:
         predicted = centroids.predict(self._authors(cohort), model, self.features)
+        return self._store(predicted, output_path)
+
+    def _store(self, predicted: DataFrame, output_path: str) -> DataFrame:
         predictions.write_predictions(predicted, output_path)
-        log.info("Wrote %d predictions to %s.", cohort.n_usable, output_path)
+        log.info("Wrote the predictions to %s.", output_path)
         return predictions.read_predictions(self.corpus.spark, output_path)
 
     def _evaluate(
         self, gold: Cohort, model: DataFrame, output_path: str, trained: int | None = None
     ) -> Evaluation:
         predicted = self._predict(gold, model, output_path)
-        result = scores(predicted).first()
+        return Evaluation(model, predicted, gold.n_listed, **_log_scores(predicted), trained=trained)
+
+
+def _log_scores(predicted: DataFrame) -> dict:
+    result = scores(predicted).first()
+    if result.scored:
         log.info("Accuracy %.4f, mean error %.5f.", result.accuracy, result.mean_error)
-        return Evaluation(model, predicted, gold.n_listed, **result.asDict(), trained=trained)
+    return result.asDict()
 
 
 def _as_table(spark: SparkSession, roster: Roster, quarantine: str | None) -> DataFrame:
     return rosters.read_roster(spark, roster, quarantine) if isinstance(roster, str) else roster
 
 
-def _check_paths(given: list[Roster], model: Model, output_path: str | None = None) -> None:
+def check_paths(
+    given: list[Roster | None], model: Model | None, output_path: str | None = None
+) -> None:
+    """Fail, before any work is done, if a path has the wrong ending."""
     checks = [(roster, rosters.ENDING, "roster") for roster in given]
     checks += [(model, models.ENDING, "model"), (output_path, predictions.ENDING, "output")]
     for path, ending, role in checks:

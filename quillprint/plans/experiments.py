@@ -14,23 +14,29 @@ from quillprint.operators.validation import compare_views
 from quillprint.plans.corpus import Corpus
 from quillprint.session import materialize
 
+LIMITS = (10, 30, 60, 120, 240)
+
+
+def features_by_limit(corpus: Corpus, authors: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """The authors' features under each timeline limit; ``view`` numbers these from the smallest."""
+    widest = replace(corpus, timeline=replace(corpus.timeline, limit=max(limits)))
+    too_small = f"filter({array(f'{limit:d}' for limit in limits)}, most -> most < recency)"
+    posts = widest.retained_posts(authors).selectExpr(
+        "*", f"size({too_small}) AS first_view", f"{len(limits) - 1} AS last_view"
+    )
+    measured = post_features_by_view(posts, corpus.annotator, len(limits))
+    return materialize(author_features(measured, corpus.profiles))
+
 
 def sweep_limits(
-    corpus: Corpus, training: DataFrame, gold: DataFrame, limits: Sequence[int]
+    corpus: Corpus, training: DataFrame, gold: DataFrame, limits: Sequence[int] = LIMITS
 ) -> DataFrame:
     """Train and evaluate once per timeline limit, annotating each post only once.
 
     ``training`` and ``gold`` hold one ``(user_id, mbti)`` row per author.
     """
     ascending = array(f"{limit:d}" for limit in sorted(limits))
-    widest = replace(corpus, timeline=replace(corpus.timeline, limit=max(limits)))
-    posts = widest.retained_posts(training.union(gold)).selectExpr(
-        "*",
-        f"size(filter({ascending}, post_limit -> post_limit < recency)) AS first_view",
-        f"{len(limits) - 1} AS last_view",
-    )
-    measured = post_features_by_view(posts, corpus.annotator, len(limits))
-    features = materialize(author_features(measured, corpus.profiles))
+    features = features_by_limit(corpus, training.union(gold), limits)
     results = compare_views(
         materialize(features.join(training, "user_id")), features.join(gold, "user_id"), len(limits)
     )

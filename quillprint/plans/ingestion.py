@@ -1,10 +1,19 @@
 """Stored tables that hold the latest fetch of each post or account."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from quillprint.operators.records import latest_fetch
+from quillprint.plans.corpus import Corpus
 from quillprint.session import materialize
-from quillprint.sources.deliveries import Delivery
+from quillprint.sources.deliveries import (
+    LINE_KEY,
+    Delivery,
+    parse_post_lines,
+    parse_profile_lines,
+    read_lines,
+)
 from quillprint.sources.outputs import read_tables, write_tables
 from quillprint.sources.tables import KeyedTable
 
@@ -17,7 +26,7 @@ def store_delivery(delivery: Delivery, path: str) -> Delivery:
 
 def load_latest(table: KeyedTable, fetches: DataFrame) -> None:
     """Fill ``table`` anew with the latest of the flat ``fetches``."""
-    table.replace(_latest(table, fetches))
+    table.replace(_latest(table, fetches), in_key_order=True)
 
 
 def newer_fetches(table: KeyedTable, fetches: DataFrame) -> DataFrame:
@@ -50,6 +59,30 @@ def merge_delivery(table: KeyedTable, delivery: Delivery, quarantine: KeyedTable
     return changes.selectExpr("* EXCEPT (former)", outcome)
 
 
+def merge_deliveries(archived: Corpus, post_lines: str, profile_lines: str, folder: str) -> Corpus:
+    """Merge the deliveries at two paths into the tables in ``folder``, and return their corpus.
+
+    The tables start as copies of the ``archived`` corpus, which also gives the annotator and the
+    timeline. Unusable lines are kept beside them, in ``unusable-posts`` and ``unusable-profiles``.
+    """
+    spark = archived.spark
+
+    def merged(name: str, key: str, fetches: DataFrame, delivery: Delivery) -> DataFrame:
+        table = KeyedTable(spark, f"{folder}/{name}", [key])
+        if not table.exists():
+            load_latest(table, fetches)
+        merge_delivery(table, delivery, KeyedTable(spark, f"{folder}/unusable-{name}", LINE_KEY))
+        return table.read()
+
+    posts = parse_post_lines(read_lines(spark, post_lines))
+    profiles = parse_profile_lines(read_lines(spark, profile_lines))
+    return replace(
+        archived,
+        post_fetches=merged("posts", "post_id", archived.post_fetches, posts),
+        profile_fetches=merged("profiles", "user_id", archived.profile_fetches, profiles),
+    )
+
+
 def _latest(table: KeyedTable, fetches: DataFrame) -> DataFrame:
     latest = latest_fetch(fetches, *table.keys)
     if "line_id" in fetches.columns:

@@ -1,7 +1,5 @@
 """Nearest-centroid models whose distance scales or weights each feature."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from quillprint.columns import FEATURES
@@ -17,35 +15,33 @@ from quillprint.sources.models import read_tuned_model, write_tuned_model
 def train_scaled(training: DataFrame, path: str) -> dict[str, float]:
     """Store the centroids with each feature's standard deviation, and return those scales."""
     scales = feature_deviations(training)
-    write_tuned_model(centroids.fit(training), path, "scales", scales)
+    write_tuned_model(centroids.fit(training), path, scales=scales)
     return scales
 
 
-def predict_scaled(authors: DataFrame, path: str) -> DataFrame:
-    """Predict with a stored scaled model; features of scale 0 are left out."""
-    model, scales = read_tuned_model(authors.sparkSession, path, "scales")
-    return _predict(authors, model, [1 / scales[name] if scales[name] else 0 for name in FEATURES])
-
-
 def train_weighted(training: DataFrame, path: str) -> dict[str, float]:
     """Store the centroids with a learned weight per feature, and return those weights."""
     model = materialize(centroids.fit(training))
     weights = fit_weights(training, model)
-    write_tuned_model(model, path, "weights", weights)
+    write_tuned_model(model, path, weights=weights)
     return weights
 
 
-def predict_weighted(authors: DataFrame, path: str) -> DataFrame:
-    """Predict with a stored weighted model."""
-    model, weights = read_tuned_model(authors.sparkSession, path, "weights")
-    return _predict(authors, model, [weights[name] for name in FEATURES])
+def inverse_scales(scales: dict[str, float]) -> dict[str, float]:
+    """The weights that scales amount to; features of scale 0 are left out."""
+    return {name: 1 / scale if scale else 0.0 for name, scale in scales.items()}
 
 
-def _predict(authors: DataFrame, model: DataFrame, weights: Sequence[float]) -> DataFrame:
+def predict_tuned(authors: DataFrame, path: str) -> DataFrame:
+    """Predict with a stored model and its scales or weights, if it has any."""
+    model, settings = read_tuned_model(authors.sparkSession, path)
+    weights = settings.get("weights") or inverse_scales(settings.get("scales") or {})
+    if not weights:
+        return centroids.predict(authors, model)
     return centroids.assign(
         authors,
         centroids.model_centroids(model),
         error=f"nearest.distance / {UNITS_PER_ONE} AS error",
-        distance=weighted_l1(weights),
+        distance=weighted_l1([weights[name] for name in FEATURES]),
         tolerance=centroids.TIE_TOLERANCE,
     )

@@ -9,8 +9,6 @@ from quillprint.plans import experiments
 from quillprint.queries.inputs import Inputs
 from quillprint.session import materialize
 
-SWEPT_LIMITS = (10, 30, 60, 120, 240)
-
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Which gold types are taken for which."""
@@ -98,7 +96,7 @@ def timeline_limit_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Gold accuracy for five timeline lengths, to see how many posts are worth collecting."""
     inputs = Inputs(spark, folder)
     training, gold = inputs.labelled(TRAINING), inputs.labelled(GOLD)
-    return experiments.sweep_limits(inputs.corpus, training, gold, SWEPT_LIMITS)
+    return experiments.sweep_limits(inputs.corpus, training, gold)
 
 
 def prediction_stability(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.columns import FEATURES
 from quillprint.operators import centroids, validation
+from quillprint.operators.annotators import RuleAnnotator
+from quillprint.operators.entities import Gazetteer
+from quillprint.operators.lexicon import Lexicon
 from quillprint.operators.rosters import GOLD, INFERENCE, TRAINING
 from quillprint.operators.skew import spread
+from quillprint.operators.timelines import SNAPSHOT
 from quillprint.plans.classifier import Classifier
-from quillprint.plans.tuning import predict_scaled, train_scaled
-from quillprint.queries.inputs import CURRENT_MODEL, Inputs
+from quillprint.plans.corpus import Corpus
+from quillprint.plans.retraining import retrain_on_deliveries
+from quillprint.plans.selection import select_settings
+from quillprint.plans.tuning import predict_tuned, train_scaled
+from quillprint.queries.inputs import CURRENT_MODEL, ROSTER_OF_ROLE, Inputs
 from quillprint.queries.records import replies_received
 from quillprint.session import local_table, materialize
+from quillprint.sources.archive import empty_table
 
 EMBEDDING_WIDTH = 64
 
@@ -18,7 +26,7 @@ EMBEDDING_WIDTH = 64
 def train_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit one mean feature vector per label, store it as TSV and return the stored model."""
     inputs = Inputs(spark, folder)
-    return Classifier(inputs.corpus).train(inputs.roster(TRAINING), _model_path(inputs))
+    return Classifier(inputs.corpus).train(inputs.roster(TRAINING), inputs.model_path)
 
 
 def predict_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,9 +38,9 @@ def predict_gold(spark: SparkSession, folder: str) -> DataFrame:
 def split_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Training without a gold set: split the roster files, train on one part, test on another."""
     inputs = Inputs(spark, folder)
-    roster_path = f"{inputs.unpack_rosters(TRAINING)}/{TRAINING}.json"
+    (roster_path,) = inputs.roster_paths(TRAINING)
     split, evaluation = Classifier(inputs.corpus).split_train_evaluate(
-        roster_path, _model_path(inputs), inputs.workspace
+        roster_path, inputs.model_path, inputs.workspace
     )
     return split.authors.join(evaluation.predictions.drop("gold"), "user_id", "left").selectExpr(
         "*", f"{evaluation.accuracy!r}D AS accuracy", f"{evaluation.mean_error!r}D AS mean_error"
@@ -42,10 +50,9 @@ def split_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 def train_evaluate_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Training with a gold set, both read from roster files; returns one row of totals."""
     inputs = Inputs(spark, folder)
-    files = inputs.unpack_rosters(TRAINING, GOLD)
-    training, gold = f"{files}/{TRAINING}.json", f"{files}/{GOLD}.json"
+    training, gold = inputs.roster_paths(TRAINING, GOLD)
     evaluation = Classifier(inputs.corpus).train_evaluate(
-        training, _model_path(inputs), gold, _output_path(inputs)
+        training, inputs.model_path, gold, inputs.output_path
     )
     schema = """trained bigint, labels bigint, gold_authors bigint, scored bigint, correct bigint,
         accuracy double, mean_error double"""
@@ -55,25 +62,73 @@ def train_evaluate_gold(spark: SparkSession, folder: str) -> DataFrame:
 def score_stored_model(spark: SparkSession, folder: str) -> DataFrame:
     """Inference: predict and store the type of everyone in the unlabelled roster files."""
     inputs = Inputs(spark, folder)
-    roster_path = f"{inputs.unpack_rosters(INFERENCE)}/{INFERENCE}.json"
+    (roster_path,) = inputs.roster_paths(INFERENCE)
     model_path = f"{inputs.unpack_models()}/models/{CURRENT_MODEL}"
-    predictions = Classifier(inputs.corpus).predict(roster_path, model_path, _output_path(inputs))
+    predictions = Classifier(inputs.corpus).predict(roster_path, model_path, inputs.output_path)
     return predictions.drop("gold")
 
 
+def deliveries_to_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the raw deliveries, retrain without lexicon or gazetteer, and predict.
+
+    Every author of every roster gets a row, with the ``reason`` if they could not be used.
+    """
+    inputs = Inputs(spark, folder)
+    patterns_only = RuleAnnotator(
+        Lexicon(empty_table(spark, "lexicon")), Gazetteer(empty_table(spark, "gazetteer"))
+    )
+    corpus = Corpus.from_archive(inputs.archive, SNAPSHOT, patterns_only)
+    roster, gold, listed = inputs.roster_paths(TRAINING, GOLD, INFERENCE)
+    authors = retrain_on_deliveries(
+        Classifier(corpus, quarantine=inputs.quarantine),
+        post_lines=inputs.archive.path("post_lines"),
+        profile_lines=inputs.archive.path("profile_lines"),
+        tables=f"{inputs.workspace}/tables",
+        roster=roster,
+        gold=gold,
+        listed=listed,
+        model_path=inputs.model_path,
+        output_path=inputs.output_path,
+    )
+    return authors.selectExpr(
+        f"{ROSTER_OF_ROLE} AS roster_name",
+        "user_id",
+        "mbti",
+        "if(reason IS NULL, n_posts, 0) AS n_posts",
+        "reason",
+        "prediction",
+        "error",
+    )
+
+
+def tune_on_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose the post limit and the distance on the validation part, and test the choice once."""
+    inputs = Inputs(spark, folder)
+    (roster,) = inputs.roster_paths(TRAINING)
+    chosen = select_settings(inputs.corpus, roster, inputs.workspace, inputs.output_path)
+    predictions = chosen.validation_predictions.unionByName(chosen.test_predictions)
+    return chosen.split.authors.join(predictions.drop("gold"), "user_id", "left").selectExpr(
+        "*",
+        f"{chosen.winner.post_limit} AS post_limit",
+        f"{chosen.winner.is_scaled} AS is_scaled",
+        f"{chosen.test_accuracy!r}D AS test_accuracy",
+    )
+
+
 def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     """The gold accuracy and mean error of every accepted model file, all scored in one pass."""
     inputs = Inputs(spark, folder)
     classifier, models = Classifier(inputs.corpus), inputs.stored_models()
-    return classifier.compare_models(inputs.roster(GOLD), models, _output_path(inputs))
+    return classifier.compare_models(inputs.roster(GOLD), models, inputs.output_path)
 
 
 def scaled_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Gold predictions with features scaled, so that post length no longer drowns the rest."""
     inputs = Inputs(spark, folder)
     training, gold = inputs.training_and_gold()
-    train_scaled(training, inputs.workspace)
-    return predict_scaled(gold, inputs.workspace)
+    path = f"{inputs.workspace}/model"
+    train_scaled(training, path)
+    return predict_tuned(gold, path)
 
 
 def extra_feature_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,13 +155,5 @@ def classify_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _gold_predictions(inputs: Inputs, classifier: Classifier) -> DataFrame:
     return classifier.train_evaluate(
-        inputs.roster(TRAINING), _model_path(inputs), inputs.roster(GOLD), _output_path(inputs)
+        inputs.roster(TRAINING), inputs.model_path, inputs.roster(GOLD), inputs.output_path
     ).predictions
-
-
-def _model_path(inputs: Inputs) -> str:
-    return f"{inputs.workspace}/model.tsv"
-
-
-def _output_path(inputs: Inputs) -> str:
-    return f"{inputs.workspace}/predictions.tsv"

@@ -88,5 +88,4 @@ def refresh_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _refresh(inputs: Inputs, authors: DataFrame) -> Refresh:
     post_lines, profile_lines = spread(inputs.table("post_lines")), inputs.table("profile_lines")
-    quarantine = f"{inputs.workspace}/quarantine"
-    return Refresh.from_lines(inputs.corpus, authors, post_lines, profile_lines, quarantine)
+    return Refresh.from_lines(inputs.corpus, authors, post_lines, profile_lines, inputs.quarantine)

@@ -8,16 +8,18 @@ from quillprint.functions import quoted
 from quillprint.operators.entities import Gazetteer
 from quillprint.operators.lexicon import Lexicon
 from quillprint.operators.records import flatten_posts, flatten_profiles, latest_fetch
-from quillprint.operators.rosters import GOLD, TRAINING, labelled_authors, listed_authors
+from quillprint.operators.rosters import GOLD, INFERENCE, TRAINING, labelled_authors, listed_authors
 from quillprint.operators.timelines import SNAPSHOT, latest_posts, public_accounts, retained_posts
 from quillprint.plans.corpus import Corpus
 from quillprint.session import scratch_folder
 from quillprint.sources import rosters
 from quillprint.sources.archive import Archive
-from quillprint.sources.files import original_name, read_files, unpack_files
+from quillprint.sources.files import read_files, unpack_files, with_original_names
+from quillprint.sources.filesystem import FileSystem
 from quillprint.sources.models import only_model, screen_model_files
 
 CURRENT_MODEL = "model.tsv"
+ROSTER_OF_ROLE = f"map('training', '{TRAINING}', 'gold', '{GOLD}', 'listed', '{INFERENCE}')[role]"
 
 
 class Inputs:
@@ -32,10 +34,25 @@ class Inputs:
         """A new folder for whatever this report stores."""
         return scratch_folder(self.archive.spark, "report")
 
+    @property
+    def model_path(self) -> str:
+        """Where this report stores the model that it trains."""
+        return f"{self.workspace}/model.tsv"
+
+    @property
+    def output_path(self) -> str:
+        """Where this report stores its predictions."""
+        return f"{self.workspace}/predictions.tsv"
+
+    @property
+    def quarantine(self) -> str:
+        """Where this report stores what it cannot use."""
+        return f"{self.workspace}/quarantine"
+
     @cached_property
     def corpus(self) -> Corpus:
         """Posts and profiles under the standard snapshot, with the archive's own annotator."""
-        return Corpus.from_archive(self.archive)
+        return Corpus.from_archive(self.archive, SNAPSHOT)
 
     def posts(self) -> DataFrame:
         """The latest fetch of each post."""
@@ -100,9 +117,8 @@ class Inputs:
     def stored_models(self) -> DataFrame:
         """The centroids of all accepted model files, with their ``file_name``."""
         files = read_files(self.archive.spark, self.unpack_models())
-        return screen_model_files(
-            files.selectExpr(f"{original_name('file_name')} AS file_name", "content")
-        )
+        names = self.table("model_files").select("file_name")
+        return screen_model_files(with_original_names(files, names))
 
     def unpack_rosters(self, *names: str) -> str:
         """Unpack some or all archived rosters into a folder, each as ``<roster name>.json/``."""
@@ -114,6 +130,14 @@ class Inputs:
         unpack_files(files.selectExpr("*", subfolder), folder)
         return folder
 
+    def roster_paths(self, *names: str) -> list[str]:
+        """Unpack the named rosters and give their folders; that of a roster may be empty."""
+        folder = self.unpack_rosters(*names)
+        paths = [f"{folder}/{name}{rosters.ENDING}" for name in names]
+        for path in paths:
+            FileSystem(self.archive.spark, folder).make_folder(path)
+        return paths
+
     def unpack_models(self) -> str:
         """Unpack the archived model files into a folder, below ``models/``."""
         files = self.table("model_files").selectExpr("*", "'models' AS folder_name")

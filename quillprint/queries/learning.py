@@ -17,8 +17,12 @@ from quillprint.learning.taggers import (
 from quillprint.operators.features import post_features
 from quillprint.operators.rosters import GOLD, INFERENCE, TRAINING, labelled_authors
 from quillprint.operators.skew import spread
+from quillprint.operators.timelines import SNAPSHOT
+from quillprint.plans.classifier import Classifier
+from quillprint.plans.corpus import Corpus
+from quillprint.plans.retraining import ANNOTATED_FEATURES, check_annotator, learn_annotator
 from quillprint.plans.tuning import train_weighted
-from quillprint.queries.inputs import Inputs
+from quillprint.queries.inputs import ROSTER_OF_ROLE, Inputs
 from quillprint.session import local_table, materialize
 from quillprint.sources.outputs import read_tables, write_tables
 
@@ -43,7 +47,7 @@ def learned_axis_scores(spark: SparkSession, folder: str) -> DataFrame:
 def learned_feature_weights(spark: SparkSession, folder: str) -> DataFrame:
     """A distance weight per feature, which keeps the centroid model and raises its accuracy."""
     inputs = Inputs(spark, folder)
-    weights = train_weighted(inputs.training(), inputs.workspace)
+    weights = train_weighted(inputs.training(), f"{inputs.workspace}/model")
     rows = [{"feature": name, "weight": weight} for name, weight in weights.items()]
     return local_table(spark, rows, "feature string, weight double")
 
@@ -51,7 +55,8 @@ def learned_feature_weights(spark: SparkSession, folder: str) -> DataFrame:
 def learned_text_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Gold predictions from the words of the retained posts rather than from style counts."""
     inputs = Inputs(spark, folder)
-    texts = inputs.retained_posts().select("user_id", "text").join(_labelled(inputs), "user_id")
+    authors = _labelled(inputs)
+    texts = inputs.corpus.retained_posts(authors).select("user_id", "text").join(authors, "user_id")
     counts = materialize(words.term_counts(texts))
     model = _stored(inputs, words.fit_types(counts.where(_IS_TRAINING)))
     return words.predict_types(counts.where(_IS_GOLD), model)
@@ -85,8 +90,26 @@ def learned_entity_finder(spark: SparkSession, folder: str) -> DataFrame:
 def learned_annotator_features(spark: SparkSession, folder: str) -> DataFrame:
     """The linguistic features with lemmas, adjectives and names from the three learned models."""
     inputs = Inputs(spark, folder)
-    models = (_fitted(inputs, kind) for kind in (PosTagger, Lemmatizer, EntityFinder))
-    return post_features(inputs.retained_posts(), LearnedAnnotator(*models), LINGUISTIC_FEATURES)
+    return post_features(inputs.retained_posts(), _annotator(inputs), LINGUISTIC_FEATURES)
+
+
+def train_predict_learned_annotator(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and predict with a learned annotator in place of lexicon and gazetteer.
+
+    Gives the three features that it affects for the training and gold authors and, as the part
+    ``check``, for the authors of the annotated posts that it has not seen.
+    """
+    inputs = Inputs(spark, folder)
+    annotator = _annotator(inputs)
+    checked = check_annotator(annotator, _subset(inputs, "test")).features
+    corpus = Corpus.from_archive(inputs.archive, SNAPSHOT, annotator)
+    authors = Classifier(corpus, quarantine=inputs.quarantine).train_predict(
+        inputs.roster(TRAINING), inputs.model_path, inputs.roster(GOLD), None, inputs.output_path
+    )
+    usable = authors.where("reason IS NULL").selectExpr(
+        f"{ROSTER_OF_ROLE} AS part", "user_id", "mbti", *ANNOTATED_FEATURES, "prediction", "error"
+    )
+    return usable.unionByName(checked.selectExpr("'check' AS part", "*"), allowMissingColumns=True)
 
 
 def cluster_authors(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,14 +132,19 @@ def _labelled(inputs: Inputs) -> DataFrame:
 
 
 def _stored(inputs: Inputs, model: DataFrame) -> DataFrame:
-    write_tables(inputs.workspace, model=model)
-    return read_tables(model.sparkSession, inputs.workspace)["model"]
+    path = f"{inputs.workspace}/fitted"
+    write_tables(path, model=model)
+    return read_tables(model.sparkSession, path)["model"]
 
 
 def _subset(inputs: Inputs, name: str) -> DataFrame:
     return spread(inputs.table("tagged_posts").where(f"subset_name = '{name}'"))
 
 
+def _annotator(inputs: Inputs) -> LearnedAnnotator:
+    return learn_annotator(_subset(inputs, "train"), f"{inputs.workspace}/annotator")
+
+
 def _fitted(inputs: Inputs, kind: type[TokenModel]) -> TokenModel:
     path = f"{inputs.workspace}/{kind.__name__}"
     kind.fit(_subset(inputs, "train")).save(path)

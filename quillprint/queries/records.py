@@ -39,14 +39,15 @@ def ingest_post_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store a raw delivery of posts as flat rows, quarantining the lines that hold no post."""
     inputs = Inputs(spark, folder)
     delivery = parse_post_lines(spread(inputs.table("post_lines")))
-    return store_delivery(delivery, inputs.workspace).records.selectExpr("line_id", *POST_COLUMNS)
+    stored = store_delivery(delivery, f"{inputs.workspace}/delivery")
+    return stored.records.selectExpr("line_id", *POST_COLUMNS)
 
 
 def ingest_profile_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store a raw delivery of account lookups as flat rows, quarantining the failed ones."""
     inputs = Inputs(spark, folder)
     delivery = parse_profile_lines(spread(inputs.table("profile_lines")))
-    stored = store_delivery(delivery, inputs.workspace)
+    stored = store_delivery(delivery, f"{inputs.workspace}/delivery")
     return stored.records.selectExpr("line_id", *PROFILE_COLUMNS)
 
 

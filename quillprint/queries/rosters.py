@@ -7,15 +7,10 @@ from quillprint.operators.rosters import TRAINING
 from quillprint.plans import classifier
 from quillprint.queries.inputs import Inputs
 from quillprint.session import materialize
-from quillprint.sources.files import original_name, read_files
+from quillprint.sources.files import read_files, with_original_names
 from quillprint.sources.models import parse_model_files
 from quillprint.sources.outputs import write_tables
-from quillprint.sources.rosters import (
-    ENDING,
-    parse_roster_files,
-    roster_entries,
-    screen_roster_files,
-)
+from quillprint.sources.rosters import parse_roster_files, roster_entries, screen_roster_files
 
 _LISTING = ("roster_name", "user_id")
 
@@ -23,7 +18,7 @@ _LISTING = ("roster_name", "user_id")
 def audit_roster_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each roster file is accepted, and with how many entries; the rest are quarantined."""
     inputs = Inputs(spark, folder)
-    parsed = screen_roster_files(inputs.table("roster_files"), f"{inputs.workspace}/quarantine")
+    parsed = screen_roster_files(inputs.table("roster_files"), inputs.quarantine)
     return parsed.selectExpr(
         "file_name", "roster_name", "status", "bigint(array_size(entries)) AS entries"
     )
@@ -31,14 +26,10 @@ def audit_roster_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_roster_files(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of all accepted roster files, read from a folder of those files."""
-    files = read_files(spark, Inputs(spark, folder).unpack_rosters())
-    return roster_entries(screen_roster_files(files)).selectExpr(
-        f"{original_name('file_name')} AS file_name",
-        "entry_key",
-        rf"regexp_replace({original_name('folder_name')}, r'\{ENDING}\z', '') AS roster_name",
-        "user_id",
-        "mbti",
-    )
+    inputs = Inputs(spark, folder)
+    parsed = screen_roster_files(read_files(spark, inputs.unpack_rosters()))
+    named = with_original_names(parsed, inputs.table("roster_files").drop("content"))
+    return roster_entries(named).select("file_name", "entry_key", "roster_name", "user_id", "mbti")
 
 
 def audit_model_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +47,7 @@ def labelled_authors(spark: SparkSession, folder: str) -> DataFrame:
     """One label per roster and author; conflicts and listings without an id are quarantined."""
     inputs = Inputs(spark, folder)
     set_aside = rosters.set_aside_listings(inputs.roster(), _LISTING)
-    write_tables(f"{inputs.workspace}/quarantine", listings=set_aside)
+    write_tables(inputs.quarantine, listings=set_aside)
     return rosters.labelled_authors(inputs.roster(), _LISTING)
 
 
@@ -85,7 +76,7 @@ def roster_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def split_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Split the training roster files into train, validation and test, and store the parts."""
     inputs = Inputs(spark, folder)
-    path = f"{inputs.unpack_rosters(TRAINING)}/{TRAINING}{ENDING}"
+    (path,) = inputs.roster_paths(TRAINING)
     return classifier.split_roster(spark, path, f"{inputs.workspace}/split").authors
 
 

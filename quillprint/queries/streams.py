@@ -52,7 +52,7 @@ def stream_score_roster_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_model_update(spark: SparkSession, folder: str) -> DataFrame:
     """The centroid model, kept current as labelled training authors arrive."""
     inputs = Inputs(spark, folder)
-    job = ModelStream(inputs.corpus, inputs.workspace, f"{inputs.workspace}/model.tsv")
+    job = ModelStream(inputs.corpus, inputs.workspace, inputs.model_path)
     return job.catch_up(inputs.archive.stream("roster").where(f"roster_name = '{TRAINING}'"))
 
 

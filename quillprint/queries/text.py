@@ -63,7 +63,8 @@ def lexicon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def distinctive_lemmas(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty lemmas that most set each type's training authors apart."""
     inputs = Inputs(spark, folder)
-    posts = inputs.retained_posts().join(inputs.labelled(TRAINING), "user_id")
+    authors = inputs.labelled(TRAINING)
+    posts = inputs.corpus.retained_posts(authors).join(authors, "user_id")
     return vocabulary.distinctive_lemmas(posts, inputs.lexicon())
 
 

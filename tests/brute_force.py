@@ -10,10 +10,14 @@ from tests.expected import expected
 UNIT = 100_000
 
 
+def units(row):
+    return np.array([round(row[name] * UNIT) for name in FEATURES])
+
+
 def vectors(folder):
     """Every usable author's features in whole units."""
     rows = expected(folder, "rounded_features").to_pylist()
-    return {r["user_id"]: np.array([round(r[name] * UNIT) for name in FEATURES]) for r in rows}
+    return {row["user_id"]: units(row) for row in rows}
 
 
 def labels(folder, roster, statement="labelled_authors"):

@@ -1,20 +1,27 @@
 """Learned models by their held-out accuracy, and their behaviour on odd rows."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from quillprint.columns import FEATURES
-from quillprint.learning import clustering, discriminant, neighbours, words
+from quillprint.learning import clustering, discriminant, neighbours, spelling, words
 from quillprint.learning.taggers import EntityFinder, Lemmatizer, annotated_tokens
 from quillprint.learning.weights import fit_weights
 from quillprint.operators import centroids
-from quillprint.plans.tuning import predict_weighted, train_weighted
-from tests.brute_force import fit, usable_labels, vectors
-from tests.builders import rows_of, table
-from tests.expected import expected
+from quillprint.operators.evaluation import bootstrap_intervals
+from quillprint.plans.retraining import ANNOTATED_FEATURES
+from quillprint.plans.tuning import predict_tuned, train_weighted
+from quillprint.queries.catalogue import REPORTS
+from quillprint.queries.learning import learned_lemmatizer
+from tests.brute_force import fit, labels, predict, units, usable_labels, vectors
+from tests.builders import add_file, rows_of, table
+from tests.expected import assert_same_table, expected
 
 AUTHORS = "user_id bigint, mbti string, " + ", ".join(f"{name} double" for name in FEATURES)
 
@@ -71,11 +78,22 @@ def test_learned_text_classifier(rows, archive):
     assert accuracy(rows) >= baseline(archive) + 0.12
 
 
-def test_learned_axis_scores(rows):
+def gold_letters(authors):
+    standard = {u: label for u, label in authors.items() if re.fullmatch("[EI][NS][FT][JP]", label)}
+    axes = ("EI", "NS", "FT", "JP")
+    return sorted((u, *pair) for u, label in standard.items() for pair in zip(axes, label))
+
+
+def test_learned_axis_scores(rows, archive):
+    assert [row[:3] for row in rows] == gold_letters(usable_labels(archive, "gold"))
     assert mean_auc(rows) >= 0.82
 
 
-def test_learned_description_scores(rows):
+def test_learned_description_scores(rows, archive):
+    profiles = expected(archive, "profile_features").to_pylist()
+    public = {profile["user_id"] for profile in profiles if not profile["protected"]}
+    gold = {user: label for user, label in labels(archive, "gold").items() if user in public}
+    assert [row[:3] for row in rows] == gold_letters(gold)
     assert mean_auc(rows) >= 0.65
 
 
@@ -101,10 +119,22 @@ def test_learned_pos_tagger(rows):
     assert f1(*adjectives) >= 0.85
 
 
+def annotated_posts(archive, subset):
+    posts = pq.read_table(f"{archive}/tagged_posts.parquet").to_pylist()
+    return [post | {"tokens": post["tokens"] or []} for post in posts if post["subset_name"] == subset]
+
+
 def test_learned_lemmatizer(rows):
     assert accuracy(rows) >= 0.93
 
 
+def test_a_lemmatizer_with_many_examples_handles_unseen_forms(spark, data_dir):
+    larger = str(data_dir / "sf0.1")
+    seen = {token["form"] for post in annotated_posts(larger, "train") for token in post["tokens"]}
+    rows = learned_lemmatizer(spark, larger).collect()
+    assert accuracy([row for row in rows if row.form not in seen]) >= 0.55
+
+
 def test_learned_entity_finder(rows):
     assert f1(spans(rows, "gold"), spans(rows, "prediction")) >= 0.85
 
@@ -117,15 +147,90 @@ def test_learned_annotator_features(rows, archive):
     assert learned[own].corrwith(ruled[own]).min() >= 0.7
 
 
+def test_train_predict_learned_annotator(rows, archive):
+    ruled = {row["user_id"]: row for row in expected(archive, "rounded_features").to_pylist()}
+    parts = {part: [row for row in rows if row.part == part] for part in ("corpus", "gold", "check")}
+    for name in ("corpus", "gold"):
+        assert {row.user_id: row.mbti for row in parts[name]} == usable_labels(archive, name)
+    points = {r.user_id: units(ruled[r.user_id] | r.asDict()) for r in rows if r.part != "check"}
+    model = fit(points, usable_labels(archive, "corpus"))
+    for row in rows:
+        assert row[-2:] == (predict(points[row.user_id], model) if row.part == "gold" else (None,) * 2)
+
+    held_out = pd.DataFrame(annotated_posts(archive, "test"), dtype=object).dropna(subset="user_id")
+    by_hand = []
+    for _, posts in held_out.groupby("user_id"):
+        tokens = sum(posts.tokens, [])
+        alphabetic = [token for token in tokens if token["form"].isalpha()]
+        lemmas = {token["lemma"] or token["form"] for token in alphabetic}
+        counts = len(lemmas), [t["pos"] for t in alphabetic].count("ADJ")
+        by_hand.append(np.array([*counts, [t["ent"] for t in tokens].count("B")]) / len(posts))
+    found = [[row[name] for name in ANNOTATED_FEATURES] for row in parts["check"]]
+    deviations = np.abs(np.subtract(found, by_hand)).sum(axis=0) / np.sum(by_hand, axis=0)
+    assert (deviations <= (0.025, 0.35, 0.45)).all()
+
+
+@pytest.fixture(scope="module")
+def falsified(archive, tmp_path_factory):
+    """The archive with the gold labels swapped and the held-out annotations spoiled on purpose."""
+    folder = tmp_path_factory.mktemp("falsified")
+    roster, posts = (
+        pq.read_table(f"{archive}/{name}.parquet").to_pylist() for name in ("roster", "tagged_posts")
+    )
+    for listing in roster:
+        if listing["roster_name"] == "gold" and listing["mbti"]:
+            listing["mbti"] = listing["mbti"].translate(str.maketrans("EINSFTJP", "IESNTFPJ"))
+    for post in (post for post in posts if post["subset_name"] == "test"):
+        for token in post["tokens"] or ():
+            token.update(lemma="false", pos="ADJ", ent="B", sent_start=True)
+    add_file(folder, "roster", roster)
+    add_file(folder, "tagged_posts", posts)
+    for path in Path(archive).iterdir():
+        if not (folder / path.name).exists():
+            (folder / path.name).symlink_to(path)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", [name for name in REPORTS if "learned" in name])
+def test_held_out_labels_change_no_result(run_report, archive, falsified, name):
+    def results(folder):
+        rows = run_report(folder)
+        return rows.drop_columns(set(rows.column_names) & {"gold", "gold_letter", "mbti"})
+
+    assert_same_table(results(falsified), results(archive))
+
+
+def test_every_outcome_of_a_context_has_its_chance(spark):
+    examples = [("word", False, f"tag {n}", 1 + (n == 7)) for n in range(30)]
+    model = spelling.fit(table(examples, "form string, opens boolean, outcome string, uses bigint"))
+    answer = spelling.predict(table([("42", False)], "form string, opens boolean"), model).first()
+    assert answer.best == "tag 7"
+    assert answer.chances == pytest.approx({tag: uses / 32 for *_, tag, uses in examples})
+
+
+def test_the_bootstrap_draws_n_of_n_across_its_blocks(spark, monkeypatch):
+    def bounds(authors):
+        predictions = spark.range(authors).selectExpr(
+            "id AS user_id", "'A' AS prediction", "if(id % 2 = 0, 'A', 'B') AS gold", "1D AS error"
+        )
+        return [row[1:] for row in rows_of(bootstrap_intervals(predictions).drop("scored"))]
+
+    for authors, block_rows in ((10_000, 4096), (49, 2)):
+        monkeypatch.setattr("quillprint.operators.evaluation.BOOTSTRAP_BLOCK_ROWS", block_rows)
+        reach = 1.96 * 0.5 / authors**0.5
+        wanted = pytest.approx((0.5, 0.5 - reach, 0.5 + reach), abs=0.2 * reach)
+        assert bounds(authors) == [wanted, (1, 1, 1)]
+
+
 def test_a_lemmatizer_edits_unseen_words_like_those_that_end_alike(spark):
     def posts(*pairs):
         tokens = [{"form": form, "lemma": lemma} for form, lemma in pairs]
         return table([{"text_id": 1, "tokens": tokens}, {"text_id": 2}], "tagged_posts")
 
-    examples = posts(("gesagt", "sagen"), ("Bäume", "Baum"), (None, "x"), ("und", None))
-    model = Lemmatizer.fit(examples)
-    tokens = annotated_tokens(posts(("gefragt", None), ("Träume", None), ("5%", None)))
-    assert rows_of(model.apply(tokens), "idx", "lemma") == [(0, "fragen"), (1, "Traum"), (2, "5%")]
+    examples = [("gesagt", "sagen"), ("Bäume", "Baum"), ("allerfeinst", "fein")]
+    model = Lemmatizer.fit(posts(*examples, (None, "x"), ("und", None)))
+    unseen = [("gefragt", "fragen"), ("Träume", "Traum"), ("allerkleinst", "klein"), ("5%", "5%")]
+    assert rows_of(model.apply(annotated_tokens(posts(*unseen))), "form", "lemma") == sorted(unseen)
 
 
 def test_an_entity_finder_tags_every_odd_token_in_a_valid_order(spark, awkward_archive):
@@ -150,6 +255,14 @@ def test_authors_without_known_words_get_the_commonest_label(spark):
     assert dict(rows_of(axes, "axis", "probability")) == pytest.approx(priors)
 
 
+def test_a_word_of_a_single_author_counts(spark):
+    schema = "user_id bigint, mbti string, text string"
+    texts = [(1, "INTJ", "ruhe " * 50), (2, "INTJ", "ruhe " * 50), (3, "INTP", "selten " * 100)]
+    model = words.fit_types(words.term_counts(table(texts, schema)))
+    asked = words.term_counts(table([(9, None, "selten")], schema))
+    assert rows_of(words.predict_types(asked, model), "prediction") == [("INTP",)]
+
+
 def test_models_do_not_depend_on_the_partitioning(spark):
     authors, _ = made_up_authors(200, copies=70)
     model = centroids.fit(authors)
@@ -165,13 +278,12 @@ def test_stored_weights_silence_the_features_that_say_nothing(spark, tmp_path):
     noisy = authors.withColumn(FEATURES[4], authors[FEATURES[4]] * 1000)
     assert accuracy(centroids.predict(noisy, centroids.fit(noisy)).collect()) < 0.7
     train_weighted(noisy, str(tmp_path))
-    assert accuracy(predict_weighted(noisy, str(tmp_path)).collect()) > 0.9
+    assert accuracy(predict_tuned(noisy, str(tmp_path)).collect()) > 0.9
 
 
 def test_exact_neighbours_despite_copies_and_split_cells(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
-    monkeypatch.setattr(neighbours, "MAX_ROUTING_DEPTH", 2)
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 70)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 6)
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 70)
     authors, values = made_up_authors(600, copies=200)
     distances = abs(values[:, None] - values).sum(axis=2) + np.diag([np.inf] * len(values))
     found = neighbours.similar_authors(authors, authors, count=3, slack=1)

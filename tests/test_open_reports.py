@@ -2,13 +2,15 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
+import regex
 
 from quillprint.columns import FEATURES
 from quillprint.queries.inputs import Inputs
-from tests.brute_force import UNIT, fit, labels, predict, usable_labels, vectors
+from tests.brute_force import UNIT, fit, labels, predict, units, usable_labels, vectors
 from tests.expected import expected
 
 
@@ -53,6 +55,29 @@ def test_split_train_evaluate(rows, archive, points):
     assert mean_error == pytest.approx(np.mean([row.error for row in tested]))
 
 
+def test_tune_on_validation(rows, archive):
+    assert_quotas(archive, rows)
+    swept = expected(archive, "swept_features").to_pylist()
+
+    def predictions(limit, is_scaled):
+        points = {row["user_id"]: units(row) for row in swept if row["variant"] == limit}
+        usable = [row for row in rows if row.user_id in points]
+        train = {row.user_id: row.mbti for row in usable if row.split == "train"}
+        scales = np.std([points[user] for user in train], axis=0) / UNIT
+        weights = 1 / np.where(scales > 0, scales, np.inf) if is_scaled else 1
+        model = {label: mean * weights for label, mean in fit(points, train).items()}
+        return {r: predict(points[r.user_id] * weights, model) for r in usable if r.split != "train"}
+
+    def hits(setting, part):
+        return [row.mbti == p[0] for row, p in predictions(*setting).items() if row.split == part]
+
+    settings = product((10, 30, 60, 120, 240), (False, True))
+    winner = max(settings, key=lambda setting: sum(hits(setting, "validation")))
+    assert {row[-3:] for row in rows} == {(*winner, np.mean(hits(winner, "test")))}
+    wanted = predictions(*winner)
+    assert all(row[3:5] == pytest.approx(wanted.get(row, (None, None))) for row in rows)
+
+
 def test_cross_validate(rows, archive, points, training):
     assert sorted((row.user_id, row.gold) for row in rows) == sorted(training.items())
     for fold in range(5):
@@ -159,6 +184,19 @@ def test_approx_vocabulary(rows, archive):
         assert estimate == pytest.approx(len(lemmas[user]), rel=0.05)
 
 
+def kind(token):
+    patterns = {
+        "alpha": r"\p{L}+",
+        "question": r"\?",
+        "exclamation": "!",
+        "emoticon": r"(?=.*:)\p{P}{2,}",
+        "punct": r"\p{P}+",
+        "number": r"[-+±~]?([.,]*\p{Nd}[\p{Nd}.,]*)(/(?1))?",
+        "other": r"[\x00-\x7F]+",
+    }
+    return next((name for name, rule in patterns.items() if regex.fullmatch(rule, token)), "special")
+
+
 def test_custom_annotator(rows, archive):
     wanted = []
     for post in expected(archive, "texts").to_pylist():
@@ -167,6 +205,6 @@ def test_custom_annotator(rows, archive):
             lemma = token.encode().lower().decode()
             is_name = bool(idx and tokens[idx - 1][-1] not in ".!?" and re.match("[A-Z]", token))
             pos = "ADJ" if lemma[-4:] == "lich" or lemma[-2:] == "ig" else "X"
-            wanted.append((post["post_id"], idx, token, sentence, lemma, pos, is_name))
+            wanted.append((post["post_id"], idx, token, sentence, kind(token), lemma, pos, is_name))
             sentence += token[-1] in ".!?"
-    assert [row[:4] + row[5:] for row in rows] == sorted(wanted)
+    assert rows == sorted(wanted)
