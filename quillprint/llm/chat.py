@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from quillprint.errors import InputError
 from quillprint.llm.batches import prefer_small_batches
-from quillprint.llm.documents import TEXT
+from quillprint.llm.documents import VALID_TEXT
 from quillprint.llm.turns import END, START, Automaton, chain, cheapest_path
 from quillprint.operators.skew import look_up, with_sorted_position
 from quillprint.session import store
@@ -76,7 +76,7 @@ def format_chats(
         "turn IS NULL AS unnumbered",
         "turn",
         "CAST(role AS string) AS role",
-        f"{TEXT} AS text",
+        f"{VALID_TEXT} AS text",
     )
     sizes = rows.groupBy("conversation").count()
     long = store(sizes.where(F.col("count") > part_turns).drop("count"), "long-chats")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quillprint.operators.skew import broadcast_if_small
 
 TEXT = "coalesce(CAST(text AS string), '')"
+VALID_TEXT = f"make_valid_utf8({TEXT})"
 
 
 def identity(*more: str) -> str:

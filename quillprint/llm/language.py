@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
 from quillprint.llm.batches import Shared, offsets_of, padded_bytes, prefer_small_batches, text_runs
-from quillprint.llm.documents import TEXT, unpack, unused_name
+from quillprint.llm.documents import VALID_TEXT, unpack, unused_name
 from quillprint.operators.skew import broadcast_if_small, first_per_group, top_per_group
 from quillprint.session import local_table, store
 
@@ -43,6 +43,8 @@ FAMILIES = {
 _FEATURE_BITS = 13
 _FEATURES = 2**_FEATURE_BITS
 _LONGEST_GRAM = 4
+_MIXER = np.uint32(0x9E3779B1)
+_BYTES_AT_ONCE = 2**19
 _PENALTY = 10.0
 _TOLERANCE = 0.01
 # Maps a margin of 1, where the support vectors lie, to a score of 0.95.
@@ -106,7 +108,7 @@ def fit_languages(
     """
     spark = labelled.sparkSession
     prefer_small_batches(spark)
-    texts = labelled.selectExpr("CAST(lang AS string) AS lang", f"{TEXT} AS text")
+    texts = labelled.selectExpr("CAST(lang AS string) AS lang", f"{VALID_TEXT} AS text")
     texts = texts.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     texts = texts.withColumn("draw", F.xxhash64("text"))
     distinct = texts.select("lang", "draw").distinct()
@@ -117,7 +119,7 @@ def fit_languages(
     rounds = [groups, *([[language] for language in group] for group in groups)]
     duels = [duel for classes in rounds for duel in combinations(classes, 2)]
     if len(labels) > MAX_LANGUAGES or len(duels) * _FEATURES * 8 > MAX_MODEL_BYTES:
-        raise InputError("There are too many languages; clean the labels or group them in families.")
+        raise InputError("There are too many languages; clean the labels or form more families.")
     sides = [
         {"duel": number, "lang": language, "sign": sign, "quota": examples_per_class // len(side)}
         for number, duel in enumerate(duels)
@@ -159,11 +161,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        pieces = text_runs(texts, 2**19, row_bytes=_FEATURES // 2)
-        return pa.concat_arrays([shared.value.predict(texts[piece]) for piece in pieces])
+        return pa.concat_arrays([shared.value.predict(texts[piece]) for piece in _pieces(texts)])
 
     # Marked so that a filter on the result does not make the optimiser predict twice.
-    prediction = predict.asNondeterministic()(F.expr(TEXT))
+    prediction = predict.asNondeterministic()(F.expr(VALID_TEXT))
     packed = unused_name()
     return unpack(docs.withColumn(packed, prediction), packed, ["lang_pred", "score"])
 
@@ -174,7 +175,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     A model that knows no language has no ground to reject more than the texts without letters.
     """
     if not model.languages:
-        return docs.where(rf"{TEXT} RLIKE r'\p{{L}}'")
+        return docs.where(rf"{VALID_TEXT} RLIKE r'\p{{L}}'")
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return judged.where(accepted).select("row.*")
@@ -188,6 +189,11 @@ def _group(labels: list[str], families: Mapping[str, Sequence[str]]) -> list[lis
     return list(groups.values())
 
 
+def _pieces(texts: pa.Array) -> Iterator[slice]:
+    """Short texts weigh more than their bytes, since each gets a whole row of features."""
+    return text_runs(texts, _BYTES_AT_ONCE, row_bytes=_FEATURES // 2)
+
+
 def _features(texts: pa.Array) -> np.ndarray:
     """Square roots of the shares of hashed n-grams, which makes every row a unit vector."""
     padding = " " * (_LONGEST_GRAM - 1)
@@ -195,17 +201,20 @@ def _features(texts: pa.Array) -> np.ndarray:
     others = bytes(byte for byte in range(128) if not chr(byte).isalpha())
     letters = content.tobytes().translate(bytes.maketrans(others, b" " * len(others)))
     # Reading four bytes at every offset gives all longest grams; masks give the shorter ones.
-    longest = np.ndarray(len(content), "<u4", letters + padding.encode(), strides=(1,)).copy()
+    longest = np.ndarray(len(content), "<u4", letters + padding.encode(), strides=(1,))
     masks = np.array([[256**n - 1] for n in range(2, _LONGEST_GRAM + 1)], np.uint32)
-    buckets = ((longest & masks) * np.uint32(0x9E3779B1)) >> np.uint32(32 - _FEATURE_BITS)
-    cells = buckets + np.repeat(np.arange(len(texts)) * _FEATURES, np.diff(offsets))
-    counts = np.bincount(cells.ravel(), minlength=len(texts) * _FEATURES).reshape(-1, _FEATURES)
-    return np.sqrt(counts / (len(masks) * np.diff(offsets).astype(float))[:, None])
+    counts = 0
+    for start in range(0, len(content), 2 * _BYTES_AT_ONCE):
+        end = start + 2 * _BYTES_AT_ONCE
+        buckets = (longest[start:end].copy() & masks) * _MIXER >> np.uint32(32 - _FEATURE_BITS)
+        rows = np.repeat(np.arange(len(texts)) * _FEATURES, np.diff(offsets.clip(start, end)))
+        counts += np.bincount((rows + buckets).ravel(), minlength=len(texts) * _FEATURES)
+    return np.sqrt(counts.reshape(-1, _FEATURES) / np.diff(offsets)[:, None] / len(masks))
 
 
 def _sparse_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in text_runs(batch["text"], row_bytes=_FEATURES // 2):
+        for piece in _pieces(batch["text"]):
             features = _features(batch["text"][piece])
             offsets = offsets_of(np.count_nonzero(features, axis=1))
             present = np.nonzero(features)

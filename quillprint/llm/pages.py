@@ -19,8 +19,8 @@ def render_pages(pages: DataFrame, html: str = "html") -> DataFrame:
     are not applied. Navigation and footers are visible, so they stay. Nothing is shuffled.
 
     A null or empty page has a null title and an empty text. Cut-off, faulty, very long and very
-    deep markup gives whatever text it holds. Repeated rows and other columns are kept, and no
-    rows give no rows.
+    deep markup gives whatever text it holds, and bytes that are not UTF-8 become U+FFFD. Repeated
+    rows and other columns are kept, and no rows give no rows.
     """
 
     @F.arrow_udf("title string, text string")
@@ -31,6 +31,6 @@ def render_pages(pages: DataFrame, html: str = "html") -> DataFrame:
 
     prefer_small_batches(pages.sparkSession)
     # Marked so that a filter on the result does not make the optimiser render twice.
-    rendered = extract.asNondeterministic()(F.col(html).cast("string"))
+    rendered = extract.asNondeterministic()(F.make_valid_utf8(F.col(html).cast("string")))
     packed = unused_name()
     return unpack(pages.withColumn(packed, rendered), packed, ["title", "text"])

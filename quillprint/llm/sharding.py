@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
 from quillprint.llm.documents import TEXT
-from quillprint.sources.outputs import Output
+from quillprint.sources.outputs import Output, publishing
 
 SLOTS = 4096
 
@@ -94,12 +94,10 @@ class ShardLayout:
         return slot_map.locate(docs.drop("position")).withColumn("position", position)
 
 
-def write_shards(assigned: DataFrame, path: str) -> str:
-    """Write the result of ``assign`` as Parquet, a folder per shard; returns their parent."""
-    with Output(assigned.sparkSession, path).new_run() as run:
-        in_order = assigned.sortWithinPartitions("shard", "position")
-        in_order.write.partitionBy("shard").parquet(run.folder)
-    return run.folder
+def write_shards(assigned: DataFrame, path: str, position: str = "position") -> None:
+    """Publish the result of ``assign`` at ``path`` as Parquet, with a folder per shard."""
+    with publishing(assigned.sparkSession, path) as folder:
+        assigned.sortWithinPartitions("shard", position).write.partitionBy("shard").parquet(folder)
 
 
 def _slotted(docs: DataFrame, slots: int) -> DataFrame:

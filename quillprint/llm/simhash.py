@@ -18,6 +18,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
 _SEED = 42
+_SHINGLES_AT_ONCE = 2**18
+_BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -88,12 +90,15 @@ def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
     shingles = np.maximum(lengths - shingle_words + 1, lengths > 0)
     owners, words = ranges(firsts[:-1], shingles)
     ends = starts[np.minimum(words + shingle_words, firsts[owners + 1])] - 1
-    joined, digest = content.tobytes(), xxhash.xxh64_intdigest
-    hashes = [digest(joined[a:b], _SEED) for a, b in zip(starts[words].tolist(), ends.tolist())]
-    # Counting the values of each byte and then their bits is far quicker than counting 64 bits.
-    bits_of = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-    votes = [
-        np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of
-        for byte in np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8).T
-    ]
-    return np.packbits(2 * np.hstack(votes) > shingles[:, None], axis=1).view("<i8").ravel()
+    starts, joined, digest = starts[words], content.tobytes(), xxhash.xxh64_intdigest
+    votes = np.zeros((len(texts), 8, 8))
+    for at in range(0, len(words), _SHINGLES_AT_ONCE):
+        some = slice(at, at + _SHINGLES_AT_ONCE)
+        bounds = zip(starts[some].tolist(), ends[some].tolist())
+        hashes = np.array([digest(joined[start:end], _SEED) for start, end in bounds], "<u8")
+        # Counting the values of each byte, and then their bits, is far quicker than counting bits.
+        for place, byte in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+            counts = np.bincount(owners[some] * 256 + byte, minlength=256 * len(texts))
+            votes[:, place] += counts.reshape(-1, 256) @ _BITS_OF_BYTES
+    majority = 2 * votes.reshape(-1, 64) > shingles[:, None]
+    return np.packbits(majority, axis=1).view("<i8").ravel()

@@ -65,7 +65,7 @@ def test_very_long_and_very_deep_pages(piece):
 
 
 def test_an_absurd_character_reference_is_replaced():
-    assert text_of(f"&#{'9' * 10_000};") == "�"
+    assert text_of(f"&#{'9' * 10_000};") == "\ufffd"
 
 
 def test_report_holds_all_text_of_each_body(spark, corpus):
@@ -79,6 +79,10 @@ def test_report_holds_all_text_of_each_body(spark, corpus):
         assert title.split() == html.unescape(re.search("(?s)<title>(.*)</title>", head)[1]).split()
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    assert rows_of(render_pages(table([(b"<p>a\xffb",)], "html binary")), "text") == [("a\ufffdb",)]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "<title> a\nb </title>c"), (3, "x"), (3, "x")]
     pages = with_clashing_columns(table(rows, "page_id bigint, html string"))

@@ -58,7 +58,8 @@ def test_changing_the_shard_count_moves_little_and_keeps_every_version(layout, d
 
 
 def test_written_shards_read_back_and_do_not_depend_on_partitioning(spark, layout, docs, tmp_path):
-    folder = write_shards(layout.assign(docs, 4), f"{tmp_path}/shards")
+    folder = f"{tmp_path}/shards"
+    write_shards(layout.assign(docs, 4), folder)
     again = ShardLayout(spark, f"{tmp_path}/other").assign(docs.repartition(3), 4)
     assert rows_of(spark.read.parquet(folder), *again.columns) == rows_of(again)
 
