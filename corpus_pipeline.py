@@ -4,11 +4,16 @@ Each stage takes (spark, docs, sf_dir) and works on all that the one before kept
 return the columns that they were given, extra ones included, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quillprint.llm import decontamination, language, mixing, queries, simhash
+from quillprint.llm import decontamination, language, mixing, queries, sharding, simhash
 from quillprint.operators.skew import spread
-from quillprint.session import store
+from quillprint.session import build_session, store
+from quillprint.sources.filesystem import FileSystem
+from quillprint.sources.outputs import read_tables, write_tables
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +76,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus into shards, keeping each stage's result in a folder of its name."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' results and the shards")
+    parser.add_argument("--resume", action="store_true", help="reuse the stages found there")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    docs = spark.read.parquet(f"{arguments.corpus}/documents.parquet")
+    *filters, (_, last_stage) = STAGES
+    is_reused = arguments.resume
+    for name, stage in filters:
+        path = f"{arguments.output}/{name}"
+        is_reused = is_reused and FileSystem(spark, path).exists(path)
+        if not is_reused:
+            write_tables(path, documents=stage(spark, docs, arguments.corpus))
+        docs = read_tables(spark, path)["documents"]
+    shards = f"{arguments.output}/shards"
+    sharding.write_shards(last_stage(spark, docs, arguments.corpus), shards, position="slot")
+    print(shards)
+
+
+if __name__ == "__main__":
+    main()

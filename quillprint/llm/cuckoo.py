@@ -45,7 +45,7 @@ class CuckooFilter:
         return all(self._place(*entry, choice) for entry in zip(marks.tolist(), buckets.tolist()))
 
     def remove(self, keys: np.ndarray) -> None:
-        """Remove keys. They must be members, or a member with the same fingerprint would be lost."""
+        """Remove keys. They must be members, or one with the same fingerprint would be lost."""
         marks, buckets = self._locate(keys)
         for mark, bucket in zip(marks.tolist(), buckets.tolist()):
             if not self._swap(bucket, mark, mark, 0):

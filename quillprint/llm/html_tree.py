@@ -59,7 +59,7 @@ class Element:
     def __init__(self, tag: str, attributes: dict[str, str]):
         self.tag = tag
         self.attributes = attributes
-        self.style = dict(_STYLE.findall(attributes["style"].lower())) if "style" in attributes else {}
+        self.style = dict(_STYLE.findall(attributes.get("style", "").lower()))
         self.children = []
         self.removed = False
         self.visible = True

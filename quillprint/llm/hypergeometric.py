@@ -41,10 +41,9 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 def _children(seed: int) -> str:
     """The two halves of a node. A node of one shard has an empty first half, which is left out."""
-    drawn = _draw("quota", "pile.remaining", "pile.wanted", f"{seed:d}, shard, width, size(pile.got)")
     step = let(
         "drawn",
-        drawn,
+        _draw("quota", "pile.remaining", "pile.wanted", f"{seed:d}, shard, width, size(pile.got)"),
         """named_struct(
             'remaining', pile.remaining - quota,
             'wanted', pile.wanted - drawn,
@@ -59,7 +58,8 @@ def _children(seed: int) -> str:
         (pile, quota) -> {step}).got"""
     halves = """filter(
         array(
-            named_struct('shard', shard, 'width', int(width DIV 2), 'firsts', firsts, 'quotas', half),
+            named_struct(
+                'shard', shard, 'width', int(width DIV 2), 'firsts', firsts, 'quotas', half),
             named_struct(
                 'shard', shard + int(width DIV 2),
                 'width', width - int(width DIV 2),

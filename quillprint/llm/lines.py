@@ -132,7 +132,8 @@ class LineIndex:
             .groupBy("document")
             .agg(F.sort_array(F.collect_set("line")).alias("dropped"))
         )
-        marked = identified(docs).join(broadcast_if_small(store(drops, "drops")), "document", "left")
+        drops = broadcast_if_small(store(drops, "drops"))
+        marked = identified(docs).join(drops, "document", "left")
         kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"
         return marked.selectExpr("*", r"split(text, '\n') AS lines").selectExpr(
             "document.doc_id",

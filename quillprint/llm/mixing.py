@@ -73,7 +73,7 @@ class Mix:
     draws: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: its size, its source's size and target, the words taken, and its places."""
+        """Per input row: its size, its source's size and target, the words taken and where."""
         taken = self.draws.groupBy("document").agg(
             F.expr("sum(taken) AS taken"),
             F.expr("sort_array(collect_list((shard, position))) AS places"),

@@ -192,7 +192,7 @@ def _join_overlaps(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np
 
 
 class _Lists:
-    """A segment's lists as one sorted array, in which the term's number stands above the position."""
+    """A segment's lists as one sorted array, with the term's number above the position."""
 
     _CANDIDATES_AT_ONCE = 2**19
 

@@ -145,18 +145,19 @@ def _parse(docs: DataFrame) -> DataFrame:
 
 def _contexts(parsed: DataFrame, policy: Policy) -> DataFrame:
     """Each ``form`` of each ``term`` near an entity that enough different texts mention."""
-    entity = f"xxhash64(span.kind, IF(span.kind IN ('card', 'phone'), {_DIGITS}, lower(span.value)))"
+    normalised = f"IF(span.kind IN ('card', 'phone'), {_DIGITS}, lower(span.value))"
     around = f"""slice(
         items, greatest(place - {policy.reach:d}, 0) + 1,
         least(place, {policy.reach:d}) + {policy.reach:d} + 1)"""
     mention = f"""named_struct(
-        'entity', {entity},
+        'entity', xxhash64(span.kind, {normalised}),
         'terms', transform(filter({around}, near -> near.kind = 'term'), near -> lower(near.value)))
     """
     found = let(
         "items",
         f"sort_array(concat(identifiers, {_term_spans()}))",
-        f"array_compact(transform(items, (span, place) -> IF(span.kind = 'term', NULL, {mention})))",
+        f"""array_compact(
+            transform(items, (span, place) -> IF(span.kind = 'term', NULL, {mention})))""",
     )
     mentions = store(
         parsed.withColumn("row", F.monotonically_increasing_id()).selectExpr(
@@ -220,9 +221,8 @@ def _spans(text: str, kind: str, pattern: str) -> str:
         (value, gap) -> length(gap) + length(value))"""
     spans = f"""zip_with(
         matches, {running(steps, "{} + {}")},
-        (value, stop) ->
-            named_struct('start', stop - length(value), 'end', stop, 'kind', '{kind}', 'value', value))
-    """
+        (value, stop) -> named_struct(
+            'start', stop - length(value), 'end', stop, 'kind', '{kind}', 'value', value))"""
     matches = f"regexp_extract_all({text}, r'{pattern}', 0)"
     return let("matches", matches, f"IF(size(matches) > 0, {spans}, array())")
 

@@ -84,7 +84,7 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_in_shards(docs: DataFrame) -> DataFrame:
-    """Add each row's ``shard``, balanced by bytes, its ``slot`` there, and a checksum of its text."""
+    """Add each row's ``shard``, balanced by bytes, its ``slot`` there and its text's checksum."""
     spark = docs.sparkSession
     layout = ShardLayout(spark, scratch_folder(spark, "slot-map"))
     checked = docs.drop("slot").withColumn("text_crc32", F.expr(f"crc32({TEXT})"))
@@ -128,7 +128,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's fingerprint, and the smallest id among its direct and indirect near copies."""
+    """Each document's fingerprint, and the smallest id in its group of near copies."""
     return simhash.near_duplicates(read_table(spark, folder, "documents")).selectExpr(
         "document.doc_id",
         "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",

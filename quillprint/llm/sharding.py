@@ -128,7 +128,7 @@ def _even_out(owners: list[int], sizes: list[int], shards: int, tolerance: float
 
 
 def _next_move(held: list[list], loads: list[int], tolerance: float) -> tuple | None:
-    """A giver, a taker and the index of a slot. Each move narrows a gap, so moves come to an end."""
+    """A giver, a taker and the index of a slot. Each move narrows a gap, so they must end."""
     mean = sum(loads) / len(loads)
     taker, *givers = sorted(range(len(loads)), key=loads.__getitem__)
     for giver in reversed(givers):

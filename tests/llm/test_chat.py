@@ -73,11 +73,10 @@ def test_conversations_cut_into_parts_cost_no_more_than_whole_ones(spark, either
     lengths = [1, 3, 4, 9, 10, 25]
     turns = chats(*(draw.choices(["user", "assistant", "tool", None], k=n) for n in lengths))
     costs, texts = defaultdict(int), defaultdict(str)
-    parts = format_chats(turns, template=BRIEF, part_turns=3)
-    for conv_id, _, n, cost, text in rows_of(parts, "conv_id", "part", "n_turns", "cost", "rendered"):
-        assert n <= 3
-        costs[conv_id] += cost
-        texts[conv_id] += text
+    for part in format_chats(turns, template=BRIEF, part_turns=3).sort("conv_id", "part").collect():
+        assert part.n_turns <= 3
+        costs[part.conv_id] += part.cost
+        texts[part.conv_id] += part.rendered
     assert costs == dict(rows_of(format_chats(turns), "conv_id", "cost"))
     for text, length in zip(texts.values(), lengths, strict=True):
         assert re.fullmatch(r"(\[[a-z]+ (\d+(\+\d+)*)?\])+", text)
@@ -88,7 +87,8 @@ def test_conversations_cut_into_parts_cost_no_more_than_whole_ones(spark, either
 def test_report_renders_every_turn(spark, corpus):
     rendered = dict(rows_of(queries.formatted_chats(spark, corpus), "conv_id", "rendered"))
     for turn in sample(corpus, "conversations"):
-        assert f"<|im_start|>{turn['role']}\n{turn['text']}<|im_end|>\n" in rendered[turn["conv_id"]]
+        message = f"<|im_start|>{turn['role']}\n{turn['text']}<|im_end|>\n"
+        assert message in rendered[turn["conv_id"]]
     assert all(is_legal(re.findall(r"<\|im_start\|>(\w+)", text)) for text in rendered.values())
 
 

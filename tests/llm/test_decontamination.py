@@ -92,7 +92,7 @@ def test_passages_give_word_numbers(spark):
 
 
 def test_odd_rows(spark, either_plan):
-    items = benchmark([(9, "leak"), (9, "leak"), (10, "a leak"), (None, "odd"), (1, None), (2, "!")])
+    items = benchmark([(9, "leak")] * 2 + [(10, "a leak"), (None, "odd"), (1, None), (2, "!")])
     rows = [(None, "a leak"), (None, "fine"), (1, None), (2, ""), (3, "odd"), (3, "odd"), (3, "ok")]
     docs = with_clashing_columns(documents([*rows, (4, f"{prose(0, 300_000, 'xyz')} leak")]))
     assert rows_of(find_contamination(docs, with_clashing_columns(items)), *COUNTS) == [

@@ -1,5 +1,6 @@
 """The five stages together, on a corpus with planted cases."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -11,9 +12,10 @@ from tests.builders import rows_of, table
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
 LEAK = prose(999, 12)
+LETTERS = {"de": "rstuvwxyzäö", "en": "abcdefghijklmnop"}
 CLEAN = [
-    (n, prose(n, 80, "abcdefghijklmnop" if n % 2 else "rstuvwxyzäö"), "en" if n % 2 else "de", source)
-    for n, source in enumerate(["a", "b", None] * 20)
+    (n, prose(n, 80, LETTERS[lang]), lang, source)
+    for n, (lang, source) in enumerate(zip(["de", "en"] * 30, ["a", "b", None] * 20))
 ]
 UNUSUAL = [(None, prose(100, 80), None, "a"), (101, prose(101, 150_000), None, "long")]
 UNREADABLE = [(200, None, "en", "a"), (201, "", None, None), (202, "12 34", "de", "b")]
@@ -45,6 +47,28 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
     assert results[-1].select("shard", "slot").distinct().count() == sharded.total()
 
 
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, folder, monkeypatch):
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id < 10")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return docs
+
+    calls = []
+    documents(CLEAN).write.parquet(f"{folder}/documents.parquet")
+    stages = [("first", first), ("second", second), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(KeyboardInterrupt):
+        corpus_pipeline.main([folder, f"{folder}/out"])
+    corpus_pipeline.main([folder, f"{folder}/out", "--resume"])
+    assert calls == ["first", "second", "second"]
+    assert ids(rows_of(spark.read.parquet(f"{folder}/out/shards"), "doc_id")) == ids(CLEAN[:10])
+
+
 def test_an_empty_corpus(spark, folder):
     documents([]).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
@@ -56,5 +80,4 @@ def test_an_empty_corpus(spark, folder):
 )
 def test_reports_made_of_sql_expressions_run_no_python(spark, data_dir, capsys, report):
     report(spark, str(data_dir / "sf0.001")).explain()
-    plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
