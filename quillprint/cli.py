@@ -156,13 +156,13 @@ _ARGUMENTS = {
 }
 _CORPUS = ("--cutoff", "--annotator", "--spacy")
 _EXTRACTION = ("--limit", *_CORPUS, "--quarantine")
-_DELIVERIES = ("archive", "post_lines", "profile_lines", "tables")
+_UPDATE = ("archive", "post_lines", "profile_lines", "tables", "roster", "gold", "model", "output")
 _COMMANDS = {
     "train": (_train, "archive", "roster", "model", "output", "--gold", "--seed", *_EXTRACTION),
     "predict": (_predict, "archive", "roster", "model", "output", *_EXTRACTION),
     "evaluate": (_evaluate, "archive", "roster", "model", "output", *_EXTRACTION),
     "features": (_features, "archive", "roster", "output", *_EXTRACTION),
-    "update": (_update, *_DELIVERIES, "roster", "gold", "model", "output", "--listed", *_EXTRACTION),
+    "update": (_update, *_UPDATE, "--listed", *_EXTRACTION),
     "tune": (_tune, "archive", "roster", "output", "--seed", *_CORPUS),
     "learn": (_learn, "archive", "output"),
     "split": (_split, "roster", "output", "--seed"),

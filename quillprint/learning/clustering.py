@@ -106,7 +106,8 @@ def _starting_centres(points: DataFrame, clusters: int, seed: int) -> Centroids:
     for turn in range(1, _SEEDING_PASSES + 1):
         apart = as_centres(candidates).nearest(points).where("nearest.distance > 0")
         candidates += draw(apart, "nearest.distance", 2 * clusters, turn)
-    tallies = sorted(as_centres(candidates).nearest(points).groupBy("nearest.label").count().collect())
+    followers = as_centres(candidates).nearest(points)
+    tallies = sorted(followers.groupBy("nearest.label").count().collect())
     vectors = np.array([candidates[label] for label, _ in tallies])
     followings = np.array([count for _, count in tallies])
     return as_centres(vectors[_pick_greedily(vectors, followings, clusters)].tolist())

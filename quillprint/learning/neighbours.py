@@ -35,7 +35,8 @@ _MATCHES = "user_id bigint, neighbour_id bigint, mbti string, distance double"
 # A node sends values up to its cut on its axis to its first child, and the others to the next
 # node. It spans low to high on that axis. A cell is a node without children.
 _NODE = np.dtype(
-    [("parent", int), ("child", int), ("axis", int), ("cut", float), ("low", float), ("high", float)]
+    [(name, int) for name in ("parent", "child", "axis")]
+    + [(name, float) for name in ("cut", "low", "high")]
 )
 
 # Tasks get this module's code with their closure, so executors need not have the package.
@@ -131,7 +132,8 @@ class CellTree:
             beyond = away + np.abs(nodes["cut"] - np.clip(values, nodes["low"], nodes["high"]))
             crosses = (beyond <= reach[rows]) & (reach[rows] > 0)
             rows = np.concatenate([rows, rows[crosses]])
-            places = np.concatenate([nodes["child"] + is_right, (nodes["child"] + ~is_right)[crosses]])
+            near, far = nodes["child"] + is_right, nodes["child"] + ~is_right
+            places = np.concatenate([near, far[crosses]])
             away = np.concatenate([away, beyond[crosses]])
         return tuple(map(np.concatenate, zip(*found)))
 

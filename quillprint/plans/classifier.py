@@ -171,7 +171,10 @@ class Classifier:
         label, the features or else the ``reason`` why there are none, and the stored prediction.
         """
         check_paths([roster, gold, listed], model_path, output_path)
-        authors = {"training": self._labelled(roster, "training"), "gold": self._labelled(gold, "gold")}
+        authors = {
+            "training": self._labelled(roster, "training"),
+            "gold": self._labelled(gold, "gold"),
+        }
         if listed is not None:
             unlabelled = listed_authors(self._roster(listed, "listed"))
             authors["listed"] = unlabelled.selectExpr("*", "CAST(NULL AS string) AS mbti")
@@ -251,7 +254,8 @@ class Classifier:
         self, gold: Cohort, model: DataFrame, output_path: str, trained: int | None = None
     ) -> Evaluation:
         predicted = self._predict(gold, model, output_path)
-        return Evaluation(model, predicted, gold.n_listed, **_log_scores(predicted), trained=trained)
+        totals = _log_scores(predicted)
+        return Evaluation(model, predicted, gold.n_listed, **totals, trained=trained)
 
 
 def _log_scores(predicted: DataFrame) -> dict:

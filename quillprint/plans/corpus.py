@@ -173,4 +173,5 @@ class Corpus:
             return self.timeline.originals(timelines.latest_posts(fetches, ids))
         if self.timeline.limit is not None:
             return timelines.retained_posts(self.posts, ids.distinct(), self.timeline)
-        return look_up(self.timeline.originals(self.posts), ids, ["user_id"], "post_id", "left_semi")
+        originals = self.timeline.originals(self.posts)
+        return look_up(originals, ids, ["user_id"], "post_id", "left_semi")

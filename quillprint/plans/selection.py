@@ -109,15 +109,18 @@ def _validate(
 
     def predicted(is_scaled: bool) -> DataFrame:
         distance = dot(GAPS, f"{weights}[view]") if is_scaled else L1
-        return model.nearest(
+        nearest = model.nearest(
             points,
             ["user_id", "view"],
             f"if(centroid.view = view, {distance}, NULL)",
             centroids.TIE_TOLERANCE * is_scaled,
-        ).selectExpr("view", f"{is_scaled} AS is_scaled", "int(nearest.label = gold) AS hit", "1 AS n")
+        )
+        return nearest.selectExpr(
+            "view", f"{is_scaled} AS is_scaled", "gold", centroids.PREDICTION, centroids.ERROR
+        )
 
-    tallies = predicted(False).union(predicted(True)).groupBy("view", "is_scaled").sum("n", "hit")
-    counts = {(view, is_scaled): totals for view, is_scaled, *totals in tallies.collect()}
+    tallies = scores(predicted(False).union(predicted(True)), "view", "is_scaled")
+    counts = {(row.view, row.is_scaled): (row.scored, row.correct) for row in tallies.collect()}
     return sorted(
         Candidate(limits[view], is_scaled, *counts.get((view, is_scaled), (0, 0)))
         for view in scales

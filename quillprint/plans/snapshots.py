@@ -58,7 +58,8 @@ def backfill_snapshots(corpus: Corpus, path: str, limit: int = POST_LIMIT) -> li
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """All finished months of a backfill; a filter on ``month_start`` skips the other folders."""
-    return spark.read.schema(_SCHEMA).parquet(path).selectExpr("month_start", "* EXCEPT (month_start)")
+    snapshots = spark.read.schema(_SCHEMA).parquet(path)
+    return snapshots.selectExpr("month_start", "* EXCEPT (month_start)")
 
 
 def _folder_name(month: date) -> str:

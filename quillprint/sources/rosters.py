@@ -101,9 +101,10 @@ def _entry_pairs(content: str) -> str:
     # copy where every string has been given a first letter.
     marked = rf"""regexp_replace({content}, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')"""
     texts, looks = (f"from_json({text}, 'map<string, string>')" for text in (content, marked))
-    one_by_one = f"""zip_with(map_entries({texts}), map_values({looks}), (raw, look) -> named_struct(
-        'key', raw.key,
-        'value', if(startswith(look, '{{'), from_json(raw.value, '{entry}'), NULL)))"""
+    one_by_one = f"""zip_with(map_entries({texts}), map_values({looks}), (raw, look) ->
+        named_struct(
+            'key', raw.key,
+            'value', if(startswith(look, '{{'), from_json(raw.value, '{entry}'), NULL)))"""
     pairs = f"coalesce(map_entries({all_objects}), {one_by_one})"
     return f"if({is_whole_object(content)}, {pairs}, NULL)"
 

@@ -45,7 +45,7 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample archives.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample archives.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -33,4 +33,5 @@ def shuffled_rows(frame):
 
 def scanned_rows(frame):
     """The rows read from Parquet files."""
-    return sum(node.metrics().apply("numOutputRows").value() for node in _run(frame, "Scan parquet"))
+    scans = _run(frame, "Scan parquet")
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -121,7 +121,7 @@ def test_learned_pos_tagger(rows):
 
 def annotated_posts(archive, subset):
     posts = pq.read_table(f"{archive}/tagged_posts.parquet").to_pylist()
-    return [post | {"tokens": post["tokens"] or []} for post in posts if post["subset_name"] == subset]
+    return [p | {"tokens": p["tokens"] or []} for p in posts if p["subset_name"] == subset]
 
 
 def test_learned_lemmatizer(rows):
@@ -149,13 +149,14 @@ def test_learned_annotator_features(rows, archive):
 
 def test_train_predict_learned_annotator(rows, archive):
     ruled = {row["user_id"]: row for row in expected(archive, "rounded_features").to_pylist()}
-    parts = {part: [row for row in rows if row.part == part] for part in ("corpus", "gold", "check")}
+    parts = {part: [r for r in rows if r.part == part] for part in ("corpus", "gold", "check")}
     for name in ("corpus", "gold"):
         assert {row.user_id: row.mbti for row in parts[name]} == usable_labels(archive, name)
     points = {r.user_id: units(ruled[r.user_id] | r.asDict()) for r in rows if r.part != "check"}
     model = fit(points, usable_labels(archive, "corpus"))
     for row in rows:
-        assert row[-2:] == (predict(points[row.user_id], model) if row.part == "gold" else (None,) * 2)
+        wanted = predict(points[row.user_id], model) if row.part == "gold" else (None, None)
+        assert row[-2:] == wanted
 
     held_out = pd.DataFrame(annotated_posts(archive, "test"), dtype=object).dropna(subset="user_id")
     by_hand = []
@@ -174,9 +175,8 @@ def test_train_predict_learned_annotator(rows, archive):
 def falsified(archive, tmp_path_factory):
     """The archive with the gold labels swapped and the held-out annotations spoiled on purpose."""
     folder = tmp_path_factory.mktemp("falsified")
-    roster, posts = (
-        pq.read_table(f"{archive}/{name}.parquet").to_pylist() for name in ("roster", "tagged_posts")
-    )
+    roster = pq.read_table(f"{archive}/roster.parquet").to_pylist()
+    posts = pq.read_table(f"{archive}/tagged_posts.parquet").to_pylist()
     for listing in roster:
         if listing["roster_name"] == "gold" and listing["mbti"]:
             listing["mbti"] = listing["mbti"].translate(str.maketrans("EINSFTJP", "IESNTFPJ"))

@@ -66,7 +66,8 @@ def test_tune_on_validation(rows, archive):
         scales = np.std([points[user] for user in train], axis=0) / UNIT
         weights = 1 / np.where(scales > 0, scales, np.inf) if is_scaled else 1
         model = {label: mean * weights for label, mean in fit(points, train).items()}
-        return {r: predict(points[r.user_id] * weights, model) for r in usable if r.split != "train"}
+        held_out = (row for row in usable if row.split != "train")
+        return {row: predict(points[row.user_id] * weights, model) for row in held_out}
 
     def hits(setting, part):
         return [row.mbti == p[0] for row, p in predictions(*setting).items() if row.split == part]
@@ -193,8 +194,9 @@ def kind(token):
         "punct": r"\p{P}+",
         "number": r"[-+±~]?([.,]*\p{Nd}[\p{Nd}.,]*)(/(?1))?",
         "other": r"[\x00-\x7F]+",
+        "special": ".+",
     }
-    return next((name for name, rule in patterns.items() if regex.fullmatch(rule, token)), "special")
+    return next(name for name, rule in patterns.items() if regex.fullmatch(rule, token))
 
 
 def test_custom_annotator(rows, archive):

@@ -75,12 +75,12 @@ def test_overlapping_matches_merge_and_touching_ones_do_not(spark, request, is_l
 
 
 def test_a_large_gazetteer_is_joined_without_shuffling_the_posts(spark):
-    names = spark.range(100_000).selectExpr("array(concat('a', id % 1000), concat('b', id)) AS phrase")
+    names = spark.range(100_000).selectExpr("array('a' || id % 1000, 'b' || id) AS phrase")
     gazetteer = Gazetteer(names.union(table([(["x"] * 60,)], "phrase array<string>")))
     posts = texts("a7 b99007 a7 b8", "x " * 61, None).repartition("post_id")
     spans = annotators.span_table(posts, gazetteer)
     assert rows_of(spans) == [(0, 0, 1), (1, 0, 60)]
-    assert {keys: n for keys, n in shuffled_rows(spans).items() if "post_id" in keys} == {"post_id": 3}
+    assert [n for keys, n in shuffled_rows(spans).items() if "post_id" in keys] == [3]
 
 
 def test_many_terms_are_searched_in_blocks_with_the_same_rows(spark, monkeypatch):
