@@ -1,38 +1,44 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated contraction.
 
-In each step every node takes the name of the neighbour, or its own, that hashes lowest. Nodes of
-one name merge, which removes a constant share of them whatever the shape of the graph. Steps are
-written to the shared folder, and hubs are handled by partial aggregation and salted joins.
+In each step every node takes the name of its lowest neighbour, or keeps its own, and nodes of one
+name merge. Ranking nodes by their names collapses the usual stars and cliques at once. Every third
+step ranks them by a hash, which removes a constant share of them from any graph, long paths too.
+Steps are written to the shared folder. Hubs are handled by partial aggregation and salted joins.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.operators.skew import look_up
+from quillprint.operators.skew import salted_join
 from quillprint.session import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For every ``node`` that a link (``a``, ``b``) joins to another, a member of its
-    ``component`` that names it."""
+    """Each ``node`` that a link (``a``, ``b``) joins to another, with its ``component``.
+
+    A component is named after one of its nodes.
+    """
     renamings = []
     links = store(links.where("a != b"), "links")
     while not links.isEmpty():
-        neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(renamings)), "neighbour"))
-        names = store(neighbours.groupBy("node").agg(lowest.alias("component")), "names")
-        renamings.append(names)
-        named = _with_name(_with_name(links, "a", "b", names), "b", "a", names)
-        merged = named.selectExpr("least(a_name, b_name) AS a", "greatest(a_name, b_name) AS b")
+        step = len(renamings)
+        rank = f"xxhash64({step}, name)" if step % 3 == 2 else "name"
+        ends = links.selectExpr("a", "b", "explode(array(a, b)) AS node")
+        offers = ends.selectExpr("node", "explode(array(a, b)) AS name")
+        names = offers.groupBy("node").agg(F.expr(f"min_by(name, {rank}) AS component"))
+        renamings.append(store(names, "names"))
+        merged = (
+            salted_join(ends, renamings[-1], ["node"], "a, b")
+            .groupBy("a", "b")
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            .selectExpr("low AS a", "high AS b")
+        )
         links = store(merged.where("a != b").distinct(), "links")
     components = renamings.pop() if renamings else links.toDF("node", "component")
     for names in reversed(renamings):
-        final = _with_name(names, "component", "node", components).selectExpr(
-            "node", "coalesce(component_name, component) AS component"
+        later = components.toDF("component", "final")
+        final = salted_join(names, later, ["component"], "node", "left").selectExpr(
+            "node", "coalesce(final, component) AS component"
         )
         components = store(final, "components")
     return components
-
-
-def _with_name(rows: DataFrame, column: str, other: str, names: DataFrame) -> DataFrame:
-    return look_up(rows, names.toDF(column, f"{column}_name"), [column], other, "left")

@@ -34,6 +34,7 @@ _LOW_BITS = 0x5555555555555555
 # Two random segments have the same count in 6 cases of 16.
 _CHANCE_OF_EQUAL_COUNTS = 0.375
 _COMPARISONS_PER_SHUFFLED_ROW = 50
+_POINTS_PER_TASK = 2_000_000
 _CELL = ["grid", "cell"]
 
 
@@ -46,7 +47,10 @@ def near_components(fingerprints: DataFrame, radius: int) -> DataFrame:
     """
     if not 0 <= radius <= _SEGMENTS - 2:
         raise InputError(f"The distance must lie between 0 and {_SEGMENTS - 2} bits.")
-    points = _in_grids(fingerprints, _grids(fingerprints.count(), radius))
+    count, cores = fingerprints.count(), fingerprints.sparkSession.sparkContext.defaultParallelism
+    masks = _grids(count, radius)
+    tasks = max(cores, count * len(masks) // _POINTS_PER_TASK)
+    points = _in_grids(fingerprints.repartition(tasks), masks)
     sizes = points.groupBy(_CELL).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
     crowded = store(sizes.where("blocks > 1"), "crowded")
     points = look_up(points, crowded, _CELL, "node", "left")
@@ -129,7 +133,7 @@ def _spanning_links(tiles: pa.ListArray, radius: int) -> pa.RecordBatch:
     # With counts written in unary, their Manhattan distance is the number of differing bits.
     low, high = bits & _LOW_BITS, bits >> 1 & _LOW_BITS
     counts = low | high | (low & high) << 1
-    nodes, node_of = np.unique(bits, return_inverse=True)
+    nodes, node_of = np.unique(bits.view(np.int64), return_inverse=True)
     roots = np.arange(len(nodes))
     active = np.arange(len(bits))
     for step in range(1, lengths.max()):
@@ -137,8 +141,8 @@ def _spanning_links(tiles: pa.ListArray, radius: int) -> pa.RecordBatch:
         near = active[np.bitwise_count(counts[active] ^ counts[active + step]) <= radius]
         linked = near[np.bitwise_count(bits[near] ^ bits[near + step]) <= radius]
         roots = _unite(roots, node_of[linked], node_of[linked + step])
-    joined, signed = np.flatnonzero(roots != np.arange(len(nodes))), nodes.view(np.int64)
-    return pa.record_batch({"a": signed[joined], "b": signed[roots[joined]]})
+    joined = roots != np.arange(len(nodes))
+    return pa.record_batch({"a": nodes[joined], "b": nodes[roots[joined]]})
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quillprint.llm.batches import WHITE_SPACE, prefer_small_batches, ranges, split_words, text_runs
 from quillprint.llm.documents import attach, identified, identity
 from quillprint.llm.popcount_grid import near_components
-from quillprint.operators.skew import first_per_group, look_up
+from quillprint.operators.skew import first_per_group, salted_join
 from quillprint.session import store
 
 SHINGLE_WORDS = 4
@@ -57,14 +57,14 @@ def near_duplicates(
     nodes = rows.groupBy(F.col("fingerprint").alias("node")).agg(first.alias("first"))
     nodes = store(nodes, "nodes")
     components = near_components(nodes.select("node"), max_distance)
-    members = nodes.join(components, "node", "left").selectExpr(
-        "node AS fingerprint", "coalesce(component, node) AS component", "first"
+    linked = store(nodes.join(components, "node"), "linked")
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    led = salted_join(linked.drop("first"), leaders, ["component"], "node")
+    groups = nodes.join(led, "node", "left").selectExpr(
+        "node AS fingerprint", "coalesce(leader, first).document AS leader"
     )
-    members = store(members, "members")
-    leaders = members.groupBy("component").agg(F.min("first")["document"].alias("leader"))
-    led = look_up(members, store(leaders, "leaders"), ["component"], "fingerprint")
-    led = store(led.select("fingerprint", "leader"), "groups")
-    return look_up(rows, led, ["fingerprint"], "document").select("document", "fingerprint", "leader")
+    placed = salted_join(rows, store(groups, "groups"), ["fingerprint"], "document")
+    return placed.select("document", "fingerprint", "leader")
 
 
 def drop_near_duplicates(
