@@ -14,6 +14,7 @@ SALTS = 1024
 # Generous allowances: per cell of a broadcast hash table, and for files that expand in memory.
 _CELL_BYTES = 32
 _DECOMPRESSION_MARGIN = 32
+_SPLIT_BYTES = 32 * 2**20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -22,8 +23,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     The table is measured by a job, unless its size on record is so far below the limit that Spark
     would broadcast it unasked.
     """
-    on_record = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if on_record * _DECOMPRESSION_MARGIN <= BROADCAST_BYTES:
+    if _size_on_record(table) * _DECOMPRESSION_MARGIN <= BROADCAST_BYTES:
         return True
     sizes = [str(_CELL_BYTES * len(table.columns))]
     for name, data_type in table.dtypes:
@@ -102,9 +102,10 @@ def hash_sample(rows: DataFrame, identity: str, size: int, total: int, seed: int
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal the rows of a few input files over all cores; a table of many files is left alone."""
+    """Deal the rows of a few small files over all cores; any other table is left alone."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if 0 < len(table.inputFiles()) < cores else table
+    is_small = _size_on_record(table) < cores * _SPLIT_BYTES
+    return table.repartition(cores) if is_small and 0 < len(table.inputFiles()) < cores else table
 
 
 def salt(*identity: str) -> str:
@@ -175,3 +176,7 @@ def with_sorted_position(rows: DataFrame, key: str, order: Sequence[str]) -> Dat
     return ranged.join(offsets, [key, "_range"]).selectExpr(
         *rows.columns, f"_offset + row_number() OVER ({in_range}) - 1 AS position"
     )
+
+
+def _size_on_record(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
