@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from quillprint.llm.batches import WHITE_SPACE, Shared, prefer_small_batches
 from quillprint.llm.cuckoo import CuckooFilter
 from quillprint.llm.documents import identified
-from quillprint.operators.skew import broadcast_if_small, fits_broadcast, look_up, not_matching
+from quillprint.operators.skew import (
+    broadcast_if_small,
+    fits_broadcast,
+    look_up,
+    not_matching,
+    possibly_matching,
+)
 from quillprint.session import local_table, store
 from quillprint.sources.outputs import Output
 
@@ -51,7 +57,8 @@ class LineRule:
 class LineIndex:
     """The lines of a changing set of documents. Updates return a new index and leave this one.
 
-    An update writes only what changed and lays it over the earlier tables; ``save`` merges them.
+    An update scans the earlier tables but shuffles and writes only what it changes, and lays that
+    over them; ``save`` merges the layers and makes the index outlast the application.
 
     Attributes:
         references: one row per line and document that holds it.
@@ -92,9 +99,11 @@ class LineIndex:
         """
         offered = _lines(docs.where("doc_id IS NOT NULL"), self.rule.min_length)
         distinct = offered.select(*_KEY, "document.doc_id").distinct()
-        added = store(distinct.join(self.references, distinct.columns, "left_anti"), "references")
+        known = possibly_matching(self.references, docs.selectExpr("bigint(doc_id)"), "doc_id")
+        added = store(distinct.join(known, distinct.columns, "left_anti"), "references")
         gains = added.groupBy(_KEY).agg(F.count("*").alias("gain"), F.max("doc_id").alias("newest"))
-        revised = gains.join(self.counts, _KEY, "left").selectExpr(
+        touched = possibly_matching(self.counts, added, "low")
+        revised = gains.join(touched, _KEY, "left").selectExpr(
             *_KEY,
             "coalesce(n_docs, 0) AS n_before",
             "coalesce(n_docs, 0) + gain AS n_docs",
@@ -151,7 +160,7 @@ class LineIndex:
     def _revise(self, references: DataFrame, revised: DataFrame) -> "LineIndex":
         """Lay revised counts over the old ones, and follow them in the filters."""
         revised = store(revised, "counts")
-        counts = self.counts.join(revised, _KEY, "left_anti").unionByName(revised.drop("n_before"))
+        counts = not_matching(self.counts, revised, *_KEY).unionByName(revised.drop("n_before"))
         crossings = revised.withColumn("enters", F.col("n_docs") >= self.rule.min_docs).where(
             F.col("enters") != (F.col("n_before") >= self.rule.min_docs)
         )
