@@ -15,19 +15,22 @@ from quillprint.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, Element
 MAX_INDENT = 64
 MAX_COLUMN_WIDTH = 120
 MAX_TABLE_WIDTH = 2000
+MAX_ALIGNED_NESTING = 16
 
 _MAX_SPAN = 100
 _GUTTER = 2
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
+_BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item")
 _PREFORMATTED = ("listing", "pre", "textarea", "xmp")
-_CONTROLS = ("button", "input", "option", "select", "textarea")
+_SPACED = CELLS | {"button", "input", "option", "select", "textarea"}
 _TEXT_INPUTS = ("button", "email", "number", "reset", "search", "submit", "tel", "text", "url")
 
 
 class _Canvas:
     """Lines of text. Spaces and blank lines are owed until more text follows, so they collapse."""
 
-    def __init__(self):
+    def __init__(self, nesting: int = 0):
+        self.nesting = nesting
         self.indent = ""
         self.marker = ""
         self.counters = []
@@ -103,7 +106,7 @@ def _draw(element: Element, canvas: _Canvas, preformatted: bool) -> Iterator:
     margin = _margin(element, nested=bool(canvas.counters))
     _separate(element, canvas, margin)
     _open(element, canvas)
-    if tag == "table":
+    if tag == "table" and canvas.nesting < MAX_ALIGNED_NESTING:
         yield _draw_table(element, canvas)
     else:
         for number, child in enumerate(element.children):
@@ -126,7 +129,7 @@ def _margin(element: Element, nested: bool) -> int | None:
     display = element.style.get("display", "")
     if display.startswith("inline") and element.tag != "table":
         return None
-    if element.tag in BLOCKS or display in ("block", "flex", "grid", "list-item"):
+    if element.tag in BLOCKS or element.tag == "tr" or display in _BLOCK_DISPLAYS:
         return int(element.tag in PARAGRAPHS and not (nested and element.tag in LISTS))
     return None
 
@@ -134,7 +137,7 @@ def _margin(element: Element, nested: bool) -> int | None:
 def _separate(element: Element, canvas: _Canvas, margin: int | None) -> None:
     if margin is not None:
         canvas.end_block(margin)
-    elif element.tag in _CONTROLS:
+    elif element.tag in _SPACED:
         canvas.write(" ", False)
 
 
@@ -167,7 +170,7 @@ def _draw_table(table: Element, canvas: _Canvas) -> Iterator:
         for row in [part] if part.tag == "tr" else part.children:
             cells, column = [], 0
             for cell in (child for child in row.children if child.tag in CELLS):
-                yield _draw(cell, inner := _Canvas(), False)
+                yield _draw(cell, inner := _Canvas(canvas.nesting + 1), False)
                 while free_from[column] > len(rows):
                     column += 1
                 span, height = (_span(cell, name) for name in ("colspan", "rowspan"))

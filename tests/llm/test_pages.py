@@ -59,7 +59,9 @@ def test_tag_soup_keeps_every_visible_word():
         assert sorted(map(int, re.findall(r"w(\d+)", text_of(soup)))) == list(range(30)), soup
 
 
-@pytest.mark.parametrize("piece", ["<b>x ", "<div>x", "<ul><li>x", "<td>x", "</i>x<p>", "x<!>&#9"])
+@pytest.mark.parametrize(
+    "piece", ["<b>x ", "<div>x", "<ul><li>x", "<td>x", "<table><td>éx<br>", "</i>x<p>", "x<!>&#9"]
+)
 def test_very_long_and_very_deep_pages(piece):
     assert text_of(piece * 30_000).count("x") == 30_000
 
