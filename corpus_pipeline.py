@@ -56,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, null texts and repeats too, a ``shard`` and a ``slot`` in it.
 
-    These two, ``size``, ``text_crc32`` and ``virtual_slot`` replace columns of the same name.
+    The added columns, ``queries.SHARD_COLUMNS``, replace any of the same name.
     """
     return queries.place_in_shards(docs)
 

@@ -18,6 +18,7 @@ from quillprint.session import scratch_folder
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)"
 QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SHARDS = 16
+SHARD_COLUMNS = ("size", "text_crc32", "law", "shard", "slot", "grown_shard", "virtual_slot")
 SOURCE_WEIGHTS = (5, 2, 1)
 RECIPE = mixing.Recipe(volume=1.5, max_epochs=2)
 
@@ -84,25 +85,23 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_in_shards(docs: DataFrame) -> DataFrame:
-    """Add each row's ``shard``, balanced by bytes, its ``slot`` there and its text's checksum."""
+    """Add the ``SHARD_COLUMNS``: each row's ``shard``, its ``slot`` there and its text's checksum.
+
+    ``law`` names what the shards have equal amounts of. ``grown_shard`` is null, because a row's
+    place among more shards is settled only by the next rebalancing.
+    """
     spark = docs.sparkSession
     layout = ShardLayout(spark, scratch_folder(spark, "slot-map"))
-    checked = docs.drop("slot").withColumn("text_crc32", F.expr(f"crc32({TEXT})"))
-    return layout.assign(checked, SHARDS).withColumnRenamed("position", "slot")
+    described = docs.drop(*SHARD_COLUMNS).selectExpr(
+        "*", f"crc32({TEXT}) AS text_crc32", "'bytes' AS law", "CAST(NULL AS int) AS grown_shard"
+    )
+    return layout.assign(described, SHARDS, position="slot")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in one of 16 shards of near-equal bytes."""
-    return place_in_shards(spark.read.parquet(f"{folder}/documents.parquet")).selectExpr(
-        "doc_id",
-        "size",
-        "text_crc32",
-        "'bytes' AS law",
-        "shard",
-        "slot",
-        "CAST(NULL AS int) AS grown_shard",
-        "virtual_slot",
-    )
+    placed = place_in_shards(spark.read.parquet(f"{folder}/documents.parquet"))
+    return placed.select("doc_id", *SHARD_COLUMNS)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,7 +74,7 @@ class ShardLayout:
         with self._versions.new_run(shards=shards, owners=owners, rows=rows, sizes=sizes) as run:
             return SlotMap(run.number, **run.notes)
 
-    def assign(self, docs: DataFrame, shards: int) -> DataFrame:
+    def assign(self, docs: DataFrame, shards: int, position: str = "position") -> DataFrame:
         """Rebalance for ``docs``, and add ``size``, ``virtual_slot``, ``shard`` and ``position``.
 
         The size is the text's UTF-8 bytes plus 1, so 1 for a null or empty text. Positions count
@@ -90,8 +90,8 @@ class ShardLayout:
         in_slot = Window.partitionBy("virtual_slot").orderBy(
             F.expr(_HASH), F.xxhash64(F.expr(TEXT))
         )
-        position = _per_slot(first_positions, "long") + F.row_number().over(in_slot) - 1
-        return slot_map.locate(docs.drop("position")).withColumn("position", position)
+        number = _per_slot(first_positions, "long") + F.row_number().over(in_slot) - 1
+        return slot_map.locate(docs.drop(position)).withColumn(position, number)
 
 
 def write_shards(assigned: DataFrame, path: str, position: str = "position") -> None:
