@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quillprint.errors import InputError
 from quillprint.llm.batches import Shared, offsets_of, padded_bytes, prefer_small_batches, text_runs
 from quillprint.llm.documents import VALID_TEXT, unpack, unused_name
-from quillprint.operators.skew import broadcast_if_small, first_per_group, top_per_group
+from quillprint.operators.skew import broadcast_if_small, first_per_group
 from quillprint.session import local_table, store
 
 UNDETERMINED = "und"
@@ -111,8 +111,12 @@ def fit_languages(
     texts = labelled.selectExpr("CAST(lang AS string) AS lang", f"{VALID_TEXT} AS text")
     texts = texts.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    distinct = texts.select("lang", "draw").distinct()
-    chosen = store(top_per_group(distinct, ["lang"], "draw", examples_per_class, "rank"), "chosen")
+    # One text per bucket of hashes bounds the sample before a language's rows meet in one task.
+    buckets = texts.groupBy("lang", F.pmod("draw", F.lit(examples_per_class)))
+    chosen = buckets.agg(F.min("draw").alias("draw")).selectExpr(
+        "lang", "draw", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS rank"
+    )
+    chosen = store(chosen, "chosen")
     labels = [row.lang for row in chosen.select("lang").distinct().take(MAX_LANGUAGES + 1)]
 
     groups = _group(labels, families)
