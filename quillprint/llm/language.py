@@ -173,9 +173,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return unpack(docs.withColumn(packed, prediction), packed, ["lang_pred", "score"])
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.55) -> DataFrame:
     """The rows whose language is determined with at least ``min_score``, with their own columns.
 
+    The default rejects only near ties, such as texts written half in each of two languages.
     A model that knows no language has no ground to reject more than the texts without letters.
     """
     if not model.languages:
