@@ -4,7 +4,7 @@ Each source's documents are laid out in a seeded random order, repeated as often
 and cut into blocks of equal length in words. A hypergeometric splitting tree divides these exact
 block quotas among the output shards. Every shard draws its own part of a permutation of each
 source's blocks and shuffles what it drew. A shard so looks like a piece of a global shuffle, though
-none takes place. All work is done by SQL expressions on ids and sizes; texts move once, at the end.
+none takes place. A mix is planned by SQL expressions on ids and sizes; texts move only to apply it.
 """
 
 from collections.abc import Mapping
@@ -21,7 +21,7 @@ from quillprint.operators.skew import look_up, salt
 from quillprint.session import store
 
 MIN_SHARDS = 16
-BLOCKS_PER_SHARD = 2048
+BLOCKS_PER_SHARD = 512
 
 _DOCUMENT = identity("CAST(source AS string)")
 # A prime above any quota, so multiplying by it permutes the numbers modulo the quota.
@@ -100,7 +100,8 @@ class Mix:
         name = place or unused_name()
         places = self.draws.select("document", F.struct("shard", "position", "taken").alias(name))
         drawn = attach(docs, places, "inner", _DOCUMENT)
-        dealt = drawn.repartition(F.col(name)["shard"]).sortWithinPartitions(name)
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = drawn.repartitionById(tasks, F.col(name)["shard"]).sortWithinPartitions(name)
         return dealt if place else dealt.drop(name)
 
 
