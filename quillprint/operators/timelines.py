@@ -73,17 +73,26 @@ def retained_posts(posts: DataFrame, accounts: DataFrame, timeline: Timeline) ->
     return timeline.originals(posts).join(accounts, "user_id")
 
 
+def fetches_of(fetches: DataFrame, author_ids: DataFrame) -> DataFrame:
+    """All fetches of the posts that any fetch attributes to the authors, and a few more.
+
+    A later fetch can name another author, so the authors' own fetches are not enough. This costs
+    a scan of the two ids and no shuffle of posts. ``author_ids`` must pass ``fits_broadcast``.
+    """
+    attributed = fetches.join(F.broadcast(author_ids), "user_id", "left_semi")
+    return possibly_matching(fetches, attributed, "post_id")
+
+
 def latest_posts(fetches: DataFrame, author_ids: DataFrame | None = None) -> DataFrame:
     """The latest fetch of each post, for timelines: reposts come without their text.
 
     ``author_ids``, which must pass ``fits_broadcast``, narrows the result to those authors. A
-    later fetch can name another author, so a first scan of the two ids finds the posts that were
-    ever theirs. All fetches of those posts compete, other people's without their text.
+    later fetch can name another author, so other people's fetches still compete, but they too
+    enter the shuffle without text.
     """
     is_wanted = F.lit(True)
     if author_ids is not None:
         is_wanted = F.col("user_id").isin(F.broadcast(author_ids))
-        fetches = possibly_matching(fetches, fetches.where(is_wanted), "post_id")
     lightened = fetches.withColumn("is_wanted", is_wanted).withColumn(
         "text", F.expr("if(is_wanted AND NOT is_repost, text, NULL)")
     )

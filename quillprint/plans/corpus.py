@@ -127,12 +127,12 @@ class Corpus:
         if authors is None and self.timeline.limit is not None:
             accounts = timelines.public_accounts(self.profiles)
             return timelines.retained_posts(self.posts, accounts, self.timeline)
-        return self._posts_of(self.public_profiles(authors))
+        return self._posts_of(self.public_profiles(authors), is_everyone=authors is None)
 
     def features(self, authors: DataFrame | None = None) -> DataFrame:
         """``user_id``, ``n_posts``, ``description`` and the 22 features of the usable authors."""
         profiles = self.public_profiles(authors)
-        return author_features(self._post_features(profiles), profiles)
+        return author_features(self._post_features(profiles, is_everyone=authors is None), profiles)
 
     def extract(self, **rosters: DataFrame) -> list[Cohort]:
         """Extract several tables of distinct authors in one pass over the archive.
@@ -160,16 +160,18 @@ class Corpus:
 
         return [cohort(name) for name in rosters]
 
-    def _post_features(self, accounts: DataFrame) -> DataFrame:
-        posts = self._posts_of(accounts)
+    def _post_features(self, accounts: DataFrame, is_everyone: bool = False) -> DataFrame:
+        posts = self._posts_of(accounts, is_everyone)
         if self.timeline.limit is None:
             return history_features(posts, self.annotator, self.post_fetches.select("user_id"))
         return post_features(posts, self.annotator)
 
-    def _posts_of(self, accounts: DataFrame) -> DataFrame:
+    def _posts_of(self, accounts: DataFrame, is_everyone: bool) -> DataFrame:
         ids = accounts.select("user_id")
         if fits_broadcast(ids):
             fetches = self.post_fetches.where(self.timeline.within_cutoff)
+            if not is_everyone:
+                fetches = timelines.fetches_of(fetches, ids)
             return self.timeline.originals(timelines.latest_posts(fetches, ids))
         if self.timeline.limit is not None:
             return timelines.retained_posts(self.posts, ids.distinct(), self.timeline)
