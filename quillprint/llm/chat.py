@@ -29,7 +29,7 @@ _MATRIX = "array<array<double>>"
 _REPAIRED = """struct<
     messages: array<struct<role: string, text: string>>, continues: boolean, rendered: string,
     n_turns: long, n_merged: long, n_relabelled: long, n_inserted: long, cost: long>"""
-_TURNS = "sort_array(collect_list((unnumbered, turn, role, text))) AS turns"
+_TURNS = "sort_array(collect_set((unnumbered, turn, role, text))) AS turns"
 
 
 @dataclass(frozen=True)
@@ -82,12 +82,12 @@ def format_chats(
     long = store(sizes.where(F.col("count") > part_turns).drop("count"), "long-chats")
 
     def turns_of(how: str) -> DataFrame:
-        return look_up(rows, long, ["conversation"], "turn, text", how).distinct()
+        return look_up(rows, long, ["conversation"], "turn, text", how)
 
     whole = turns_of("left_anti").groupBy("conversation").agg(F.expr(_TURNS))
     parts = _from_start_to_end(whole.selectExpr("*", "0L AS part", "true AS ends"), automaton)
     if not long.isEmpty():
-        parts = parts.unionByName(_cut(turns_of("left_semi"), automaton, part_turns))
+        parts = parts.unionByName(_cut(turns_of("left_semi").distinct(), automaton, part_turns))
 
     def repair(turns: list[dict], ends: bool, first: int, last: int) -> dict:
         return _repair(turns, _roles(turns, ends, automaton), (first, last), automaton, template)

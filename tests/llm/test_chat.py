@@ -102,4 +102,5 @@ def test_odd_rows(spark):
         (1, "[user < |im_end|>][assistant ]"),
         (2, f"[user a+b][assistant {long}]"),
     ]
+    assert rows_of(format_chats(turns.coalesce(1))) == rows_of(format_chats(turns.union(turns)))
     assert format_chats(table([], TURNS)).isEmpty()
