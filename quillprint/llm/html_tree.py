@@ -6,9 +6,11 @@ Stray content in a table moves in front of it. Building takes linear time and no
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from html import unescape
 
+from quillprint.llm.html_styles import Styles
+
 # The kinds of element, as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -44,7 +46,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_STYLE = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)")
+_STYLE_TAG = re.compile("<style", re.IGNORECASE)
 
 
 class Element:
@@ -56,10 +58,10 @@ class Element:
 
     __slots__ = ("tag", "attributes", "style", "children", "removed", "visible", "block_depth")
 
-    def __init__(self, tag: str, attributes: dict[str, str]):
+    def __init__(self, tag: str, attributes: dict[str, str], style: dict[str, str]):
         self.tag = tag
         self.attributes = attributes
-        self.style = dict(_STYLE.findall(attributes.get("style", "").lower()))
+        self.style = style
         self.children = []
         self.removed = False
         self.visible = True
@@ -68,8 +70,8 @@ class Element:
 
 def parse(html: str) -> tuple[str | None, Element]:
     """The title of a page, if it has one, and the root of its visible content."""
-    builder, title, position = _Builder(), None, 0
     html = html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
+    builder, title, position = _Builder(Styles(_style_sheets(html))), None, 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             builder.add_text(_decode(html[position : markup.start()]))
@@ -85,7 +87,7 @@ def parse(html: str) -> tuple[str | None, Element]:
         if rest.endswith("/") and builder.in_foreign_content():
             builder.end(tag)
         elif tag in _RAW_TEXT:
-            end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, position).start()
+            end = _end_tag(html, tag, position)
             content = html[position:end] if tag == "xmp" else _decode(html[position:end])
             if tag == "title" and title is None and not builder.in_foreign_content():
                 title = " ".join(content.split())
@@ -95,6 +97,24 @@ def parse(html: str) -> tuple[str | None, Element]:
     return title, builder.root
 
 
+def _style_sheets(html: str) -> Iterator[str]:
+    """The embedded style sheets. They are read first, since they also govern what precedes them."""
+    position, last = 0, max((tag.start() for tag in _STYLE_TAG.finditer(html)), default=-1)
+    while position <= last and (markup := _MARKUP.search(html, position)):
+        closing, tag, rest = markup.groups("")
+        position, tag = markup.end(), tag.lower()
+        if (tag in _RAW_TEXT or tag == "template") and not closing and not rest.endswith("/"):
+            position = _end_tag(html, tag, position)
+            if tag == "style":
+                sheet, media = html[markup.end() : position], _attributes(rest).get("media", "")
+                yield sheet if media in ("", "all", "screen") else f"@media {media} {{{sheet}}}"
+
+
+def _end_tag(html: str, tag: str, position: int) -> int:
+    """Where the element is next closed, or else the end of the page."""
+    return re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, position).start()
+
+
 def _decode(text: str) -> str:
     """Resolve character references; numbers too long to convert are no characters anyway."""
     if "&#" in text:
@@ -110,8 +130,9 @@ def _attributes(source: str) -> dict[str, str]:
 class _Builder:
     """The stack of open elements, and for each tag the depths at which it is open."""
 
-    def __init__(self):
-        self.root = Element("", {})
+    def __init__(self, styles: Styles):
+        self.root = Element("", {}, {})
+        self._styles = styles
         self._open = [self.root]
         self._depths = defaultdict(list)
 
@@ -136,7 +157,7 @@ class _Builder:
             self._close({"p"}, _SCOPES)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             self._pop_to(len(self._open) - 1)
-        self._push(Element(tag, attributes))
+        self._push(Element(tag, attributes, self._styles.of(tag, attributes)))
         if tag in _VOID:
             self._pop_to(len(self._open) - 1)
 
@@ -145,7 +166,7 @@ class _Builder:
             self.start("br", {})
         elif tag == "p":
             if not self._close({"p"}, _SCOPES):
-                self._push(Element("p", {}))
+                self._push(Element("p", {}, {}))
                 self._pop_to(len(self._open) - 1)
         elif tag in _TABLE_PARTS or tag == "table":
             self._close({tag}, ("table", "template"))
@@ -163,7 +184,7 @@ class _Builder:
         holders = {"table"} | (_ROW_GROUPS if tag in CELLS or tag == "tr" else set())
         self._pop_to(self._innermost(holders | {"tr"} if tag in CELLS else holders) + 1)
         if tag in CELLS and self._open[-1].tag != "tr":
-            self._push(Element("tr", {}))
+            self._push(Element("tr", {}, {}))
 
     def _push(self, element: Element) -> None:
         parent, tag, depth = self._open[-1], element.tag, len(self._open)

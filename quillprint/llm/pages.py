@@ -15,8 +15,9 @@ def render_pages(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Blocks stand on lines of their own, paragraphs are set apart by a blank line, list items are
     indented and bulleted or numbered, and table cells are aligned in columns. Scripts, comments,
-    and elements hidden by their tag, an attribute or an inline style are left out; style sheets
-    are not applied. Navigation and footers are visible, so they stay. Nothing is shuffled.
+    and elements hidden by their tag, an attribute, an inline style or an embedded style sheet are
+    left out; linked sheets are not fetched. Navigation and footers are visible, so they stay.
+    Nothing is shuffled.
 
     A null or empty page has a null title and an empty text. Cut-off, faulty, very long and very
     deep markup gives whatever text it holds, and bytes that are not UTF-8 become U+FFFD. Repeated

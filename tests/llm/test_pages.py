@@ -40,6 +40,23 @@ LAYOUTS = {
     "<a title='a > b' href=x>link</a><svg><title/></svg> cut <a href='": "link cut",
     "<b>one<p>two</b>three</p></body></html>four": "one\n\ntwothree\n\nfour",
 }
+# What each style sheet leaves of STYLED.
+STYLED = "<body><b class='x y'>1</b> <b class='x md:z' id=k>2</b> <i style='display:inline'>3</i>"
+SHEETS = {
+    ".x {display: none}": "3",
+    ".x.y, #K, .X {DISPLAY: NONE}": "2 3",
+    "B {visibility: hidden} .y {visibility: visible}": "1 3",
+    "#k {display: inline} b.x {display: none}": "2 3",
+    ".y {display: none} .x {display: inline}": "1 2 3",
+    "i, .y {display: none}": "2 3",
+    "i, .x {display: none !important} #k {display: inline}": "",
+    ".y {display: block}": "1\n2 3",
+    "@import 'a'; /* #k {display: none} */ a {content: '{'} .y {color: red; display: none": "2 3",
+    "body, nav b, b:hover, b::after, i:not(.a, .x, .b), b[lang] {display: none}": "1 2 3",
+    "@media (max-width: 9em) {.y {display: none}} #k {display: none}": "1 3",
+    ".x {display: none} @media (min-width: 9em) {.md\\:z {display: inline}}": "2 3",
+    ".x {display: none} @media print {.x {display: inline}} .open > .y {display: inline}": "1 3",
+}
 
 
 def text_of(markup):
@@ -51,6 +68,33 @@ def test_layout(markup):
     assert text_of(markup) == LAYOUTS[markup]
 
 
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_a_style_sheet_applies_wherever_it_stands(sheet):
+    style = f"<STYLE>{sheet}</style>"
+    assert text_of(style + STYLED) == text_of(STYLED + style) == SHEETS[sheet]
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<!-- <style>{}</style> -->",
+        "<script>'<style>{}</style>'</script>",
+        "<noscript><style>{}</style></noscript>",
+        "<template><style>{}</style></template>",
+        "<img alt='<style>{}</style>'>",
+        "<style media=print>{}</style>",
+    ],
+)
+def test_style_sheets_that_are_not_in_force(around):
+    assert text_of(around.format("b {display: none}") + STYLED) == "1 2 3"
+
+
+def test_a_very_long_style_sheet():
+    sheet = "".join(f".c{n}, .d{n} b {{display:none}} b {{display:inline}}" for n in range(20_000))
+    body = "".join(f"<b class=c{n}>x</b>" for n in range(30_000))
+    assert text_of(f"<style>{sheet}{'({' * 30_000}</style>{body}") == "x" * 10_000
+
+
 def test_tag_soup_keeps_every_visible_word():
     tags = "b br button caption dd div dl h1 h2 li ol option p pre table tbody td th tr ul".split()
     draw = random.Random(0)
