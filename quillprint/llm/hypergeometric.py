@@ -2,72 +2,80 @@
 
 Dealing a shuffled pile of blocks to equal shards gives each shard a random number of every source's
 blocks. The tree draws these numbers without shuffling the pile: the root holds all quotas, and each
-node draws without replacement what goes to the first half of its shards.
+node draws without replacement what goes to the first half of its shards. A node lists only the
+sources of which it holds blocks, so the many nodes near the leaves stay small.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions import let
+from quillprint.llm.expressions import running
 from quillprint.session import materialize
 
 _LEVELS_PER_STAGE = 6
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Share out the ``blocks`` of the sources, whose ``source_index`` counts from 0.
+    """Share out the ``blocks`` of the sources, which are told apart by ``source_index``.
 
     Returns ``shard``, ``source_index``, ``first`` and ``blocks``: the shard gets the source's
     draws from ``first`` on. Each source's draws are used exactly once, and the shards' totals are
     at most one apart.
     """
-    nodes = quotas.agg(
-        F.expr("sort_array(collect_list((source_index, blocks))).blocks AS quotas")
-    ).selectExpr(
-        "0 AS shard", f"{shards:d} AS width", "transform(quotas, quota -> 0L) AS firsts", "quotas"
-    )
+    shares = F.expr("sort_array(collect_list((source_index, 0L AS first, blocks))) AS shares")
+    root = quotas.where("blocks > 0").agg(shares)
+    nodes = root.selectExpr("0 AS shard", f"{shards:d} AS width", "shares")
     for level in range((shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
             cores = quotas.sparkSession.sparkContext.defaultParallelism
             nodes = materialize(nodes).repartition(cores, "shard")
         nodes = nodes.selectExpr(f"inline({_children(seed)})")
-    leaves = nodes.selectExpr(
-        "shard", "posexplode(arrays_zip(firsts, quotas)) AS (source_index, share)"
-    )
-    return leaves.selectExpr(
-        "shard", "source_index", "share.firsts AS first", "share.quotas AS blocks"
-    ).where("blocks > 0")
+    return nodes.selectExpr("shard", "inline(shares)")
 
 
 def _children(seed: int) -> str:
-    """The two halves of a node. A node of one shard has an empty first half, which is left out."""
-    step = let(
-        "drawn",
-        _draw("quota", "pile.remaining", "pile.wanted", f"{seed:d}, shard, width, size(pile.got)"),
-        """named_struct(
-            'remaining', pile.remaining - quota,
-            'wanted', pile.wanted - drawn,
-            'got', array_append(pile.got, drawn))""",
+    """The two halves of a node, but for any that is empty, such as the first of a single shard."""
+
+    def child(shard: str, width: str, first: str, blocks: str) -> str:
+        share = f"(share.source_index AS source_index, {first} AS first, {blocks} AS blocks)"
+        shares = f"filter(zip_with(shares, half, (share, gone) -> {share}), it -> it.blocks > 0)"
+        return f"(int({shard}) AS shard, int({width}) AS width, {shares} AS shares)"
+
+    lower = child("shard", "width DIV 2", "share.first", "gone")
+    upper = child(
+        "shard + width DIV 2", "width - width DIV 2", "share.first + gone", "share.blocks - gone"
+    )
+    halves = f"filter(array({lower}, {upper}), child -> size(child.shares) > 0)"
+    return let("half", _first_half(seed), halves)
+
+
+def _first_half(seed: int) -> str:
+    """How many blocks of each of a node's shares go to the first half of its shards.
+
+    One draw says how many come from the earlier sources and how many from the later ones. Halving
+    these runs of sources again and again takes n log n steps for n sources.
+    """
+    met = _draw(
+        "(before[middle] - before[run.low])",
+        "(before[run.high] - before[run.low])",
+        "run.drawn",
+        f"{seed:d}, shard, width, middle",
     )
-    first_half = f"""aggregate(
-        quotas,
-        named_struct(
-            'remaining', total,
-            'wanted', total * (width DIV 2) DIV width,
-            'got', CAST(array() AS array<long>)),
-        (pile, quota) -> {step}).got"""
-    halves = """filter(
-        array(
-            named_struct(
-                'shard', shard, 'width', int(width DIV 2), 'firsts', firsts, 'quotas', half),
-            named_struct(
-                'shard', shard + int(width DIV 2),
-                'width', width - int(width DIV 2),
-                'firsts', zip_with(firsts, half, (first, gone) -> first + gone),
-                'quotas', zip_with(quotas, half, (quota, gone) -> quota - gone))),
-        child -> child.width > 0)"""
-    total = "aggregate(quotas, 0L, (so_far, quota) -> so_far + quota)"
-    return let("half", let("total", total, first_half), halves)
+    both = """array(
+        named_struct('low', run.low, 'high', middle, 'drawn', earlier),
+        named_struct('low', middle, 'high', run.high, 'drawn', run.drawn - earlier))"""
+    halved = let("middle", "int((run.low + run.high) DIV 2)", let("earlier", met, both))
+    drawn = f"""aggregate(
+        sequence(0, int(log2(size(before)))),
+        array(named_struct(
+            'low', 0,
+            'high', size(shares),
+            'drawn', element_at(before, -1) * (width DIV 2) DIV width)),
+        (runs, depth) ->
+            flatten(transform(runs, run -> IF(run.high - run.low > 1, {halved}, array(run))))
+    ).drawn"""
+    return let("before", running("concat(array(0L), shares.blocks)", "{} + {}"), drawn)
 
 
 def _draw(good: str, total: str, draws: str, seed: str) -> str:

@@ -120,8 +120,8 @@ def weights_in_turn(*weights: float) -> Column:
 def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     """Plan a mix of documents by their ``source``, whose ``weight`` is an expression of it.
 
-    The sources are a recipe's list, thousands at most: one task shares out their targets, and
-    a node of the tree holds a number for each. A source's documents are spread over many tasks.
+    One task shares out the targets and holds the root of the tree, with a few numbers per source.
+    A source's documents are spread over many tasks.
 
     Null is a source of its own, and a source with no positive weight gives nothing. Documents
     without words, null texts among them, are never drawn. Null ids are carried along. Repeated

@@ -74,6 +74,16 @@ def test_the_tree_uses_each_draw_once_with_hypergeometric_spread(spark):
     assert counts.var(axis=0) == pytest.approx(100 * shares * (1 - shares), rel=0.2)
 
 
+def test_tens_of_thousands_of_sources(spark):
+    quotas = spark.range(30_000).selectExpr("int(id) AS source_index", "id % 3 AS blocks")
+    per_shard, per_source = Counter(), Counter()
+    for shard, source, _, blocks in split_quotas(quotas, 100, seed=0).collect():
+        per_shard[shard] += blocks
+        per_source[source] += blocks
+    assert per_shard == dict.fromkeys(range(100), 300)
+    assert per_source == Counter({source: source % 3 for source in range(30_000)})
+
+
 def test_billions_of_blocks(spark):
     quotas = table(enumerate([4 * 10**9, 10**9]), QUOTAS)
     blocks = [row[-1] for row in rows_of(split_quotas(quotas, 2, seed=0))]
