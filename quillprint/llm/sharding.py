@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
-from quillprint.llm.documents import TEXT
+from quillprint.llm.documents import TEXT, unused_name
+from quillprint.operators.skew import broadcast_if_small
+from quillprint.session import store
 from quillprint.sources.outputs import Output, publishing
 
 SLOTS = 4096
+RANGE_BYTES = 256 * 2**20
 
 _SIZE = f"octet_length({TEXT}) + 1L"
 _HASH = f"IF(doc_id IS NULL, xxhash64({TEXT}), xxhash64(CAST(doc_id AS long)))"
@@ -87,11 +90,9 @@ class ShardLayout:
         for shard, rows in zip(slot_map.owners, slot_map.rows):
             first_positions.append(filled[shard])
             filled[shard] += rows
-        in_slot = Window.partitionBy("virtual_slot").orderBy(
-            F.expr(_HASH), F.xxhash64(F.expr(TEXT))
-        )
-        number = _per_slot(first_positions, "long") + F.row_number().over(in_slot) - 1
-        return slot_map.locate(docs.drop(position)).withColumn(position, number)
+        located = slot_map.locate(docs.drop(position))
+        numbered = _numbered_in_slots(located, max(slot_map.sizes), position)
+        return numbered.withColumn(position, _per_slot(first_positions, "long") + F.col(position))
 
 
 def write_shards(assigned: DataFrame, path: str, position: str = "position") -> None:
@@ -106,6 +107,30 @@ def _slotted(docs: DataFrame, slots: int) -> DataFrame:
     )
 
 
+def _numbered_in_slots(located: DataFrame, largest: int, position: str) -> DataFrame:
+    """Number each slot's rows from 0 in the order of their hashes.
+
+    Slots grow with the corpus. Once the ``largest`` has ``RANGE_BYTES``, they are cut into ranges
+    of hashes that are counted first and then sorted by different tasks, for the same numbers.
+    """
+
+    def number_in(group: str) -> Column:
+        order = F.expr(_HASH), F.xxhash64(F.expr(TEXT))
+        return F.row_number().over(Window.partitionBy(group).orderBy(*order)) - 1
+
+    bits = (largest // RANGE_BYTES).bit_length()
+    if not bits:
+        return located.withColumn(position, number_in("virtual_slot"))
+    part = unused_name()
+    ranged = located.withColumn(
+        part, F.expr(f"(virtual_slot, shiftright({_HASH}, {64 - bits}) AS leading_bits)")
+    )
+    before = f"sum(count) OVER (PARTITION BY {part}.virtual_slot ORDER BY {part}) - count"
+    offsets = ranged.groupBy(part).count().select(part, F.expr(before).alias(position))
+    placed = ranged.join(broadcast_if_small(store(offsets, "offsets")), part)
+    return placed.withColumn(position, F.col(position) + number_in(part)).drop(part)
+
+
 def _per_slot(values: Sequence[int], data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{data_type}>")[F.col("virtual_slot")]
 

@@ -1,14 +1,14 @@
 """Sharding: balance, gapless positions, and how little an edited map moves."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from quillprint import InputError
-from quillprint.llm import queries
+from quillprint.llm import queries, sharding
 from quillprint.llm.sharding import ShardLayout, write_shards
-from tests.builders import rows_of
+from tests.builders import rows_of, setting
 from tests.llm.corpora import documents, sample, with_clashing_columns
 
 
@@ -64,6 +64,18 @@ def test_written_shards_read_back_and_do_not_depend_on_partitioning(spark, layou
     assert rows_of(spark.read.parquet(folder), *again.columns) == rows_of(again)
 
 
+def test_large_slots_are_numbered_alike_by_many_tasks(
+    spark, docs, tmp_path, monkeypatch, either_plan
+):
+    layout, docs = ShardLayout(spark, f"{tmp_path}/map", slots=2), with_clashing_columns(docs)
+    wanted = rows_of(layout.assign(docs, 1))
+    monkeypatch.setattr(sharding, "RANGE_BYTES", 10_000)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = rows_of(layout.assign(docs, 1).selectExpr("*", "spark_partition_id()"))
+    assert [row[:-1] for row in found] == wanted
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 3
+
+
 def test_odd_rows(layout):
     rows = [(None, "é"), (1, None), (2, ""), (3, "ab"), (3, "ab"), (4, "x" * 3_000_000)]
     assigned = layout.assign(with_clashing_columns(documents(rows)), 3)
