@@ -6,6 +6,7 @@ Features are hashed byte n-grams of the whole text. Each machine is fitted by a
 and prediction needs no shuffle.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -27,7 +28,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 MAX_MODEL_BYTES = 256 * 2**20
 
-# ISO 639-1 codes of closely related languages. Any other label is a family of its own.
+# ISO 639-1 codes of closely related languages. Any other language is a family of its own, and a
+# variety, such as pt-BR or sr_Latn, belongs to the family of its language.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "oc", "pt", "ro"),
@@ -190,7 +192,8 @@ def _group(labels: list[str], families: Mapping[str, Sequence[str]]) -> list[lis
     family_of = {code: tuple(codes) for codes in families.values() for code in codes}
     groups = defaultdict(list)
     for label in sorted(labels):
-        groups[family_of.get(label, label)].append(label)
+        code = re.split("[-_]", label)[0].lower()
+        groups[family_of.get(label) or family_of.get(code, code)].append(label)
     return list(groups.values())
 
 
