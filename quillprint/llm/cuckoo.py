@@ -41,7 +41,8 @@ class CuckooFilter:
     def add(self, keys: np.ndarray) -> bool:
         """Add keys that are not members yet. False if the filter overflowed and must be rebuilt."""
         choice = random.Random(0)
-        marks, buckets = self._locate(keys)
+        marks, buckets = self._fill(*self._locate(keys))
+        marks, buckets = self._fill(marks, self._other(buckets, marks))
         return all(self._place(*entry, choice) for entry in zip(marks.tolist(), buckets.tolist()))
 
     def remove(self, keys: np.ndarray) -> None:
@@ -57,6 +58,15 @@ class CuckooFilter:
     def _other(self, bucket, mark):
         return bucket ^ ((mark * 0x5BD1E995 >> 8) & self._mask)
 
+    def _fill(self, marks: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Put fingerprints into the empty entries of their buckets, and return those left over."""
+        for entries in self._buckets.T:
+            free = np.flatnonzero(entries[buckets] == 0)
+            placed = free[np.unique(buckets[free], return_index=True)[1]]
+            entries[buckets[placed]] = marks[placed]
+            marks, buckets = np.delete(marks, placed), np.delete(buckets, placed)
+        return marks, buckets
+
     def _swap(self, bucket: int, mark: int, old: int, new: int) -> bool:
         """Replace one entry ``old`` in either bucket of ``mark``; 0 is an empty entry."""
         for candidate in (bucket, self._other(bucket, mark)):

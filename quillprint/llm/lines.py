@@ -30,6 +30,8 @@ from quillprint.operators.skew import (
 from quillprint.session import local_table, store
 from quillprint.sources.outputs import Output
 
+LINES_PER_SHARD = 5_000_000
+
 # A line is known by the two halves of a 128-bit digest: one picks the shard, one the bucket.
 _KEY = ["high", "low"]
 _TABLES = {
@@ -44,8 +46,8 @@ _LINES = "document struct<doc_id: long, text_hash: long>, line int, high long, l
 class LineRule:
     """Lines of ``min_length`` code points in ``min_docs`` documents count as repeated.
 
-    Lines are compared without white space at their ends and with A-Z in lower case. Choose
-    ``shards`` so that each has at most some ten million distinct lines.
+    Lines are compared without white space at their ends and with A-Z in lower case. An index
+    starts with so many ``shards``, and takes more once they exceed ``LINES_PER_SHARD``.
     """
 
     min_length: int = 40
@@ -161,6 +163,9 @@ class LineIndex:
         """Lay revised counts over the old ones, and follow them in the filters."""
         revised = store(revised, "counts")
         counts = not_matching(self.counts, revised, *_KEY).unionByName(revised.drop("n_before"))
+        needed = -(-counts.count() // LINES_PER_SHARD)
+        if needed > self.rule.shards:
+            return replace(self, references=references, counts=counts)._resharded(2 * needed)
         crossings = revised.withColumn("enters", F.col("n_docs") >= self.rule.min_docs).where(
             F.col("enters") != (F.col("n_before") >= self.rule.min_docs)
         )
@@ -174,6 +179,13 @@ class LineIndex:
         filters = not_matching(self.filters, edited, "shard").unionByName(edited)
         return replace(self, references=references, counts=counts, filters=filters)
 
+    def _resharded(self, shards: int) -> "LineIndex":
+        """This index with all its filters built anew from the exact counts."""
+        index = replace(self, rule=replace(self.rule, shards=shards))
+        members = index._sharded(self._repeated(self.counts)).groupBy("shard")
+        filters = members.applyInArrow(_build_filter, _TABLES["filters"])
+        return replace(index, filters=store(filters, "filters"))
+
     def _suspects(self, docs: DataFrame) -> DataFrame:
         """The lines that the filters cannot clear.
 
