@@ -237,12 +237,17 @@ def _replaced(replacement: str) -> str:
 
 
 def _rewritten(spans: str, replacement: str) -> str:
-    """The text with sorted spans replaced. ``done`` is how far earlier spans reach."""
-    gap = "array_join(slice(characters, done + 1, greatest(span.start - done, 0)), '')"
+    """The text with sorted spans replaced. ``done`` is how far earlier spans reach.
+
+    In UTF-32 an offset is found without reading all that precedes it. Each gap is given a byte
+    order mark, or else decoding would drop one that the text itself has there.
+    """
+    encoded = "substring(wide, 4 * done + 1, 4 * greatest(span.start - done, 0))"
+    gap = f"decode(concat(X'0000FEFF', {encoded}), 'UTF-32')"
     piece = let("done", "reached[place]", f"concat({gap}, {replacement})")
     rebuilt = f"""concat(
         array_join(transform({spans}, (span, place) -> {piece}), ''),
         substring(text, element_at(reached, -1) + 1))"""
     reached = running(f"concat(array(0), {spans}.end)", "greatest({}, {})")
-    body = let("characters", "split(text, '')", let("reached", reached, rebuilt))
+    body = let("wide", "encode(text, 'UTF-32')", let("reached", reached, rebuilt))
     return f"IF(size({spans}) > 0, {body}, text)"
