@@ -27,6 +27,19 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(f"{identity()} AS document", f"{TEXT} AS text")
 
 
+def carrying_own(docs: DataFrame) -> DataFrame:
+    """Like ``identified``, with all other columns out of harm's way in the struct ``own``."""
+    return docs.selectExpr(
+        f"{identity()} AS document", f"{TEXT} AS text", "struct(* EXCEPT (text)) AS own"
+    )
+
+
+def own_and_results(rows: DataFrame, *results: str) -> DataFrame:
+    """The columns carried in ``own``, then the results, which replace any of the same name."""
+    names = [name for name in rows.schema["own"].dataType.names if name.lower() not in results]
+    return rows.select(*(F.col("own")[name].alias(name) for name in names), *results)
+
+
 def unused_name() -> str:
     """A name for a working column that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"

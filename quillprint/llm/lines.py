@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quillprint.llm.batches import WHITE_SPACE, Shared, prefer_small_batches
 from quillprint.llm.cuckoo import CuckooFilter
-from quillprint.llm.documents import identified
+from quillprint.llm.documents import carrying_own, identified, own_and_results
 from quillprint.operators.skew import (
     broadcast_if_small,
     fits_broadcast,
@@ -131,10 +131,10 @@ class LineIndex:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Drop each repeated line from all documents but the greatest id that holds it.
 
-        Returns ``doc_id``, ``n_lines``, the numbers of the ``dropped`` lines (from 0) and the
-        remaining ``text`` for every input row, repeated ones included. A null or empty text is
-        one empty line. A row with a null id keeps no repeated line. Other columns are ignored,
-        and no rows give no rows.
+        Returns every input row, repeated ones included, with ``n_lines``, the numbers of the
+        ``dropped`` lines (from 0) and the remaining ``text``. A null or empty text is one empty
+        line. A row with a null id keeps no repeated line. Other columns are kept, and no rows
+        give no rows.
         """
         suspects = store(self._suspects(docs), "suspects")
         confirmed = look_up(suspects, self._repeated(self.counts), _KEY, "document")
@@ -144,14 +144,15 @@ class LineIndex:
             .agg(F.sort_array(F.collect_set("line")).alias("dropped"))
         )
         drops = broadcast_if_small(store(drops, "drops"))
-        marked = identified(docs).join(drops, "document", "left")
+        marked = carrying_own(docs).join(drops, "document", "left")
         kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"
-        return marked.selectExpr("*", r"split(text, '\n') AS lines").selectExpr(
-            "document.doc_id",
+        shortened = marked.selectExpr("*", r"split(text, '\n') AS lines").selectExpr(
+            "own",
             "CAST(size(lines) AS long) AS n_lines",
             "coalesce(dropped, array()) AS dropped",
             rf"IF(dropped IS NULL, text, array_join({kept}, '\n')) AS text",
         )
+        return own_and_results(shortened, "n_lines", "dropped", "text")
 
     def _repeated(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("n_docs") >= self.rule.min_docs).drop("n_docs")

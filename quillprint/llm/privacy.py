@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions import let
-from quillprint.llm.documents import identified
+from quillprint.llm.documents import carrying_own, own_and_results
 from quillprint.llm.expressions import running
 from quillprint.operators.skew import broadcast_if_small, fits_broadcast, look_up
 from quillprint.session import store
@@ -93,14 +93,14 @@ class Policy:
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Blank the identifiers of each document, and the terms that would give them away.
 
-    Returns ``doc_id``, ``spans`` and the ``sanitized`` text for every input row. A span has
-    ``start`` and ``end`` (code points, end exclusive), ``kind`` (one of ``IDENTIFIER_KINDS``, or
-    ``term``) and its ``replacement``; spans come by start. Identifiers of different kinds may
+    Returns every input row with ``spans`` and the ``sanitized`` text in place of ``text``. A span
+    has ``start`` and ``end`` (code points, end exclusive), ``kind`` (one of ``IDENTIFIER_KINDS``,
+    or ``term``) and its ``replacement``; spans come by start. Identifiers of different kinds may
     overlap. A disclosing term is replaced throughout a document in which it stands near its
     entity; documents without identifiers are never changed.
 
     A null text is empty, a null id is carried along, and repeated rows count as copies. A term
-    exactly at the threshold discloses. Other columns are ignored, and no rows give no rows.
+    exactly at the threshold discloses. Other columns are kept as they are, and no rows give none.
     """
     parsed = _parse(docs)
     contexts = _contexts(parsed, policy)
@@ -110,12 +110,12 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         span -> {_replaced("replacements[lower(span.value)]")})"""
     blanked = f"""transform(identifiers, span -> {_replaced("'[' || upper(span.kind) || ']'")})"""
     marked = parsed.join(broadcast_if_small(replacements), "document", "left").selectExpr(
-        "document.doc_id",
+        "own",
         "text",
         f"sort_array(concat({blanked}, IF(replacements IS NULL, array(), {terms}))) AS spans",
     )
     sanitized = _rewritten("spans", "IF(span.end > done, span.replacement, '')")
-    return marked.selectExpr("doc_id", "spans", f"{sanitized} AS sanitized")
+    return own_and_results(marked.withColumn("sanitized", F.expr(sanitized)), "spans", "sanitized")
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -137,7 +137,7 @@ def _parse(docs: DataFrame) -> DataFrame:
     found = let("has_digits", "text RLIKE '[0-9]'", f"sort_array(concat({', '.join(by_kind)}))")
     masked = _rewritten("identifiers", "repeat(' ', span.end - greatest(span.start, done))")
     return (
-        identified(docs)
+        carrying_own(docs)
         .withColumn("identifiers", F.expr(found))
         .withColumn("masked", F.expr(masked))
     )

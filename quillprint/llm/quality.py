@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions import let
-from quillprint.llm.documents import TEXT
+from quillprint.llm.documents import carrying_own, own_and_results
 from quillprint.llm.expressions import WORD, words
 
 
@@ -94,24 +94,25 @@ def screen(
 ) -> DataFrame:
     """Judge every whole text by the rules.
 
-    Returns for every input row ``doc_id``, ``text``, the measures named in ``report``, ``kept``
-    and ``rejected_by``. The last is the first rule of the cascade to object, so it can differ
-    between runs where several would. Reported measures are computed for all rows and are then free
-    to the rules; the others only for the rows that reach a rule which needs them.
+    Adds to every row the measures named in ``report``, ``kept`` and ``rejected_by``. The last is
+    the first rule of the cascade to object, so it can differ between runs where several would.
+    Reported measures are computed for all rows and are then free to the rules; the others only for
+    the rows that reach a rule which needs them.
 
-    A null text is empty, and a condition that is null does not reject. Rows are judged on their
-    own, repeated ones and those with null ids too. Other columns are ignored, and no rows give
+    A null text becomes empty, and a condition that is null does not reject. Rows are judged on
+    their own, repeated ones and those with null ids too. Other columns are kept, and no rows give
     no rows.
     """
     verdicts = [
         F.when(F.expr(step.rule.condition(report)), step.rule.name)
         for step in plan_cascade(docs, rules, report, sample_size)
     ]
-    return (
+    judged = (
         _measured(docs, report)
         .withColumn("rejected_by", F.coalesce(*verdicts, F.lit(None).cast("string")))
         .withColumn("kept", F.isnull("rejected_by"))
     )
+    return own_and_results(judged, "text", *report, "rejected_by", "kept")
 
 
 def plan_cascade(
@@ -170,4 +171,4 @@ def _try_rules(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str], si
 
 def _measured(docs: DataFrame, report: Sequence[str]) -> DataFrame:
     columns = [f"CAST({MEASURES[name]} AS long) AS {name}" for name in report]
-    return docs.selectExpr("doc_id", f"{TEXT} AS text").selectExpr("*", *columns)
+    return carrying_own(docs).selectExpr("document.doc_id", "text", "own", *columns)

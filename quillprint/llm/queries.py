@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
+def read_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids and texts of all documents, for operators that would carry other columns along."""
+    return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The identifiers in each document, and all spans to sanitise as ``kind:start:end``."""
 
@@ -39,7 +44,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     kinds = privacy.IDENTIFIER_KINDS
-    return privacy.sanitize(read_table(spark, folder, "documents")).selectExpr(
+    return privacy.sanitize(read_texts(spark, folder)).selectExpr(
         "doc_id",
         *(f"CAST(size({of_kind(kind)}) AS long) AS n_{kind}" for kind in kinds),
         f"sha2({listed(*kinds)}, 256) AS base_sha256",
@@ -65,7 +70,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the long lines that five or more documents share."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     return (
         LineIndex.empty(spark)
         .insert(docs)
@@ -106,7 +111,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic measures, whether it fails on those alone, and the full verdict."""
-    screened = quality.screen(read_table(spark, folder, "documents"), report=QUALITY_MEASURES)
+    screened = quality.screen(read_texts(spark, folder), report=QUALITY_MEASURES)
     failed = " OR ".join(rule.condition(QUALITY_MEASURES) for rule in quality.BASE_RULES)
     return screened.selectExpr("doc_id", *QUALITY_MEASURES, f"{failed} AS base_failed", "kept")
 

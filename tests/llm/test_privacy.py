@@ -134,6 +134,14 @@ def test_odd_rows(spark):
     assert sanitize(documents([])).isEmpty()
 
 
+def test_only_the_spans_change_and_other_columns_stay(spark):
+    docs = documents([(1, "\ufeff😀 a@b.c\ufeff\0 1.2.3.4\ufffe", "en", "web")])
+    found = sanitize(docs.selectExpr("*", "1 AS own", "2 AS `a.b`", "3 AS SPANS"), IDENTIFIERS_ONLY)
+    assert found.columns == ["doc_id", "lang", "source", "own", "a.b", "spans", "sanitized"]
+    text = "\ufeff😀 [EMAIL]\ufeff\0 [IP]\ufffe"
+    assert rows_of(found.drop("spans")) == [(1, "en", "web", 1, 2, text)]
+
+
 def test_very_long_runs_and_many_identifiers(spark):
     texts = ["a" * 500_000 + "@", "1" * 500_000, "x@y" + ".z" * 100_000, "é 1.1.1.1 " * 30_000]
     found = rows_of(sanitize(numbered(*texts), IDENTIFIERS_ONLY), "doc_id", "sanitized")

@@ -85,4 +85,5 @@ def test_odd_rows(spark):
         (3, 60, True),
         (3, 60, True),
     ]
+    assert set(rows_of(screened, "document", "`a.b`")) == {("own document", "own a.b")}
     assert screen(documents([])).isEmpty()
