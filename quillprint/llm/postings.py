@@ -2,9 +2,10 @@
 
 The index is partitioned by document: a segment covers a few megabytes of whole texts and has one
 row of positions per term. Building it needs no shuffle, and neither a frequent word nor a much
-copied text makes any list or task large. A search reads only the lists of the terms asked for.
-Each segment starts from the rarest term of a phrase and intersects its positions, shifted by the
-term's offset in the phrase, with those of ever more frequent terms.
+copied text makes any list or task large. A search joins the lists to the terms asked for. Each
+segment starts from the rarest term of a phrase and intersects its positions, shifted by the term's
+offset in the phrase, with those of ever more frequent terms. Segments are searched where they are
+read; only the few that lie across two splits of a file are brought together by a shuffle.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
@@ -12,7 +13,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
+from itertools import count, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quillprint.errors import InputError
 from quillprint.llm.batches import (
@@ -114,13 +117,30 @@ class PositionalIndex:
     def _search_block(self, phrases: _Phrases, slack: int) -> DataFrame:
         spark = self.postings.sparkSession
         shared = Shared(spark, phrases)
-        terms = spark.createDataFrame(pa.table({"term": ["", *phrases.terms.to_pylist()]}))
+        terms = spark.createDataFrame(pa.table({"asked": ["", *phrases.terms.to_pylist()]}))
+        passages_or_lists = StructType.fromDDL(f"{_PASSAGES}, {_POSTINGS}")
+        fields = to_arrow_schema(passages_or_lists)
 
         def search_segment(lists: pa.Table) -> pa.Table:
             return _search_segment(lists, shared.value, slack)
 
-        lists = self.postings.join(F.broadcast(terms), "term", "left_semi")
-        passages = store(lists.groupBy("segment").applyInArrow(search_segment, _PASSAGES), "found")
+        def search_whole_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lists in _by_segment(batches):
+                yield from _widened(search_segment(lists) if _is_whole(lists) else lists, fields)
+
+        marked = self.postings.join(F.broadcast(terms), F.expr("term = asked"), "left").selectExpr(
+            "segment",
+            "asked AS term",
+            "IF(asked IS NOT NULL, positions, NULL) AS positions",
+            "documents",
+            "size(positions) AS length",
+        )
+        found = store(marked.mapInArrow(search_whole_segments, passages_or_lists), "found")
+        passages = found.where("segment IS NULL").select("document", "item_id", "start", "end")
+        cut = found.where("term IS NOT NULL").drop(*passages.columns)
+        if not cut.isEmpty():
+            rejoined = cut.groupBy("segment").applyInArrow(search_segment, _PASSAGES)
+            passages = passages.unionByName(store(rejoined, "found"))
         shared.broadcast.destroy()
         return passages
 
@@ -156,6 +176,33 @@ def _phrases(items: pa.Table, window: int) -> _Phrases:
     return _Phrases(terms, phrases, owners, items["item_id"].combine_chunks())
 
 
+def _by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each stretch of consecutive rows that belong to one segment."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["segment"].to_numpy(), prepend=-1)).tolist()
+            yield from (batch[start:end] for start, end in pairwise([*changes, len(batch)]))
+
+    for _, stretch in groupby(pieces(), key=lambda piece: piece["segment"][0].as_py()):
+        yield pa.Table.from_batches(stretch)
+
+
+def _is_whole(rows: pa.Table) -> bool:
+    """Whether the rows hold a segment's directory, and lists for all the words that it counts."""
+    bounds = pc.list_flatten(rows["positions"].filter(pc.equal(rows["term"], ""))).to_numpy()
+    return len(bounds) > 0 and pc.sum(rows["length"]).as_py() == len(bounds) + int(bounds[-1])
+
+
+def _widened(rows: pa.Table, fields: pa.Schema) -> list[pa.RecordBatch]:
+    """The rows with exactly these fields, which are null where the rows lack them."""
+    columns = [
+        rows[field.name] if field.name in rows.column_names else pa.nulls(len(rows), field.type)
+        for field in fields
+    ]
+    return pa.table(columns, schema=fields).to_batches()
+
+
 def _search_segment(rows: pa.Table, phrases: _Phrases, slack: int) -> pa.Table:
     directory = rows.filter(pc.field("term") == "")
     bounds = pc.list_flatten(directory["positions"]).to_numpy()

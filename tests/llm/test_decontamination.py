@@ -85,6 +85,16 @@ def test_a_stored_index_of_few_words_in_many_segments(spark, tmp_path, monkeypat
     assert rows_of(found, *COUNTS) == list(wanted)
 
 
+def test_segments_that_are_read_in_pieces_lose_no_match(spark, tmp_path):
+    docs, items = [prose(n, 40, "ab") for n in range(60)], [prose(n, 6, "ab") for n in range(60)]
+    index = PositionalIndex.build(numbered(*docs), f"{tmp_path}/index", segment_bytes=1000)
+    wanted = list(brute_force(enumerate(docs), enumerate(items), 3))
+    in_ranges = index.postings.repartitionByRange(5, "segment", "term")
+    for lists in (in_ranges.sortWithinPartitions("segment"), index.postings.repartition(3)):
+        found = overlap(PositionalIndex(lists), benchmark(enumerate(items)), 3)
+        assert rows_of(found, *COUNTS) == wanted
+
+
 def test_passages_give_word_numbers(spark):
     docs, items = numbered("So: ONE two, three! one x two three"), [(7, "one two three")]
     exact, near = (find_contamination(docs, benchmark(items), slack=n).first() for n in (0, 1))
