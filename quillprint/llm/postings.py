@@ -128,11 +128,12 @@ class PositionalIndex:
             for lists in _by_segment(batches):
                 yield from _widened(search_segment(lists) if _is_whole(lists) else lists, fields)
 
+        # Lists are emptied and not left null, since long runs of null lists are slow to convert.
         marked = self.postings.join(F.broadcast(terms), F.expr("term = asked"), "left").selectExpr(
             "segment",
             "asked AS term",
-            "IF(asked IS NOT NULL, positions, NULL) AS positions",
-            "documents",
+            "IF(asked IS NOT NULL, positions, array()) AS positions",
+            "coalesce(documents, array()) AS documents",
             "size(positions) AS length",
         )
         found = store(marked.mapInArrow(search_whole_segments, passages_or_lists), "found")
