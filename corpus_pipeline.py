@@ -47,7 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row whole up to twice, so that the sources' words come near their weights.
 
-    Null is a source of its own, texts without words go, and repeated rows are drawn together.
+    Null is a source of its own, texts without words go, and repeated rows are drawn one by one.
     """
     weights = mixing.weights_in_turn(*queries.SOURCE_WEIGHTS)
     return mixing.plan_mix(spread(docs), weights, queries.RECIPE).apply(docs)

@@ -10,7 +10,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.operators.skew import broadcast_if_small
+from quillprint.operators.skew import broadcast_if_small, with_shuffled_position
+from quillprint.session import store
 
 TEXT = "coalesce(CAST(text AS string), '')"
 VALID_TEXT = f"make_valid_utf8({TEXT})"
@@ -45,6 +46,18 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def with_copy_numbers(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the rows that share the value of the expression ``key`` from 0, in column ``name``.
+
+    Equal rows have nothing to be salted by, so each is first stored with a serial number. Many
+    tasks then number a large group, and a retried task finds the same numbers.
+    """
+    serial = F.monotonically_increasing_id().alias("serial")
+    keyed = rows.select(F.struct("*").alias("row"), F.expr(key).alias("key"), serial)
+    numbered = with_shuffled_position(store(keyed, "copies"), "key", "serial", seed=0)
+    return numbered.select("row.*", F.col("position").alias(name))
+
+
 def attach(docs: DataFrame, facts: DataFrame, how: str, key: str = identity()) -> DataFrame:
     """Join ``docs`` to ``facts`` about them. Texts are not shuffled if the facts are small."""
     packed = unused_name()

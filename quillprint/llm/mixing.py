@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
-from quillprint.llm.documents import TEXT, attach, identity, unused_name
+from quillprint.llm.documents import TEXT, attach, identity, unused_name, with_copy_numbers
 from quillprint.llm.expressions import words
 from quillprint.llm.hypergeometric import split_quotas
 from quillprint.operators.skew import look_up, salt
@@ -23,6 +23,7 @@ from quillprint.session import store
 MIN_SHARDS = 16
 BLOCKS_PER_SHARD = 512
 
+_COPIES_AT_ONCE = 4096
 _DOCUMENT = identity("CAST(source AS string)")
 # A prime above any quota, so multiplying by it permutes the numbers modulo the quota.
 _PRIME = 2**61 - 1
@@ -61,16 +62,18 @@ class Mix:
     """The plan of a mix.
 
     Attributes:
-        sizes: per ``document`` its ``origin``, ``size`` in words and number of rows ``n_rows``.
+        sizes: per input row, its own key ``document``, its ``origin`` and its ``size`` in words.
         sources: per ``origin``, a struct that holds the source, its ``weight``, ``source_size``,
             ``target`` in words and quota of ``blocks``.
         draws: per ``document`` and ``epoch`` taken, the ``shard``, the ``position`` in it and the
             words ``taken``.
+        repeated: each ``document`` of several rows, whose keys also hold their copy numbers.
     """
 
     sizes: DataFrame
     sources: DataFrame
     draws: DataFrame
+    repeated: DataFrame
 
     def usage(self) -> DataFrame:
         """Per input row: its size, its source's size and target, the words taken and where."""
@@ -79,10 +82,7 @@ class Mix:
             F.expr("sort_array(collect_list((shard, position))) AS places"),
         )
         described = look_up(self.sizes, self.sources, ["origin"], "document")
-        rows = described.join(taken, "document", "left").selectExpr(
-            "*", "explode(sequence(1, n_rows))"
-        )
-        return rows.selectExpr(
+        return described.join(taken, "document", "left").selectExpr(
             "document.doc_id",
             "size",
             "source_size",
@@ -99,7 +99,11 @@ class Mix:
         """
         name = place or unused_name()
         places = self.draws.select("document", F.struct("shard", "position", "taken").alias(name))
-        drawn = attach(docs, places, "inner", _DOCUMENT)
+        if self.repeated.isEmpty():
+            drawn = attach(docs, places, "inner", _DOCUMENT)
+        else:
+            key = unused_name()
+            drawn = attach(_keyed(docs, self.repeated, key), places, "inner", key).drop(key)
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         dealt = drawn.repartitionById(tasks, F.col(name)["shard"]).sortWithinPartitions(name)
         return dealt if place else dealt.drop(name)
@@ -125,7 +129,7 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
 
     Null is a source of its own, and a source with no positive weight gives nothing. Documents
     without words, null texts among them, are never drawn. Null ids are carried along. Repeated
-    rows all count and are drawn together. Ties in the random order go by id, so reruns agree.
+    rows all count and are drawn one by one. Ties in the random order go by id, so reruns agree.
     Other columns are ignored, and no rows give an empty mix.
     """
     rows = docs.selectExpr(
@@ -133,7 +137,10 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
         "named_struct('source', CAST(source AS string)) AS origin",
         f"CAST(size({words(TEXT)}) AS long) AS size",
     )
-    sizes = store(rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows")), "sizes")
+    counted = store(rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows")), "sizes")
+    sizes, repeated = counted.where("n_rows = 1").drop("n_rows"), counted.where("n_rows > 1")
+    if not repeated.isEmpty():
+        sizes = sizes.unionByName(store(_copies(repeated), "sizes"))
     sources = store(_targets(sizes, weight, recipe), "sources")
     blocks = sources.agg(F.sum("blocks")).first()[0] or 0
     shards = recipe.shards or max(MIN_SHARDS, -(-blocks // BLOCKS_PER_SHARD))
@@ -144,7 +151,31 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     draws = drawn.selectExpr(
         "document", "epoch", "shard", f"row_number() OVER ({shuffled}) - 1L AS position", "taken"
     )
-    return Mix(sizes, sources, store(draws, "draws"))
+    return Mix(sizes, sources, store(draws, "draws"), repeated.select("document"))
+
+
+def _copy_key(document: Column, number: str) -> Column:
+    return document.withField("text_hash", F.xxhash64(document["text_hash"], number))
+
+
+def _copies(repeated: DataFrame) -> DataFrame:
+    """A row for each of a document's ``n_rows``; many tasks spell out those of a large group."""
+    cores = repeated.sparkSession.sparkContext.defaultParallelism
+    firsts = F.expr(f"explode(sequence(0L, n_rows - 1, {_COPIES_AT_ONCE}L))")
+    numbers = F.expr(f"explode(sequence(first, least(first + {_COPIES_AT_ONCE}, n_rows) - 1))")
+    return (
+        repeated.withColumn("first", firsts)
+        .repartition(cores, "document", "first")
+        .withColumn("number", numbers)
+        .select(_copy_key(F.col("document"), "number").alias("document"), "origin", "size")
+    )
+
+
+def _keyed(docs: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
+    """Give every row the ``key`` under which the plan knows it."""
+    single = attach(docs, repeated, "left_anti", _DOCUMENT).withColumn(key, F.expr(_DOCUMENT))
+    copies = with_copy_numbers(attach(docs, repeated, "left_semi", _DOCUMENT), _DOCUMENT, key)
+    return single.union(copies.withColumn(key, _copy_key(F.expr(_DOCUMENT), key)))
 
 
 def _targets(sizes: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
@@ -155,7 +186,7 @@ def _targets(sizes: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
     """
     weighted = (
         sizes.groupBy("origin")
-        .agg(F.expr("sum(size * n_rows) AS source_size"))
+        .agg(F.expr("sum(size) AS source_size"))
         .select("*", "origin.source")
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
         .withColumn("most", F.expr(f"IF(weight > 0, {recipe.max_epochs:d} * source_size, 0)"))
@@ -181,21 +212,19 @@ def _targets(sizes: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
 
 def _lay_out(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """The block of each document in each epoch that lies within its source's target."""
-    parts = sizes.where("size > 0").selectExpr(
-        "*", "size * n_rows AS length", f"{salt(str(recipe.seed), 'document')} AS part"
-    )
-    lengths = parts.groupBy("origin", "part").agg(F.sum("length").alias("n"))
+    parts = sizes.where("size > 0").withColumn("part", F.expr(salt(str(recipe.seed), "document")))
+    lengths = parts.groupBy("origin", "part").agg(F.sum("size").alias("n"))
     before = lengths.selectExpr(
         "origin", "part", "sum(n) OVER (PARTITION BY origin ORDER BY part) - n AS before"
     )
     in_part = f"PARTITION BY origin, part ORDER BY xxhash64({recipe.seed:d}, document), document"
     laid = parts.join(before.join(sources, "origin"), ["origin", "part"]).selectExpr(
-        "*", f"before + sum(length) OVER ({in_part}) - length AS offset"
+        "*", f"before + sum(size) OVER ({in_part}) - size AS offset"
     )
     repeated = (
         laid.withColumn("epoch", F.explode(F.expr(f"sequence(0, {recipe.max_epochs - 1:d})")))
         .withColumn("start", F.expr("epoch * source_size + offset"))
-        .withColumn("room", F.expr("(CAST(round(target) AS long) - start) DIV n_rows"))
+        .withColumn("room", F.expr("CAST(round(target) AS long) - start"))
     )
     taken = "least(size, room)" if recipe.exact else "IF(2 * room >= size, size, 0)"
     return repeated.selectExpr(

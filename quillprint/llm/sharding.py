@@ -4,18 +4,21 @@ A record's id hashes to one of some thousand slots, for good. A small, versioned
 shard holds each slot. To even out the shards' bytes, or to change their number, the map is edited,
 and only the records of reassigned slots move. Records are handled by SQL expressions alone; the
 map has one entry per slot, whatever the size of the corpus.
+
+An id with more rows than two average slots would overfill any shard that took it. The map lists
+such crowds, and their rows scatter over all slots by their text and copy number.
 """
 
 import bisect
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
-from quillprint.llm.documents import TEXT, unused_name
+from quillprint.llm.documents import TEXT, identity, unused_name, with_copy_numbers
 from quillprint.operators.skew import broadcast_if_small
 from quillprint.session import store
 from quillprint.sources.outputs import Output, publishing
@@ -23,28 +26,36 @@ from quillprint.sources.outputs import Output, publishing
 SLOTS = 4096
 RANGE_BYTES = 256 * 2**20
 
+_SMALLEST_CROWD = 16
 _SIZE = f"octet_length({TEXT}) + 1L"
 _HASH = f"IF(doc_id IS NULL, xxhash64({TEXT}), xxhash64(CAST(doc_id AS long)))"
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map, with the rows and bytes per slot that it was balanced for."""
+    """One version of the map, with the rows and bytes per slot that it was balanced for.
+
+    ``crowds`` are the hashes of the ids whose rows scatter; there are fewer of them than slots.
+    """
 
     version: int
     shards: int
     owners: list[int]
     rows: list[int]
     sizes: list[int]
+    crowds: list[int] = field(default_factory=list)
 
     def locate(self, docs: DataFrame) -> DataFrame:
-        """Add ``size``, ``virtual_slot`` and ``shard`` to any records, without a shuffle."""
-        return _slotted(docs, len(self.owners)).withColumn("shard", _per_slot(self.owners, "int"))
+        """Add ``size``, ``virtual_slot`` and ``shard`` to any records; only crowds are shuffled."""
+        copy = unused_name()
+        return _located(_told_apart(docs, self.crowds, copy), self, copy).drop(copy)
 
     def moved_since(self, earlier: "SlotMap", docs: DataFrame) -> DataFrame:
         """The located records that an earlier version kept elsewhere, in ``previous_shard``."""
-        located = self.locate(docs).withColumn("previous_shard", _per_slot(earlier.owners, "int"))
-        return located.where("shard != previous_shard")
+        copy = unused_name()
+        rows = _told_apart(docs, self.crowds + earlier.crowds, copy)
+        before = _located(rows, earlier, copy).withColumn("previous_shard", F.col("shard"))
+        return _located(before, self, copy).where("shard != previous_shard").drop(copy)
 
 
 class ShardLayout:
@@ -68,13 +79,16 @@ class ShardLayout:
         slots = len(current.owners) if current else self._slots
         if not 1 <= shards <= slots:
             raise InputError(f"The number of shards must lie between 1 and {slots}.")
-        rows, sizes = [0] * slots, [0] * slots
-        totals = _slotted(docs, slots).groupBy("virtual_slot").agg(F.count("*"), F.sum("size"))
-        for slot, count, size in totals.collect():
-            rows[slot], sizes[slot] = count, size
+        rows, sizes = _measure(docs, _HASH, slots)
+        if crowds := _find_crowds(docs, rows):
+            copy = unused_name()
+            scattered = _told_apart(docs.select("doc_id", "text"), crowds, copy)
+            rows, sizes = _measure(scattered, _row_hash(crowds, copy), slots)
         owners = current.owners if current else [slot % shards for slot in range(slots)]
         owners = _even_out(owners, sizes, shards, tolerance)
-        with self._versions.new_run(shards=shards, owners=owners, rows=rows, sizes=sizes) as run:
+        with self._versions.new_run(
+            shards=shards, owners=owners, rows=rows, sizes=sizes, crowds=crowds
+        ) as run:
             return SlotMap(run.number, **run.notes)
 
     def assign(self, docs: DataFrame, shards: int, position: str = "position") -> DataFrame:
@@ -82,16 +96,19 @@ class ShardLayout:
 
         The size is the text's UTF-8 bytes plus 1, so 1 for a null or empty text. Positions count
         each shard's rows from 0. Copies of a text scatter by their ids; a row with a null id is
-        hashed by its text. Repeated rows all stay and get neighbouring positions. A text is never
-        cut, even if it outweighs a shard. Other columns are kept, and no rows give no rows.
+        hashed by its text. Repeated rows all stay: a few get neighbouring positions, and a crowd
+        scatters. A text is never cut, even if it outweighs a shard. Other columns are kept, and no
+        rows give no rows.
         """
         slot_map = self.rebalance(docs, shards)
         filled, first_positions = [0] * shards, []
         for shard, rows in zip(slot_map.owners, slot_map.rows):
             first_positions.append(filled[shard])
             filled[shard] += rows
-        located = slot_map.locate(docs.drop(position))
-        numbered = _numbered_in_slots(located, max(slot_map.sizes), position)
+        copy = unused_name()
+        located = _located(_told_apart(docs.drop(position), slot_map.crowds, copy), slot_map, copy)
+        row_hash = _row_hash(slot_map.crowds, copy)
+        numbered = _numbered_in_slots(located, row_hash, max(slot_map.sizes), position).drop(copy)
         return numbered.withColumn(position, _per_slot(first_positions, "long") + F.col(position))
 
 
@@ -101,13 +118,55 @@ def write_shards(assigned: DataFrame, path: str, position: str = "position") ->
         assigned.sortWithinPartitions("shard", position).write.partitionBy("shard").parquet(folder)
 
 
-def _slotted(docs: DataFrame, slots: int) -> DataFrame:
+def _slotted(docs: DataFrame, row_hash: str, slots: int) -> DataFrame:
     return docs.drop("size", "virtual_slot", "shard").selectExpr(
-        "*", f"{_SIZE} AS size", f"CAST(pmod({_HASH}, {slots:d}) AS int) AS virtual_slot"
+        "*", f"{_SIZE} AS size", f"CAST(pmod({row_hash}, {slots:d}) AS int) AS virtual_slot"
     )
 
 
-def _numbered_in_slots(located: DataFrame, largest: int, position: str) -> DataFrame:
+def _located(docs: DataFrame, slot_map: SlotMap, copy: str) -> DataFrame:
+    slotted = _slotted(docs, _row_hash(slot_map.crowds, copy), len(slot_map.owners))
+    return slotted.withColumn("shard", _per_slot(slot_map.owners, "int"))
+
+
+def _measure(docs: DataFrame, row_hash: str, slots: int) -> tuple[list[int], list[int]]:
+    """The rows and the bytes of every slot."""
+    rows, sizes = [0] * slots, [0] * slots
+    by_slot = _slotted(docs, row_hash, slots).groupBy("virtual_slot")
+    for slot, count, size in by_slot.agg(F.count("*"), F.sum("size")).collect():
+        rows[slot], sizes[slot] = count, size
+    return rows, sizes
+
+
+def _find_crowds(docs: DataFrame, rows: list[int]) -> list[int]:
+    """The hashes of the ids with too many rows, which only slots with that many can hold."""
+    limit = 2 * sum(rows) // len(rows) + _SMALLEST_CROWD
+    if max(rows) < limit:
+        return []
+    suspects = _slotted(docs, _HASH, len(rows)).where(_per_slot(rows, "long") >= limit)
+    crowds = suspects.groupBy(F.expr(_HASH)).count().where(F.col("count") >= limit)
+    return sorted(crowd for crowd, _ in crowds.collect())
+
+
+def _in_crowd(crowds: list[int]) -> str:
+    return f"{_HASH} IN ({', '.join(f'{crowd:d}L' for crowd in crowds)})"
+
+
+def _told_apart(docs: DataFrame, crowds: list[int], copy: str) -> DataFrame:
+    """Number the repeated rows within the crowds, if there are any, in the column ``copy``."""
+    if not crowds:
+        return docs
+    others = docs.where(f"NOT {_in_crowd(crowds)}").withColumn(copy, F.lit(0))
+    return others.union(with_copy_numbers(docs.where(_in_crowd(crowds)), identity(), copy))
+
+
+def _row_hash(crowds: list[int], copy: str) -> str:
+    if not crowds:
+        return _HASH
+    return f"IF({_in_crowd(crowds)}, xxhash64({_HASH}, {TEXT}, {copy}), {_HASH})"
+
+
+def _numbered_in_slots(located: DataFrame, row_hash: str, largest: int, position: str) -> DataFrame:
     """Number each slot's rows from 0 in the order of their hashes.
 
     Slots grow with the corpus. Once the ``largest`` has ``RANGE_BYTES``, they are cut into ranges
@@ -115,7 +174,7 @@ def _numbered_in_slots(located: DataFrame, largest: int, position: str) -> DataF
     """
 
     def number_in(group: str) -> Column:
-        order = F.expr(_HASH), F.xxhash64(F.expr(TEXT))
+        order = F.expr(row_hash), F.xxhash64(F.expr(TEXT))
         return F.row_number().over(Window.partitionBy(group).orderBy(*order)) - 1
 
     bits = (largest // RANGE_BYTES).bit_length()
@@ -123,7 +182,7 @@ def _numbered_in_slots(located: DataFrame, largest: int, position: str) -> DataF
         return located.withColumn(position, number_in("virtual_slot"))
     part = unused_name()
     ranged = located.withColumn(
-        part, F.expr(f"(virtual_slot, shiftright({_HASH}, {64 - bits}) AS leading_bits)")
+        part, F.expr(f"(virtual_slot, shiftright({row_hash}, {64 - bits}) AS leading_bits)")
     )
     before = f"sum(count) OVER (PARTITION BY {part}.virtual_slot ORDER BY {part}) - count"
     offsets = ranged.groupBy(part).count().select(part, F.expr(before).alias(position))

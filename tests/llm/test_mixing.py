@@ -59,6 +59,20 @@ def test_shards_are_even_mixed_and_independent_of_partitioning(spark):
         assert len(sources) == 600 and 0.6 < sources[:200].count("hot") / 200 < 0.9
 
 
+def test_a_row_that_makes_up_a_third_is_drawn_copy_by_copy(spark, either_plan):
+    docs = spark.range(15_000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "'a b' AS text", "string(id % 3 = 0) AS source"
+    )
+    recipe = Recipe(volume=0.8, max_epochs=2, block_words=4, shards=4)
+    mix = plan_mix(docs, weights_by_name({"true": 5, "false": 3}), recipe)
+    drawn = rows_of(mix.apply(docs, "place"), "place.shard", "place.position", "source")
+    assert [row[:2] for row in drawn] == [divmod(n, 3000) for n in range(12_000)]
+    copies = Counter(shard for shard, _, source in drawn if source == "true")
+    assert copies.total() == 7500 and max(copies.values()) < 2000
+    taken = Counter(rows_of(mix.usage().where("doc_id IS NULL"), "taken"))
+    assert taken == {(2,): 2500, (4,): 2500}
+
+
 def test_the_tree_uses_each_draw_once_with_hypergeometric_spread(spark):
     quotas, shards = [40_000, 0, 15_000, 1, 5003], 600
     leaves = rows_of(split_quotas(table(enumerate(quotas), QUOTAS), shards, seed=1))

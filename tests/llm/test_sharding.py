@@ -76,6 +76,30 @@ def test_large_slots_are_numbered_alike_by_many_tasks(
     assert max(Counter(row[-1] for row in found).values()) < len(found) / 3
 
 
+@pytest.mark.parametrize(("crowd", "text"), [("7", "text"), ("7", "string(doc_id)"), ("NULL", "''")])
+def test_an_id_with_a_third_of_the_rows_is_scattered(layout, docs, crowd, text):
+    crowded = docs.selectExpr(
+        f"if(doc_id % 3 = 0, {crowd}, doc_id) AS doc_id", f"if(doc_id % 3 = 0, {text}, 'ab') AS text"
+    )
+    assigned = layout.assign(with_clashing_columns(crowded), 8)
+    rows = rows_of(assigned, "doc_id", "text", "shard", "position")
+    assert [row[:2] for row in rows] == rows_of(crowded)
+    assert_gapless(row[2:] for row in rows)
+    assert_balanced(assigned, 8)
+    slot_map = layout.read()
+    assert len(slot_map.crowds) == 1 and max(slot_map.rows) < 25
+    again = rows_of(slot_map.locate(crowded.repartition(3)), "doc_id", "text", "shard")
+    assert again == [row[:3] for row in rows]
+
+
+def test_the_rows_of_a_new_crowd_are_listed_as_moved(layout, docs):
+    crowded = docs.selectExpr("if(doc_id % 3 = 0, 7, doc_id) AS doc_id", "string(doc_id) AS text")
+    old, new = layout.rebalance(docs, 4), layout.rebalance(crowded, 4)
+    was, now = (dict(rows_of(version.locate(crowded), "text", "shard")) for version in (old, new))
+    moved = rows_of(new.moved_since(old, crowded), "text", "previous_shard", "shard")
+    assert moved == [(text, was[text], now[text]) for text in was if was[text] != now[text]]
+
+
 def test_odd_rows(layout):
     rows = [(None, "é"), (1, None), (2, ""), (3, "ab"), (3, "ab"), (4, "x" * 3_000_000)]
     assigned = layout.assign(with_clashing_columns(documents(rows)), 3)
