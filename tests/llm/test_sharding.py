@@ -76,10 +76,10 @@ def test_large_slots_are_numbered_alike_by_many_tasks(
     assert max(Counter(row[-1] for row in found).values()) < len(found) / 3
 
 
-@pytest.mark.parametrize(("crowd", "text"), [("7", "text"), ("7", "string(doc_id)"), ("NULL", "''")])
-def test_an_id_with_a_third_of_the_rows_is_scattered(layout, docs, crowd, text):
+@pytest.mark.parametrize(("key", "text"), [("7", "text"), ("7", "string(doc_id)"), ("NULL", "''")])
+def test_an_id_with_a_third_of_the_rows_is_scattered(layout, docs, key, text):
     crowded = docs.selectExpr(
-        f"if(doc_id % 3 = 0, {crowd}, doc_id) AS doc_id", f"if(doc_id % 3 = 0, {text}, 'ab') AS text"
+        f"if(doc_id % 3 = 0, {key}, doc_id) AS doc_id", f"if(doc_id % 3 = 0, {text}, 'ab') AS text"
     )
     assigned = layout.assign(with_clashing_columns(crowded), 8)
     rows = rows_of(assigned, "doc_id", "text", "shard", "position")
