@@ -6,8 +6,10 @@ The corpus tells how much a term t discloses about an entity e: the pointwise mu
 log2(p(e, t) / (p(e) p(t))), out of the -log2(p(e)) bits that identify e. A term that discloses too
 great a share is generalised, or removed if its generalisation still discloses too much.
 
-All work is done by SQL expressions. An entity is paired only with the terms around it, so the
-counts grow in proportion to the corpus.
+All work is done by SQL expressions. A term co-occurs with an entity if a document holds both,
+however far apart. Three things keep the pairs few without changing the result: equal texts are
+paired once, so are entities found in just the same texts, and a pair is not counted if its term is
+too common to disclose the entity even by being in all of the entity's documents.
 """
 
 from dataclasses import dataclass
@@ -78,14 +80,12 @@ class Policy:
 
     Attributes:
         max_share: the share of an entity's information at which a term discloses it.
-        reach: a term co-occurs with an entity if it is at most so many terms away.
         min_support: the number of different texts in which the two must co-occur. At 1, a word
-            seen nowhere but beside an entity discloses it; raise it to spare such rare words.
+            seen only in one text with an entity discloses it; raise it to spare such rare words.
         generalisation: SQL for a broader form of the lower-case ``term``, or null if it has none.
     """
 
     max_share: float = 0.9
-    reach: int = 20
     min_support: int = 1
     generalisation: str = "IF(length(term) > 4, concat(left(term, 2), '*'), NULL)"
 
@@ -96,20 +96,21 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Returns every input row with ``spans`` and the ``sanitized`` text in place of ``text``. A span
     has ``start`` and ``end`` (code points, end exclusive), ``kind`` (one of ``IDENTIFIER_KINDS``,
     or ``term``) and its ``replacement``; spans come by start. Identifiers of different kinds may
-    overlap. A disclosing term is replaced throughout a document in which it stands near its
-    entity; documents without identifiers are never changed.
+    overlap. A disclosing term is replaced throughout every document that holds its entity;
+    documents without identifiers are never changed.
 
     A null text is empty, a null id is carried along, and repeated rows count as copies. A term
     exactly at the threshold discloses. Other columns are kept as they are, and no rows give none.
     """
     parsed = _parse(docs)
-    contexts = _contexts(parsed, policy)
-    replacements = _replacements(contexts, _disclosures(parsed, contexts, policy), policy)
+    texts = _texts(parsed)
+    pairs = _pairs(parsed, texts, _entities(texts, policy), policy)
+    replacements = _replacements(pairs, _disclosures(pairs, policy), policy)
     terms = f"""transform(
         filter({_term_spans()}, span -> replacements[lower(span.value)] IS NOT NULL),
         span -> {_replaced("replacements[lower(span.value)]")})"""
     blanked = f"""transform(identifiers, span -> {_replaced("'[' || upper(span.kind) || ']'")})"""
-    marked = parsed.join(broadcast_if_small(replacements), "document", "left").selectExpr(
+    marked = parsed.join(broadcast_if_small(replacements), "text_hash", "left").selectExpr(
         "own",
         "text",
         f"sort_array(concat({blanked}, IF(replacements IS NULL, array(), {terms}))) AS spans",
@@ -125,7 +126,12 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     document counts, ``disclosed_bits`` and ``entity_bits``.
     """
     parsed = _parse(docs)
-    return _disclosures(parsed, _contexts(parsed, policy), policy)
+    texts = _texts(parsed)
+    entities = _entities(texts, policy)
+    evidence = store(_disclosures(_pairs(parsed, texts, entities, policy), policy), "evidence")
+    return look_up(evidence, entities, ["cohort", "n_entity"], "form").select(
+        "form", "entity", "n_entity", "n_both", "n_form", "entity_bits", "disclosed_bits"
+    )
 
 
 def _parse(docs: DataFrame) -> DataFrame:
@@ -138,80 +144,97 @@ def _parse(docs: DataFrame) -> DataFrame:
     masked = _rewritten("identifiers", "repeat(' ', span.end - greatest(span.start, done))")
     return (
         carrying_own(docs)
+        .withColumn("text_hash", F.col("document.text_hash"))
         .withColumn("identifiers", F.expr(found))
         .withColumn("masked", F.expr(masked))
     )
 
 
-def _contexts(parsed: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``form`` of each ``term`` near an entity that enough different texts mention."""
+def _texts(parsed: DataFrame) -> DataFrame:
+    """Each different text that has identifiers, with its ``entities``, ``terms`` and ``copies``."""
     normalised = f"IF(span.kind IN ('card', 'phone'), {_DIGITS}, lower(span.value))"
-    around = f"""slice(
-        items, greatest(place - {policy.reach:d}, 0) + 1,
-        least(place, {policy.reach:d}) + {policy.reach:d} + 1)"""
-    mention = f"""named_struct(
-        'entity', xxhash64(span.kind, {normalised}),
-        'terms', transform(filter({around}, near -> near.kind = 'term'), near -> lower(near.value)))
+    entities = f"array_distinct(transform(identifiers, span -> xxhash64(span.kind, {normalised})))"
+    found = f"array(named_struct('entities', {entities}, 'terms', {_distinct_terms()}))"
+    rows = parsed.selectExpr("text_hash", f"inline(IF(size(identifiers) > 0, {found}, array()))")
+    return store(rows.groupBy(rows.columns).agg(F.count("*").alias("copies")), "texts")
+
+
+def _entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` that enough different texts mention, with a hash of those as its ``cohort``.
+
+    The entities of a cohort agree in every count, so a long list of addresses is paired as one.
     """
-    found = let(
-        "items",
-        f"sort_array(concat(identifiers, {_term_spans()}))",
-        f"""array_compact(
-            transform(items, (span, place) -> IF(span.kind = 'term', NULL, {mention})))""",
-    )
-    mentions = store(
-        parsed.withColumn("row", F.monotonically_increasing_id()).selectExpr(
-            "row", "document", f"inline(IF(size(identifiers) > 0, {found}, array()))"
-        ),
-        "mentions",
-    )
-    entities = store(_count(mentions, ["entity"], "n_entity", policy), "entities")
-    return (
-        look_up(mentions, entities, ["entity"], "row")
-        .selectExpr("row", "document", "entity", "n_entity", "explode(terms) AS term")
-        .selectExpr("*", f"explode(array_compact(array(term, {policy.generalisation}))) AS form")
-    )
+    mentions = texts.selectExpr("text_hash", "copies", "explode(entities) AS entity")
+    counted = _count(mentions, ["entity"], "n_entity", policy, "bit_xor(text_hash) AS cohort")
+    return store(counted, "entities")
 
 
-def _count(rows: DataFrame, keys: list[str], name: str, policy: Policy) -> DataFrame:
-    """The number of documents per key, for the keys that have enough support."""
-    per_text = rows.groupBy(*keys, "document.text_hash").agg(F.count_distinct("row").alias("n"))
-    per_key = per_text.groupBy(*keys).agg(F.sum("n").alias(name), F.count("*").alias("support"))
+def _count(rows: DataFrame, keys: list[str], name: str, policy: Policy, *more: str) -> DataFrame:
+    """The number of documents per key with enough support, from one row per key and text."""
+    per_key = rows.groupBy(*keys).agg(
+        F.sum("copies").alias(name), F.count("*").alias("support"), *map(F.expr, more)
+    )
     return per_key.where(F.col("support") >= policy.min_support).drop("support")
 
 
-def _disclosures(parsed: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    pairs = store(_count(contexts, ["entity", "n_entity", "form"], "n_both", policy), "pairs")
-    forms = let(
+def _pairs(parsed: DataFrame, texts: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
+    """Per text, each ``form`` of each ``term`` with each ``cohort`` that it might disclose."""
+    mentions = texts.selectExpr("text_hash", "explode(entities) AS entity")
+    cohorts = look_up(mentions, entities, ["entity"], "text_hash").drop("entity").distinct()
+    forms = texts.selectExpr("text_hash", "copies", "explode(terms) AS term").selectExpr(
+        "*", f"explode(array_compact(array(term, {policy.generalisation}))) AS form"
+    )
+    counted = look_up(forms, _frequencies(parsed, forms, policy), ["form"], "text_hash")
+    possible = (
+        look_up(counted, store(cohorts, "cohorts"), ["text_hash"], "form")
+        .withColumn("entity_bits", F.expr(f"log2({parsed.count()}L / n_entity)"))
+        .where(_discloses(_disclosed_bits("least(n_entity, n_form)"), policy))
+    )
+    return store(possible, "pairs")
+
+
+def _frequencies(parsed: DataFrame, forms: DataFrame, policy: Policy) -> DataFrame:
+    """``n_form``, the number of documents in the whole corpus, for at least the given ``forms``."""
+    own = let(
         "terms",
-        f"transform(array_distinct(regexp_extract_all(masked, r'{_TERM}', 0)), t -> lower(t))",
+        _distinct_terms(),
         f"array_union(terms, transform(terms, term -> {policy.generalisation}))",
     )
-    uses = parsed.selectExpr(f"explode({forms}) AS form")
-    wanted = store(pairs.select("form").distinct(), "forms")
+    uses = parsed.selectExpr(f"explode({own}) AS form")
+    wanted = store(forms.select("form").distinct(), "forms")
     if fits_broadcast(wanted):
         uses = uses.join(F.broadcast(wanted), "form", "left_semi")
-    frequencies = store(uses.groupBy("form").agg(F.count("*").alias("n_form")), "frequencies")
-    total = parsed.count()
+    return store(uses.groupBy("form").agg(F.count("*").alias("n_form")), "frequencies")
+
+
+def _disclosures(pairs: DataFrame, policy: Policy) -> DataFrame:
+    keys = ["cohort", "n_entity", "entity_bits", "form", "n_form"]
     return (
-        look_up(pairs, frequencies, ["form"], "entity")
-        .withColumn("entity_bits", F.expr(f"log2({total}L / n_entity)"))
-        .withColumn("disclosed_bits", F.expr("entity_bits + log2(n_both / n_form)"))
-        .where(f"disclosed_bits > 0 AND disclosed_bits >= {policy.max_share}D * entity_bits")
+        _count(pairs.select(*keys, "text_hash", "copies").distinct(), keys, "n_both", policy)
+        .withColumn("disclosed_bits", F.expr(_disclosed_bits("n_both")))
+        .where(_discloses("disclosed_bits", policy))
     )
 
 
-def _replacements(contexts: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
-    """Per document, a map from its disclosing terms to what replaces them."""
-    keys = ["entity", "form"]
-    hits = look_up(contexts, store(disclosing.select(keys), "disclosures"), keys, "row")
-    terms = hits.groupBy("document", "term").agg(
+def _disclosed_bits(n_both: str) -> str:
+    return f"entity_bits + log2({n_both} / n_form)"
+
+
+def _discloses(bits: str, policy: Policy) -> str:
+    return f"{bits} > 0 AND {bits} >= {policy.max_share}D * entity_bits"
+
+
+def _replacements(pairs: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
+    """Per text, a map from its disclosing terms to what replaces them."""
+    keys = ["cohort", "form"]
+    hits = look_up(pairs, store(disclosing.select(keys), "disclosures"), keys, "text_hash")
+    terms = hits.groupBy("text_hash", "term").agg(
         F.expr("bool_or(form = term) AS discloses"),
         F.expr(f"bool_or(form <=> ({policy.generalisation})) AS broader_discloses"),
     )
     replacement = f"coalesce(IF(broader_discloses, NULL, {policy.generalisation}), '{REMOVED}')"
     entries = F.expr(f"map_from_entries(collect_list((term, {replacement}))) AS replacements")
-    return store(terms.where("discloses").groupBy("document").agg(entries), "replacements")
+    return store(terms.where("discloses").groupBy("text_hash").agg(entries), "replacements")
 
 
 def _spans(text: str, kind: str, pattern: str) -> str:
@@ -231,6 +254,11 @@ def _term_spans() -> str:
     return _spans("masked", "term", _TERM)
 
 
+def _distinct_terms() -> str:
+    written = f"array_distinct(regexp_extract_all(masked, r'{_TERM}', 0))"
+    return f"array_distinct(transform({written}, term -> lower(term)))"
+
+
 def _replaced(replacement: str) -> str:
     return f"""named_struct(
         'start', span.start, 'end', span.end, 'kind', span.kind, 'replacement', {replacement})"""

@@ -12,7 +12,8 @@ from quillprint.llm.privacy import IDENTIFIER_KINDS, Policy, disclosures, saniti
 from tests.builders import rows_of
 from tests.llm.corpora import documents, numbered, sample, sha256, with_clashing_columns
 
-IDENTIFIERS_ONLY = Policy(reach=0)
+# No term discloses more than all of an entity's information.
+IDENTIFIERS_ONLY = Policy(max_share=2.0)
 
 
 def digits(value):
@@ -53,16 +54,7 @@ def disclosing_terms(texts, policy=Policy()):
         entities.update({item[2:] for item in items})
         found = regex.finditer(r"[\p{L}\p{M}\p{N}]+", masked)
         terms.append([(*match.span(), "term", match[0].lower()) for match in found])
-        items = sorted(items + terms[-1])
-        pairs.append(
-            {
-                (item[2:], near[3])
-                for place, item in enumerate(items)
-                if item[2] != "term"
-                for near in items[max(place - policy.reach, 0) : place + policy.reach + 1]
-                if near[2] == "term"
-            }
-        )
+        pairs.append({(item[2:], term[3]) for item in items for term in terms[-1]})
     together = Counter(pair for own in pairs for pair in own)
     frequency = Counter(term for own in terms for term in {item[3] for item in own})
 
@@ -114,6 +106,40 @@ def test_disclosing_terms_are_generalised_or_else_removed(spark, either_plan):
     ]
 
 
+def test_a_term_discloses_however_far_it_is_from_the_entity(spark, either_plan):
+    body = "and so on " * 50
+    docs = numbered(f"Marwick {body}m@example.com", f"market {body}", body, body)
+    assert rows_of(sanitize(docs), "doc_id", "sanitized")[0] == (0, f"ma* {body}[EMAIL]")
+
+
+def test_a_disclosing_term_is_replaced_in_every_document_of_its_entity(spark):
+    body = "and so on " * 50
+    texts = [*["Ada a@example.com"] * 9, f"Ada {body}a@example.com", "Ada", *[body] * 200]
+    found = [text for _, text in rows_of(sanitize(numbered(*texts)), "doc_id", "sanitized")]
+    assert found == [*["[REMOVED] [EMAIL]"] * 9, f"[REMOVED] {body}[EMAIL]", *texts[10:]]
+
+
+def test_recurring_people_and_copied_texts_match_brute_force(spark, either_plan):
+    draw, texts, policy = random.Random(0), [], Policy(max_share=0.7)
+    for _ in range(200):
+        words = [f"w{int(draw.paretovariate(0.6))}" for _ in range(60)]
+        for n in draw.sample(range(25), draw.choice([0, 0, 1, 2])):
+            words += draw.sample([f"name{n}", f"p{n}@example.com", f"10.0.0.{n}"], 2)
+        words += ["desk@example.com", "helpdesk"] * (draw.random() < 0.3)
+        draw.shuffle(words)
+        texts += [", ".join(words)] * draw.choice([1, 1, 3])
+    found = rows_of(sanitize(numbered(*texts), policy), "doc_id", "spans")
+    terms = [[span[:3] for span in spans if span[2] == "term"] for _, spans in found]
+    assert any(terms) and terms == list(disclosing_terms(texts, policy))
+
+
+def test_entities_of_the_same_texts_each_have_their_evidence(spark):
+    docs = numbered(*["ada a@example.com 10.0.0.1"] * 2, "other", "more")
+    evidence = rows_of(disclosures(docs), "entity", "form", "n_entity", "n_form", "n_both")
+    assert len({row[0] for row in evidence}) == 2
+    assert [row[1:] for row in evidence] == [("ada", 2, 2, 2)] * 2
+
+
 def test_support_counts_different_texts_and_the_threshold_is_inclusive(spark):
     texts = ["ada lone 10.0.0.1", "ada lone 10.0.0.1", "10.0.0.1 ada", "other", "more", "rest"]
     evidence = disclosures(numbered(*texts), Policy(max_share=1.0, min_support=2))
