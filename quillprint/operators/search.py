@@ -1,53 +1,70 @@
 """Literal, case-sensitive substring search over posts."""
 
-from collections.abc import Iterator
-from functools import reduce
-
-import ahocorasick
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillprint.functions import let
 from quillprint.functions.text import text_length
 from quillprint.functions.vectors import string_array
+from quillprint.operators.skew import fits_broadcast, look_up, possibly_matching, salted_join
+from quillprint.session import store
 
-# Terms go to the executors in blocks of about this size, each of which takes a pass over the posts.
-BLOCK_BYTES = 4 * 2**20
-# Up to this many terms are tried one by one. For more, an automaton finds them all in one reading.
+# Up to this many terms are tried one by one. More stay in a table and are joined to the posts.
 INLINE_TERMS = 64
+# A term is joined on a piece of itself, which has the largest of these widths in bytes that fits.
+ANCHOR_WIDTHS = (8, 4, 2, 1, 0)
 
 
 def search_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per distinct ``term`` and post whose text contains it. Posts are not shuffled."""
-    wanted = terms.select("term").dropna()
-    ((size,),) = wanted.selectExpr("coalesce(sum(octet_length(term) + 8), 0)").collect()
-    blocks = size // BLOCK_BYTES + 1
-    texts = posts.where("text IS NOT NULL").withColumn("text_length", F.expr(text_length("text")))
-
-    def search(block: int) -> DataFrame:
-        own = wanted.where(f"pmod(xxhash64(term), {blocks}) = {block}").distinct()
-        found = _contained(posts.sparkSession, own.toArrow()["term"].to_pylist())
-        return texts.select(F.explode(found).alias("term"), "post_id", "user_id", "text_length")
-
-    return reduce(DataFrame.union, map(search, range(blocks)))
-
-
-def _contained(spark: SparkSession, terms: list[str]) -> Column:
-    """Those of the distinct ``terms`` that occur in ``text``."""
-    if len(terms) <= INLINE_TERMS:
-        listed = f"CAST({string_array(terms)} AS array<string>)"
-        return F.expr(f"filter({listed}, term -> contains(text, term))")
-    shared = spark.sparkContext.broadcast(terms)
-
-    @F.arrow_udf("array<string>")
-    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for term in shared.value:
-            automaton.add_word(term, term)
-        automaton.make_automaton()
-        everywhere = {""} & set(shared.value)
-        for texts in batches:
-            found = ({term for _, term in automaton.iter(text)} for text in texts.to_pylist())
-            yield pa.array([list(own | everywhere) for own in found], pa.list_(pa.string()))
-
-    return find("text")
+    """One row per distinct ``term`` and post whose text contains it.
+
+    Posts are not shuffled unless the terms are too many to broadcast.
+    """
+    wanted = terms.select("term").dropna().distinct()
+    texts = posts.where("text IS NOT NULL").selectExpr(
+        "post_id", "user_id", "text", f"{text_length('text')} AS text_length"
+    )
+    few = [term for (term,) in wanted.take(INLINE_TERMS + 1)]
+    if len(few) <= INLINE_TERMS:
+        listed = f"CAST({string_array(few)} AS array<string>)"
+        found = texts.selectExpr("*", f"explode(filter({listed}, t -> contains(text, t))) AS term")
+    else:
+        found = _candidates(texts, _anchors(wanted)).where("contains(text, term)")
+    return found.select("term", "post_id", "user_id", "text_length")
+
+
+def _anchors(terms: DataFrame) -> DataFrame:
+    """Each ``term`` with its ``anchor``, the piece of ``width`` bytes that fewest others share."""
+    width = f"array_max(filter(array{ANCHOR_WIDTHS}, n -> n <= octet_length(term))) AS width"
+    pieces = terms.selectExpr("term", width).selectExpr("*", _pieces("term", ["width"]))
+    shared = store(pieces.groupBy("anchor").count().where("count > 1"), "pieces")
+    rarest = F.expr("min_by(anchor, (coalesce(count, 1), anchor)) AS anchor")
+    counted = look_up(pieces, shared, ["anchor"], "term", "left")
+    return store(counted.groupBy("term", "width").agg(rarest), "anchors")
+
+
+def _candidates(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each row of ``texts`` once with each ``term`` whose anchor it contains."""
+    anchor = _pieces("text", [str(n) for (n,) in anchors.select("width").distinct().collect()])
+    if fits_broadcast(anchors):
+        return texts.selectExpr("*", anchor).join(F.broadcast(anchors), "anchor")
+    # The pieces travel with a hash, or a text would be shuffled once for each of its characters.
+    keyed = texts.withColumn("key", F.xxhash64("post_id", "user_id", "text"))
+    probes = possibly_matching(keyed.selectExpr("key", anchor), anchors, "anchor")
+    hits = salted_join(probes, anchors, ["anchor"], "key").select("key", "term").distinct()
+    return keyed.join(hits, "key")
+
+
+def _pieces(text: str, widths: list[str]) -> str:
+    """One row per distinct hash, ``anchor``, of a run of so many bytes of the text.
+
+    Unlike a character, a byte is found without reading all that precedes it.
+    """
+    by_width = ", ".join(
+        f"""transform(
+            sequence(1, IF({width} = 0, 1, greatest(length(bytes) - {width} + 1, 1))),
+            place -> xxhash64(substring(bytes, place, {width})))"""
+        for width in widths
+    )
+    hashes = let("bytes", f"CAST({text} AS binary)", f"concat({by_width})")
+    return f"explode(array_distinct({hashes})) AS anchor"

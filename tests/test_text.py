@@ -1,5 +1,7 @@
 """Tokens, sentences, entities and language models."""
 
+import random
+import re
 import sys
 from types import SimpleNamespace
 
@@ -83,12 +85,11 @@ def test_a_large_gazetteer_is_joined_without_shuffling_the_posts(spark):
     assert [n for keys, n in shuffled_rows(spans).items() if "post_id" in keys] == [3]
 
 
-def test_many_terms_are_searched_in_blocks_with_the_same_rows(spark, monkeypatch):
+def test_many_terms_are_searched_with_the_same_rows(spark):
     terms = [*(f"{n} " for n in range(400)), "", "😀", "ä😀\n", "\0", "1 ", None]
     contents = ["", "12 399 ä😀\n", "400 \0", "1 1 1 "]
     schema = "post_id bigint, user_id bigint, text string"
     posts = table([(n, 1, t) for n, t in enumerate([*contents, None])], schema)
-    monkeypatch.setattr(search, "BLOCK_BYTES", 2000)
     assert rows_of(search.search_posts(posts, table(zip(terms), "search_terms"))) == sorted(
         (term, n, 1, len(text))
         for n, text in enumerate(contents)
@@ -97,6 +98,26 @@ def test_many_terms_are_searched_in_blocks_with_the_same_rows(spark, monkeypatch
     )
 
 
+@pytest.mark.parametrize("plan", ["broadcast", "shuffled"])
+def test_many_terms_of_any_length_are_joined_without_python(spark, request, capsys, plan):
+    if plan == "shuffled":
+        request.getfixturevalue("nothing_is_small")
+    # The jumbled texts are made up for the test.
+    draw = random.Random(0)
+    contents = ["".join(draw.choices("aA?.😀ä\r\n", k=n)) for n in [*range(40), 50_000]]
+    terms = {text[n % 5 :][: n % 13] + end for n, text in enumerate(contents) for end in "a?😀"}
+    terms |= {"", *contents[:20], contents[-1][-100:]}
+    rows = [(n % 7 or None, 1, text) for n, text in enumerate(contents)] * 2
+    posts = table(rows, "post_id bigint, user_id bigint, text string")
+    found = search.search_posts(posts, table(zip(terms), "search_terms"))
+    assert len(terms) > search.INLINE_TERMS
+    assert rows_of(found.fillna(0)) == sorted(
+        (term, n or 0, 1, len(text)) for n, _, text in rows for term in terms if term in text
+    )
+    found.explain()
+    assert not re.search("Python|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
 def test_an_empty_gazetteer_finds_nothing(spark):
     assert annotators.span_table(texts("a"), Gazetteer(table([], "gazetteer"))).isEmpty()
 
