@@ -8,11 +8,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillprint.llm import chat, decontamination, language, mixing, pages, privacy, quality, simhash
+from quillprint.llm import (
+    chat,
+    decontamination,
+    infilling,
+    language,
+    mixing,
+    pages,
+    periodicity,
+    pieces,
+    privacy,
+    quality,
+    simhash,
+    toxicity,
+)
 from quillprint.llm.documents import TEXT
 from quillprint.llm.lines import LineIndex
 from quillprint.llm.sharding import ShardLayout
-from quillprint.operators.skew import spread
+from quillprint.operators.skew import broadcast_if_small, spread
 from quillprint.session import scratch_folder
 
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)"
@@ -149,3 +162,47 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
     places = "array_join(transform(places, p -> concat_ws(':', p.shard, p.position)), ',')"
     return mix.usage().withColumn("places", F.expr(places))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example cut between lines, and restored from that."""
+    settings = infilling.Infilling()
+    examples = infilling.rearrange(read_texts(spark, folder), settings)
+    return infilling.restore(examples, settings).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        pieces.sha256("pieces", TEXT, settings.sentinels).alias("output_sha256"),
+        pieces.sha256("restoring_pieces", "output").alias("restored_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity; the labels of a fifth of the documents are held out of training."""
+    docs = read_texts(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    training = docs.join(broadcast_if_small(labels.where(f"NOT {HELD_OUT}")), "doc_id")
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(training)).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "predicted"
+    )
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest run, and digests of all runs and of the rest."""
+    longest = """array_min(transform(runs, run ->
+        named_struct('rank', array(-run.length, run.start, run.period), 'run', run))).run"""
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return (
+        periodicity.collapse_runs(docs)
+        .withColumn("longest", F.expr(longest))
+        .selectExpr(
+            "doc_id",
+            "CAST(size(runs) AS long) AS n_runs",
+            "longest.*",
+            "1000 * longest.length DIV longest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )

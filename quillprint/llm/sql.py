@@ -63,3 +63,29 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit,
 FROM texts LEFT JOIN totals USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || sha256('7:' || doc_id)[i : i + 7])::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+), parted AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(lines[1 : low], ''), '') AS head,
+           coalesce(array_to_string(lines[low + 1 : high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1 : n], ''), '') AS tail,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM parted
+"""

@@ -6,8 +6,10 @@ import pytest
 from quillprint.llm import queries, sql
 from tests.expected import assert_same_table
 
+STATED = [queries.repeated_lines, queries.benchmark_overlap, queries.infilling_examples]
 
-@pytest.mark.parametrize("report", [queries.repeated_lines, queries.benchmark_overlap])
+
+@pytest.mark.parametrize("report", STATED)
 def test_report(spark, corpus, report):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
