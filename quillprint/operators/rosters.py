@@ -18,12 +18,12 @@ def listed_authors(roster: DataFrame) -> DataFrame:
     return roster.where("user_id IS NOT NULL").select("user_id").distinct()
 
 
-def author_labels(roster: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Each author once, with ``mbti`` null unless all their labels agree exactly."""
+def author_labels(roster: DataFrame, keys: Sequence[str] = ("user_id",), **more: str) -> DataFrame:
+    """Each author once, with ``mbti`` null unless their labels agree, and ``more`` aggregates."""
     return (
         roster.where("user_id IS NOT NULL")
         .groupBy(*keys)
-        .agg(*named(mbti="if(min(mbti) = max(mbti), min(mbti), NULL)"))
+        .agg(*named(mbti="if(min(mbti) = max(mbti), min(mbti), NULL)", **more))
     )
 
 

@@ -1,20 +1,27 @@
 """Building blocks that keep working when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.session import materialize
+from quillprint.functions import named
+from quillprint.session import materialize, store
 
 BROADCAST_BYTES = 128 * 2**20
-FILTER_WORDS = 2**21
+# The most keys of one Bloom filter, which then takes about 100 MB.
+FILTER_KEYS = 50_000_000
 SALTS = 1024
 
 # Generous allowances: per cell of a broadcast hash table, and for files that expand in memory.
 _CELL_BYTES = 32
 _DECOMPRESSION_MARGIN = 32
 _SPLIT_BYTES = 32 * 2**20
+# A full filter passes one stranger in a hundred, and one with this slack a few in a million.
+_BLOCK_KEYS, _BLOCK_WORDS, _FILTER_SLACK = 48, 8, 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -55,16 +62,30 @@ def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def possibly_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose key occurs in ``others`` and a few more, without shuffling them.
+    """All ``rows`` whose numeric key occurs in ``others`` and up to 1% of the rest, unshuffled.
 
-    The keys go into a Bloom filter: a table of 64-bit words, in one of which each key sets three
-    bits. However many keys there are, at most ``FILTER_WORDS`` rows are broadcast.
+    The keys go into a Bloom filter that is sized from their number. If they are too many for one
+    broadcast, they are cut into ranges, and the rows of one range after the other are filtered and
+    stored. Where the rows lie in about the order of their keys, each pass reads only its own files.
     """
-    word = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})")
-    bits = " | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3))
-    words = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    is_set = (word == F.col("_word")) & F.expr(f"(({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    count = others.count()
+    passes = math.ceil(count / FILTER_KEYS)
+    if passes <= 1:
+        return _bloom_filtered(rows, others, key, min(_FILTER_SLACK * count, FILTER_KEYS))
+    shares = [number / passes for number in range(1, passes)]
+    low, inner, high = others.agg(F.min(key), F.percentile_approx(key, shares), F.max(key)).first()
+    bounds = sorted({low, *inner, high + 1})
+    ranges = [F.col(key).between(start, end - 1) for start, end in pairwise(bounds)]
+    parts = (_bloom_filtered(rows.where(r), others.where(r), key, FILTER_KEYS) for r in ranges)
+    return reduce(DataFrame.union, (store(part, "matches") for part in parts))
+
+
+def narrowed(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``matching`` if the keys fit a broadcast, and else ``possibly_matching``."""
+    keys = others.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return possibly_matching(rows, keys, key)
 
 
 def not_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
@@ -178,5 +199,15 @@ def with_sorted_position(rows: DataFrame, key: str, order: Sequence[str]) -> Dat
     )
 
 
+def _bloom_filtered(rows: DataFrame, others: DataFrame, key: str, capacity: int) -> DataFrame:
+    """The filter is a table of blocks of words. A key sets one bit in each word of its block."""
+    block = f"pmod(xxhash64({key}), {capacity // _BLOCK_KEYS + 1})"
+    bits = {f"_word{n}": f"shiftleft(1L, hash({key}, {n}))" for n in range(_BLOCK_WORDS)}
+    words = named(**{word: f"bit_or({bit})" for word, bit in bits.items()})
+    blocks = others.groupBy(*named(_block=block)).agg(*words)
+    is_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
+    return rows.join(F.broadcast(blocks), F.expr(f"{block} = _block AND {is_set}"), "left_semi")
+
+
 def _size_on_record(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

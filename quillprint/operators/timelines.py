@@ -11,8 +11,14 @@ from quillprint.errors import InputError
 from quillprint.functions import named
 from quillprint.functions.vectors import array, date_array
 from quillprint.operators.records import latest_fetch
-from quillprint.operators.skew import fits_broadcast, hash_sample, possibly_matching, top_per_group
-from quillprint.session import materialize
+from quillprint.operators.skew import (
+    fits_broadcast,
+    hash_sample,
+    look_up,
+    possibly_matching,
+    top_per_group,
+)
+from quillprint.session import materialize, store
 
 # The standard snapshot: an account's 120 newest posts up to this post id of 23 August 2020.
 POST_LIMIT = 120
@@ -73,13 +79,18 @@ def retained_posts(posts: DataFrame, accounts: DataFrame, timeline: Timeline) ->
     return timeline.originals(posts).join(accounts, "user_id")
 
 
-def fetches_of(fetches: DataFrame, author_ids: DataFrame) -> DataFrame:
-    """All fetches of the posts that any fetch attributes to the authors, and a few more.
+def fetches_of(fetches: DataFrame, author_ids: DataFrame, are_few: bool) -> DataFrame:
+    """All fetches of the posts that any fetch attributes to the authors, and up to 1% more.
 
-    A later fetch can name another author, so the authors' own fetches are not enough. This costs
-    a scan of the two ids and no shuffle of posts. ``author_ids`` must pass ``fits_broadcast``.
+    A later fetch can name another author, so the authors' own fetches are not enough. No text is
+    shuffled, and if the authors ``are_few`` enough for a broadcast, no id either.
     """
-    attributed = fetches.join(F.broadcast(author_ids), "user_id", "left_semi")
+    ids = fetches.select("post_id", "user_id")
+    if are_few:
+        attributed = ids.join(F.broadcast(author_ids), "user_id", "left_semi")
+    else:
+        suspects = possibly_matching(ids, author_ids, "user_id")
+        attributed = store(look_up(suspects, author_ids, ["user_id"], "post_id", "semi"), "ids")
     return possibly_matching(fetches, attributed, "post_id")
 
 

@@ -25,6 +25,7 @@ from quillprint.operators.rosters import (
     listed_authors,
     set_aside_listings,
 )
+from quillprint.operators.skew import with_sorted_position
 from quillprint.operators.validation import predict_with_each
 from quillprint.plans.corpus import Cohort, Corpus
 from quillprint.session import materialize
@@ -74,7 +75,7 @@ def split_roster(
     quarantine: str | None = None,
 ) -> Split:
     """Split the labelled authors about 60:19:21 by label and store each part as a roster."""
-    authors = materialize(labelled_authors(_as_table(spark, roster, quarantine)))
+    authors = materialize(labelled_authors(roster_table(spark, roster, quarantine)))
     split = materialize(splits.stratified_split(authors, seed=seed))
     sizes = dict.fromkeys(splits.PARTS, 0) | dict(split.groupBy("split").count().collect())
     total = sum(sizes.values())
@@ -124,6 +125,24 @@ class Classifier:
         (listed,) = self._extract(listed=authors)
         return self._predict(listed, model, output_path)
 
+    def predict_in_order(self, roster_path: str, model: Model, output_path: str) -> DataFrame:
+        """``predict`` from one roster file of any size to one TSV file in the roster's order.
+
+        The usable authors get a ``row_index`` from 0. A rejected roster fails before any output.
+        """
+        check_paths([roster_path], model, output_path)
+        means = centroids.model_centroids(self._model(model), self.features)
+        entries = rosters.read_whole_roster(self.corpus.spark, roster_path)
+        (listed,) = self._extract(listed=author_labels(entries, place="min(place)"))
+        predicted = centroids.assign(self._authors(listed), means, "place", features=self.features)
+        numbered = with_sorted_position(predicted.selectExpr("*", "0 AS file"), "file", ["place"])
+        numbered = materialize(
+            numbered.selectExpr("position AS row_index", "user_id", "prediction", "gold", "error")
+        )
+        predictions.write_numbered_predictions(numbered, output_path)
+        log.info("Wrote the predictions to %s.", output_path)
+        return numbered
+
     def evaluate(self, gold: Roster, model: Model, output_path: str) -> Evaluation:
         """Predict the labelled authors of ``gold``, store the predictions and score them."""
         check_paths([gold], model, output_path)
@@ -211,7 +230,7 @@ class Classifier:
         return cohorts
 
     def _roster(self, roster: Roster, role: str) -> DataFrame:
-        return _as_table(self.corpus.spark, roster, self._quarantine(f"{role}-files"))
+        return roster_table(self.corpus.spark, roster, self._quarantine(f"{role}-files"))
 
     def _quarantine(self, name: str) -> str | None:
         return self.quarantine and f"{self.quarantine}/{name}"
@@ -265,7 +284,8 @@ def _log_scores(predicted: DataFrame) -> dict:
     return result.asDict()
 
 
-def _as_table(spark: SparkSession, roster: Roster, quarantine: str | None) -> DataFrame:
+def roster_table(spark: SparkSession, roster: Roster, quarantine: str | None = None) -> DataFrame:
+    """A roster's listings, read from its files if it is a path."""
     return rosters.read_roster(spark, roster, quarantine) if isinstance(roster, str) else roster
 
 

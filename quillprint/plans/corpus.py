@@ -21,10 +21,11 @@ from quillprint.operators.features import (
 )
 from quillprint.operators.lexicon import Lexicon
 from quillprint.operators.records import flatten_posts, flatten_profiles, latest_fetch
-from quillprint.operators.skew import fits_broadcast, look_up, matching
-from quillprint.operators.timelines import ROLLING, Timeline
-from quillprint.session import materialize
+from quillprint.operators.skew import fits_broadcast, look_up, matching, narrowed
+from quillprint.operators.timelines import DROP_REASONS, ROLLING, Timeline
+from quillprint.session import materialize, materialize_observing
 from quillprint.sources.archive import Archive
+from quillprint.sources.author_store import AuthorStore
 
 log = logging.getLogger(__name__)
 
@@ -69,35 +70,47 @@ class Cohort:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Flat posts and profiles, one row per fetch, and the rules that turn them into features."""
+    """Flat posts and profiles, one row per fetch, and the rules that turn them into features.
+
+    If the same posts also lie in a ``store``, an extraction reads only its authors' part of that.
+    """
 
     post_fetches: DataFrame
     profile_fetches: DataFrame
     annotator: Annotator
     timeline: Timeline = ROLLING
+    store: AuthorStore | None = None
 
     @classmethod
     def from_archive(
-        cls, archive: Archive, timeline: Timeline = ROLLING, annotator: Annotator | None = None
+        cls,
+        archive: Archive,
+        timeline: Timeline = ROLLING,
+        annotator: Annotator | None = None,
+        store_path: str | None = None,
     ) -> "Corpus":
         """The archive's corpus, by default annotated with its own lexicon and gazetteer.
 
         Without a lexicon every word is its own lemma and none is an adjective, and without a
-        gazetteer no names are found.
+        gazetteer no names are found. With a ``store_path``, the posts are those of that store.
         """
         annotator = annotator or RuleAnnotator(
             Lexicon(archive.optional_table("lexicon")),
             Gazetteer(archive.optional_table("gazetteer")),
         )
-        posts, profiles = archive.table("posts"), archive.table("profiles")
-        return cls(flatten_posts(posts), flatten_profiles(profiles), annotator, timeline)
+        store = AuthorStore(archive.spark, store_path) if store_path else None
+        posts = store.read() if store else flatten_posts(archive.table("posts"))
+        return cls(posts, flatten_profiles(archive.table("profiles")), annotator, timeline, store)
+
+    def with_fetches(self, posts: DataFrame, profiles: DataFrame) -> "Corpus":
+        """The same rules for other flat fetches."""
+        return Corpus(posts, profiles, self.annotator, self.timeline)
 
     def with_deliveries(self, posts: DataFrame, profiles: DataFrame) -> "Corpus":
         """This corpus with further flat fetches."""
-        return replace(
-            self,
-            post_fetches=self.post_fetches.unionByName(posts, allowMissingColumns=True),
-            profile_fetches=self.profile_fetches.unionByName(profiles, allowMissingColumns=True),
+        return self.with_fetches(
+            self.post_fetches.unionByName(posts, allowMissingColumns=True),
+            self.profile_fetches.unionByName(profiles, allowMissingColumns=True),
         )
 
     @property
@@ -124,7 +137,7 @@ class Corpus:
 
     def retained_posts(self, authors: DataFrame | None = None) -> DataFrame:
         """The posts that features are built from, of ``authors`` or of all public accounts."""
-        if authors is None and self.timeline.limit is not None:
+        if authors is None and self.timeline.limit is not None and self.store is None:
             accounts = timelines.public_accounts(self.profiles)
             return timelines.retained_posts(self.posts, accounts, self.timeline)
         return self._posts_of(self.public_profiles(authors), is_everyone=authors is None)
@@ -141,17 +154,24 @@ class Corpus:
         """
         tagged = (table.withColumn("cohort", F.lit(name)) for name, table in rosters.items())
         everyone = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-        accounts = materialize(everyone.join(self.profiles, "user_id", "left"))
+        everyone = materialize(everyone)
+        profiles = latest_fetch(narrowed(self.profile_fetches, everyone, "user_id"), "user_id")
+        accounts = materialize(everyone.join(profiles, "user_id", "left"))
         measured = self._post_features(accounts.where("NOT protected"))
         assessed = accounts.join(measured, "user_id", "left").selectExpr(
             *everyone.columns, *_EXTRACTED, timelines.drop_reason("n_posts")
         )
-        assessed = materialize(round_features(assessed))
-        tallies = assessed.groupBy("cohort", "reason").count().collect()
+        counters = {
+            f"{name}_{fate}": f"count_if(cohort = '{name}' AND nvl(reason, 'usable') = '{fate}')"
+            for name in rosters
+            for fate in ("usable", *DROP_REASONS)
+        }
+        assessed, tallies = materialize_observing(round_features(assessed), **counters)
 
         def cohort(name: str) -> Cohort:
-            reasons = {reason: count for tag, reason, count in tallies if tag == name}
-            n_listed, n_usable = sum(reasons.values()), reasons.pop(None, 0)
+            reasons = {reason: tallies[f"{name}_{reason}"] for reason in DROP_REASONS}
+            n_usable = tallies[f"{name}_usable"]
+            n_listed = n_usable + sum(reasons.values())
             log.info("%d of %d %s authors remain; dropped: %s.", n_usable, n_listed, name, reasons)
             own, given = assessed.where(f"cohort = '{name}'"), rosters[name].columns
             usable = own.where("reason IS NULL").selectExpr(*given, *_EXTRACTED)
@@ -168,12 +188,15 @@ class Corpus:
 
     def _posts_of(self, accounts: DataFrame, is_everyone: bool) -> DataFrame:
         ids = accounts.select("user_id")
-        if fits_broadcast(ids):
-            fetches = self.post_fetches.where(self.timeline.within_cutoff)
-            if not is_everyone:
-                fetches = timelines.fetches_of(fetches, ids)
+        if self.store is not None:
+            return self.store.timelines(ids, self.timeline)
+        are_few = fits_broadcast(ids)
+        fetches = self.post_fetches.where(self.timeline.within_cutoff)
+        if not is_everyone:
+            fetches = timelines.fetches_of(fetches, ids, are_few)
+        if are_few:
             return self.timeline.originals(timelines.latest_posts(fetches, ids))
+        posts = timelines.latest_posts(fetches)
         if self.timeline.limit is not None:
-            return timelines.retained_posts(self.posts, ids.distinct(), self.timeline)
-        originals = self.timeline.originals(self.posts)
-        return look_up(originals, ids, ["user_id"], "post_id", "left_semi")
+            return timelines.retained_posts(posts, ids.distinct(), self.timeline)
+        return look_up(self.timeline.originals(posts), ids, ["user_id"], "post_id", "left_semi")

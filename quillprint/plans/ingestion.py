@@ -1,7 +1,5 @@
 """Stored tables that hold the latest fetch of each post or account."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from quillprint.operators.records import latest_fetch
@@ -76,10 +74,9 @@ def merge_deliveries(archived: Corpus, post_lines: str, profile_lines: str, fold
 
     posts = parse_post_lines(read_lines(spark, post_lines))
     profiles = parse_profile_lines(read_lines(spark, profile_lines))
-    return replace(
-        archived,
-        post_fetches=merged("posts", "post_id", archived.post_fetches, posts),
-        profile_fetches=merged("profiles", "user_id", archived.profile_fetches, profiles),
+    return archived.with_fetches(
+        merged("posts", "post_id", archived.post_fetches, posts),
+        merged("profiles", "user_id", archived.profile_fetches, profiles),
     )
 
 

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.columns import POST_COLUMNS, PROFILE_COLUMNS
 from quillprint.operators import records, replies, search, timelines
+from quillprint.operators.rosters import INFERENCE
 from quillprint.operators.skew import broadcast_if_small, spread
+from quillprint.plans import fetching
 from quillprint.plans.ingestion import load_latest, merge_delivery, store_delivery
 from quillprint.queries.inputs import Inputs
 from quillprint.session import materialize
+from quillprint.sources.author_store import AuthorStore
 from quillprint.sources.deliveries import LINE_KEY, Delivery, parse_post_lines, parse_profile_lines
 from quillprint.sources.tables import KeyedTable
 
@@ -72,6 +75,16 @@ def retained_posts(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).retained_posts().select("user_id", "post_id", "recency")
 
 
+def fetch_timelines(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the archive by author, merge the delivery, and fetch the unlabelled authors' posts."""
+    inputs = Inputs(spark, folder)
+    store = AuthorStore(spark, f"{inputs.workspace}/by-author")
+    store.load(records.flatten_posts(inputs.table("posts")))
+    fetching.deliver(store, parse_post_lines(spread(inputs.table("post_lines"))))
+    profiles, roster = records.flatten_profiles(inputs.table("profiles")), inputs.roster(INFERENCE)
+    return fetching.fetch_timelines(store.path, profiles, roster, cutoff=timelines.SNAPSHOT_CUTOFF)
+
+
 def timeline_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per public account, how many posts the cutoff, the limit and the repost filter remove."""
     inputs = Inputs(spark, folder)

@@ -9,11 +9,12 @@ from contextlib import contextmanager
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quillprint.errors import InputError
+from quillprint.functions import named
 from quillprint.sources.filesystem import FileSystem
 
 _AT_START = {
@@ -90,6 +91,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_observing(table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``materialize``, and some aggregates of the rows, which are taken as they are written."""
+    observation = Observation()
+    stored = materialize(table.observe(observation, *named(**aggregates)))
+    return stored, observation.get
+
+
 def local_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few computed rows, such as fitted coefficients, as a table whose size Spark knows."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -1,7 +1,9 @@
 """Whole text files as rows, and rows as files."""
 
 import logging
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quillprint.errors import InputError, must_exist
 from quillprint.functions import let
+from quillprint.session import materialize_observing
 from quillprint.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -42,11 +45,37 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000)
     return rows.selectExpr(f"{_path_part(-1)} AS file_name", "content")
 
 
-def log_rejections(parsed: DataFrame, kind: str) -> None:
-    """Log how many files have each ``status`` other than ok, with an example."""
-    rejected = parsed.where("status != 'ok'").groupBy("status")
-    for status, count, example in rejected.agg(F.count("*"), F.min("file_name")).collect():
-        log.warning("Rejected %d %s file(s) as %s, such as %s.", count, kind, status, example)
+def screened(parsed: DataFrame, kind: str, faults: Sequence[str]) -> DataFrame:
+    """Compute parsed files once, and log how many have each of the ``faults`` as ``status``."""
+    tallies = {
+        fault: f"struct(count_if(status = '{fault}'), min(if(status = '{fault}', file_name, NULL)))"
+        for fault in faults
+    }
+    stored, found = materialize_observing(parsed, **tallies)
+    for status, (count, example) in found.items():
+        if count:
+            log.warning("Rejected %d %s file(s) as %s, such as %s.", count, kind, status, example)
+    return stored
+
+
+@contextmanager
+def joining_parts(spark: SparkSession, path: str, head: str, tail: str = "") -> Iterator[str]:
+    """A folder for Spark to write into, whose parts become the one file ``path``, in their order.
+
+    That file begins with ``head``, ends with ``tail``, and appears only if the block succeeds.
+    """
+    files, folder = FileSystem(spark, path), f"{path}.draft-{uuid.uuid4().hex}"
+    if files.exists(path) and not files.is_file(path):
+        raise InputError(f"{path} is a folder; name a path for a single file.")
+    try:
+        yield folder
+        written = [name for name in files.names(folder) if name.startswith("part-")]
+        in_order = ["head", *sorted(written, key=lambda name: int(name.split("-")[1])), "tail"]
+        files.write_text(f"{folder}/head", [head])
+        files.write_text(f"{folder}/tail", [tail])
+        files.concatenate([p for name in in_order if files.size(p := f"{folder}/{name}")], path)
+    finally:
+        files.remove(folder)
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -57,7 +86,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     """
     target = FileSystem(files.sparkSession, folder)
     target.make_folder(folder)
-    location = target.uri(folder).replace("s3a://", "s3://", 1)
+    location = target.uri_for_tasks(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(location)

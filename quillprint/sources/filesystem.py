@@ -1,10 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+
 
 class FileSystem:
     """The file system that ``path`` lies on, with the session's Hadoop configuration."""
@@ -17,9 +21,18 @@ class FileSystem:
         self._path = self._hadoop.Path
         self._files = self._path(path).getFileSystem(self._settings)
 
-    def uri(self, path: str) -> str:
-        """The absolute URI of a path, with its scheme."""
-        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+    def absolute(self, path: str) -> str:
+        """A path with its scheme, and independent of the working folder."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def uri_for_tasks(self, path: str) -> str:
+        """The URI by which Arrow's file systems find a path."""
+        uri = self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+        return uri.replace("s3a://", "s3://", 1)
+
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file at ``path``."""
+        return self._files.isFile(self._path(path))
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -46,21 +59,28 @@ class FileSystem:
 
     def write_text(self, path: str, pieces: Iterable[str]) -> None:
         """Write a text file so that readers see either its earlier content or all of the new."""
-        target = self._files.makeQualified(self._path(path))
-        draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        # A local checksum file would make the text unreadable once someone edits it by hand.
-        is_local = self._files.getUri().getScheme() == "file"
-        stream = (self._files.getRawFileSystem() if is_local else self._files).create(draft)
-        try:
+        with self._draft_of(path) as draft, closing(self._plain_files().create(draft)) as stream:
             for piece in pieces:
                 stream.write(piece.encode())
-        finally:
-            stream.close()
-        option = getattr(self._hadoop, "Options$Rename")
-        overwrite = self._gateway.new_array(option, 1)
-        overwrite[0] = option.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(target.toUri(), self._settings)
-        context.rename(draft, target, overwrite)
+
+    def concatenate(self, parts: Sequence[str], path: str) -> None:
+        """Join non-empty files of one folder into a file that likewise appears all at once.
+
+        File systems such as HDFS relink the parts' blocks. Elsewhere the bytes are streamed.
+        """
+        sources = self._gateway.new_array(self._path, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = self._path(part)
+        files = self._plain_files()
+        with self._draft_of(path, beside=parts[0]) as draft:
+            if files.hasPathCapability(draft, _CAN_CONCATENATE):
+                files.create(draft).close()
+                files.concat(draft, sources)
+                return
+            with closing(files.create(draft)) as stream:
+                for source in sources:
+                    with closing(files.open(source)) as content:
+                        content.transferTo(stream)
 
     def make_folder(self, folder: str) -> None:
         """Make a folder and its parents, unless they exist."""
@@ -83,3 +103,20 @@ class FileSystem:
     def remove(self, folder: str) -> None:
         """Remove a folder. Callers pass only folders that they have just written themselves."""
         self._files.delete(self._path(folder), True)
+
+    def _plain_files(self) -> JavaObject:
+        """A local checksum file would make a text unreadable once someone edits it by hand."""
+        is_local = self._files.getUri().getScheme() == "file"
+        return self._files.getRawFileSystem() if is_local else self._files
+
+    @contextmanager
+    def _draft_of(self, path: str, beside: str | None = None) -> Iterator[JavaObject]:
+        """An unused path, whose file takes the place of ``path`` if the block succeeds."""
+        target, sibling = (self._files.makeQualified(self._path(p)) for p in (path, beside or path))
+        draft = self._path(sibling.getParent(), f"_draft-{uuid.uuid4().hex}")
+        yield draft
+        option = getattr(self._hadoop, "Options$Rename")
+        overwrite = self._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(target.toUri(), self._settings)
+        context.rename(draft, target, overwrite)

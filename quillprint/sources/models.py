@@ -15,12 +15,13 @@ from quillprint.columns import FEATURES
 from quillprint.errors import InputError
 from quillprint.functions.numbers import value_vector
 from quillprint.functions.vectors import string_array
-from quillprint.session import local_table, materialize
-from quillprint.sources.files import log_rejections, read_files, require_ending
+from quillprint.session import local_table
+from quillprint.sources.files import read_files, require_ending, screened
 from quillprint.sources.filesystem import FileSystem
 from quillprint.sources.outputs import published_notes, publishing
 
 ENDING = ".tsv"
+FAULTS = ("bad_extension", "bad_header", "no_rows", "bad_value", "repeated_label")
 
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _PARSED_SCHEMA = "file_name string, centroids array<struct<mbti: string, means: array<double>>>"
@@ -72,9 +73,7 @@ def model_rows(parsed: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
 
 def screen_model_files(files: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The ``model_rows`` of many files; the rejected ones are logged and skipped."""
-    parsed = materialize(parse_model_files(files, features))
-    log_rejections(parsed, "model")
-    return model_rows(parsed, features)
+    return model_rows(screened(parse_model_files(files, features), "model", FAULTS), features)
 
 
 def only_model(

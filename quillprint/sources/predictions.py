@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillprint.sources.files import joining_parts
 from quillprint.sources.outputs import published_notes, publishing
 
 ENDING = ".tsv"
@@ -25,6 +26,14 @@ def write_predictions(predictions: DataFrame, path: str, *partition_by: str) ->
         writer.partitionBy(*partition_by).csv(folder)
 
 
+def write_numbered_predictions(predictions: DataFrame, path: str) -> None:
+    """Write one file in the order of ``row_index``, which becomes its unnamed first column."""
+    others = [name for name in predictions.columns if name != "row_index"]
+    in_order = predictions.select("row_index", *others).orderBy("row_index")
+    with joining_parts(predictions.sparkSession, path, "\t".join(["", *others]) + "\n") as parts:
+        in_order.write.options(**_TSV | {"header": False}).csv(parts)
+
+
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The predictions published at ``path``."""
     # An empty cell is null anyway; a marker that never occurs keeps a quoted empty label.

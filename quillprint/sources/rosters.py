@@ -1,23 +1,30 @@
 """Keyed JSON roster files: ``{"7": {"mbti": "INTJ", "user_id": 3000000001}, ...}``.
 
-The outer keys mean nothing, ids may be quoted, and the label is optional. A file is one JSON
-value and so is parsed by one task; a large roster is a folder of such files.
+The outer keys mean nothing, ids may be quoted, and the label is optional. A roster is a folder
+of such files, each parsed by one task, or a single file of any size, which many tasks share.
 """
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillprint.errors import InputError
 from quillprint.functions import let, named
 from quillprint.functions.strict_json import as_integer, as_string, is_whole_object, parse_exactly
-from quillprint.session import materialize
-from quillprint.sources.files import log_rejections, read_files, unpack_files
+from quillprint.session import local_table, materialize_observing
+from quillprint.sources.files import read_files, screened, unpack_files
 from quillprint.sources.filesystem import FileSystem
+from quillprint.sources.keyed_json import read_members
 from quillprint.sources.outputs import write_tables
 
+log = logging.getLogger(__name__)
+
 ENDING = ".json"
+FAULTS = ("bad_extension", "bad_format", "bad_id")
 ENTRIES_PER_FILE = 100_000
+LARGE_FILE_BYTES = 32 * 2**20
 
 
 def parse_roster_files(files: DataFrame) -> DataFrame:
@@ -26,12 +33,8 @@ def parse_roster_files(files: DataFrame) -> DataFrame:
     The status is ``bad_extension``, ``bad_format``, ``bad_id`` or ``ok``. One bad entry rejects
     its file, whose ``entries`` are then null; only rejected files keep their ``content``.
     """
-    digits = rf"regexp_extract({as_string('pair.body.user_id')}, r'^[0-9]+\z', 0)"
-    entries = f"""transform({_last_per_key(_entry_pairs("content"))}, pair -> named_struct(
-        'entry_key', pair.rank.key,
-        'is_object', pair.body IS NOT NULL,
-        'user_id', coalesce({as_integer("pair.body.user_id")}, try_cast({digits} AS bigint)),
-        'mbti', pair.body.mbti))"""
+    entry = _entry("pair.rank.key", "pair.body")
+    entries = f"transform({_last_per_key(_entry_pairs('content'))}, pair -> {entry})"
     status = f"""CASE
         WHEN NOT endswith(file_name, '{ENDING}') THEN 'bad_extension'
         WHEN entries IS NULL OR exists(entries, entry -> NOT entry.is_object) THEN 'bad_format'
@@ -62,8 +65,7 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 def screen_roster_files(files: DataFrame, quarantine: str | None = None) -> DataFrame:
     """Parse files once, log how many are rejected, and store those at ``quarantine``."""
-    parsed = materialize(parse_roster_files(files))
-    log_rejections(parsed, "roster")
+    parsed = screened(parse_roster_files(files), "roster", FAULTS)
     if quarantine:
         write_tables(quarantine, rejected=rejected_files(parsed))
     return parsed
@@ -71,8 +73,49 @@ def screen_roster_files(files: DataFrame, quarantine: str | None = None) -> Data
 
 def read_roster(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """The ``(user_id, mbti)`` entries of the accepted files at ``path``."""
-    parsed = screen_roster_files(read_files(spark, path), quarantine)
-    return roster_entries(parsed).select("user_id", "mbti")
+    files = FileSystem(spark, path)
+    if not files.is_file(path) or files.size(path) <= LARGE_FILE_BYTES:
+        parsed = screen_roster_files(read_files(spark, path), quarantine)
+        return roster_entries(parsed).select("user_id", "mbti")
+    status, entries = scan_roster_file(spark, path)
+    rejected = [] if status == "ok" else [{"file_name": path.split("/")[-1], "status": status}]
+    if rejected:
+        log.warning("Rejected the roster file %s as %s.", path, status)
+    if quarantine:
+        described = local_table(spark, rejected, "file_name string, status string")
+        write_tables(quarantine, rejected=described)
+    return entries.select("user_id", "mbti")
+
+
+def scan_roster_file(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The status of one file of any size and, if that is ok, its entries.
+
+    Status and entries are those of ``parse_roster_files``. An entry's ``place`` is the offset at
+    which its key first occurs.
+    """
+    pair = f"get({_entry_pairs('content')}, 0) AS pair"
+    entries, found = materialize_observing(
+        read_members(spark, path)
+        .selectExpr("offset", "concat('{', member, '}') AS content")
+        .selectExpr("offset", pair)
+        .selectExpr("offset", f"{_entry('pair.key', 'pair.value')} AS entry")
+        .groupBy("entry.entry_key")
+        .agg(*named(place="min(offset)", entry="max_by(entry, offset)"))
+        .select("place", "entry.*"),
+        bad_format="count_if(NOT is_object)",
+        bad_id="count_if(user_id IS NULL)",
+    )
+    found["bad_extension"] = not path.endswith(ENDING)
+    status = next((fault for fault in FAULTS if found[fault]), "ok")
+    return status, entries.where(F.lit(status == "ok")).drop("is_object")
+
+
+def read_whole_roster(spark: SparkSession, path: str) -> DataFrame:
+    """The entries of ``scan_roster_file``; fails if the file is rejected."""
+    status, entries = scan_roster_file(spark, path)
+    if status != "ok":
+        raise InputError(f"The roster {path} is rejected as {status}.")
+    return entries
 
 
 def write_rosters(authors: DataFrame, by: str, sizes: dict[str, int], folder: str) -> None:
@@ -93,6 +136,15 @@ def write_rosters(authors: DataFrame, by: str, sizes: dict[str, int], folder: st
         FileSystem(authors.sparkSession, folder).write_text(path, ["{}"])
 
 
+def _entry(key: str, body: str) -> str:
+    digits = rf"regexp_extract({as_string(f'{body}.user_id')}, r'^[0-9]+\z', 0)"
+    return f"""named_struct(
+        'entry_key', {key},
+        'is_object', {body} IS NOT NULL,
+        'user_id', coalesce({as_integer(f"{body}.user_id")}, try_cast({digits} AS bigint)),
+        'mbti', {body}.mbti)"""
+
+
 def _entry_pairs(content: str) -> str:
     """The file's keys and entries, repeats included; an entry that is no object is null."""
     entry = "struct<user_id: variant, mbti: string>"

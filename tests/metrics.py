@@ -1,6 +1,7 @@
 """What running a plan really cost, from the counters of its operators."""
 
 import re
+from collections import Counter
 
 
 def _operators(node):
@@ -35,3 +36,22 @@ def scanned_rows(frame):
     """The rows read from Parquet files."""
     scans = _run(frame, "Scan parquet")
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def scanned_files(frame):
+    """The Parquet files that are opened."""
+    return sum(scan.metrics().apply("numFiles").value() for scan in _run(frame, "Scan parquet"))
+
+
+def shuffled_columns(frame):
+    """For each column that is shuffled, the most rows with which that happens."""
+    found = Counter()
+    for node in _run(frame, "Exchange"):
+        rows = node.metrics().apply("shuffleRecordsWritten").value()
+        found |= Counter(dict.fromkeys(node.schema().fieldNames(), rows))
+    return found
+
+
+def shuffles_of(frame, column):
+    """The number of shuffles that move a column."""
+    return sum(column in node.schema().fieldNames() for node in _run(frame, "Exchange"))

@@ -15,10 +15,16 @@ from quillprint.operators.lexicon import Lexicon
 from quillprint.operators.replies import replies_received
 from quillprint.plans.refresh import Refresh
 from quillprint.queries import features, records
-from quillprint.session import scratch_folder, shared_folder, short_lived_folder
+from quillprint.session import (
+    materialize,
+    materialize_observing,
+    scratch_folder,
+    shared_folder,
+    short_lived_folder,
+)
 from quillprint.sources.tables import KeyedTable
 from tests.builders import line, post, profile, rows_of, setting, table, write_archive
-from tests.metrics import scanned_rows, shuffled_rows
+from tests.metrics import scanned_rows, shuffled_columns, shuffled_rows
 
 
 @pytest.fixture
@@ -63,6 +69,38 @@ def test_an_extraction_shuffles_only_the_fetches_of_its_authors(spark, crowd):
     assert shuffled_rows(crowd.features(spark.range(10).toDF("user_id")))["post_id"] == 100
 
 
+def test_a_roster_too_large_to_broadcast_keeps_foreign_texts_out(spark, crowd, nothing_is_small):
+    posts = crowd.retained_posts(spark.range(100).toDF("user_id"))
+    assert 1000 <= shuffled_columns(posts)["text"] < 1000 + 0.02 * 9000
+    assert rows_of(posts, "post_id") == [(n,) for n in range(10_000) if n % 1000 < 100]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, -1])
+def test_an_extraction_shuffles_only_its_own_lookups(spark, crowd, monkeypatch, broadcast_bytes):
+    moved = []
+
+    def measuring(rows):
+        moved.append(shuffled_columns(rows)["protected"])
+        return materialize(rows)
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("quillprint.plans.corpus.materialize", measuring)
+    (cohort,) = crowd.extract(listed=spark.range(990, 1002).toDF("user_id"))
+    assert (cohort.n_usable, cohort.n_listed) == (10, 12)
+    assert 10 <= max(moved) <= 20
+
+
+@pytest.mark.parametrize("size", [0, 1000])
+def test_counts_taken_during_a_write_need_no_job_of_their_own(spark, size):
+    def jobs_of(action):
+        before = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+        result = action(spark.range(1000).where(f"id < {size}").groupBy("id").count())
+        return result, spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs() - before
+
+    (_, counts), jobs = jobs_of(lambda t: materialize_observing(t, odd="count_if(id % 2 = 1)"))
+    assert counts == {"odd": size // 2} and jobs == jobs_of(materialize)[1]
+
+
 def test_a_refresh_shuffles_only_the_fetches_of_the_touched_author(spark, crowd, tmp_path):
     delivered = table([line(1, {"id": 10_000, "user": {"id": 7}})], "post_lines")
     everyone, nothing = spark.range(1000).toDF("user_id"), table([], "profile_lines")
@@ -103,10 +141,13 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, nothi
     assert [row[:2] for row in found] == rows_of(rows.join(known, "key", "left"), "id", "value")
 
 
-def test_a_full_bloom_filter_still_loses_no_match(spark, monkeypatch):
-    monkeypatch.setattr(skew, "FILTER_WORDS", 8)
-    passed = skew.possibly_matching(spark.range(5000), spark.range(100), "id")
-    assert passed.where("id < 100").count() == 100 < passed.count() < 1000
+@pytest.mark.parametrize("wanted", [0, 30, 5000, 18_000])
+def test_the_prefilter_loses_no_match_and_passes_few_others_at_any_size(spark, monkeypatch, wanted):
+    monkeypatch.setattr(skew, "FILTER_KEYS", 5000)
+    passed = skew.possibly_matching(spark.range(100_000), spark.range(0, 5 * wanted, 5), "id")
+    ids = [row.id for row in passed.collect()]
+    assert len(set(ids)) == len(ids) and set(ids) >= set(range(0, 5 * wanted, 5))
+    assert len(ids) - wanted < 0.02 * (100_000 - wanted)
 
 
 def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, tmp_path):
