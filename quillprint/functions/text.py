@@ -1,5 +1,7 @@
 """Tokens, token classes and sentences of short posts."""
 
+from quillprint.functions import let
+
 # What a token can be, earlier alternatives winning: a link, a mention, an emoticon, a number
 # with separators, a word with hyphens, an ellipsis, any other visible character. The repeated
 # groups are possessive, so that a chain of any length cannot overflow the matcher's stack.
@@ -15,6 +17,8 @@ TOKEN = (
 # Finds the same tokens as TOKEN, but tries plain words first and steps over the following space.
 _SCANNER = rf"(\p{{L}}++(?=[ .,!?])|{TOKEN}) ?"
 
+BLANK, VISIBLE = r"[ \t\r\n]", r"[^ \t\r\n]"
+
 _WORD = r"^\p{L}+\z"
 _PUNCTUATION = r"^\p{P}+\z"
 _NUMBER = r"^[-+±~]?[.,]*\p{Nd}[\p{Nd}.,]*(/[.,]*\p{Nd}[\p{Nd}.,]*)?\z"
@@ -35,6 +39,36 @@ def is_word(token: str) -> str:
     return f"({token} RLIKE r'{_WORD}')"
 
 
+def capitalized(word: str) -> str:
+    """A word with a capital first letter."""
+    return f"concat(upper(left({word}, 1)), substr({word}, 2))"
+
+
+def uncapitalized(word: str) -> str:
+    """A word with a small first letter."""
+    return f"concat(lower(left({word}, 1)), substr({word}, 2))"
+
+
+def is_aligned(text: str, forms: str) -> str:
+    """Whether there are forms, none empty or with white space, that make up the visible text."""
+    return rf"""(size({forms}) > 0 AND forall({forms}, form -> form RLIKE r'^{VISIBLE}+\z')
+        AND array_join({forms}, '') = regexp_replace({text}, r'{BLANK}', '')) IS TRUE"""
+
+
+def start_marks(forms: str) -> str:
+    """For each character of the joined forms, whether a form starts with it."""
+    marks = "array_prepend(array_repeat(false, length(form) - 1), true)"
+    return f"flatten(transform({forms}, form -> {marks}))"
+
+
+def spaces_before(text: str, forms: str) -> str:
+    """The white space before each of a text's forms; null if their characters do not add up."""
+    every = rf"regexp_extract_all({text}, r'\G({BLANK}*+){VISIBLE}', 1)"
+    chosen = """if(size(aligned.blanks) = size(aligned.marks),
+        filter(aligned.blanks, (blank, n) -> aligned.marks[n]), NULL)"""
+    return let("aligned", f"struct({every} AS blanks, {start_marks(forms)} AS marks)", chosen)
+
+
 def token_kind(token: str) -> str:
     """The one class of a token. The commonest marks are settled before any pattern runs."""
     return f"""CASE

@@ -53,8 +53,7 @@ def retrain_on_deliveries(
 
 def learn_annotator(tagged_posts: DataFrame, path: str) -> LearnedAnnotator:
     """Fit an annotator to hand-annotated posts, store it and return the stored copy."""
-    LearnedAnnotator.fit(tagged_posts).save(path)
-    return LearnedAnnotator.load(tagged_posts.sparkSession, path)
+    return LearnedAnnotator.fit(tagged_posts).save(path)
 
 
 def check_annotator(annotator: Annotator, tagged_posts: DataFrame) -> AnnotatorCheck:

@@ -9,6 +9,7 @@ from quillprint.operators.entities import Gazetteer
 from quillprint.operators.lexicon import Lexicon
 from quillprint.operators.records import flatten_posts, flatten_profiles, latest_fetch
 from quillprint.operators.rosters import GOLD, INFERENCE, TRAINING, labelled_authors, listed_authors
+from quillprint.operators.skew import spread
 from quillprint.operators.timelines import SNAPSHOT, latest_posts, public_accounts, retained_posts
 from quillprint.plans.corpus import Corpus
 from quillprint.session import scratch_folder
@@ -71,6 +72,11 @@ class Inputs:
         posts = latest_posts(flatten_posts(self.table("posts")))
         return retained_posts(posts, public_accounts(self.profiles()), SNAPSHOT)
 
+    def tagged_posts(self, subset: str | None = None) -> DataFrame:
+        """The hand-annotated posts of one subset, or of both."""
+        posts = self.table("tagged_posts")
+        return spread(posts if subset is None else posts.where(f"subset_name = {quoted(subset)}"))
+
     def lexicon(self) -> Lexicon:
         """The archive's lexicon."""
         return Lexicon(self.table("lexicon"))

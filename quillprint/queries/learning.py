@@ -16,7 +16,6 @@ from quillprint.learning.taggers import (
 )
 from quillprint.operators.features import post_features
 from quillprint.operators.rosters import GOLD, INFERENCE, TRAINING, labelled_authors
-from quillprint.operators.skew import spread
 from quillprint.operators.timelines import SNAPSHOT
 from quillprint.plans.classifier import Classifier
 from quillprint.plans.corpus import Corpus
@@ -101,7 +100,7 @@ def train_predict_learned_annotator(spark: SparkSession, folder: str) -> DataFra
     """
     inputs = Inputs(spark, folder)
     annotator = _annotator(inputs)
-    checked = check_annotator(annotator, _subset(inputs, "test")).features
+    checked = check_annotator(annotator, inputs.tagged_posts("test")).features
     corpus = Corpus.from_archive(inputs.archive, SNAPSHOT, annotator)
     authors = Classifier(corpus, quarantine=inputs.quarantine).train_predict(
         inputs.roster(TRAINING), inputs.model_path, inputs.roster(GOLD), None, inputs.output_path
@@ -137,24 +136,15 @@ def _stored(inputs: Inputs, model: DataFrame) -> DataFrame:
     return read_tables(model.sparkSession, path)["model"]
 
 
-def _subset(inputs: Inputs, name: str) -> DataFrame:
-    return spread(inputs.table("tagged_posts").where(f"subset_name = '{name}'"))
-
-
 def _annotator(inputs: Inputs) -> LearnedAnnotator:
-    return learn_annotator(_subset(inputs, "train"), f"{inputs.workspace}/annotator")
-
-
-def _fitted(inputs: Inputs, kind: type[TokenModel]) -> TokenModel:
-    path = f"{inputs.workspace}/{kind.__name__}"
-    kind.fit(_subset(inputs, "train")).save(path)
-    return kind.load(inputs.archive.spark, path)
+    return learn_annotator(inputs.tagged_posts("train"), f"{inputs.workspace}/annotator")
 
 
 def _held_out_answers(inputs: Inputs, kind: type[TokenModel], field: str) -> DataFrame:
     return (
-        _fitted(inputs, kind)
-        .apply(annotated_tokens(_subset(inputs, "test")))
+        kind.fit(inputs.tagged_posts("train"))
+        .save(f"{inputs.workspace}/{kind.__name__}")
+        .apply(annotated_tokens(inputs.tagged_posts("test")))
         .selectExpr(
             "post_id AS text_id",
             "idx",
