@@ -38,6 +38,24 @@ class Gazetteer:
         matched = self._with_joined_matches(posts)
         return matched.selectExpr(*posts.columns, f"{_merged('matches')} AS spans")
 
+    def occurrences(self, posts: DataFrame, *kept: str) -> DataFrame:
+        """One row per match, nested ones too: the ``kept`` columns, ``name`` and ``width``.
+
+        ``post_id`` must be among those columns.
+        """
+        runs = (
+            posts.selectExpr(*kept, "tokens", "posexplode(tokens) AS (_idx, _token)")
+            .join(self._openers(), F.expr(f"{_bucket('_token')} = _opener"))
+            .selectExpr("*", "explode(_widths) AS width")
+            .selectExpr(*kept, "width", "array_join(slice(tokens, _idx + 1, width), ' ') AS name")
+        )
+        return look_up(runs, self._phrases, ["name", "width"], "post_id", "left_semi")
+
+    def _openers(self) -> DataFrame:
+        """The widths of the phrases by first token, whose hashing bounds this broadcast."""
+        buckets = self._phrases.groupBy(*named(_opener=_bucket("split_part(name, ' ', 1)")))
+        return F.broadcast(buckets.agg(*named(_widths="collect_set(width)")))
+
     @cached_property
     def _inline_matches(self) -> str | None:
         """The longest match at each token, found by hash set lookups without any shuffle."""
@@ -65,16 +83,12 @@ class Gazetteer:
         Each post turns into its tokens and one closing row, and is put together again. While the
         gazetteer fits a broadcast that needs no shuffle for posts partitioned by post or author.
         """
-        # Hashing the first tokens into buckets bounds this broadcast, whatever the gazetteer.
-        openers = self._phrases.groupBy(*named(_opener=_bucket("split_part(name, ' ', 1)"))).agg(
-            *named(_widths="collect_set(width)")
-        )
         keys = [name for name in ("post_id", "user_id") if name in posts.columns]
         others = [name for name in posts.columns if name not in keys]
         runs = (
             posts.selectExpr("*", "posexplode(array_append(tokens, NULL)) AS (_idx, _token)")
             .withColumn("_opener", F.expr(f"if(_token IS NULL, NULL, {_bucket('_token')})"))
-            .join(F.broadcast(openers), "_opener", "left")
+            .join(self._openers(), "_opener", "left")
             .where("_token IS NULL OR _widths IS NOT NULL")
             .selectExpr("*", "explode_outer(_widths) AS _width")
             .selectExpr(

@@ -4,15 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions import named
-from quillprint.functions.text import tokenize
+from quillprint.functions.text import is_word, tokenize
 from quillprint.operators.annotators import token_table
 from quillprint.operators.lexicon import Lexicon
-from quillprint.operators.skew import broadcast_if_small, top_per_group
+from quillprint.operators.skew import broadcast_if_small, not_matching, top_per_group
 from quillprint.session import materialize
 
 _WORD_LEMMA = "if(kind = 'alpha', lemma, NULL)"
 
 
+def count_tokens(posts: DataFrame) -> DataFrame:
+    """Each distinct ``token`` with its ``occurrences``."""
+    return token_table(posts).groupBy("token").agg(*named(occurrences="count(*)"))
+
+
+def unknown_words(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The rows whose ``token`` is a word and no form of a lexicon table."""
+    known = lexicon.selectExpr("form AS token")
+    return not_matching(tokens.where(is_word("token")), known, "token")
+
+
 def lexicon_gaps(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The words that the lexicon lacks, with their uses, posts and authors."""
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.queries import (
     analysis,
+    annotation,
     classifier,
     features,
     learning,
@@ -16,9 +17,11 @@ from quillprint.queries import (
     text,
 )
 
+_MODULES = (classifier, rosters, records, text, features, analysis, streams, learning, annotation)
+
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (classifier, rosters, records, text, features, analysis, streams, learning)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
