@@ -8,18 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from quillprint.errors import InputError
-from quillprint.learning.taggers import LearnedAnnotator
+from quillprint.learning.raw_text import RawTextAnnotator, load_annotator
 from quillprint.operators.annotators import ModelAnnotator
 from quillprint.operators.language_models import spacy_model
+from quillprint.operators.records import flatten_posts, flatten_profiles, latest_fetch
 from quillprint.operators.splits import SEED
 from quillprint.operators.timelines import POST_LIMIT, Timeline
+from quillprint.plans.annotation import annotate_archive, try_annotator
 from quillprint.plans.classifier import Classifier, Evaluation, split_roster
 from quillprint.plans.corpus import Corpus
+from quillprint.plans.enrichment import enrich, enriched_annotator
+from quillprint.plans.fetching import deliver, fetch_timelines
 from quillprint.plans.retraining import check_annotator, learn_annotator, retrain_on_deliveries
 from quillprint.plans.selection import select_settings
 from quillprint.queries.catalogue import REPORTS
 from quillprint.session import build_session
 from quillprint.sources.archive import Archive
+from quillprint.sources.author_store import AuthorStore
+from quillprint.sources.deliveries import parse_post_lines, read_lines
 from quillprint.sources.outputs import write_tables
 
 
@@ -48,7 +54,9 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Predict the type of every usable author of a roster with a stored model."""
-    _classifier(spark, arguments).predict(arguments.roster, arguments.model, arguments.output)
+    classifier = _classifier(spark, arguments)
+    predict = classifier.predict_in_order if arguments.one_file else classifier.predict
+    predict(arguments.roster, arguments.model, arguments.output)
     print(arguments.output)
 
 
@@ -81,10 +89,53 @@ def _tune(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _learn(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Learn an annotator from the archive's annotated posts, for use with --annotator."""
     posts = Archive(spark, arguments.archive).table("tagged_posts")
-    annotator = learn_annotator(posts.where("subset_name = 'train'"), arguments.output)
-    check = check_annotator(annotator, posts.where("subset_name = 'test'"))
-    for name, deviation in check.deviations.items():
-        print(f"{name}\t{deviation}")
+    training, test = (posts.where(f"subset_name = '{name}'") for name in ("train", "test"))
+    if arguments.boundaries:
+        _, scores = try_annotator(RawTextAnnotator.fit(training).save(arguments.output), test)
+    else:
+        scores = check_annotator(learn_annotator(training, arguments.output), test).deviations
+    for name, score in scores.items():
+        print(f"{name}\t{score}")
+
+
+def _annotate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store every post with its annotated tokens, and each author's linguistic features."""
+    annotator = load_annotator(spark, arguments.annotator)
+    if not isinstance(annotator, RawTextAnnotator):
+        raise InputError("Annotating raw text needs an annotator learned with --boundaries.")
+    fetches = flatten_posts(Archive(spark, arguments.archive).table("posts"))
+    annotate_archive(annotator, latest_fetch(fetches, "post_id"), arguments.output)
+    print(arguments.output)
+
+
+def _enrich(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Extend the lexicon and mine a gazetteer from the archive's posts, for use with --enriched."""
+    archive = Archive(spark, arguments.archive)
+    posts = latest_fetch(flatten_posts(archive.table("posts")), "post_id").where("NOT is_repost")
+    tagged_posts = archive.optional_table("tagged_posts")
+    enrich(posts, archive.table("lexicon"), arguments.output, tagged_posts)
+    print(arguments.output)
+
+
+def _store(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the archive's posts by author unless that is done, and merge a --delivery into them."""
+    store = AuthorStore(spark, arguments.store)
+    if not store.exists():
+        store.load(flatten_posts(Archive(spark, arguments.archive).table("posts")))
+    if arguments.delivery:
+        deliver(store, parse_post_lines(read_lines(spark, arguments.delivery)))
+    if arguments.compact:
+        store.compact()
+    print(arguments.store)
+
+
+def _fetch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Fetch the timelines of a roster's public authors from a store, and keep them as Parquet."""
+    profiles = flatten_profiles(Archive(spark, arguments.archive).table("profiles"))
+    limit, cutoff = arguments.limit or None, arguments.cutoff or None
+    posts = fetch_timelines(arguments.store, profiles, arguments.roster, limit, cutoff)
+    write_tables(arguments.output, posts=posts)
+    print(arguments.output)
 
 
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -120,13 +171,16 @@ def _classifier(spark: SparkSession, arguments: argparse.Namespace) -> Classifie
 
 def _corpus(spark: SparkSession, arguments: argparse.Namespace, limit: int | None = None) -> Corpus:
     timeline, annotator = Timeline(limit, arguments.cutoff or None), None
-    if arguments.annotator and arguments.spacy:
-        raise InputError("Choose either --annotator or --spacy.")
+    if sum(map(bool, (arguments.annotator, arguments.enriched, arguments.spacy))) > 1:
+        raise InputError("Choose one of --annotator, --enriched and --spacy.")
     if arguments.annotator:
-        annotator = LearnedAnnotator.load(spark, arguments.annotator)
+        annotator = load_annotator(spark, arguments.annotator)
+    elif arguments.enriched:
+        annotator = enriched_annotator(spark, arguments.enriched)
     elif arguments.spacy:
         annotator = ModelAnnotator(spacy_model(arguments.spacy))
-    return Corpus.from_archive(Archive(spark, arguments.archive), timeline, annotator)
+    archive = Archive(spark, arguments.archive)
+    return Corpus.from_archive(archive, timeline, annotator, arguments.store)
 
 
 def _show(evaluation: Evaluation) -> None:
@@ -140,6 +194,8 @@ _ARGUMENTS = {
     "post_lines": {"help": "delivered posts: JSON Lines files, or a .parquet table of lines"},
     "profile_lines": {"help": "delivered account lookups, likewise"},
     "tables": {"help": "folder of the merged tables; the first run fills it from the archive"},
+    "store": {"help": "folder of the posts stored by author"},
+    "annotator": {"help": "folder written by learn --boundaries"},
     "gold": {"help": "labelled roster to predict and evaluate"},
     "roster": {"help": "keyed JSON file, folder or glob, ending in .json"},
     "model": {"help": "model file, ending in .tsv"},
@@ -151,20 +207,30 @@ _ARGUMENTS = {
     "--cutoff": {"type": int, "help": "ignore posts with a greater id"},
     "--listed": {"help": "unlabelled roster to predict as well"},
     "--annotator": {"help": "annotate with what the learn command stored in this folder"},
+    "--enriched": {"help": "annotate with what the enrich command stored in this folder"},
+    "--boundaries": {"action": "store_true", "help": "learn token and sentence boundaries too"},
+    "--store": {"help": "take the posts from this store by author instead of the archive"},
+    "--delivery": {"help": "delivered posts: JSON Lines files, or a .parquet table of lines"},
+    "--compact": {"action": "store_true", "help": "rewrite all layers of the store as one"},
+    "--one-file": {"action": "store_true", "help": "from one roster file to one TSV, in order"},
     "--spacy": {"help": "annotate with this spaCy pipeline instead of lexicon and gazetteer"},
     "--quarantine": {"help": "folder for rejected files and dropped authors; OUTPUT.quarantine"},
 }
-_CORPUS = ("--cutoff", "--annotator", "--spacy")
+_CORPUS = ("--cutoff", "--store", "--annotator", "--enriched", "--spacy")
 _EXTRACTION = ("--limit", *_CORPUS, "--quarantine")
 _UPDATE = ("archive", "post_lines", "profile_lines", "tables", "roster", "gold", "model", "output")
 _COMMANDS = {
     "train": (_train, "archive", "roster", "model", "output", "--gold", "--seed", *_EXTRACTION),
-    "predict": (_predict, "archive", "roster", "model", "output", *_EXTRACTION),
+    "predict": (_predict, "archive", "roster", "model", "output", "--one-file", *_EXTRACTION),
     "evaluate": (_evaluate, "archive", "roster", "model", "output", *_EXTRACTION),
     "features": (_features, "archive", "roster", "output", *_EXTRACTION),
     "update": (_update, *_UPDATE, "--listed", *_EXTRACTION),
     "tune": (_tune, "archive", "roster", "output", "--seed", *_CORPUS),
-    "learn": (_learn, "archive", "output"),
+    "learn": (_learn, "archive", "output", "--boundaries"),
+    "annotate": (_annotate, "archive", "annotator", "output"),
+    "enrich": (_enrich, "archive", "output"),
+    "store": (_store, "archive", "store", "--delivery", "--compact"),
+    "fetch": (_fetch, "archive", "store", "roster", "output", "--limit", "--cutoff"),
     "split": (_split, "roster", "output", "--seed"),
     "report": (_report, "archive", "name", "output"),
 }

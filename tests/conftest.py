@@ -4,6 +4,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
@@ -11,7 +12,7 @@ from quillprint.operators import entities, nearest, search, skew
 from quillprint.queries.catalogue import REPORTS
 from quillprint.session import build_session
 from tests.awkward import write_awkward_archive
-from tests.builders import setting
+from tests.builders import add_file, setting
 
 
 def pytest_addoption(parser):
@@ -60,7 +61,37 @@ def archive(request, data_dir):
     return request.getfixturevalue("awkward_archive") if name == "awkward" else str(data_dir / name)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
+def well_annotated(archive, data_dir, tmp_path_factory):
+    """The archive with the annotated posts of one that is ten times as large."""
+    folder = tmp_path_factory.mktemp("well-annotated")
+    for path in Path(archive).iterdir():
+        is_larger = path.name == "tagged_posts.parquet"
+        (folder / path.name).symlink_to(data_dir / "sf0.1" / path.name if is_larger else path)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def falsified(archive, tmp_path_factory):
+    """The archive with the gold labels swapped and the held-out annotations spoiled on purpose."""
+    folder = tmp_path_factory.mktemp("falsified")
+    roster = pq.read_table(f"{archive}/roster.parquet").to_pylist()
+    posts = pq.read_table(f"{archive}/tagged_posts.parquet").to_pylist()
+    for listing in roster:
+        if listing["roster_name"] == "gold" and listing["mbti"]:
+            listing["mbti"] = listing["mbti"].translate(str.maketrans("EINSFTJP", "IESNTFPJ"))
+    for post in (post for post in posts if post["subset_name"] == "test"):
+        for token in post["tokens"] or ():
+            token.update(lemma="false", pos="ADJ", ent="B", sent_start=True)
+    add_file(folder, "roster", roster)
+    add_file(folder, "tagged_posts", posts)
+    for path in Path(archive).iterdir():
+        if not (folder / path.name).exists():
+            (folder / path.name).symlink_to(path)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
 def finished_reports():
     return {}
 

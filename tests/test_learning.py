@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -20,10 +19,11 @@ from quillprint.plans.tuning import predict_tuned, train_weighted
 from quillprint.queries.catalogue import REPORTS
 from quillprint.queries.learning import learned_lemmatizer
 from tests.brute_force import fit, labels, predict, units, usable_labels, vectors
-from tests.builders import add_file, rows_of, table
+from tests.builders import rows_of, table
 from tests.expected import assert_same_table, expected
 
 AUTHORS = "user_id bigint, mbti string, " + ", ".join(f"{name} double" for name in FEATURES)
+LEARNED = [name for name in REPORTS if re.search("learned|annotate_raw|mine_|induce_", name)]
 
 
 def baseline(archive):
@@ -171,27 +171,7 @@ def test_train_predict_learned_annotator(rows, archive):
     assert (deviations <= (0.025, 0.35, 0.45)).all()
 
 
-@pytest.fixture(scope="module")
-def falsified(archive, tmp_path_factory):
-    """The archive with the gold labels swapped and the held-out annotations spoiled on purpose."""
-    folder = tmp_path_factory.mktemp("falsified")
-    roster = pq.read_table(f"{archive}/roster.parquet").to_pylist()
-    posts = pq.read_table(f"{archive}/tagged_posts.parquet").to_pylist()
-    for listing in roster:
-        if listing["roster_name"] == "gold" and listing["mbti"]:
-            listing["mbti"] = listing["mbti"].translate(str.maketrans("EINSFTJP", "IESNTFPJ"))
-    for post in (post for post in posts if post["subset_name"] == "test"):
-        for token in post["tokens"] or ():
-            token.update(lemma="false", pos="ADJ", ent="B", sent_start=True)
-    add_file(folder, "roster", roster)
-    add_file(folder, "tagged_posts", posts)
-    for path in Path(archive).iterdir():
-        if not (folder / path.name).exists():
-            (folder / path.name).symlink_to(path)
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", [name for name in REPORTS if "learned" in name])
+@pytest.mark.parametrize("name", LEARNED)
 def test_held_out_labels_change_no_result(run_report, archive, falsified, name):
     def results(folder):
         rows = run_report(folder)
