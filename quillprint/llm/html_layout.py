@@ -1,7 +1,4 @@
-"""Lays out an element tree as plain text, with block spacing, lists and aligned tables.
-
-Limits apply only to the white space that the layout adds; no visible text is ever left out.
-"""
+"""Lays out an element tree as plain text, with block spacing, lists and aligned tables."""
 
 import re
 import unicodedata
@@ -12,12 +9,8 @@ from typing import NamedTuple
 
 from quillprint.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, Element
 
-MAX_INDENT = 64
-MAX_COLUMN_WIDTH = 120
-MAX_TABLE_WIDTH = 2000
-MAX_ALIGNED_NESTING = 16
-
-_MAX_SPAN = 100
+# The greatest spans that HTML allows.
+_MAX_SPANS = {"colspan": 1000, "rowspan": 65534}
 _GUTTER = 2
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item")
@@ -26,10 +19,26 @@ _SPACED = CELLS | {"button", "input", "option", "select", "textarea"}
 _TEXT_INPUTS = ("button", "email", "number", "reset", "search", "submit", "tel", "text", "url")
 
 
+class Layout(NamedTuple):
+    """The page geometry, which keeps added white space in proportion. No text is ever left out.
+
+    A line longer than ``column_width`` runs on across the table, and the later cells of its row
+    start below it, each in its own column. Columns beyond ``table_width`` continue on further
+    lines, likewise aligned. Indents grow up to ``max_indent``, and tables inside
+    ``aligned_nesting`` others give their cells in reading order.
+    """
+
+    column_width: int = 120
+    table_width: int = 2000
+    max_indent: int = 64
+    aligned_nesting: int = 16
+
+
 class _Canvas:
     """Lines of text. Spaces and blank lines are owed until more text follows, so they collapse."""
 
-    def __init__(self, nesting: int = 0):
+    def __init__(self, layout: Layout, nesting: int = 0):
+        self.layout = layout
         self.nesting = nesting
         self.indent = ""
         self.marker = ""
@@ -85,9 +94,9 @@ class _Cell(NamedTuple):
     align: str
 
 
-def render(root: Element) -> str:
+def render(root: Element, layout: Layout = Layout()) -> str:
     """The text of a tree. Drawing steps yield their sub-steps, so depth needs no recursion."""
-    canvas = _Canvas()
+    canvas = _Canvas(layout)
     steps = [_draw(root, canvas, False)]
     while steps:
         if step := next(steps[-1], None):
@@ -106,7 +115,7 @@ def _draw(element: Element, canvas: _Canvas, preformatted: bool) -> Iterator:
     margin = _margin(element, nested=bool(canvas.counters))
     _separate(element, canvas, margin)
     _open(element, canvas)
-    if tag == "table" and canvas.nesting < MAX_ALIGNED_NESTING:
+    if tag == "table" and canvas.nesting < canvas.layout.aligned_nesting:
         yield _draw_table(element, canvas)
     else:
         for number, child in enumerate(element.children):
@@ -153,10 +162,10 @@ def _open(element: Element, canvas: _Canvas) -> None:
         if canvas.counters and canvas.counters[-1] is not None:
             number = _number(element, "value", canvas.counters[-1])
             bullet, canvas.counters[-1] = f"{number}. ", number + 1
-        canvas.marker = (canvas.marker + bullet)[-MAX_INDENT:]
-        canvas.indent = (canvas.indent + " " * len(bullet))[:MAX_INDENT]
+        canvas.marker += bullet
+        canvas.indent = (canvas.indent + " " * len(bullet))[: canvas.layout.max_indent]
     elif tag in ("blockquote", "dd"):
-        canvas.indent = (canvas.indent + "  ")[:MAX_INDENT]
+        canvas.indent = (canvas.indent + "  ")[: canvas.layout.max_indent]
     elif tag == "input" and element.attributes.get("type", "text").lower() in _TEXT_INPUTS:
         canvas.write(element.attributes.get("value", "") if element.visible else "", False)
 
@@ -170,43 +179,48 @@ def _draw_table(table: Element, canvas: _Canvas) -> Iterator:
         for row in [part] if part.tag == "tr" else part.children:
             cells, column = [], 0
             for cell in (child for child in row.children if child.tag in CELLS):
-                yield _draw(cell, inner := _Canvas(canvas.nesting + 1), False)
+                yield _draw(cell, inner := _Canvas(canvas.layout, canvas.nesting + 1), False)
                 while free_from[column] > len(rows):
                     column += 1
-                span, height = (_span(cell, name) for name in ("colspan", "rowspan"))
+                span, height = (_span(cell, name) for name in _MAX_SPANS)
                 free_from.update(dict.fromkeys(range(column, column + span), len(rows) + height))
                 align = cell.style.get("text-align") or cell.attributes.get("align", "").lower()
                 cells.append(_Cell(column, span, inner.finish(), align))
                 column += span
             rows.append(cells)
-    starts = _column_starts([cell for cells in rows for cell in cells])
+    starts = _column_starts([cell for cells in rows for cell in cells], canvas.layout.column_width)
     for cells in rows:
-        for line in _row_lines(cells, starts):
+        for line in _row_lines(cells, starts, canvas.layout.table_width):
             canvas.write(line, True)
             canvas.break_line()
 
 
-def _column_starts(cells: list[_Cell]) -> list[int]:
+def _column_starts(cells: list[_Cell], column_width: int) -> list[int]:
     """Where each column begins. A spanning cell widens the last of its columns if it must."""
     widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
     for column, span, lines, _ in sorted(cells, key=lambda cell: cell.span):
         if lines:
-            needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + _GUTTER
+            needed = min(max(map(_width, lines)), column_width) + _GUTTER
             widths[column + span - 1] += max(needed - sum(widths[column : column + span]), 0)
-    return [min(start, MAX_TABLE_WIDTH) for start in accumulate(widths, initial=0)]
+    return list(accumulate(widths, initial=0))
 
 
-def _row_lines(cells: list[_Cell], starts: list[int]) -> list[str]:
-    height = max((len(cell.lines) for cell in cells), default=0)
-    pieces, used = [[] for _ in range(height)], [0] * height
+def _row_lines(cells: list[_Cell], starts: list[int], table_width: int) -> list[str]:
+    pieces, used = defaultdict(list), defaultdict(int)
+    top = last_fold = 0
     for column, span, lines, align in cells:
-        for number, line in enumerate(lines):
-            spare = max(starts[column + span] - starts[column] - _GUTTER - _width(line), 0)
-            start = starts[column] + {"right": spare, "center": spare // 2}.get(align, 0)
-            gap = max(start - used[number], _GUTTER if used[number] else 0)
-            pieces[number] += [" " * gap, line]
-            used[number] += gap + _width(line)
-    return ["".join(line) for line in pieces]
+        fold, offset = divmod(starts[column], table_width)
+        if fold != last_fold:
+            top, last_fold = len(pieces), fold
+        room = starts[column + span] - starts[column] - _GUTTER
+        for number, line in enumerate(lines, top):
+            spare = min(max(room - _width(line), 0), table_width)
+            start = offset + {"right": spare, "center": spare // 2}.get(align, 0)
+            pieces[number] += [" " * (start - used[number]), line]
+            used[number] = start + _width(line)
+            if _width(line) > room:
+                top = number + 1
+    return ["".join(line) for line in pieces.values()]
 
 
 def _width(line: str) -> int:
@@ -223,4 +237,4 @@ def _number(element: Element, name: str, default: int) -> int:
 
 
 def _span(cell: Element, name: str) -> int:
-    return min(max(_number(cell, name, 1), 1), _MAX_SPAN)
+    return min(max(_number(cell, name, 1), 1), _MAX_SPANS[name])

@@ -1,13 +1,15 @@
 """Builds the tree of a page's visible content, forgiving faulty markup much as browsers do.
 
 End tags that HTML lets authors leave out are implied, as are missing rows and tables around cells.
-Stray content in a table moves in front of it. Building takes linear time and no recursion.
+Stray content in a table moves in front of it, and a formatting element may end inside a block that
+it contains. One that is never ended closes with its parent. Building needs no recursion.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import pairwise
 
 from quillprint.llm.html_styles import Styles
 
@@ -29,8 +31,12 @@ _INVISIBLE = frozenset(
     template title video""".split()
 )
 _SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# What stays open when a formatting element around it ends.
+_LASTING = BLOCKS | _SCOPES | _TABLE_PARTS | _FORMATTING
 # For a start tag: the open elements that it ends, and those that it does not look beyond.
 _IMPLIED_ENDS = {
+    "button": ({"button"}, _SCOPES),
     "li": ({"li"}, _SCOPES | LISTS),
     "dd": ({"dd", "dt"}, _SCOPES | {"dl"}),
     "dt": ({"dd", "dt"}, _SCOPES | {"dl"}),
@@ -56,7 +62,7 @@ class Element:
     no text of its own, and its descendants may turn visible again.
     """
 
-    __slots__ = ("tag", "attributes", "style", "children", "removed", "visible", "block_depth")
+    __slots__ = "tag attributes style children removed visible block_depth ended".split()
 
     def __init__(self, tag: str, attributes: dict[str, str], style: dict[str, str]):
         self.tag = tag
@@ -66,6 +72,7 @@ class Element:
         self.removed = False
         self.visible = True
         self.block_depth = 0
+        self.ended = False
 
 
 def parse(html: str) -> tuple[str | None, Element]:
@@ -127,14 +134,27 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): _decode("".join(values)) for name, *values in found}
 
 
+def _removes_itself(element: Element) -> bool:
+    return (
+        element.tag in _INVISIBLE
+        or "hidden" in element.attributes
+        or element.style.get("display") == "none"
+        or (element.tag == "dialog" and "open" not in element.attributes)
+    )
+
+
 class _Builder:
-    """The stack of open elements, and for each tag the depths at which it is open."""
+    """The stack of open elements, and for each tag the depths at which it is open.
+
+    An element that has ``ended`` before its descendants keeps its place until they have too.
+    """
 
     def __init__(self, styles: Styles):
         self.root = Element("", {}, {})
         self._styles = styles
         self._open = [self.root]
         self._depths = defaultdict(list)
+        self._fleeting_depths = []
 
     def in_foreign_content(self) -> bool:
         return self._innermost(("svg", "math")) > 0
@@ -142,7 +162,7 @@ class _Builder:
     def add_text(self, text: str) -> None:
         parent = self._open[-1]
         if text and parent.visible and not self._hides(parent, ""):
-            self._attach(text)
+            self._attach(text, parent)
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("head", "colgroup", "col"):
@@ -153,6 +173,8 @@ class _Builder:
             self._close(*_IMPLIED_ENDS[tag])
         elif tag == "table":
             self._close({"table"}, _SCOPES)
+        elif tag in ("a", "nobr"):
+            self._end_formatting(tag)
         if tag in BLOCKS:
             self._close({"p"}, _SCOPES)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
@@ -174,9 +196,38 @@ class _Builder:
             self._close({tag}, ())
         elif tag in BLOCKS or tag in _SCOPES or tag in _INVISIBLE:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES - {"button"})
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
         elif tag not in ("html", "body") and self._innermost({tag}) > self._open[-1].block_depth:
             self._close({tag}, ())
 
+    def _end_formatting(self, tag: str) -> None:
+        """End an element, such as a link, whose open blocks go on without it."""
+        depth = self._innermost((tag,))
+        if depth == len(self._open) - 1 > 0:
+            self._pop_to(depth)
+        elif depth > self._innermost(_SCOPES - {"button"}):
+            ending = [self._open[depth]]
+            while self._fleeting_depths and self._fleeting_depths[-1] > depth:
+                ending.append(self._open[self._fleeting_depths.pop()])
+            for element in ending:
+                element.ended = True
+                self._depths[element.tag].pop()
+            if any(_removes_itself(element) or "visibility" in element.style for element in ending):
+                self._reconsider(depth)
+            self._pop_to(len(self._open))
+
+    def _reconsider(self, depth: int) -> None:
+        """Decide anew what the elements from ``depth`` on show, as their ancestors have changed."""
+        while self._open[depth].ended:
+            depth -= 1
+        still_open = (element for element in self._open[depth:] if not element.ended)
+        for parent, element in pairwise(still_open):
+            was_removed = element.removed
+            self._inherit(element, parent)
+            if was_removed and not element.removed:
+                self._attach(element, parent)
+
     def _make_room_in_table(self, tag: str) -> None:
         """Close what cannot hold this part of a table, and open what must."""
         if self._innermost({"table"}) <= self._innermost({"template"}):
@@ -188,25 +239,23 @@ class _Builder:
 
     def _push(self, element: Element) -> None:
         parent, tag, depth = self._open[-1], element.tag, len(self._open)
-        element.removed = (
-            self._hides(parent, tag)
-            or tag in _INVISIBLE
-            or "hidden" in element.attributes
-            or element.style.get("display") == "none"
-            or (tag == "dialog" and "open" not in element.attributes)
-        )
-        visibility = element.style.get("visibility")
-        element.visible = visibility == "visible" or (
-            parent.visible and visibility not in ("hidden", "collapse")
-        )
+        self._inherit(element, parent)
         element.block_depth = depth if tag in BLOCKS or tag in _SCOPES else parent.block_depth
         if not element.removed:
-            self._attach(element)
+            self._attach(element, parent)
+        if tag not in _LASTING:
+            self._fleeting_depths.append(depth)
         self._depths[tag].append(depth)
         self._open.append(element)
 
-    def _attach(self, node: Element | str) -> None:
-        parent = self._open[-1]
+    def _inherit(self, element: Element, parent: Element) -> None:
+        element.removed = self._hides(parent, element.tag) or _removes_itself(element)
+        visibility = element.style.get("visibility")
+        element.visible = visibility == "visible" or (
+            parent.visible and visibility not in ("hidden", "collapse")
+        )
+
+    def _attach(self, node: Element | str, parent: Element) -> None:
         in_grid = parent.tag in ("table", "tr") or parent.tag in _ROW_GROUPS
         if in_grid and (isinstance(node, str) or node.tag not in _TABLE_PARTS):
             self._open[self._innermost({"table"}) - 1].children.insert(-1, node)
@@ -229,5 +278,9 @@ class _Builder:
         return in_scope
 
     def _pop_to(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._depths[self._open.pop().tag].pop()
+        while len(self._open) > depth or self._open[-1].ended:
+            element = self._open.pop()
+            if not element.ended:
+                self._depths[element.tag].pop()
+                if element.tag not in _LASTING:
+                    self._fleeting_depths.pop()

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from quillprint.llm.batches import prefer_small_batches
 from quillprint.llm.documents import unpack, unused_name
-from quillprint.llm.html_layout import render
+from quillprint.llm.html_layout import Layout, render
 from quillprint.llm.html_tree import parse
 
 
-def render_pages(pages: DataFrame, html: str = "html") -> DataFrame:
+def render_pages(pages: DataFrame, html: str = "html", layout: Layout = Layout()) -> DataFrame:
     """Add the ``title`` and all visible ``text`` of each page, as a browser would lay it out.
 
     Blocks stand on lines of their own, paragraphs are set apart by a blank line, list items are
@@ -21,14 +21,15 @@ def render_pages(pages: DataFrame, html: str = "html") -> DataFrame:
 
     A null or empty page has a null title and an empty text. Cut-off, faulty, very long and very
     deep markup gives whatever text it holds, and bytes that are not UTF-8 become U+FFFD. Repeated
-    rows and other columns are kept, and no rows give no rows.
+    rows are kept, and so are other columns unless a result replaces one of its name. No rows give
+    no rows.
     """
 
     @F.arrow_udf("title string, text string")
     def extract(sources: pa.Array) -> pa.Array:
         trees = (parse(source.as_py() or "") for source in sources)
         fields = pa.struct({"title": pa.string(), "text": pa.string()})
-        return pa.array([(title, render(root)) for title, root in trees], fields)
+        return pa.array([(title, render(root, layout)) for title, root in trees], fields)
 
     prefer_small_batches(pages.sparkSession)
     # Marked so that a filter on the result does not make the optimiser render twice.

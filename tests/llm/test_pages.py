@@ -7,7 +7,7 @@ import re
 import pytest
 
 from quillprint.llm import queries
-from quillprint.llm.html_layout import render
+from quillprint.llm.html_layout import Layout, render
 from quillprint.llm.html_tree import parse
 from quillprint.llm.pages import render_pages
 from tests.builders import rows_of, table
@@ -39,6 +39,13 @@ LAYOUTS = {
     "<input value=Go><input type=hidden value=no><select><option>a<option>b": "Go a b",
     "<a title='a > b' href=x>link</a><svg><title/></svg> cut <a href='": "link cut",
     "<b>one<p>two</b>three</p></body></html>four": "one\n\ntwothree\n\nfour",
+    '<a style="display:none"><div>x</a></div><p>rest of page</p>': "rest of page",
+    '<b style="display:none"><p>x</b>shown</p><p>rest of page</p>': "shown\n\nrest of page",
+    "<a hidden href=1>x<a href=2>link</a><p>rest of page</p>": "link\n\nrest of page",
+    "<button hidden>a<button>b</button><p>rest</p>": "b\n\nrest",
+    "<i style=visibility:hidden><ul><li>no</i>yes<li>too": "* yes\n* too",
+    "<b hidden><table><td>no</b>no</table>no</b>yes": "yes",
+    "<ul><li>" * 40 + "deep": "* " * 40 + "deep",
 }
 # What each style sheet leaves of STYLED.
 STYLED = "<body><b class='x y'>1</b> <b class='x md:z' id=k>2</b> <i style='display:inline'>3</i>"
@@ -103,6 +110,50 @@ def test_tag_soup_keeps_every_visible_word():
         assert sorted(map(int, re.findall(r"w(\d+)", text_of(soup)))) == list(range(30)), soup
 
 
+def shown_by_a_plain_stack(tags):
+    """The numbers of the tags after which no open element is hidden."""
+    stack, shown = [], []
+
+    def find(name, barriers=()):
+        for depth in reversed(range(len(stack))):
+            if stack[depth][0] in (name, *barriers):
+                return depth if stack[depth][0] == name else len(stack)
+        return len(stack)
+
+    def end(name):
+        if name in ("a", "b", "i"):
+            stack[find(name) :] = [item for item in stack[find(name) + 1 :] if item[0] != "span"]
+        else:
+            barriers = {"p": ["button"], "span": ["button", "div", "p"]}.get(name, [])
+            del stack[find(name, barriers) :]
+
+    for number, (slash, name, attribute) in enumerate(tags):
+        implied = {"a": "a", "button": "button", "div": "p", "p": "p"}.get(name)
+        end(name if slash else implied)
+        stack += [] if slash else [(name, attribute)]
+        shown += [] if any(hidden for _, hidden in stack) else [number]
+    return shown
+
+
+def test_tag_soup_with_hidden_elements_equals_a_plain_stack():
+    draw, names = random.Random(1), "a b i span button div p".split()
+    for _ in range(4000):
+        tags = [
+            (draw.choice(["", "/"]), draw.choice(names), draw.choice(["", "", " hidden"]))
+            for _ in range(25)
+        ]
+        soup = "".join(f"<{''.join(tag)}>w{number} " for number, tag in enumerate(tags))
+        found = list(map(int, re.findall(r"w(\d+)", text_of(soup))))
+        assert found == shown_by_a_plain_stack(tags), soup
+
+
+def test_columns_stay_aligned_after_a_long_cell_and_in_a_wide_table():
+    lines = text_of(f"<table><tr><td>{'x' * 130}<td>one<tr><td>y<td>two").split("\n")
+    assert lines == ["x" * 130, "one".rjust(125), "y" + "two".rjust(124)]
+    _, wide = parse("<table><tr><td>aaa<td>b<td>c<td>d<tr><td>e<td>f<td>ggg<td>h")
+    assert render(wide, Layout(table_width=8)) == "aaa  b\nc    d\ne    f\nggg  h"
+
+
 @pytest.mark.parametrize(
     "piece", ["<b>x ", "<div>x", "<ul><li>x", "<td>x", "<table><td>éx<br>", "</i>x<p>", "x<!>&#9"]
 )
@@ -110,6 +161,10 @@ def test_very_long_and_very_deep_pages(piece):
     assert text_of(piece * 30_000).count("x") == 30_000
 
 
+def test_many_formatting_elements_that_end_inside_many_blocks():
+    assert text_of("<b>" * 30_000 + "<div>" * 30_000 + "</b>x" * 30_000) == "x" * 30_000
+
+
 def test_an_absurd_character_reference_is_replaced():
     assert text_of(f"&#{'9' * 10_000};") == "\ufffd"
 
