@@ -6,6 +6,7 @@ Features are hashed byte n-grams of the whole text. Each machine is fitted by a
 and prediction needs no shuffle.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,29 +22,34 @@ from pyspark.sql import functions as F
 from quillprint.errors import InputError
 from quillprint.llm.batches import Shared, offsets_of, padded_bytes, prefer_small_batches, text_runs
 from quillprint.llm.documents import VALID_TEXT, unpack, unused_name
-from quillprint.operators.skew import broadcast_if_small, first_per_group
+from quillprint.operators.skew import broadcast_if_small, first_per_group, top_per_group
 from quillprint.session import local_table, store
 
+Groups = list[list[str]]
+
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
-MAX_MODEL_BYTES = 256 * 2**20
+# The model is broadcast. In balanced families this is enough for about 1,400 languages.
+MAX_MODEL_BYTES = 512 * 2**20
 
-# ISO 639-1 codes of closely related languages. Any other language is a family of its own, and a
-# variety, such as pt-BR or sr_Latn, belongs to the family of its language.
+# Two- and three-letter ISO 639 codes of closely related languages. A variety, such as pt-BR or
+# srp_Latn, belongs to the family of its language.
 FAMILIES = {
-    "germanic": ("af", "da", "de", "en", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
-    "romance": ("ca", "es", "fr", "gl", "it", "oc", "pt", "ro"),
-    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "baltic": ("lt", "lv"),
-    "celtic": ("br", "cy", "ga", "gd"),
-    "finnic": ("et", "fi"),
-    "indic": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
-    "malayic": ("id", "ms"),
-    "turkic": ("az", "kk", "ky", "tr", "tt", "uz"),
+    "germanic": """af da de en fy is lb nb nl nn no sv
+        afr dan deu eng fry isl ltz nld nno nob nor swe""".split(),
+    "romance": "ca es fr gl it oc pt ro cat fra glg ita oci por ron spa".split(),
+    "slavic": """be bg bs cs hr mk pl ru sk sl sr uk
+        bel bos bul ces hrv mkd pol rus slk slv srp ukr""".split(),
+    "baltic": "lt lv lav lit".split(),
+    "celtic": "br cy ga gd bre cym gla gle".split(),
+    "finnic": "et fi est fin".split(),
+    "indic": "bn gu hi mr ne pa ur ben guj hin mar nep pan urd".split(),
+    "malayic": "id ms ind msa".split(),
+    "turkic": "az kk ky tr tt uz aze kaz kir tat tur uzb".split(),
 }
 
 _FEATURE_BITS = 13
 _FEATURES = 2**_FEATURE_BITS
+_MACHINE_BYTES = 4 * _FEATURES
 _LONGEST_GRAM = 4
 _MIXER = np.uint32(0x9E3779B1)
 _BYTES_AT_ONCE = 2**19
@@ -104,38 +110,40 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``.
 
-    A machine sees at most ``examples_per_class`` whole texts on either side, picked by their hash.
-    Rows with a null label or without a letter teach nothing, and copies of a text count once. With
-    no usable rows the model knows no language. Raises if the labels are too many for one model.
+    Labels outside ``families`` are put into further families by the similarity of their n-grams.
+    A machine sees at most ``examples_per_class`` whole texts on either side, those with the
+    smallest hashes. Rows with a null label or without a letter teach nothing, and copies of a text
+    count once. With no usable rows the model knows no language. Raises if the machines would take
+    more than ``MAX_MODEL_BYTES``.
     """
     spark = labelled.sparkSession
     prefer_small_batches(spark)
     texts = labelled.selectExpr("CAST(lang AS string) AS lang", f"{VALID_TEXT} AS text")
     texts = texts.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    # One text per bucket of hashes bounds the sample before a language's rows meet in one task.
-    buckets = texts.groupBy("lang", F.pmod("draw", F.lit(examples_per_class)))
-    chosen = buckets.agg(F.min("draw").alias("draw")).selectExpr(
-        "lang", "draw", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS rank"
+    draws = texts.select("lang", "draw").distinct()
+    chosen = store(top_per_group(draws, ["lang"], "draw", examples_per_class, "rank"), "chosen")
+    labels = chosen.select("lang").distinct().take(MAX_MODEL_BYTES // _MACHINE_BYTES + 1)
+    _check_size(len(labels))
+    picked = texts.join(broadcast_if_small(chosen), ["lang", "draw"])
+    examples = first_per_group(picked, ["lang", "draw"], "text").mapInArrow(
+        _sparse_features, "lang string, rank int, indices array<short>, values array<float>"
     )
-    chosen = store(chosen, "chosen")
-    labels = [row.lang for row in chosen.select("lang").distinct().take(MAX_LANGUAGES + 1)]
 
-    groups = _group(labels, families)
+    listed, unlisted = _group([label for (label,) in labels], families)
+    if len(unlisted) > 2:
+        examples = store(examples, "examples")
+        unlisted = _cluster(unlisted, examples)
+    groups = sorted(listed + unlisted)
     rounds = [groups, *([[language] for language in group] for group in groups)]
+    _check_size(sum(math.comb(len(classes), 2) for classes in rounds))
     duels = [duel for classes in rounds for duel in combinations(classes, 2)]
-    if len(labels) > MAX_LANGUAGES or len(duels) * _FEATURES * 8 > MAX_MODEL_BYTES:
-        raise InputError("There are too many languages; clean the labels or form more families.")
     sides = [
         {"duel": number, "lang": language, "sign": sign, "quota": examples_per_class // len(side)}
         for number, duel in enumerate(duels)
         for sign, side in zip((1, -1), duel)
         for language in side
     ]
-    picked = texts.join(broadcast_if_small(chosen), ["lang", "draw"])
-    examples = first_per_group(picked, ["lang", "draw"], "text").mapInArrow(
-        _sparse_features, "lang string, rank int, indices array<short>, values array<float>"
-    )
     roles = local_table(spark, sides, "duel int, lang string, sign int, quota int")
     machines = (
         examples.join(F.broadcast(roles), "lang")
@@ -143,7 +151,7 @@ def fit_languages(
         .groupBy("duel")
         .applyInArrow(_fit_machine, "duel int, weights binary")
     )
-    fitted = (np.frombuffer(weights) for _, weights in sorted(machines.collect()))
+    fitted = (np.frombuffer(weights, np.float32) for _, weights in sorted(machines.collect()))
     tournaments = [
         Tournament(
             ["+".join(members) for members in classes],
@@ -160,7 +168,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score lies between 0 and 1 and grows with the winner's narrowest margin; it is above a half
     if the winner beat every rival. Ties in wins go to the wider margin, then to the first label.
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows
-    no language. Repeated rows and other columns are kept, and no rows give no rows.
+    no language. Long texts are read to their end. Repeated rows are kept, and so are other columns
+    unless a result replaces one of its name. No rows give no rows.
     """
     prefer_small_batches(docs.sparkSession)
     shared = Shared(docs.sparkSession, model)
@@ -188,12 +197,50 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return judged.where(accepted).select("row.*")
 
 
-def _group(labels: list[str], families: Mapping[str, Sequence[str]]) -> list[list[str]]:
-    family_of = {code: tuple(codes) for codes in families.values() for code in codes}
-    groups = defaultdict(list)
+def _check_size(machines: int) -> None:
+    if machines * _MACHINE_BYTES > MAX_MODEL_BYTES:
+        raise InputError("There are too many languages for one model; clean the labels.")
+
+
+def _group(labels: list[str], families: Mapping[str, Sequence[str]]) -> tuple[Groups, Groups]:
+    """The labels by family, and those without one by language."""
+    family_of = {code: name for name, codes in families.items() for code in codes}
+    listed, unlisted = defaultdict(list), defaultdict(list)
     for label in sorted(labels):
         code = re.split("[-_]", label)[0].lower()
-        groups[family_of.get(label) or family_of.get(code, code)].append(label)
+        family = family_of.get(label) or family_of.get(code)
+        (listed[family] if family else unlisted[code]).append(label)
+    return list(listed.values()), list(unlisted.values())
+
+
+def _cluster(languages: Groups, examples: DataFrame) -> Groups:
+    """Join the most similar languages first, down to the families that need the fewest machines."""
+
+    def profile(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("rank")
+        indices, values = (pc.list_flatten(rows[name]) for name in ("indices", "values"))
+        summed = np.bincount(indices, values, _FEATURES).astype(np.float32)
+        return pa.table({"lang": rows["lang"][:1], "profile": [summed.tobytes()]})
+
+    summed = examples.groupBy("lang").applyInArrow(profile, "lang string, profile binary").collect()
+    by_label = {label: np.frombuffer(values, np.float32) for label, values in summed}
+    profiles = np.array([sum(map(by_label.get, labels)) for labels in languages])
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
+    pairs = np.triu_indices(len(languages), 1)
+    most_similar = np.transpose(pairs)[np.argsort(-(profiles @ profiles.T)[pairs], kind="stable")]
+
+    wanted, remaining = math.ceil((len(languages) ** 2 / 2) ** (1 / 3)), len(languages)
+    family, sizes = np.arange(len(languages)), np.ones(len(languages), int)
+    for pair in most_similar:
+        one, other = family[pair]
+        if one != other and sizes[one] + sizes[other] <= 2 * len(languages) / wanted:
+            family[family == other], sizes[one] = one, sizes[one] + sizes[other]
+            remaining -= 1
+        if remaining <= wanted:
+            break
+    groups = defaultdict(list)
+    for number, labels in zip(family.tolist(), languages):
+        groups[number] += labels
     return list(groups.values())
 
 
@@ -250,7 +297,8 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
         slopes = np.add.reduceat(weights[indices] * values, offsets[:-1]) - 1 + ridge * duals
         unsettled = (slopes < -_TOLERANCE) | ((slopes > _TOLERANCE) & (duals > 0))
         if not unsettled.any():
-            return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
+            packed = weights.astype(np.float32).tobytes()
+            return pa.table({"duel": examples["duel"][:1], "weights": [packed]})
         for row in order.permutation(np.flatnonzero(unsettled | (duals > 0)).repeat(4)):
             own = slice(offsets[row], offsets[row + 1])
             slope = weights[indices[own]] @ values[own] - 1 + ridge * duals[row]
