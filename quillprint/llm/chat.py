@@ -29,6 +29,7 @@ _MATRIX = "array<array<double>>"
 _REPAIRED = """struct<
     messages: array<struct<role: string, text: string>>, continues: boolean, rendered: string,
     n_turns: long, n_merged: long, n_relabelled: long, n_inserted: long, cost: long>"""
+_ONLY_PART = ("0L AS part", "1L AS n_parts", "true AS ends")
 _TURNS = "sort_array(collect_set((unnumbered, turn, role, text))) AS turns"
 
 
@@ -59,9 +60,9 @@ def format_chats(
 
     Turns are merged, relabelled or given empty neighbours at the least total cost; none is dropped.
     Returns a row per ``conv_id`` and ``part`` of ``part_turns`` turns, with the ``messages``, their
-    ``rendered`` text, the numbers of turns and edits, and the ``cost``. The renderings of the parts
-    add up to that of the conversation; a part ``continues`` if its first message is merged into
-    the last of the part before.
+    ``rendered`` text, the numbers of turns and edits, and the ``cost``. The renderings of its
+    ``n_parts`` parts add up to that of a conversation; a part ``continues`` if its first message is
+    merged into the last of the part before. Texts of any length are taken whole.
 
     Rows with a null id form one conversation. Null turn numbers come last, and equal ones go by
     role and text. Null and unknown roles get the role that fits best, and a null text is empty.
@@ -85,7 +86,7 @@ def format_chats(
         return look_up(rows, long, ["conversation"], "turn, text", how)
 
     whole = turns_of("left_anti").groupBy("conversation").agg(F.expr(_TURNS))
-    parts = _from_start_to_end(whole.selectExpr("*", "0L AS part", "true AS ends"), automaton)
+    parts = _from_start_to_end(whole.selectExpr("*", *_ONLY_PART), automaton)
     if not long.isEmpty():
         parts = parts.unionByName(_cut(turns_of("left_semi").distinct(), automaton, part_turns))
 
@@ -93,8 +94,8 @@ def format_chats(
         return _repair(turns, _roles(turns, ends, automaton), (first, last), automaton, template)
 
     repaired = _per_row(repair, _REPAIRED, "turns", "ends", "first", "last")
-    return parts.select("conversation.conv_id", "part", repaired.alias("repaired")).select(
-        "conv_id", "part", "repaired.*"
+    return parts.withColumn("repaired", repaired).select(
+        "conversation.conv_id", "part", "n_parts", "repaired.*"
     )
 
 
@@ -105,7 +106,7 @@ def _cut(turns: DataFrame, automaton: Automaton, part_turns: int) -> DataFrame:
     parts = store(numbered.groupBy("conversation", part).agg(F.expr(_TURNS)), "chat-parts")
     finals = store(parts.groupBy("conversation").agg(F.max("part").alias("final")), "final-parts")
     parts = look_up(parts, finals, ["conversation"], "part").selectExpr(
-        "conversation", "part", "turns", "part = final AS ends"
+        "conversation", "part", "turns", "final + 1 AS n_parts", "part = final AS ends"
     )
 
     def summarise(turns: list[dict], ends: bool) -> list:

@@ -74,7 +74,8 @@ def test_conversations_cut_into_parts_cost_no_more_than_whole_ones(spark, either
     turns = chats(*(draw.choices(["user", "assistant", "tool", None], k=n) for n in lengths))
     costs, texts = defaultdict(int), defaultdict(str)
     for part in format_chats(turns, template=BRIEF, part_turns=3).sort("conv_id", "part").collect():
-        assert part.n_turns <= 3
+        assert part.n_turns <= 3 and part.part < part.n_parts
+        assert part.n_turns == 3 or part.part == part.n_parts - 1
         costs[part.conv_id] += part.cost
         texts[part.conv_id] += part.rendered
     assert costs == dict(rows_of(format_chats(turns), "conv_id", "cost"))
