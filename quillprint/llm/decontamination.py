@@ -54,7 +54,7 @@ def find_contamination(
     There is a row for every input row, repeated ones and those with null ids included. Null and
     empty texts have no words and match nothing, on either side. Repeated items count once; an item
     with a null id hits words but is not listed. Other columns are ignored. No documents give no
-    rows, and an empty benchmark no hits.
+    rows, and an empty benchmark no hits. Texts and items of any length are matched whole.
     """
     with short_lived_folder(docs.sparkSession, "index") as folder:
         index = PositionalIndex.build(docs, f"{folder}/postings")

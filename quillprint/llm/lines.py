@@ -133,8 +133,8 @@ class LineIndex:
 
         Returns every input row, repeated ones included, with ``n_lines``, the numbers of the
         ``dropped`` lines (from 0) and the remaining ``text``. A null or empty text is one empty
-        line. A row with a null id keeps no repeated line. Other columns are kept, and no rows
-        give no rows.
+        line. A row with a null id keeps no repeated line. Texts and lines may have any length.
+        Other columns are kept, unless a result replaces one of its name, and no rows give no rows.
         """
         suspects = store(self._suspects(docs), "suspects")
         confirmed = look_up(suspects, self._repeated(self.counts), _KEY, "document")

@@ -100,8 +100,8 @@ def screen(
     the rows that reach a rule which needs them.
 
     A null text becomes empty, and a condition that is null does not reject. Rows are judged on
-    their own, repeated ones and those with null ids too. Other columns are kept, and no rows give
-    no rows.
+    their own, repeated ones and those with null ids too. Texts of any length are measured whole.
+    Other columns are kept, unless a result replaces one of its name, and no rows give no rows.
     """
     verdicts = [
         F.when(F.expr(step.rule.condition(report)), step.rule.name)

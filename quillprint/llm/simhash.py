@@ -47,7 +47,8 @@ def near_duplicates(
 
     Returns for every input row ``document``, ``fingerprint`` and the ``leader`` of its group: the
     document with the smallest id, where null ids come last and ties go by the hash of the text.
-    Equal fingerprints are searched once, however many copies share them.
+    Equal fingerprints are searched once, however many copies share them. Every shingle of a text
+    counts, however long it is.
 
     Null, empty and blank texts have the fingerprint 0 and are linked like any other. Repeated rows
     share a group. Other columns are ignored, and no rows give no rows.
