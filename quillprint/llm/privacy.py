@@ -10,6 +10,10 @@ All work is done by SQL expressions. A term co-occurs with an entity if a docume
 however far apart. Three things keep the pairs few without changing the result: equal texts are
 paired once, so are entities found in just the same texts, and a pair is not counted if its term is
 too common to disclose the entity even by being in all of the entity's documents.
+
+A *directory*, a text with many entities, would still pair each of them with each of its terms.
+There the entities that are listed in just the same directories are paired as one *listing*. What a
+pair has in directories is then added to what it has elsewhere, so this too changes nothing.
 """
 
 from dataclasses import dataclass
@@ -21,12 +25,14 @@ from pyspark.sql import functions as F
 from quillprint.functions import let
 from quillprint.llm.documents import carrying_own, own_and_results
 from quillprint.llm.expressions import running
-from quillprint.operators.skew import broadcast_if_small, fits_broadcast, look_up
+from quillprint.operators.skew import fits_broadcast, look_up, salted_join
 from quillprint.session import store
 
 REMOVED = "[REMOVED]"
+DIRECTORY_ENTITIES = 16
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
+_ENTITIES = "explode(entities) AS entity"
 _DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
 _LUHN_SUM = f"""aggregate(
     transform(split(reverse({_DIGITS}), ''), (digit, place) -> int(digit) * (1 + place % 2)),
@@ -100,17 +106,19 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     documents without identifiers are never changed.
 
     A null text is empty, a null id is carried along, and repeated rows count as copies. A term
-    exactly at the threshold discloses. Other columns are kept as they are, and no rows give none.
+    exactly at the threshold discloses. Texts of any length are read whole, and no rows give none.
+    Other columns are kept, unless a result replaces one of its name.
     """
     parsed = _parse(docs)
-    texts = _texts(parsed)
+    texts = _texts(parsed).selectExpr("*", f"size(entities) > {DIRECTORY_ENTITIES} AS is_directory")
     pairs = _pairs(parsed, texts, _entities(texts, policy), policy)
     replacements = _replacements(pairs, _disclosures(pairs, policy), policy)
-    terms = f"""transform(
-        filter({_term_spans()}, span -> replacements[lower(span.value)] IS NOT NULL),
-        span -> {_replaced("replacements[lower(span.value)]")})"""
+    replacement = f"replacements[{_drawer('lower(span.value)')}][lower(span.value)]"
+    terms = f"""filter(
+        transform({_term_spans()}, span -> {_replaced(replacement)}),
+        span -> span.replacement IS NOT NULL)"""
     blanked = f"""transform(identifiers, span -> {_replaced("'[' || upper(span.kind) || ']'")})"""
-    marked = parsed.join(broadcast_if_small(replacements), "text_hash", "left").selectExpr(
+    marked = _with_replacements(parsed, replacements).selectExpr(
         "own",
         "text",
         f"sort_array(concat({blanked}, IF(replacements IS NULL, array(), {terms}))) AS spans",
@@ -126,7 +134,7 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     document counts, ``disclosed_bits`` and ``entity_bits``.
     """
     parsed = _parse(docs)
-    texts = _texts(parsed)
+    texts = _texts(parsed).withColumn("is_directory", F.lit(False))
     entities = _entities(texts, policy)
     evidence = store(_disclosures(_pairs(parsed, texts, entities, policy), policy), "evidence")
     return look_up(evidence, entities, ["cohort", "n_entity"], "form").select(
@@ -163,32 +171,42 @@ def _entities(texts: DataFrame, policy: Policy) -> DataFrame:
     """Each ``entity`` that enough different texts mention, with a hash of those as its ``cohort``.
 
     The entities of a cohort agree in every count, so a long list of addresses is paired as one.
+    Its ``listing`` is a hash of the directories among those texts, or null.
     """
-    mentions = texts.selectExpr("text_hash", "copies", "explode(entities) AS entity")
-    counted = _count(mentions, ["entity"], "n_entity", policy, "bit_xor(text_hash) AS cohort")
-    return store(counted, "entities")
+    mentions = texts.selectExpr("text_hash", "copies", "is_directory", _ENTITIES)
+    listing = "~bit_xor(IF(is_directory, text_hash, NULL)) AS listing"
+    counted = _count(mentions, ["entity"], "n_entity", "bit_xor(text_hash) AS cohort", listing)
+    return store(counted.where(f"support >= {policy.min_support:d}").drop("support"), "entities")
 
 
-def _count(rows: DataFrame, keys: list[str], name: str, policy: Policy, *more: str) -> DataFrame:
-    """The number of documents per key with enough support, from one row per key and text."""
-    per_key = rows.groupBy(*keys).agg(
+def _count(rows: DataFrame, keys: list[str], name: str, *more: str) -> DataFrame:
+    """The documents per key and, as ``support``, the texts, from one row per key and text."""
+    return rows.groupBy(*keys).agg(
         F.sum("copies").alias(name), F.count("*").alias("support"), *map(F.expr, more)
     )
-    return per_key.where(F.col("support") >= policy.min_support).drop("support")
 
 
 def _pairs(parsed: DataFrame, texts: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
-    """Per text, each ``form`` of each ``term`` with each ``cohort`` that it might disclose."""
-    mentions = texts.selectExpr("text_hash", "explode(entities) AS entity")
-    cohorts = look_up(mentions, entities, ["entity"], "text_hash").drop("entity").distinct()
+    """Per text, each ``form`` of each ``term`` with each ``cohort`` that it might disclose.
+
+    In a directory the listing is the cohort. Its rarest entity, the easiest to disclose, stands
+    for it.
+    """
+    mentions = texts.selectExpr("text_hash", "is_directory", _ENTITIES)
+    cohorts = (
+        look_up(mentions, entities, ["entity"], "text_hash")
+        .groupBy("text_hash", "listing", F.expr("IF(is_directory, listing, cohort) AS cohort"))
+        .agg(F.min("n_entity").alias("n_entity"))
+    )
     forms = texts.selectExpr("text_hash", "copies", "explode(terms) AS term").selectExpr(
         "*", f"explode(array_compact(array(term, {policy.generalisation}))) AS form"
     )
     counted = look_up(forms, _frequencies(parsed, forms, policy), ["form"], "text_hash")
+    might_disclose = _discloses(_disclosed_bits("least(n_entity, n_form)"), policy)
     possible = (
         look_up(counted, store(cohorts, "cohorts"), ["text_hash"], "form")
         .withColumn("entity_bits", F.expr(f"log2({parsed.count()}L / n_entity)"))
-        .where(_discloses(_disclosed_bits("least(n_entity, n_form)"), policy))
+        .where(f"cohort <=> listing OR {might_disclose}")
     )
     return store(possible, "pairs")
 
@@ -208,9 +226,20 @@ def _frequencies(parsed: DataFrame, forms: DataFrame, policy: Policy) -> DataFra
 
 
 def _disclosures(pairs: DataFrame, policy: Policy) -> DataFrame:
-    keys = ["cohort", "n_entity", "entity_bits", "form", "n_form"]
+    keys = ["cohort", "listing", "n_entity", "entity_bits", "form", "n_form"]
+    counts = _count(pairs.select(*keys, "text_hash", "copies").distinct(), keys, "n_both")
+    counts = store(counts, "counts")
+    listed = counts.where("cohort = listing").selectExpr(
+        "listing", "form", "struct(n_both, support) AS listed"
+    )
+    totals = {
+        name: F.expr(f"{name} + IF(cohort != listing, coalesce(listed.{name}, 0), 0)")
+        for name in ("n_both", "support")
+    }
     return (
-        _count(pairs.select(*keys, "text_hash", "copies").distinct(), keys, "n_both", policy)
+        look_up(counts, listed, ["listing", "form"], "cohort", "left")
+        .withColumns(totals)
+        .where(f"support >= {policy.min_support:d}")
         .withColumn("disclosed_bits", F.expr(_disclosed_bits("n_both")))
         .where(_discloses("disclosed_bits", policy))
     )
@@ -225,16 +254,38 @@ def _discloses(bits: str, policy: Policy) -> str:
 
 
 def _replacements(pairs: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
-    """Per text, a map from its disclosing terms to what replaces them."""
-    keys = ["cohort", "form"]
-    hits = look_up(pairs, store(disclosing.select(keys), "disclosures"), keys, "text_hash")
+    """Per text and ``_drawer``, a map from the disclosing terms to what replaces them."""
+    keys = disclosing.selectExpr("explode(array_compact(array(cohort, listing))) AS cohort", "form")
+    hits = look_up(pairs, store(keys.distinct(), "disclosures"), keys.columns, "text_hash")
     terms = hits.groupBy("text_hash", "term").agg(
         F.expr("bool_or(form = term) AS discloses"),
         F.expr(f"bool_or(form <=> ({policy.generalisation})) AS broader_discloses"),
     )
     replacement = f"coalesce(IF(broader_discloses, NULL, {policy.generalisation}), '{REMOVED}')"
-    entries = F.expr(f"map_from_entries(collect_list((term, {replacement}))) AS replacements")
-    return store(terms.where("discloses").groupBy("text_hash").agg(entries), "replacements")
+    maps = (
+        terms.where("discloses")
+        .groupBy("text_hash", F.expr(f"{_drawer('term')} AS drawer"))
+        .agg(F.expr(f"map_from_entries(collect_list((term, {replacement}))) AS entries"))
+        .groupBy("text_hash")
+        .agg(F.expr("map_from_entries(collect_list((drawer, entries))) AS replacements"))
+    )
+    return store(maps, "replacements")
+
+
+def _drawer(term: str) -> str:
+    """Spark searches a map entry by entry, so a text's terms are spread over many small ones."""
+    return f"pmod(hash({term}), 256)"
+
+
+def _with_replacements(parsed: DataFrame, replacements: DataFrame) -> DataFrame:
+    """If they cannot be broadcast, only the documents with identifiers go to meet them."""
+    if fits_broadcast(replacements):
+        return parsed.join(F.broadcast(replacements), "text_hash", "left")
+    # Filters stop at a generator. Pushed further down, each would parse the texts once more.
+    once = parsed.selectExpr("inline(array(struct(*)))")
+    affected = once.where("size(identifiers) > 0")
+    joined = salted_join(affected, replacements, ["text_hash"], "document", "left")
+    return joined.unionByName(once.where("size(identifiers) = 0"), allowMissingColumns=True)
 
 
 def _spans(text: str, kind: str, pattern: str) -> str:

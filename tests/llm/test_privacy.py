@@ -5,12 +5,15 @@ import random
 import re
 from collections import Counter
 
+import pytest
 import regex
 
-from quillprint.llm import queries
+from quillprint.llm import privacy, queries
 from quillprint.llm.privacy import IDENTIFIER_KINDS, Policy, disclosures, sanitize
+from quillprint.session import store
 from tests.builders import rows_of
 from tests.llm.corpora import documents, numbered, sample, sha256, with_clashing_columns
+from tests.metrics import shuffled_columns
 
 # No term discloses more than all of an entity's information.
 IDENTIFIERS_ONLY = Policy(max_share=2.0)
@@ -119,7 +122,11 @@ def test_a_disclosing_term_is_replaced_in_every_document_of_its_entity(spark):
     assert found == [*["[REMOVED] [EMAIL]"] * 9, f"[REMOVED] {body}[EMAIL]", *texts[10:]]
 
 
-def test_recurring_people_and_copied_texts_match_brute_force(spark, either_plan):
+@pytest.mark.parametrize("directory_entities", [privacy.DIRECTORY_ENTITIES, 2])
+def test_recurring_people_and_copied_texts_match_brute_force(
+    spark, either_plan, monkeypatch, directory_entities
+):
+    monkeypatch.setattr(privacy, "DIRECTORY_ENTITIES", directory_entities)
     draw, texts, policy = random.Random(0), [], Policy(max_share=0.7)
     for _ in range(200):
         words = [f"w{int(draw.paretovariate(0.6))}" for _ in range(60)]
@@ -133,6 +140,20 @@ def test_recurring_people_and_copied_texts_match_brute_force(spark, either_plan)
     assert any(terms) and terms == list(disclosing_terms(texts, policy))
 
 
+def test_the_pairs_of_directories_grow_only_with_their_length(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(privacy, "store", lambda t, name: stored.setdefault(name, store(t, name)))
+    people = [f"name{n} p{n}@example.com" for n in range(3000)]
+    found = sanitize(numbered(", ".join(people), "; ".join(people[5:]), *people)).collect()
+    assert not any("name" in row.sanitized for row in found)
+    assert stored["pairs"].count() < 10 * len(people)
+
+
+def test_documents_without_identifiers_are_never_shuffled(spark, nothing_is_small):
+    docs = numbered("Marwick m@example.com", *(f"plain text {n}" for n in range(200)))
+    assert shuffled_columns(sanitize(docs))["text"] == 1
+
+
 def test_entities_of_the_same_texts_each_have_their_evidence(spark):
     docs = numbered(*["ada a@example.com 10.0.0.1"] * 2, "other", "more")
     evidence = rows_of(disclosures(docs), "entity", "form", "n_entity", "n_form", "n_both")
