@@ -8,7 +8,6 @@ into maximal intervals. Texts are independent, so they are analysed where they a
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from itertools import batched, count, pairwise
 from typing import NamedTuple
 
@@ -31,17 +30,12 @@ class Run(NamedTuple):
     period: int
 
 
-@dataclass(frozen=True)
-class Threshold:
+class Threshold(NamedTuple):
     """A run counts if it has ``min_words`` and holds its period ``min_repeats`` times."""
 
     min_words: int = 6
     min_repeats: int = 4
 
-    def __post_init__(self) -> None:
-        if self.min_repeats < 2:
-            raise InputError("A run must hold its period at least twice.")
-
 
 _FINDINGS = pa.struct(
     {
@@ -63,6 +57,8 @@ def collapse_runs(docs: DataFrame, threshold: Threshold = Threshold()) -> DataFr
     task's memory follows its longest text. Repeated rows get equal results, and no rows give no
     rows. Other columns are kept, unless a result replaces one of its name.
     """
+    if threshold.min_repeats < 2:
+        raise InputError("A run must hold its period at least twice.")
     prefer_small_batches(docs.sparkSession)
 
     def findings(text: pa.Scalar) -> tuple[int, list[Run], bytes]:
