@@ -8,16 +8,17 @@ import numpy as np
 import pytest
 
 from quillprint import cli
-from quillprint.learning import rules, scoring
+from quillprint.learning import rules, scoring, spelling
 from quillprint.learning.raw_text import load_annotator
 from quillprint.learning.sentences import SentenceSplitter
 from quillprint.learning.tokenizer import Tokenizer
 from quillprint.learning.viterbi import Viterbi
+from quillprint.operators import skew
 from quillprint.operators.features import post_features
 from quillprint.plans.annotation import try_splitter, try_tokenizer
 from quillprint.sources.outputs import read_tables
 from tests.awkward import PIECES
-from tests.builders import post, rows_of, table, write_archive
+from tests.builders import post, rows_of, setting, table, write_archive
 from tests.expected import expected
 from tests.metrics import shuffled_columns
 from tests.test_learning import annotated_posts, f1
@@ -266,3 +267,21 @@ def test_tokens_of_posts_partitioned_by_author_are_never_shuffled(spark, learned
     features = post_features(posts.repartition("user_id"), annotator, ["adjectives", "vocab_size"])
     assert set(shuffled_columns(features)) <= set(posts.columns)
     assert set(rows_of(features, "adjectives", "vocab_size")) == {(1, 3 / 55), (1, 3 / 56)}
+
+
+def test_beyond_a_broadcast_only_rare_tokens_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(spelling, "COMMON_SPELLINGS", 50)
+    rows = [(n, [*"der Tag war gut".split() * 5, f"selten{n}", "."]) for n in range(500)]
+    rows += [(500, []), (501, ["allein"])]
+
+    def lengths(distinct):
+        return distinct.selectExpr("*", "length(form) AS letters")
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = spelling.with_answers(table(rows, "post_id bigint, forms array<string>"), lengths)
+        assert max(shuffled_columns(found).values()) <= 502
+    assert rows_of(found, "post_id", "tokens") == [
+        (post_id, [(idx, form, len(form)) for idx, form in enumerate(forms)])
+        for post_id, forms in rows
+    ]

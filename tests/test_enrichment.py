@@ -92,9 +92,14 @@ def class_scores(classes, posts):
     return {"accuracy": accuracy, "adjective_f1": f1(*adjectives)}
 
 
-def check_split_compounds(rows, folder):
+def check_split_compounds(rows, folder, least_gain=None):
     counts = Counter(token for tokens in corpus(folder) for token in tokens)
     assert sorted(rows) == list(exhaustive_splits(counts, lexicon_of(folder)))
+    if least_gain:
+        lemmas = {row[0]: row[4] for row in rows}
+        unseen = [t for p in hand_made(folder) for t in p["tokens"] if t["form"] in lemmas]
+        by_lookup = np.mean([token["form"] == token["lemma"] for token in unseen])
+        assert np.mean([lemmas[t["form"]] == t["lemma"] for t in unseen]) > by_lookup + least_gain
 
 
 def check_mine_gazetteer(rows, folder, least_f1=None):
@@ -133,12 +138,12 @@ def check(run_report, folder, name, bounds=()):
     CHECKS[name](rows, folder, *bounds)
 
 
-@pytest.mark.parametrize(("name", "bounds"), list(zip(CHECKS, [(), (0.65,), (0.88, 0.85)])))
+@pytest.mark.parametrize(("name", "bounds"), list(zip(CHECKS, [(0.1,), (0.65,), (0.88, 0.85)])))
 def test_with_few_posts(run_report, archive, name, bounds):
     check(run_report, archive, name, bounds)
 
 
-@pytest.mark.parametrize(("name", "bounds"), list(zip(CHECKS, [(), (0.8,), (0.94, 0.92)])))
+@pytest.mark.parametrize(("name", "bounds"), list(zip(CHECKS, [(0.1,), (0.8,), (0.94, 0.92)])))
 def test_with_many_posts(run_report, data_dir, name, bounds):
     check(run_report, str(data_dir / "sf0.1"), name, bounds)
 

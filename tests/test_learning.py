@@ -17,7 +17,7 @@ from quillprint.operators.evaluation import bootstrap_intervals
 from quillprint.plans.retraining import ANNOTATED_FEATURES
 from quillprint.plans.tuning import predict_tuned, train_weighted
 from quillprint.queries.catalogue import REPORTS
-from quillprint.queries.learning import learned_lemmatizer
+from quillprint.queries.learning import learned_lemmatizer, train_predict_learned_annotator
 from tests.brute_force import fit, labels, predict, units, usable_labels, vectors
 from tests.builders import rows_of, table
 from tests.expected import assert_same_table, expected
@@ -157,7 +157,20 @@ def test_train_predict_learned_annotator(rows, archive):
     for row in rows:
         wanted = predict(points[row.user_id], model) if row.part == "gold" else (None, None)
         assert row[-2:] == wanted
+    assert (deviations(parts["check"], archive) <= (0.025, 0.35, 0.45)).all()
 
+
+def test_an_annotator_with_many_examples_comes_close_to_the_hand_made_values(spark, well_annotated):
+    rows = train_predict_learned_annotator(spark, well_annotated).orderBy("user_id").collect()
+    checked = [row for row in rows if row.part == "check"]
+    assert (deviations(checked, well_annotated) <= (0.01, 0.15, 0.25)).all()
+    learned = pd.DataFrame(row.asDict() for row in rows if row.part != "check")
+    ruled = expected(well_annotated, "rounded_features").to_pandas().set_index("user_id")
+    for name in ANNOTATED_FEATURES:
+        assert np.corrcoef(learned[name].rank(), ruled[name][learned.user_id].rank())[0, 1] >= 0.6
+
+
+def deviations(checked, archive):
     held_out = pd.DataFrame(annotated_posts(archive, "test"), dtype=object).dropna(subset="user_id")
     by_hand = []
     for _, posts in held_out.groupby("user_id"):
@@ -166,9 +179,8 @@ def test_train_predict_learned_annotator(rows, archive):
         lemmas = {token["lemma"] or token["form"] for token in alphabetic}
         counts = len(lemmas), [t["pos"] for t in alphabetic].count("ADJ")
         by_hand.append(np.array([*counts, [t["ent"] for t in tokens].count("B")]) / len(posts))
-    found = [[row[name] for name in ANNOTATED_FEATURES] for row in parts["check"]]
-    deviations = np.abs(np.subtract(found, by_hand)).sum(axis=0) / np.sum(by_hand, axis=0)
-    assert (deviations <= (0.025, 0.35, 0.45)).all()
+    found = [[row[name] for name in ANNOTATED_FEATURES] for row in checked]
+    return np.abs(np.subtract(found, by_hand)).sum(axis=0) / np.sum(by_hand, axis=0)
 
 
 @pytest.mark.parametrize("name", LEARNED)
