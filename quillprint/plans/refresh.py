@@ -1,6 +1,6 @@
 """Keeping stored features and predictions current without rebuilding them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ class Refresh:
     Only the authors whom the deliveries touch are measured again, and only rows that differ are
     written. Afterwards a table equals a full rebuild, so a second refresh changes nothing.
     ``corpus`` is the state that the stored tables were built from, earlier deliveries included.
+    If it has a store, the posts are merged into that and only the touched buckets are measured.
     """
 
     corpus: Corpus
@@ -47,7 +48,9 @@ class Refresh:
     def touched(self) -> DataFrame:
         """The authors with a new lookup, and those whom a delivered post names or once named."""
         posts = self.posts.where(self.corpus.timeline.within_cutoff)
-        earlier = matching(self.corpus.post_fetches, posts, "post_id")
+        store = self.corpus.store
+        known = store.attributions() if store else self.corpus.post_fetches
+        earlier = matching(known, posts, "post_id")
         ids = posts.select("user_id").union(earlier.select("user_id"))
         ids = ids.union(self.profiles.select("user_id")).distinct()
         return materialize(ids.join(self.authors, "user_id").select("user_id"))
@@ -61,7 +64,11 @@ class Refresh:
         return self._apply(table, centroids.predict(self._features(), model))
 
     def _features(self) -> DataFrame:
-        return self.corpus.with_deliveries(self.posts, self.profiles).features(self.touched)
+        current = self.corpus.with_deliveries(self.posts, self.profiles)
+        if store := self.corpus.store:
+            store.merge(self.posts)
+            current = replace(current, store=store)
+        return current.features(self.touched)
 
     def _apply(self, table: KeyedTable, fresh: DataFrame) -> DataFrame:
         changes = materialize(changed_rows(matching(table.read(), self.touched, "user_id"), fresh))

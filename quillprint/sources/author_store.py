@@ -10,7 +10,7 @@ its run is complete, so a merge that stops midway changes nothing.
 
 import statistics
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quillprint.functions import named, quoted
 from quillprint.operators.records import latest_fetch
-from quillprint.operators.skew import first_per_group, matching, narrowed, top_per_group
+from quillprint.operators.skew import first_per_group, look_up, matching, narrowed, top_per_group
 from quillprint.operators.timelines import Timeline
 from quillprint.session import materialize, materialize_observing
 from quillprint.sources.outputs import Output
@@ -83,10 +83,14 @@ class AuthorStore:
     def read(self) -> DataFrame:
         """Every post once, as of now."""
         notes = self._output.latest().notes
-        calm, crowded = self._scans(notes, range(len(notes["sizes"])), lambda rows: rows)
+        calm, crowded = self._scans(notes, range(len(notes["sizes"])))
         posts = _current(calm, notes)
         return posts if crowded is None else posts.union(_current(crowded, notes))
 
+    def attributions(self) -> DataFrame:
+        """Each ``post_id`` with every ``user_id`` that it has had since the store was loaded."""
+        return self._split_scan(self._output.latest().notes).select("post_id", "user_id")
+
     def timelines(self, authors: DataFrame, timeline: Timeline) -> DataFrame:
         """The original posts on the timelines of the ``user_id``s of a table that is read twice."""
         notes = self._output.latest().notes
@@ -96,14 +100,13 @@ class AuthorStore:
         # Files are sorted by author, so for a few authors most of each bucket is skipped too.
         ranges = [f"user_id BETWEEN {low} AND {high}" for _, low, high in extents]
         is_near = " OR ".join(ranges) if 0 < len(ranges) <= _MOST_ID_RANGES else "true"
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return matching(rows.where(is_near).where(timeline.within_cutoff), authors, "user_id")
-
-        calm, crowded = self._scans(notes, [bucket for bucket, *_ in extents], wanted)
-        posts = timeline.originals(_current(calm, notes))
+        is_wanted = f"({is_near}) AND {timeline.within_cutoff}"
+        calm, crowded = self._scans(notes, [bucket for bucket, *_ in extents])
+        own = matching(calm.where(is_wanted), authors, "user_id")
+        posts = timeline.originals(_current(own, notes))
         if crowded is None:
             return posts
+        crowded = look_up(crowded.where(is_wanted), authors, ["user_id"], "post_id", "left_semi")
         if timeline.limit is not None:
             # That many rows hold the newest posts, even if each has a row in every layer.
             enough = (timeline.limit + crowded.where("is_withdrawn").count()) * len(notes["layers"])
@@ -111,14 +114,12 @@ class AuthorStore:
             crowded = newest.drop("_n").repartition(count, "user_id")
         return posts.union(timeline.originals(_current(crowded, notes)))
 
-    def _scans(
-        self, notes: dict, buckets: Collection[int], select: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The selected rows of the calm buckets, one task each, and of the crowded ones, if any."""
+    def _scans(self, notes: dict, buckets: Collection[int]) -> tuple[DataFrame, DataFrame | None]:
+        """The calm ones of the buckets, one task each, and the crowded ones, if any, in splits."""
         most = max(CROWDED_POSTS, 4 * statistics.median(notes["sizes"]))
         crowded = {bucket for bucket in buckets if notes["sizes"][bucket] > most}
-        calm = select(_in_buckets(self._bucketed_scan(notes), set(buckets) - crowded))
-        return calm, select(_in_buckets(self._split_scan(notes), crowded)) if crowded else None
+        calm = _in_buckets(self._bucketed_scan(notes), set(buckets) - crowded)
+        return calm, _in_buckets(self._split_scan(notes), crowded) if crowded else None
 
     def _split_scan(self, notes: dict) -> DataFrame:
         return self._spark.read.schema(notes["schema"]).parquet(self._location(notes["layers"]))

@@ -6,7 +6,9 @@ import random
 import pytest
 
 from quillprint import Archive, Corpus, InputError, Timeline, cli
+from quillprint.columns import AUTHOR_COLUMNS
 from quillprint.operators.records import flatten_posts
+from quillprint.plans.refresh import Refresh
 from quillprint.sources import author_store
 from quillprint.sources.author_store import AuthorStore
 from quillprint.sources.deliveries import LINE_KEY
@@ -151,6 +153,24 @@ def test_a_crowded_bucket_is_trimmed_before_it_meets_in_a_task(spark, stored_cro
     assert rows_of(features) == rows_of(stored_crowd[1].features(ids(600, 3)))
 
 
+def test_a_refresh_stopped_after_the_merge_still_reaches_the_former_author(spark, tmp_path):
+    posts = [post(n, n) for n in (1, 2, 3)]
+    archive = Archive(spark, write_archive(tmp_path, posts=posts, profiles=map(profile, (1, 2, 3))))
+    store, features = AuthorStore(spark, f"{tmp_path}/store"), f"{tmp_path}/features"
+    store.load(flatten_posts(archive.table("posts")), buckets=4)
+    corpus, lines = Corpus.from_archive(archive, store_path=store.path), flat([(1, 1, 8, 2)])
+    stored = KeyedTable(spark, features, ["user_id"])
+    stored.replace(corpus.features().select(*AUTHOR_COLUMNS))
+    store.merge(lines)
+
+    restarted = Corpus.from_archive(archive, store_path=store.path)
+    delivered = lines.union(flat([(4, 1, 1, 2)])), corpus.profile_fetches.limit(0)
+    changes = Refresh(restarted, ids(1, 2, 3), *delivered).update_features(stored)
+    assert rows_of(changes, "user_id", "outcome") == [(1, "deleted"), (2, "updated")]
+    assert rows_of(stored.read(), "user_id", "favs") == [(2, 3), (3, 0)]
+    assert store.read().count() == 4
+
+
 def test_command_line(spark, tmp_path):
     posts, profiles = [post(1, 1), post(2, 1), post(3, 2)], [profile(1), profile(2, protected=True)]
     archive, store = write_archive(tmp_path, posts=posts, profiles=profiles), f"{tmp_path}/store"
