@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from quillprint.operators.timelines import POST_LIMIT, public_accounts, with_mon
 from quillprint.plans.corpus import Corpus
 from quillprint.sources.filesystem import FileSystem
 
+MONTHS_PER_JOB = 12
+
 _SCHEMA = "month_start date, user_id bigint, n_posts bigint, " + ", ".join(
     f"{name} double" for name in POST_FEATURES
 )
@@ -32,23 +35,25 @@ def month_end_features(corpus: Corpus, months: list[date], limit: int = POST_LIM
     )
 
 
-def backfill_snapshots(corpus: Corpus, path: str, limit: int = POST_LIMIT) -> list[date]:
+def backfill_snapshots(
+    corpus: Corpus, path: str, limit: int = POST_LIMIT, months_per_job: int = MONTHS_PER_JOB
+) -> list[date]:
     """Store, in one folder per month, the months that are still missing; returns those months.
 
-    The posts are annotated once. Each month is then committed on its own, so a rerun after a stop
-    leaves the finished months untouched.
+    Each job annotates the posts of its months once and commits those before the next one starts.
+    A stop thus loses at most one job, and a rerun leaves the finished months untouched.
     """
     files = FileSystem(corpus.spark, path)
     files.make_folder(path)
     finished = set(files.names(path))
     months = corpus.posts.selectExpr("trunc(created_at, 'MONTH')").distinct().dropna().collect()
     pending = sorted(month for (month,) in months if _folder_name(month) not in finished)
-    if pending:
+    for group in map(list, batched(pending, months_per_job)):
         staged = f"{path}/_staged-{uuid.uuid4().hex}"
         try:
-            rows = month_end_features(corpus, pending, limit)
+            rows = month_end_features(corpus, group, limit)
             rows.write.partitionBy("month_start").parquet(staged)
-            for name in map(_folder_name, pending):
+            for name in map(_folder_name, group):
                 files.make_folder(f"{staged}/{name}")
                 files.move(f"{staged}/{name}", f"{path}/{name}")
         finally:

@@ -143,6 +143,24 @@ def test_a_stopped_backfill_keeps_its_finished_months(spark, tmp_path, monkeypat
     ]
 
 
+def test_a_backfill_stopped_while_computing_keeps_earlier_groups(spark, tmp_path, monkeypatch):
+    posts = [post(month, 1, created_at=datetime(2020, month, 5)) for month in (1, 2, 3)]
+    archive = Archive(spark, write_archive(tmp_path, posts=posts, profiles=[profile(1)]))
+    corpus, path = Corpus.from_archive(archive), str(tmp_path / "snapshots")
+    compute = snapshots.month_end_features
+
+    def stop_in_march(corpus, months, limit):
+        if date(2020, 3, 1) in months:
+            raise KeyboardInterrupt
+        return compute(corpus, months, limit)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(snapshots, "month_end_features", stop_in_march)
+        snapshots.backfill_snapshots(corpus, path, months_per_job=2)
+    assert snapshots.backfill_snapshots(corpus, path) == [date(2020, 3, 1)]
+    assert rows_of(snapshots.read_snapshots(spark, path), "n_posts") == [(1,), (2,), (3,)]
+
+
 def test_more_months_than_one_pass_can_serve(spark, tmp_path):
     months = [date(2020 + n // 12, 1 + n % 12, 1) for n in range(70)]
     posts = [
