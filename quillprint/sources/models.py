@@ -117,10 +117,14 @@ def write_model(model: DataFrame, path: str) -> None:
     cells = rf"array_join(CAST({value_vector(features)} AS array<string>), '\t')"
     means = sorted(model.selectExpr("mbti", cells).collect())
     files = FileSystem(model.sparkSession, path)
+    labels = {label for label, _ in means}
+    written = {label: _as_cell(label, labels) for label in labels}
     # Earlier stand-ins stay listed, so the earlier model still reads right if the job stops here.
-    if needed := {_as_cell(label): label for label, _ in means if _as_cell(label) != label}:
-        files.write_text(_stand_in_path(path), [json.dumps(_stand_ins(files, path) | needed)])
-    lines = [f"{index}\t{_as_cell(label)}\t{row}\n" for index, (label, row) in enumerate(means)]
+    earlier = _stand_ins(files, path)
+    listed = earlier | {cell: label for label, cell in written.items()}
+    if (needed := {cell: label for cell, label in listed.items() if cell != label}) != earlier:
+        files.write_text(_stand_in_path(path), [json.dumps(needed)])
+    lines = [f"{index}\t{written[label]}\t{row}\n" for index, (label, row) in enumerate(means)]
     files.write_text(path, ["\t".join(("", "mbti", *features)) + "\n", *lines])
 
 
@@ -136,10 +140,14 @@ def read_tuned_model(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
     return read_model(spark, f"{path}/model{ENDING}"), settings
 
 
-def _as_cell(label: str) -> str:
+def _as_cell(label: str, labels: set[str]) -> str:
+    """The label if a cell can hold it, and else a stand-in that is none of the ``labels``."""
     if re.fullmatch(r"[^\t\r\n]+", label):
         return label
-    return f"label-{hashlib.sha256(label.encode()).hexdigest()}"
+    stand_in = f"label-{hashlib.sha256(label.encode()).hexdigest()}"
+    while stand_in in labels:
+        stand_in += "_"
+    return stand_in
 
 
 def _stand_in_path(path: str) -> str:

@@ -126,6 +126,14 @@ def test_a_model_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
         models.read_model(spark, str(path), ("x", "z"))
 
 
+def test_a_label_that_looks_like_a_stand_in_stays_itself(spark, tmp_path):
+    path = f"{tmp_path}/model.tsv"
+    for labels in (["", models._as_cell("", set())], [models._as_cell("", set()) + "_"]):
+        model = table([(label, 1.0, 2.0) for label in labels], "mbti string, x double, y double")
+        models.write_model(model, path)
+        assert [label for (label,) in rows_of(models.read_model(spark, path, XY), "mbti")] == labels
+
+
 def test_the_index_cell_says_nothing_about_the_label(spark, tmp_path):
     rows = "0 (label encoded)\tINTJ\t1\t2\n1 (label encoded)\tENTJ\t3\t4\n"
     (tmp_path / "model.tsv").write_text(f"\tmbti\tx\ty\n{rows}")
