@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.functions import named
@@ -26,6 +26,8 @@ from quillprint.sources.outputs import read_tables, write_tables
 FOLDS = 5
 
 _THRESHOLDS = np.arange(1, 13)
+# About 4,000 ranges of hashes, from tiny to a hundredth, so that some fit any limit at any size.
+_STRATUM = "int(64 * log2(abs(double(draw)) + 1))"
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 _MODEL = "toxic binary, ordinary binary, min_gain int, weights array<double>"
@@ -69,10 +71,10 @@ def fit_toxicity(
         texts.selectExpr("*", "xxhash64(text) AS draw", "octet_length(text) + 1 AS size"), "labels"
     ).withColumn("fold", F.expr(f"int(pmod(hash(draw), {FOLDS}))"))
     distinct = texts.select("toxic", "draw", "size").distinct()
-    totals = dict(distinct.groupBy("toxic").sum("size").collect())
-    if len(totals) < 2:
+    strata = sorted(distinct.groupBy("toxic", F.expr(_STRATUM)).sum("size").collect())
+    if len({row.toxic for row in strata}) < 2:
         return ToxicityModel(DictionaryPair(b"", b""), 1, [-np.inf, 0.0, 0.0])
-    *without_fold, final = _train(_sample(texts, totals, sample_bytes), dictionary_bytes)
+    *without_fold, final = _train(_sample(texts, strata, sample_bytes), dictionary_bytes)
     return ToxicityModel(final, *_calibrate(texts, without_fold))
 
 
@@ -97,17 +99,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return own_and_results(scored, "n_windows", "n_flagged", "score", "predicted")
 
 
-def _sample(texts: DataFrame, totals: dict[bool, int], limit: int) -> DataFrame:
-    """Per kind, the first texts in hash order that together stay within ``limit`` bytes."""
-    place = f"pmod(draw, if(toxic, {totals[True]}L, {totals[False]}L))"
-    # About twice the limit passes this filter, so no more than that meets in one task.
-    candidates = texts.where(f"{place} < {2 * limit:d} AND size <= {limit:d}")
-    so_far = f"sum(size) OVER (PARTITION BY toxic ORDER BY {place}, draw)"
-    return (
-        first_per_group(candidates, ["toxic", "draw"], "text")
-        .withColumn("so_far", F.expr(so_far))
-        .where(f"so_far <= {limit:d}")
-    )
+def _sample(texts: DataFrame, strata: list[Row], limit: int) -> DataFrame:
+    """Per kind, the distinct texts of each stratum in turn that still fits in ``limit`` bytes."""
+    room, chosen = dict.fromkeys([True, False], limit), {True: [], False: []}
+    for toxic, stratum, size in strata:
+        if size <= room[toxic]:
+            room[toxic] -= size
+            chosen[toxic].append(stratum)
+    toxic, ordinary = (F.expr(_STRATUM).isin(numbers) for numbers in chosen.values())
+    sampled = texts.where(F.when(F.col("toxic"), toxic).otherwise(ordinary))
+    return first_per_group(sampled, ["toxic", "draw"], "text")
 
 
 def _train(sample: DataFrame, size: int) -> list[DictionaryPair]:
