@@ -57,12 +57,18 @@ def rows_fit_broadcast(table: DataFrame, rows: int) -> bool:
 
 
 def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``; they are not shuffled if those keys are few."""
-    return rows.join(broadcast_if_small(others.select(key)), key, "left_semi")
+    """The ``rows`` whose integer key occurs in ``others``.
+
+    No row is shuffled if those keys are few, and else hardly any but the matching ones.
+    """
+    keys = others.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return possibly_matching(rows, keys, key).join(keys, key, "left_semi")
 
 
 def possibly_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose numeric key occurs in ``others`` and up to 1% of the rest, unshuffled.
+    """All ``rows`` whose integer key occurs in ``others`` and up to 1% of the rest, unshuffled.
 
     The keys go into a Bloom filter that is sized from their number. If they are too many for one
     broadcast, they are cut into ranges, and the rows of one range after the other are filtered and
@@ -201,8 +207,8 @@ def with_sorted_position(rows: DataFrame, key: str, order: Sequence[str]) -> Dat
 
 def _bloom_filtered(rows: DataFrame, others: DataFrame, key: str, capacity: int) -> DataFrame:
     """The filter is a table of blocks of words. A key sets one bit in each word of its block."""
-    block = f"pmod(xxhash64({key}), {capacity // _BLOCK_KEYS + 1})"
-    bits = {f"_word{n}": f"shiftleft(1L, hash({key}, {n}))" for n in range(_BLOCK_WORDS)}
+    block = f"pmod(xxhash64(bigint({key})), {capacity // _BLOCK_KEYS + 1})"
+    bits = {f"_word{n}": f"shiftleft(1L, hash(bigint({key}), {n}))" for n in range(_BLOCK_WORDS)}
     words = named(**{word: f"bit_or({bit})" for word, bit in bits.items()})
     blocks = others.groupBy(*named(_block=block)).agg(*words)
     is_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())

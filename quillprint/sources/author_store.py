@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from quillprint.functions import named, quoted
 from quillprint.operators.records import latest_fetch
-from quillprint.operators.skew import first_per_group, look_up, matching, narrowed, top_per_group
+from quillprint.operators.skew import (
+    broadcast_if_small,
+    first_per_group,
+    look_up,
+    narrowed,
+    top_per_group,
+)
 from quillprint.operators.timelines import Timeline
 from quillprint.session import materialize, materialize_observing
 from quillprint.sources.outputs import Output
@@ -102,11 +108,12 @@ class AuthorStore:
         is_near = " OR ".join(ranges) if 0 < len(ranges) <= _MOST_ID_RANGES else "true"
         is_wanted = f"({is_near}) AND {timeline.within_cutoff}"
         calm, crowded = self._scans(notes, [bucket for bucket, *_ in extents])
-        own = matching(calm.where(is_wanted), authors, "user_id")
+        ids = authors.select("user_id")
+        own = calm.where(is_wanted).join(broadcast_if_small(ids), "user_id", "left_semi")
         posts = timeline.originals(_current(own, notes))
         if crowded is None:
             return posts
-        crowded = look_up(crowded.where(is_wanted), authors, ["user_id"], "post_id", "left_semi")
+        crowded = look_up(crowded.where(is_wanted), ids, ["user_id"], "post_id", "left_semi")
         if timeline.limit is not None:
             # That many rows hold the newest posts, even if each has a row in every layer.
             enough = (timeline.limit + crowded.where("is_withdrawn").count()) * len(notes["layers"])

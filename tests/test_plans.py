@@ -144,7 +144,8 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, nothi
 @pytest.mark.parametrize("wanted", [0, 30, 5000, 18_000])
 def test_the_prefilter_loses_no_match_and_passes_few_others_at_any_size(spark, monkeypatch, wanted):
     monkeypatch.setattr(skew, "FILTER_KEYS", 5000)
-    passed = skew.possibly_matching(spark.range(100_000), spark.range(0, 5 * wanted, 5), "id")
+    keys = spark.range(wanted).selectExpr("int(5 * id) AS id")
+    passed = skew.possibly_matching(spark.range(100_000), keys, "id")
     ids = [row.id for row in passed.collect()]
     assert len(set(ids)) == len(ids) and set(ids) >= set(range(0, 5 * wanted, 5))
     assert len(ids) - wanted < 0.02 * (100_000 - wanted)
