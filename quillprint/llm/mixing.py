@@ -91,11 +91,13 @@ class Mix:
             "coalesce(places, array()) AS places",
         )
 
-    def apply(self, docs: DataFrame, place: str | None = None) -> DataFrame:
+    def apply(self, docs: DataFrame, place: str | None = None, gather: bool = True) -> DataFrame:
         """The rows of ``docs``, once per draw, partitioned by shard and in shuffled order.
 
         ``place`` names a struct column to add for the shard, the position and the words taken.
-        Texts are left whole, also where an exact recipe takes only their first words.
+        Texts are left whole, also where an exact recipe takes only their first words. Without
+        ``gather`` rows are not moved to their shards, which saves a shuffle of the texts; each
+        partition is then a sample of the mix, in the order of the mix.
         """
         name = place or unused_name()
         places = self.draws.select("document", F.struct("shard", "position", "taken").alias(name))
@@ -105,7 +107,8 @@ class Mix:
             key = unused_name()
             drawn = attach(_keyed(docs, self.repeated, key), places, "inner", key).drop(key)
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = drawn.repartitionById(tasks, F.col(name)["shard"]).sortWithinPartitions(name)
+        dealt = drawn.repartitionById(tasks, F.col(name)["shard"]) if gather else drawn
+        dealt = dealt.sortWithinPartitions(name)
         return dealt if place else dealt.drop(name)
 
 
@@ -130,7 +133,7 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     Null is a source of its own, and a source with no positive weight gives nothing. Documents
     without words, null texts among them, are never drawn. Null ids are carried along. Repeated
     rows all count and are drawn one by one. Ties in the random order go by id, so reruns agree.
-    Other columns are ignored, and no rows give an empty mix.
+    Texts of any length count whole. Other columns are ignored, and no rows give an empty mix.
     """
     rows = docs.selectExpr(
         f"{_DOCUMENT} AS document",

@@ -25,7 +25,7 @@ from quillprint.llm import (
 from quillprint.llm.documents import TEXT
 from quillprint.llm.lines import LineIndex
 from quillprint.llm.sharding import ShardLayout
-from quillprint.operators.skew import broadcast_if_small, spread
+from quillprint.operators.skew import broadcast_if_small, fits_broadcast, possibly_matching, spread
 from quillprint.session import scratch_folder
 
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)"
@@ -102,7 +102,7 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     return chat.format_chats(read_table(spark, folder, "conversations")).drop("messages")
 
 
-def place_in_shards(docs: DataFrame) -> DataFrame:
+def place_in_shards(docs: DataFrame, scatter_copies: bool = False) -> DataFrame:
     """Add the ``SHARD_COLUMNS``: each row's ``shard``, its ``slot`` there and its text's checksum.
 
     ``law`` names what the shards have equal amounts of. ``grown_shard`` is null, because a row's
@@ -113,7 +113,8 @@ def place_in_shards(docs: DataFrame) -> DataFrame:
     described = docs.drop(*SHARD_COLUMNS).selectExpr(
         "*", f"crc32({TEXT}) AS text_crc32", "'bytes' AS law", "CAST(NULL AS int) AS grown_shard"
     )
-    return layout.assign(described, SHARDS, position="slot")
+    assign = layout.assign_copies if scatter_copies else layout.assign
+    return assign(described, SHARDS, position="slot")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +184,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity; the labels of a fifth of the documents are held out of training."""
     docs = read_texts(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    training = docs.join(broadcast_if_small(labels.where(f"NOT {HELD_OUT}")), "doc_id")
+    labels = labels.where(f"NOT {HELD_OUT}")
+    labelled = docs if fits_broadcast(labels) else possibly_matching(docs, labels, "doc_id")
+    training = labelled.join(broadcast_if_small(labels), "doc_id")
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(training)).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", "predicted"
     )

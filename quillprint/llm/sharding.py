@@ -6,7 +6,8 @@ and only the records of reassigned slots move. Records are handled by SQL expres
 map has one entry per slot, whatever the size of the corpus.
 
 An id with more rows than two average slots would overfill any shard that took it. The map lists
-such crowds, and their rows scatter over all slots by their text and copy number.
+such crowds, and their rows scatter over all slots by their text and copy number. For a training
+mix, which repeats documents on purpose, every further copy can be made to scatter likewise.
 """
 
 import bisect
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
-from quillprint.llm.documents import TEXT, identity, unused_name, with_copy_numbers
+from quillprint.llm.documents import TEXT, attach, identity, unpack, unused_name, with_copy_numbers
 from quillprint.operators.skew import broadcast_if_small
 from quillprint.session import store
 from quillprint.sources.outputs import Output, publishing
@@ -27,6 +28,7 @@ SLOTS = 4096
 RANGE_BYTES = 256 * 2**20
 
 _SMALLEST_CROWD = 16
+_COPIES_PER_TASK = 256
 _SIZE = f"octet_length({TEXT}) + 1L"
 _HASH = f"IF(doc_id IS NULL, xxhash64({TEXT}), xxhash64(CAST(doc_id AS long)))"
 
@@ -70,20 +72,24 @@ class ShardLayout:
         runs = (run for run in self._versions.runs() if version in (None, run.number))
         return next((SlotMap(run.number, **run.notes) for run in runs), None)
 
-    def rebalance(self, docs: DataFrame, shards: int, tolerance: float = 0.002) -> SlotMap:
+    def rebalance(
+        self, docs: DataFrame, shards: int, tolerance: float = 0.002, size: str = _SIZE
+    ) -> SlotMap:
         """Measure the slots and store an edited map as the next version.
 
         Slots move until all shards are within ``tolerance`` of the mean size, or no move helps.
+        ``size`` is the expression for a record's bytes.
         """
         current = self.read()
         slots = len(current.owners) if current else self._slots
         if not 1 <= shards <= slots:
             raise InputError(f"The number of shards must lie between 1 and {slots}.")
-        rows, sizes = _measure(docs, _HASH, slots)
+        rows, sizes = _measure(docs, _HASH, slots, size)
         if crowds := _find_crowds(docs, rows):
             copy = unused_name()
-            scattered = _told_apart(docs.select("doc_id", "text"), crowds, copy)
-            rows, sizes = _measure(scattered, _row_hash(crowds, copy), slots)
+            sized = docs.selectExpr("doc_id", "text", f"{size} AS n_bytes")
+            scattered = _told_apart(sized, crowds, copy)
+            rows, sizes = _measure(scattered, _row_hash(crowds, copy), slots, "n_bytes")
         owners = current.owners if current else [slot % shards for slot in range(slots)]
         owners = _even_out(owners, sizes, shards, tolerance)
         with self._versions.new_run(
@@ -97,25 +103,84 @@ class ShardLayout:
         The size is the text's UTF-8 bytes plus 1, so 1 for a null or empty text. Positions count
         each shard's rows from 0. Copies of a text scatter by their ids; a row with a null id is
         hashed by its text. Repeated rows all stay: a few get neighbouring positions, and a crowd
-        scatters. A text is never cut, even if it outweighs a shard. Other columns are kept, and no
-        rows give no rows.
+        scatters. A text is never cut, even if it outweighs a shard. Other columns are kept, unless
+        a result replaces one of its name, and no rows give no rows.
         """
-        slot_map = self.rebalance(docs, shards)
-        filled, first_positions = [0] * shards, []
-        for shard, rows in zip(slot_map.owners, slot_map.rows):
-            first_positions.append(filled[shard])
-            filled[shard] += rows
-        copy = unused_name()
-        located = _located(_told_apart(docs.drop(position), slot_map.crowds, copy), slot_map, copy)
-        row_hash = _row_hash(slot_map.crowds, copy)
-        numbered = _numbered_in_slots(located, row_hash, max(slot_map.sizes), position).drop(copy)
-        return numbered.withColumn(position, _per_slot(first_positions, "long") + F.col(position))
+        return _numbered(docs, self.rebalance(docs, shards), position)
+
+    def assign_copies(self, docs: DataFrame, shards: int, position: str = "position") -> DataFrame:
+        """Like ``assign``, but every further copy of a row is a record with a slot of its own.
+
+        Copies are then neighbours only by chance. Small stand-ins are placed first, so the texts
+        are shuffled just once, to meet their places.
+        """
+        sized = docs.selectExpr(f"{identity()} AS document", f"{_SIZE} AS n_bytes")
+        counted = store(sized.groupBy(sized.columns).count(), "copies")
+        records = store(_stand_ins(counted), "records")
+        fields = ["size", "virtual_slot", "shard", position]
+        places = (
+            _numbered(records, self.rebalance(records, shards, size="n_bytes"), position)
+            .withColumn("size", F.col("n_bytes"))
+            .groupBy("bundle")
+            .agg(F.sort_array(F.collect_list(F.struct(*fields))))
+        )
+        bundle, listed = unused_name(), unused_name()
+        number = F.row_number().over(Window.partitionBy(bundle).orderBy(bundle))
+        rows = _bundled(docs, counted.where(f"count > {_COPIES_PER_TASK}"), bundle)
+        placed = rows.join(places.toDF(bundle, listed).hint("merge"), bundle)
+        own_place = placed.withColumn(listed, F.element_at(listed, number)).drop(bundle)
+        return unpack(own_place, listed, fields)
 
 
 def write_shards(assigned: DataFrame, path: str, position: str = "position") -> None:
-    """Publish the result of ``assign`` at ``path`` as Parquet, with a folder per shard."""
+    """Publish assigned rows at ``path`` as Parquet: a folder per shard, with its files in order."""
     with publishing(assigned.sparkSession, path) as folder:
-        assigned.sortWithinPartitions("shard", position).write.partitionBy("shard").parquet(folder)
+        assigned.orderBy("shard", position).write.partitionBy("shard").parquet(folder)
+
+
+def _stand_ins(counted: DataFrame) -> DataFrame:
+    """A record without text for each copy of a row. Copies go in ``bundle``s of bounded size."""
+    cores = counted.sparkSession.sparkContext.defaultParallelism
+    firsts = f"explode(sequence(0L, count - 1, {_COPIES_PER_TASK}L)) AS first"
+    numbers = f"explode(sequence(first, least(first + {_COPIES_PER_TASK}, count) - 1)) AS number"
+    own_id = "coalesce(IF(number = 0, document.doc_id, NULL), xxhash64(document, number)) AS doc_id"
+    return (
+        counted.selectExpr("*", firsts)
+        .repartition(cores, "document", "first")
+        .selectExpr("*", numbers)
+        .selectExpr(f"{_bundle('document', 'first')} AS bundle", own_id, "'' AS text", "n_bytes")
+    )
+
+
+def _bundle(document: str, first: str) -> str:
+    """A plain key. A struct would be cast for the join, whose partitioning is then lost."""
+    return f"concat_ws(':', {document}.doc_id, {document}.text_hash, {first})"
+
+
+def _bundled(docs: DataFrame, crowds: DataFrame, bundle: str) -> DataFrame:
+    """Add each row's ``bundle``. Only the ``crowds`` have more than one."""
+
+    def named_by(first: str) -> Column:
+        return F.expr(_bundle(identity(), first))
+
+    if crowds.isEmpty():
+        return docs.withColumn(bundle, named_by("0L"))
+    few, many = (attach(docs, crowds.select("document"), how) for how in ("left_anti", "left_semi"))
+    first = named_by(f"{bundle} - {bundle} % {_COPIES_PER_TASK}")
+    dealt = with_copy_numbers(many, identity(), bundle).withColumn(bundle, first)
+    return few.withColumn(bundle, named_by("0L")).union(dealt)
+
+
+def _numbered(docs: DataFrame, slot_map: SlotMap, position: str) -> DataFrame:
+    filled, first_positions = [0] * slot_map.shards, []
+    for shard, rows in zip(slot_map.owners, slot_map.rows):
+        first_positions.append(filled[shard])
+        filled[shard] += rows
+    copy = unused_name()
+    located = _located(_told_apart(docs.drop(position), slot_map.crowds, copy), slot_map, copy)
+    row_hash = _row_hash(slot_map.crowds, copy)
+    numbered = _numbered_in_slots(located, row_hash, max(slot_map.sizes), position).drop(copy)
+    return numbered.withColumn(position, _per_slot(first_positions, "long") + F.col(position))
 
 
 def _slotted(docs: DataFrame, row_hash: str, slots: int) -> DataFrame:
@@ -129,12 +194,12 @@ def _located(docs: DataFrame, slot_map: SlotMap, copy: str) -> DataFrame:
     return slotted.withColumn("shard", _per_slot(slot_map.owners, "int"))
 
 
-def _measure(docs: DataFrame, row_hash: str, slots: int) -> tuple[list[int], list[int]]:
+def _measure(docs: DataFrame, row_hash: str, slots: int, size: str) -> tuple[list[int], list[int]]:
     """The rows and the bytes of every slot."""
     rows, sizes = [0] * slots, [0] * slots
     by_slot = _slotted(docs, row_hash, slots).groupBy("virtual_slot")
-    for slot, count, size in by_slot.agg(F.count("*"), F.sum("size")).collect():
-        rows[slot], sizes[slot] = count, size
+    for slot, *totals in by_slot.agg(F.count("*"), F.sum(F.expr(size))).collect():
+        rows[slot], sizes[slot] = totals
     return rows, sizes
 
 

@@ -125,3 +125,27 @@ def test_odd_rows(spark, either_plan):
 def test_no_documents(spark):
     mix = plan_mix(documents([]), weights_in_turn(1))
     assert mix.usage().isEmpty() and mix.apply(documents([])).isEmpty()
+
+
+def test_the_draws_equal_walking_each_source_in_its_random_order(spark):
+    rows = [(n, "w " * (1 + n % 17), None, "abc"[n % 3]) for n in range(300)]
+    recipe = Recipe(volume=1.5, max_epochs=2, block_words=40, shards=5, exact=True)
+    mix = plan_mix(documents(rows), weights_in_turn(5, 2, 1), recipe)
+    columns = "origin.source", "xxhash64(0, document)", "document.doc_id", "size"
+    by_source = defaultdict(list)
+    for source, draw, doc_id, size in mix.sizes.selectExpr(*columns).collect():
+        by_source[source].append((draw % 1024, draw, doc_id, size))
+    wanted, blocks = [], {}
+    goals = targets({source: sum(row[3] for row in own) for source, own in by_source.items()})
+    for source, own in by_source.items():
+        done, goal = 0, int(goals[source] + 0.5)
+        for number, (*_, doc_id, size) in enumerate(sorted(own) * 2):
+            if done < goal:
+                wanted.append((doc_id, number // len(own), min(size, goal - done)))
+                blocks[wanted[-1][:2]] = source, done // 40
+            done += size
+    draws = rows_of(mix.draws, "document.doc_id", "epoch", "taken", "shard")
+    assert [draw[:3] for draw in draws] == sorted(wanted)
+    homes = {(blocks[draw[:2]], draw[3]) for draw in draws}
+    loads = Counter(shard for _, shard in homes).values()
+    assert len(homes) == len(set(blocks.values())) and max(loads) - min(loads) <= 1

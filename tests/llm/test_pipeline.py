@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from quillprint.llm import queries
+from quillprint.llm import mixing, privacy, queries, sharding
 from quillprint.session import store
 from tests.builders import rows_of, table
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -47,6 +47,21 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
     assert results[-1].select("shard", "slot").distinct().count() == sharded.total()
 
 
+@pytest.mark.parametrize(
+    ("stage", "wanted"),
+    [
+        (corpus_pipeline.drop_near_duplicates, {None: 1, 0: 1, 200: 1}),
+        (corpus_pipeline.decontaminate, {None: 1, 0: 2, 200: 1, 201: 1}),
+        (corpus_pipeline.shard, {None: 1, 0: 2, 200: 1, 201: 1}),
+        (corpus_pipeline.mix_sources, None),
+    ],
+)
+def test_odd_rows_given_to_a_later_stage_directly(spark, folder, stage, wanted):
+    given = with_clashing_columns(documents([CLEAN[0], CLEAN[0], UNUSUAL[0], *UNREADABLE[:2]]))
+    kept = ids(rows_of(stage(spark, given, folder), "doc_id"))
+    assert kept == wanted if wanted else (set(kept), kept.total()) == ({None, 0}, 5)
+
+
 def test_a_stopped_run_resumes_after_its_finished_stages(spark, folder, monkeypatch):
     def first(spark, docs, sf_dir):
         calls.append("first")
@@ -78,6 +93,12 @@ def test_an_empty_corpus(spark, folder):
     "report",
     [queries.personal_data, queries.document_shards, queries.document_quality, queries.source_mix],
 )
-def test_reports_made_of_sql_expressions_run_no_python(spark, data_dir, capsys, report):
+def test_reports_made_of_sql_run_no_python(spark, data_dir, capsys, monkeypatch, report):
+    def explaining(rows, purpose):
+        rows.explain()
+        return store(rows, purpose)
+
+    for module in (mixing, privacy, sharding):
+        monkeypatch.setattr(module, "store", explaining)
     report(spark, str(data_dir / "sf0.001")).explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)

@@ -2,14 +2,18 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from quillprint import InputError
 from quillprint.llm import queries, sharding
 from quillprint.llm.sharding import ShardLayout, write_shards
 from tests.builders import rows_of, setting
 from tests.llm.corpora import documents, sample, with_clashing_columns
+from tests.metrics import shuffles_of
 
 
 @pytest.fixture
@@ -109,3 +113,41 @@ def test_odd_rows(layout):
     assert layout.assign(documents([]), 3).isEmpty()
     with pytest.raises(InputError, match="number of shards"):
         layout.assign(documents(rows), 0)
+
+
+def test_slots_and_positions_equal_plain_hashing(layout, docs):
+    placed = rows_of(layout.assign(docs, 4), "doc_id", "virtual_slot", "shard", "position")
+    owners, filled, wanted = layout.read().owners, Counter(), []
+    digests = (xxhash.xxh64_digest(n.to_bytes(8, "little"), 42) for n in range(20_000))
+    hashes = [int.from_bytes(digest, signed=True) for digest in digests]
+    for slot, _, doc_id in sorted((h % sharding.SLOTS, h, n) for n, h in enumerate(hashes)):
+        wanted.append((doc_id, slot, owners[slot], filled[owners[slot]]))
+        filled[owners[slot]] += 1
+    assert placed == sorted(wanted)
+
+
+def test_the_files_of_a_shard_follow_its_positions(spark, layout, docs, tmp_path):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        write_shards(layout.assign(docs, 2), f"{tmp_path}/shards")
+    files = sorted(tmp_path.glob("shards/shard=0/*.parquet"))
+    positions = [n for file in files for n in pq.read_table(file)["position"].to_pylist()]
+    assert len(files) > 1 and positions == list(range(len(positions)))
+
+
+def test_scattered_copies_are_neighbours_only_by_chance_and_texts_move_once(layout, docs):
+    placed = layout.assign_copies(docs.union(docs), 4)
+    rows = rows_of(placed, "shard", "position", "doc_id", "size")
+    assert sum(one[2] == other[2] for one, other in pairwise(rows)) <= 5
+    sizes = rows_of(layout.read().locate(docs), "doc_id", "size")
+    assert sorted(row[2:] for row in rows) == sorted(sizes * 2)
+    assert_gapless(row[:2] for row in rows)
+    assert_balanced(placed, 4)
+    assert shuffles_of(placed, "text") == 1
+
+
+def test_scattered_copies_of_odd_rows_and_of_a_crowd(layout, either_plan):
+    rows = [(None, None), (None, None), (1, ""), (1, "other"), *[(7, "crowd")] * 3000]
+    placed = layout.assign_copies(with_clashing_columns(documents(rows)), 4)
+    assert rows_of(placed, "doc_id", "text") == rows
+    assert_gapless(rows_of(placed, "shard", "position"))
+    assert_balanced(placed, 4)
