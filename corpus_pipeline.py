@@ -1,7 +1,8 @@
 """From raw documents to a sharded training mix, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before kept. All but the last
-return the columns that they were given, extra ones included, and no rows give no rows.
+return the columns that they were given, extra ones included, and no rows give no rows. Every
+stage reads texts whole, however long they are.
 """
 
 import argparse
@@ -20,7 +21,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop texts that are null or have no letter, and those in which no language clearly wins.
 
     The model learns from the labelled rows. Rows with a null label or id, and repeated rows, are
-    judged by their text like any other.
+    judged by their text like any other. A tie between two languages is no clear win.
     """
     docs = spread(docs)
     model = language.fit_languages(docs.where(f"NOT {queries.HELD_OUT}"))
@@ -48,17 +49,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row whole up to twice, so that the sources' words come near their weights.
 
     Null is a source of its own, texts without words go, and repeated rows are drawn one by one.
+    Ties in the random order go by id. Rows stay where they are, as the next stage moves them.
     """
     weights = mixing.weights_in_turn(*queries.SOURCE_WEIGHTS)
-    return mixing.plan_mix(spread(docs), weights, queries.RECIPE).apply(docs)
+    return mixing.plan_mix(spread(docs), weights, queries.RECIPE).apply(docs, gather=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, null texts and repeats too, a ``shard`` and a ``slot`` in it.
 
+    The copies of a row are placed independently, and rows with one id go by a hash of their text.
     The added columns, ``queries.SHARD_COLUMNS``, replace any of the same name.
     """
-    return queries.place_in_shards(docs)
+    return queries.place_in_shards(docs, scatter_copies=True)
 
 
 STAGES = [
