@@ -18,6 +18,7 @@ from quillprint.plans.retraining import ANNOTATED_FEATURES
 from quillprint.plans.tuning import predict_tuned, train_weighted
 from quillprint.queries.catalogue import REPORTS
 from quillprint.queries.learning import learned_lemmatizer, train_predict_learned_annotator
+from quillprint.session import materialize
 from tests.brute_force import fit, labels, predict, units, usable_labels, vectors
 from tests.builders import rows_of, table
 from tests.expected import assert_same_table, expected
@@ -200,6 +201,14 @@ def test_every_outcome_of_a_context_has_its_chance(spark):
     assert answer.chances == pytest.approx({tag: uses / 32 for *_, tag, uses in examples})
 
 
+def test_the_shortcut_to_the_best_outcome_loses_nothing(spark, archive):
+    posts = spark.read.parquet(f"{archive}/tagged_posts.parquet")
+    model = materialize(Lemmatizer.fit(posts.where("text_id % 2 = 0")).contexts)
+    asked = annotated_tokens(posts).select(spelling.SPELLING).distinct()
+    wanted = rows_of(spelling.predict(asked, model).drop("chances"))
+    assert rows_of(spelling.predict_best(asked, model)) == wanted
+
+
 def test_the_bootstrap_draws_n_of_n_across_its_blocks(spark, monkeypatch):
     def bounds(authors):
         predictions = spark.range(authors).selectExpr(
