@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quillprint.llm.documents import attach
 from quillprint.llm.postings import PositionalIndex
+from quillprint.operators.skew import broadcast_if_small
 from quillprint.session import short_lived_folder, store
 
 WINDOW = 10
@@ -35,7 +36,7 @@ def overlap(
     )
     return (
         index.documents()
-        .join(hits, "document", "left")
+        .join(broadcast_if_small(store(hits, "hits")), "document", "left")
         .selectExpr(
             "document",
             "n_words",

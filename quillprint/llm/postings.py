@@ -4,15 +4,17 @@ The index is partitioned by document: a segment covers a few megabytes of whole
 row of positions per term. Building it needs no shuffle, and neither a frequent word nor a much
 copied text makes any list or task large. A search joins the lists to the terms asked for. Each
 segment starts from the rarest term of a phrase and intersects its positions, shifted by the term's
-offset in the phrase, with those of ever more frequent terms. Segments are searched where they are
-read; only the few that lie across two splits of a file are brought together by a shuffle.
+offset in the phrase, with those of ever more frequent terms.
+
+A small set of items is broadcast, and segments are searched where they are read; only the few that
+lie across two splits of a file are brought together by a shuffle. A large set stays in a table and
+meets the lists that it asks for in a join of bounded blocks, so the index is still read only once.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count, groupby, pairwise
 from typing import NamedTuple
 
@@ -36,14 +38,19 @@ from quillprint.llm.batches import (
     text_runs,
 )
 from quillprint.llm.documents import TEXT, identified
+from quillprint.operators.skew import narrowed
 from quillprint.session import store
 
 SEGMENT_BYTES = 4 * 2**20
 QUERY_BLOCK_BYTES = 4 * 2**20
 
+# What meets in one task of the join: so many segments and so many blocks of items.
+_SEGMENTS_PER_TASK, _BLOCKS_PER_TASK = 8, 8
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _DOCUMENT = "struct<doc_id: long, text_hash: long>"
 # The row of the empty term lists a segment's documents, and as positions where each one starts.
+# It comes first, and a row of this term, which is no word, comes last.
+_END = " "
 _POSTINGS = f"segment long, term string, positions array<int>, documents array<{_DOCUMENT}>"
 _PASSAGES = f"document {_DOCUMENT}, item_id string, start long, end long"
 
@@ -59,9 +66,13 @@ class _Phrases(NamedTuple):
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """The stored postings of a corpus, which can be searched any number of times."""
+    """The stored postings of a corpus, which can be searched any number of times.
+
+    Only while they are ``in_file_order`` can a task tell that it has all lists of a segment.
+    """
 
     postings: DataFrame
+    in_file_order: bool = False
 
     @classmethod
     def build(
@@ -85,7 +96,7 @@ class PositionalIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PositionalIndex":
         """The index that was built at ``path``."""
-        return cls(spark.read.schema(_POSTINGS).parquet(path))
+        return cls(spark.read.schema(_POSTINGS).parquet(path), in_file_order=True)
 
     def documents(self) -> DataFrame:
         """The ``document`` and ``n_words`` of every indexed row."""
@@ -101,23 +112,54 @@ class PositionalIndex:
         With ``slack``, up to so many other words in all may stand between those of a run. Returns
         ``document``, ``item_id`` as a string, and the word numbers ``start`` and ``end``
         (exclusive) of passages, which join overlapping matches and may still overlap each other.
-        The items go to the segments in blocks of about ``QUERY_BLOCK_BYTES``.
         """
         if window < 1 or slack < 0:
             raise InputError("A search needs a window of at least 1 and a slack of at least 0.")
         texts = items.selectExpr("CAST(item_id AS string) AS item_id", f"{TEXT} AS text")
         size = texts.selectExpr("sum(octet_length(concat_ws('', item_id, text)) + 8)").first()[0]
-        blocks = (size or 0) // QUERY_BLOCK_BYTES + 1
-        found = []
-        for block in range(blocks):
-            own = texts.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").distinct()
-            found.append(self._search_block(_phrases(own.toArrow(), window), slack))
-        return reduce(DataFrame.unionByName, found)
-
-    def _search_block(self, phrases: _Phrases, slack: int) -> DataFrame:
-        spark = self.postings.sparkSession
+        if (size or 0) <= QUERY_BLOCK_BYTES:
+            return self._search_in_place(_phrases(texts.distinct().toArrow(), window), slack)
+        shares = size // (QUERY_BLOCK_BYTES * _BLOCKS_PER_TASK) + 1
+        return self._search_by_join(store(texts.distinct(), "items"), shares, window, slack)
+
+    def _search_by_join(self, items: DataFrame, shares: int, window: int, slack: int) -> DataFrame:
+        """Every team of segments meets every share of the items in a task of its own."""
+
+        def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                terms, _, _ = _encode(batch["text"])
+                yield pa.record_batch({"term": pa.concat_arrays([terms, pa.array([""])])})
+
+        def search(lists: pa.Table, own: pa.Table) -> pa.Table:
+            segments = list(_by_segment(lists.sort_by("segment").to_batches()))
+            found = []
+            for block in text_runs(own["text"], QUERY_BLOCK_BYTES, row_bytes=8):
+                phrases = _phrases(own[block], window)
+                for rows in segments:
+                    found += _widened(_search_segment(rows, phrases, slack), fields)
+            return pa.Table.from_batches(found, fields)
+
+        fields = to_arrow_schema(StructType.fromDDL(_PASSAGES))
+        key = F.xxhash64("term").alias("key")
+        asked = store(items.mapInArrow(terms_of, "term string").select(key).distinct(), "terms")
+        teams = self.postings.where("term = ''").count() // _SEGMENTS_PER_TASK + 1
+        lists = narrowed(_filled(self.postings).select("*", key), asked, "key").selectExpr(
+            "* EXCEPT (key)",
+            f"pmod(hash(segment), {teams}) AS team",
+            f"explode(sequence(0, {shares - 1})) AS share",
+        )
+        dealt = items.repartition("text").selectExpr(
+            "*",
+            f"explode(sequence(0, {teams - 1})) AS team",
+            f"pmod(hash(item_id, text), {shares}) AS share",
+        )
+        meetings = lists.groupBy("team", "share").cogroup(dealt.groupBy("team", "share"))
+        return store(meetings.applyInArrow(search, _PASSAGES), "found")
+
+    def _search_in_place(self, phrases: _Phrases, slack: int) -> DataFrame:
+        spark, in_file_order = self.postings.sparkSession, self.in_file_order
         shared = Shared(spark, phrases)
-        terms = spark.createDataFrame(pa.table({"asked": ["", *phrases.terms.to_pylist()]}))
+        terms = spark.createDataFrame(pa.table({"term": ["", _END, *phrases.terms.to_pylist()]}))
         passages_or_lists = StructType.fromDDL(f"{_PASSAGES}, {_POSTINGS}")
         fields = to_arrow_schema(passages_or_lists)
 
@@ -126,17 +168,12 @@ class PositionalIndex:
 
         def search_whole_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lists in _by_segment(batches):
-                yield from _widened(search_segment(lists) if _is_whole(lists) else lists, fields)
-
-        # Lists are emptied and not left null, since long runs of null lists are slow to convert.
-        marked = self.postings.join(F.broadcast(terms), F.expr("term = asked"), "left").selectExpr(
-            "segment",
-            "asked AS term",
-            "IF(asked IS NOT NULL, positions, array()) AS positions",
-            "coalesce(documents, array()) AS documents",
-            "size(positions) AS length",
-        )
-        found = store(marked.mapInArrow(search_whole_segments, passages_or_lists), "found")
+                ends = lists["term"][0].as_py(), lists["term"][-1].as_py()
+                is_whole = in_file_order and ends == ("", _END)
+                yield from _widened(search_segment(lists) if is_whole else lists, fields)
+
+        asked = _filled(self.postings).join(F.broadcast(terms), "term", "left_semi")
+        found = store(asked.mapInArrow(search_whole_segments, passages_or_lists), "found")
         passages = found.where("segment IS NULL").select("document", "item_id", "start", "end")
         cut = found.where("term IS NOT NULL").drop(*passages.columns)
         if not cut.isEmpty():
@@ -165,6 +202,7 @@ def _invert(docs: pa.RecordBatch, segment: int) -> Iterator[pa.RecordBatch]:
     by_term = np.sort(words.astype(np.int64) << 32 | np.arange(len(words)))
     positions = pa.ListArray.from_arrays(offsets_of(np.bincount(words)), by_term.astype(np.int32))
     yield rows(terms, positions, pa.nulls(len(terms), documents.type))
+    yield rows(pa.array([_END]), pa.array([[]], positions.type), pa.nulls(1, documents.type))
 
 
 def _phrases(items: pa.Table, window: int) -> _Phrases:
@@ -189,10 +227,9 @@ def _by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(stretch)
 
 
-def _is_whole(rows: pa.Table) -> bool:
-    """Whether the rows hold a segment's directory, and lists for all the words that it counts."""
-    bounds = pc.list_flatten(rows["positions"].filter(pc.equal(rows["term"], ""))).to_numpy()
-    return len(bounds) > 0 and pc.sum(rows["length"]).as_py() == len(bounds) + int(bounds[-1])
+def _filled(postings: DataFrame) -> DataFrame:
+    """Long runs of null lists are slow to convert for Python, so they become empty ones."""
+    return postings.withColumn("documents", F.expr("coalesce(documents, array())"))
 
 
 def _widened(rows: pa.Table, fields: pa.Schema) -> list[pa.RecordBatch]:

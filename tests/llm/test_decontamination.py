@@ -4,12 +4,14 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from quillprint.llm import postings, queries
 from quillprint.llm.decontamination import decontaminate, find_contamination, overlap
 from quillprint.llm.postings import PositionalIndex
-from tests.builders import rows_of, table
+from quillprint.session import store
+from tests.builders import rows_of, setting, table
 from tests.llm.corpora import (
     ascii_lower,
     documents,
@@ -19,6 +21,7 @@ from tests.llm.corpora import (
     sha256,
     with_clashing_columns,
 )
+from tests.metrics import scanned_rows, shuffled_columns
 
 COUNTS = ("document.doc_id", "n_words", "n_hit", "items")
 
@@ -95,6 +98,32 @@ def test_segments_that_are_read_in_pieces_lose_no_match(spark, tmp_path):
         assert rows_of(found, *COUNTS) == wanted
 
 
+def test_segments_across_the_splits_of_a_file_lose_no_match(spark, tmp_path):
+    docs, items = [prose(n, 40, "ab") for n in range(60)], [prose(n, 6, "ab") for n in range(60)]
+    built = PositionalIndex.build(numbered(*docs), f"{tmp_path}/index", segment_bytes=1000)
+    pq.write_table(built.postings.toArrow(), tmp_path / "small-groups", row_group_size=150)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+        index = PositionalIndex.load(spark, f"{tmp_path}/small-groups")
+        found = rows_of(overlap(index, benchmark(enumerate(items)), 3), *COUNTS)
+    assert found == list(brute_force(enumerate(docs), enumerate(items), 3))
+
+
+def test_a_large_benchmark_reads_lists_once_and_moves_only_its_own(spark, tmp_path, monkeypatch):
+    def recording(rows, name):
+        plans[name] = rows
+        return store(rows, name)
+
+    plans, docs = {}, [prose(n, 200) for n in range(50)]
+    index = PositionalIndex.build(numbered(*docs), f"{tmp_path}/index", segment_bytes=2000)
+    monkeypatch.setattr(postings, "QUERY_BLOCK_BYTES", 100)
+    monkeypatch.setattr(postings, "store", recording)
+    monkeypatch.setattr(postings, "Shared", None)
+    found = index.search(benchmark((n, prose(n, 12)) for n in range(12)), 10)
+    assert rows_of(found, "document.doc_id", "start", "end") == [(n, 0, 12) for n in range(12)]
+    assert scanned_rows(plans["found"]) < 1.1 * index.postings.count()
+    assert shuffled_columns(plans["found"])["positions"] < 0.05 * index.postings.count()
+
+
 def test_passages_give_word_numbers(spark):
     docs, items = numbered("So: ONE two, three! one x two three"), [(7, "one two three")]
     exact, near = (find_contamination(docs, benchmark(items), slack=n).first() for n in (0, 1))
