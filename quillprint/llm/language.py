@@ -121,10 +121,14 @@ def fit_languages(
     texts = labelled.selectExpr("CAST(lang AS string) AS lang", f"{VALID_TEXT} AS text")
     texts = texts.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    draws = texts.select("lang", "draw").distinct()
-    chosen = store(top_per_group(draws, ["lang"], "draw", examples_per_class, "rank"), "chosen")
-    labels = chosen.select("lang").distinct().take(MAX_MODEL_BYTES // _MACHINE_BYTES + 1)
+    draws = store(texts.select("lang", "draw").distinct(), "draws")
+    sizes = draws.groupBy("lang").count()
+    labels = sizes.select("lang").take(MAX_MODEL_BYTES // _MACHINE_BYTES + 1)
     _check_size(len(labels))
+    # Hashes are uniform, so about twice the wanted rows pass before a language meets in one task.
+    is_small = f"(draw / pow(2, 64) + 0.5) * count < {2 * examples_per_class + 100}"
+    small = draws.join(F.broadcast(sizes), "lang").where(is_small).drop("count")
+    chosen = store(top_per_group(small, ["lang"], "draw", examples_per_class, "rank"), "chosen")
     picked = texts.join(broadcast_if_small(chosen), ["lang", "draw"])
     examples = first_per_group(picked, ["lang", "draw"], "text").mapInArrow(
         _sparse_features, "lang string, rank int, indices array<short>, values array<float>"
