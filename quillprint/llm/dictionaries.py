@@ -96,10 +96,12 @@ def _train(texts: list[bytes], telling: np.ndarray, size: int) -> bytes:
         passages.update(text[start : end + _MIN_MATCH - 1] + b"\n" for start, end in edges)
     samples = [passage for passage, _ in passages.most_common()]
     try:
-        return zstandard.train_dictionary(size, samples, k=1024, d=8, split_point=1).as_bytes()
+        trained = zstandard.train_dictionary(size, samples, k=1024, d=8, split_point=1)
     except zstandard.ZstdError:
         # The trainer refuses a handful of passages, which then make up the dictionary as they are.
         return b"".join(samples)[:size]
+    # Where the trainer joins two segments, the cut passages could spell something quite ordinary.
+    return b"".join(line for line in trained.as_bytes().splitlines(True) if line in passages)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
