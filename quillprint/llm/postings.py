@@ -142,7 +142,9 @@ class PositionalIndex:
         fields = to_arrow_schema(StructType.fromDDL(_PASSAGES))
         key = F.xxhash64("term").alias("key")
         asked = store(items.mapInArrow(terms_of, "term string").select(key).distinct(), "terms")
-        teams = self.postings.where("term = ''").count() // _SEGMENTS_PER_TASK + 1
+        n_segments = self.postings.where("term = ''").count()
+        cores = items.sparkSession.sparkContext.defaultParallelism
+        teams = max(n_segments // _SEGMENTS_PER_TASK, min(n_segments, cores)) + 1
         lists = narrowed(_filled(self.postings).select("*", key), asked, "key").selectExpr(
             "* EXCEPT (key)",
             f"pmod(hash(segment), {teams}) AS team",
