@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from quillprint.errors import InputError
+from quillprint.learning.phrases import MIN_TEXTS
 from quillprint.learning.raw_text import RawTextAnnotator, load_annotator
 from quillprint.operators.annotators import ModelAnnotator
 from quillprint.operators.language_models import spacy_model
@@ -17,15 +18,15 @@ from quillprint.operators.timelines import POST_LIMIT, Timeline
 from quillprint.plans.annotation import annotate_archive, try_annotator
 from quillprint.plans.classifier import Classifier, Evaluation, split_roster
 from quillprint.plans.corpus import Corpus
-from quillprint.plans.enrichment import enrich, enriched_annotator
-from quillprint.plans.fetching import deliver, fetch_timelines
+from quillprint.plans.enrichment import enrich, enriched_annotator, mine_stock_phrases
+from quillprint.plans.fetching import deliver, deliver_lookups, fetch_timelines, fill
 from quillprint.plans.retraining import check_annotator, learn_annotator, retrain_on_deliveries
 from quillprint.plans.selection import select_settings
 from quillprint.queries.catalogue import REPORTS
 from quillprint.session import build_session
 from quillprint.sources.archive import Archive
 from quillprint.sources.author_store import AuthorStore
-from quillprint.sources.deliveries import parse_post_lines, read_lines
+from quillprint.sources.deliveries import parse_post_lines, parse_profile_lines, read_lines
 from quillprint.sources.outputs import write_tables
 
 
@@ -117,13 +118,22 @@ def _enrich(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(arguments.output)
 
 
+def _phrases(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Mine the phrases that recur in the posts, and measure how much each author relies on them."""
+    fetches = flatten_posts(Archive(spark, arguments.archive).table("posts"))
+    posts = latest_fetch(fetches, "post_id").where("NOT is_repost")
+    mine_stock_phrases(posts, arguments.output, arguments.min_texts)
+    print(arguments.output)
+
+
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Store the archive's posts by author unless that is done, and merge a --delivery into them."""
+    """Store the archive by author unless that is done, and merge a --delivery and --lookups."""
     store = AuthorStore(spark, arguments.store)
-    if not store.exists():
-        store.load(flatten_posts(Archive(spark, arguments.archive).table("posts")))
+    fill(store, Archive(spark, arguments.archive))
     if arguments.delivery:
         deliver(store, parse_post_lines(read_lines(spark, arguments.delivery)))
+    if arguments.lookups:
+        deliver_lookups(store, parse_profile_lines(read_lines(spark, arguments.lookups)))
     if arguments.compact:
         store.compact()
     print(arguments.store)
@@ -131,9 +141,11 @@ def _store(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _fetch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Fetch the timelines of a roster's public authors from a store, and keep them as Parquet."""
-    profiles = flatten_profiles(Archive(spark, arguments.archive).table("profiles"))
+    profiles = None
+    if not AuthorStore(spark, arguments.store).profiles.exists():
+        profiles = flatten_profiles(Archive(spark, arguments.archive).table("profiles"))
     limit, cutoff = arguments.limit or None, arguments.cutoff or None
-    posts = fetch_timelines(arguments.store, profiles, arguments.roster, limit, cutoff)
+    posts = fetch_timelines(spark, arguments.store, arguments.roster, limit, cutoff, profiles)
     write_tables(arguments.output, posts=posts)
     print(arguments.output)
 
@@ -194,7 +206,7 @@ _ARGUMENTS = {
     "post_lines": {"help": "delivered posts: JSON Lines files, or a .parquet table of lines"},
     "profile_lines": {"help": "delivered account lookups, likewise"},
     "tables": {"help": "folder of the merged tables; the first run fills it from the archive"},
-    "store": {"help": "folder of the posts stored by author"},
+    "store": {"help": "folder of the posts and profiles stored by author"},
     "annotator": {"help": "folder written by learn --boundaries"},
     "gold": {"help": "labelled roster to predict and evaluate"},
     "roster": {"help": "keyed JSON file, folder or glob, ending in .json"},
@@ -209,8 +221,10 @@ _ARGUMENTS = {
     "--annotator": {"help": "annotate with what the learn command stored in this folder"},
     "--enriched": {"help": "annotate with what the enrich command stored in this folder"},
     "--boundaries": {"action": "store_true", "help": "learn token and sentence boundaries too"},
-    "--store": {"help": "take the posts from this store by author instead of the archive"},
+    "--store": {"help": "take posts and profiles from this store instead of the archive"},
     "--delivery": {"help": "delivered posts: JSON Lines files, or a .parquet table of lines"},
+    "--lookups": {"help": "delivered account lookups, likewise"},
+    "--min-texts": {"type": int, "default": MIN_TEXTS, "help": "texts that must share a phrase"},
     "--compact": {"action": "store_true", "help": "rewrite all layers of the store as one"},
     "--one-file": {"action": "store_true", "help": "from one roster file to one TSV, in order"},
     "--spacy": {"help": "annotate with this spaCy pipeline instead of lexicon and gazetteer"},
@@ -229,7 +243,8 @@ _COMMANDS = {
     "learn": (_learn, "archive", "output", "--boundaries"),
     "annotate": (_annotate, "archive", "annotator", "output"),
     "enrich": (_enrich, "archive", "output"),
-    "store": (_store, "archive", "store", "--delivery", "--compact"),
+    "phrases": (_phrases, "archive", "output", "--min-texts"),
+    "store": (_store, "archive", "store", "--delivery", "--lookups", "--compact"),
     "fetch": (_fetch, "archive", "store", "roster", "output", "--limit", "--cutoff"),
     "split": (_split, "roster", "output", "--seed"),
     "report": (_report, "archive", "name", "output"),

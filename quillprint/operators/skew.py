@@ -20,6 +20,7 @@ SALTS = 1024
 _CELL_BYTES = 32
 _DECOMPRESSION_MARGIN = 32
 _SPLIT_BYTES = 32 * 2**20
+_KEY_RANGES = 32
 # A full filter passes one stranger in a hundred, and one with this slack a few in a million.
 _BLOCK_KEYS, _BLOCK_WORDS, _FILTER_SLACK = 48, 8, 4
 
@@ -94,6 +95,20 @@ def narrowed(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return possibly_matching(rows, keys, key)
 
 
+def near_keys(wanted: DataFrame, key: str) -> tuple[str, int]:
+    """A condition of a few ranges that hold every integer key of ``wanted``, and their count.
+
+    A scan of files that are stored in key order skips all row groups outside those ranges.
+    """
+    keys = wanted.select(key).dropna()
+    count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    if not count:
+        return "false", 0
+    stretches = keys.groupBy(F.expr(f"{key} DIV {(high - low) // _KEY_RANGES + 1}"))
+    ranges = stretches.agg(F.min(key), F.max(key)).collect()
+    return " OR ".join(f"{key} BETWEEN {start}L AND {end}L" for _, start, end in ranges), count
+
+
 def not_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` whose keys do not occur in ``others``, likewise."""
     return rows.join(broadcast_if_small(others.select(*keys)), list(keys), "left_anti")

@@ -1,7 +1,7 @@
 """Feature extraction: from an archive of posts and profiles to one feature row per author."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -73,6 +73,7 @@ class Corpus:
     """Flat posts and profiles, one row per fetch, and the rules that turn them into features.
 
     If the same posts also lie in a ``store``, an extraction reads only its authors' part of that.
+    The same goes for the profiles, if the store has them.
     """
 
     post_fetches: DataFrame
@@ -92,7 +93,8 @@ class Corpus:
         """The archive's corpus, by default annotated with its own lexicon and gazetteer.
 
         Without a lexicon every word is its own lemma and none is an adjective, and without a
-        gazetteer no names are found. With a ``store_path``, the posts are those of that store.
+        gazetteer no names are found. With a ``store_path``, the posts are those of that store, and
+        so are the profiles if it has any.
         """
         annotator = annotator or RuleAnnotator(
             Lexicon(archive.optional_table("lexicon")),
@@ -100,6 +102,8 @@ class Corpus:
         )
         store = AuthorStore(archive.spark, store_path) if store_path else None
         posts = store.read() if store else flatten_posts(archive.table("posts"))
+        if store and store.profiles.exists():
+            return cls(posts, store.profiles.read(), annotator, timeline, store)
         return cls(posts, flatten_profiles(archive.table("profiles")), annotator, timeline, store)
 
     def with_fetches(self, posts: DataFrame, profiles: DataFrame) -> "Corpus":
@@ -130,10 +134,8 @@ class Corpus:
 
     def public_profiles(self, authors: DataFrame | None = None) -> DataFrame:
         """The profiles that are not protected, of ``authors`` or of all, computed once."""
-        lookups = self.profile_fetches
-        if authors is not None:
-            lookups = matching(lookups, authors, "user_id")
-        return materialize(latest_fetch(lookups, "user_id").where("NOT protected"))
+        profiles = self.profiles if authors is None else self._profiles_of(authors, matching)
+        return materialize(profiles.where("NOT protected"))
 
     def retained_posts(self, authors: DataFrame | None = None) -> DataFrame:
         """The posts that features are built from, of ``authors`` or of all public accounts."""
@@ -155,7 +157,7 @@ class Corpus:
         tagged = (table.withColumn("cohort", F.lit(name)) for name, table in rosters.items())
         everyone = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
         everyone = materialize(everyone)
-        profiles = latest_fetch(narrowed(self.profile_fetches, everyone, "user_id"), "user_id")
+        profiles = self._profiles_of(everyone, narrowed)
         accounts = materialize(everyone.join(profiles, "user_id", "left"))
         measured = self._post_features(accounts.where("NOT protected"))
         assessed = accounts.join(measured, "user_id", "left").selectExpr(
@@ -180,6 +182,11 @@ class Corpus:
 
         return [cohort(name) for name in rosters]
 
+    def _profiles_of(self, authors: DataFrame, semi_join: Callable[..., DataFrame]) -> DataFrame:
+        if self.store and self.store.profiles.exists():
+            return self.store.profiles.look_up(authors)
+        return latest_fetch(semi_join(self.profile_fetches, authors, "user_id"), "user_id")
+
     def _post_features(self, accounts: DataFrame, is_everyone: bool = False) -> DataFrame:
         posts = self._posts_of(accounts, is_everyone)
         if self.timeline.limit is None:

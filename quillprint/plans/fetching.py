@@ -2,15 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.columns import POST_COLUMNS
-from quillprint.operators.records import latest_fetch
+from quillprint.operators.records import flatten_posts, flatten_profiles, latest_fetch
 from quillprint.operators.rosters import listed_authors
 from quillprint.operators.skew import matching
 from quillprint.operators.timelines import POST_LIMIT, Timeline, public_accounts
 from quillprint.plans.classifier import Roster, check_paths, roster_table
+from quillprint.plans.ingestion import load_latest, merge_delivery
 from quillprint.session import materialize
+from quillprint.sources.archive import Archive
 from quillprint.sources.author_store import AuthorStore
 from quillprint.sources.deliveries import LINE_KEY, Delivery
 from quillprint.sources.tables import KeyedTable
@@ -20,6 +22,14 @@ log = logging.getLogger(__name__)
 _DETAILS = [name for name in POST_COLUMNS if name not in ("user_id", "post_id", "is_repost")]
 
 
+def fill(store: AuthorStore, archive: Archive) -> None:
+    """Copy an archive's posts and profiles into a store, each unless the store has them already."""
+    if not store.exists():
+        store.load(flatten_posts(archive.table("posts")))
+    if not store.profiles.exists():
+        load_latest(store.profiles, flatten_profiles(archive.table("profiles")))
+
+
 def deliver(store: AuthorStore, delivery: Delivery) -> None:
     """Merge a delivery of posts into a store, keeping unusable lines in its ``unusable-lines``."""
     spark = delivery.records.sparkSession
@@ -27,21 +37,31 @@ def deliver(store: AuthorStore, delivery: Delivery) -> None:
     log.info("The delivery changed %d posts in %s.", store.merge(delivery.records), store.path)
 
 
+def deliver_lookups(store: AuthorStore, delivery: Delivery) -> None:
+    """Merge a delivery of account lookups, keeping unusable lines in ``unusable-lookups``."""
+    spark = delivery.records.sparkSession
+    unusable = KeyedTable(spark, f"{store.path}/unusable-lookups", LINE_KEY)
+    merge_delivery(store.profiles, delivery, unusable)
+
+
 def fetch_timelines(
+    spark: SparkSession,
     store_path: str,
-    profile_fetches: DataFrame,
     roster: Roster,
     limit: int | None = POST_LIMIT,
     cutoff: int | None = None,
+    profile_fetches: DataFrame | None = None,
 ) -> DataFrame:
     """The original posts among the ``limit`` newest up to ``cutoff`` of a roster's public authors.
 
-    ``profile_fetches`` are flat account lookups. With a limit, ``recency`` is a post's place on
-    its timeline, reposts counted.
+    ``profile_fetches`` are flat account lookups, or None for the store's own profiles. With a
+    limit, ``recency`` is a post's place on its timeline, reposts counted.
     """
     check_paths([roster], None)
-    spark, timeline = profile_fetches.sparkSession, Timeline(limit, cutoff)
-    lookups = matching(profile_fetches, listed_authors(roster_table(spark, roster)), "user_id")
-    accounts = materialize(public_accounts(latest_fetch(lookups, "user_id")))
-    posts = AuthorStore(spark, store_path).timelines(accounts, timeline)
+    store, authors = AuthorStore(spark, store_path), listed_authors(roster_table(spark, roster))
+    if profile_fetches is None:
+        profiles = store.profiles.look_up(materialize(authors))
+    else:
+        profiles = latest_fetch(matching(profile_fetches, authors, "user_id"), "user_id")
+    posts = store.timelines(materialize(public_accounts(profiles)), Timeline(limit, cutoff))
     return posts.select("user_id", "post_id", *(["recency"] if limit else []), *_DETAILS)

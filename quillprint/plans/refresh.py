@@ -9,6 +9,7 @@ from quillprint.columns import AUTHOR_COLUMNS
 from quillprint.operators import centroids
 from quillprint.operators.skew import matching
 from quillprint.plans.corpus import Corpus
+from quillprint.plans.ingestion import newer_fetches
 from quillprint.session import materialize
 from quillprint.sources.deliveries import parse_post_lines, parse_profile_lines
 from quillprint.sources.outputs import write_tables
@@ -22,7 +23,7 @@ class Refresh:
     Only the authors whom the deliveries touch are measured again, and only rows that differ are
     written. Afterwards a table equals a full rebuild, so a second refresh changes nothing.
     ``corpus`` is the state that the stored tables were built from, earlier deliveries included.
-    If it has a store, the posts are merged into that and only the touched buckets are measured.
+    If it has a store, the deliveries are merged into that and only the touched buckets are read.
     """
 
     corpus: Corpus
@@ -49,7 +50,7 @@ class Refresh:
         """The authors with a new lookup, and those whom a delivered post names or once named."""
         posts = self.posts.where(self.corpus.timeline.within_cutoff)
         store = self.corpus.store
-        known = store.attributions() if store else self.corpus.post_fetches
+        known = store.versions(posts) if store else self.corpus.post_fetches
         earlier = matching(known, posts, "post_id")
         ids = posts.select("user_id").union(earlier.select("user_id"))
         ids = ids.union(self.profiles.select("user_id")).distinct()
@@ -67,6 +68,8 @@ class Refresh:
         current = self.corpus.with_deliveries(self.posts, self.profiles)
         if store := self.corpus.store:
             store.merge(self.posts)
+            if store.profiles.exists():
+                store.profiles.upsert(newer_fetches(store.profiles, self.profiles).drop("former"))
             current = replace(current, store=store)
         return current.features(self.touched)
 

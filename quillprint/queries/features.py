@@ -9,12 +9,16 @@ from quillprint.operators import centroids, features
 from quillprint.operators.annotators import GivenAnnotations
 from quillprint.operators.rosters import INFERENCE
 from quillprint.operators.skew import spread
-from quillprint.operators.timelines import WHOLE_HISTORY
+from quillprint.operators.timelines import SNAPSHOT, WHOLE_HISTORY
+from quillprint.plans import fetching
 from quillprint.plans.classifier import Classifier
+from quillprint.plans.corpus import Corpus
 from quillprint.plans.refresh import Refresh
 from quillprint.plans.snapshots import backfill_snapshots, read_snapshots
 from quillprint.queries.inputs import Inputs
 from quillprint.session import materialize
+from quillprint.sources.author_store import AuthorStore
+from quillprint.sources.deliveries import parse_post_lines, parse_profile_lines
 from quillprint.sources.tables import KeyedTable
 
 
@@ -35,6 +39,17 @@ def author_features(spark: SparkSession, folder: str) -> DataFrame:
     return Classifier(inputs.corpus).author_features(inputs.roster())
 
 
+def features_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The unlabelled authors' features, from a store by author that has taken both deliveries."""
+    inputs = Inputs(spark, folder)
+    store = AuthorStore(spark, f"{inputs.workspace}/by-author")
+    fetching.fill(store, inputs.archive)
+    fetching.deliver(store, parse_post_lines(spread(inputs.table("post_lines"))))
+    fetching.deliver_lookups(store, parse_profile_lines(inputs.table("profile_lines")))
+    corpus = Corpus.from_archive(inputs.archive, SNAPSHOT, store_path=store.path)
+    return Classifier(corpus).author_features(inputs.roster(INFERENCE))
+
+
 def features_from_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """The linguistic features from hand-made token annotations, without tagging again."""
     posts = Inputs(spark, folder).table("tagged_posts").where("user_id IS NOT NULL")

@@ -82,7 +82,9 @@ def fetch_timelines(spark: SparkSession, folder: str) -> DataFrame:
     store.load(records.flatten_posts(inputs.table("posts")))
     fetching.deliver(store, parse_post_lines(spread(inputs.table("post_lines"))))
     profiles, roster = records.flatten_profiles(inputs.table("profiles")), inputs.roster(INFERENCE)
-    return fetching.fetch_timelines(store.path, profiles, roster, cutoff=timelines.SNAPSHOT_CUTOFF)
+    return fetching.fetch_timelines(
+        spark, store.path, roster, cutoff=timelines.SNAPSHOT_CUTOFF, profile_fetches=profiles
+    )
 
 
 def timeline_funnel(spark: SparkSession, folder: str) -> DataFrame:

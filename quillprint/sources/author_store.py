@@ -6,6 +6,9 @@ the authors asked for, and neither the limit nor any later grouping by author sh
 A delivery adds a layer of bucket files with just the posts that it changes. Where it gives a post
 to another author, the former author's bucket gets a row that withdraws it. A layer counts only once
 its run is complete, so a merge that stops midway changes nothing.
+
+Each layer also lists its posts' authors and fetch times in order of post id. A delivery mostly holds
+recent posts, so it finds their stored versions in the few files at the end of those lists.
 """
 
 import statistics
@@ -23,11 +26,13 @@ from quillprint.operators.skew import (
     first_per_group,
     look_up,
     narrowed,
+    near_keys,
     top_per_group,
 )
 from quillprint.operators.timelines import Timeline
 from quillprint.session import materialize, materialize_observing
 from quillprint.sources.outputs import Output
+from quillprint.sources.tables import KeyedTable
 
 POSTS_PER_BUCKET = 2**20
 # A bucket is read by one task, unless it is crowded: larger than this and than four usual ones.
@@ -35,13 +40,18 @@ CROWDED_POSTS = 2**23
 
 _FEWEST_BUCKETS, _MOST_BUCKETS = 32, 2**16
 _MOST_ID_RANGES = 32
+_VERSION = ("post_id", "user_id", "fetched_at", "line_id", "layer")
 
 
 class AuthorStore:
-    """The store in the folder ``path``. One job writes to it at a time; any number may read."""
+    """The store in the folder ``path``. One job writes to it at a time; any number may read.
+
+    ``profiles`` can hold the latest lookup of every account beside the posts, in order of id.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self.profiles = KeyedTable(spark, f"{self.path}/profiles", ["user_id"])
         self._spark = spark
         self._output = Output(spark, path)
 
@@ -60,13 +70,12 @@ class AuthorStore:
     def merge(self, fetches: DataFrame) -> int:
         """Add the delivered ``fetches`` that beat the stored ones, and return their number.
 
-        Deliveries may be applied twice, in pieces and in any order. Of the store, only ids and
-        times are read, and only those of the delivered posts are shuffled.
+        Deliveries may be applied twice, in pieces and in any order. Of the store, only the
+        ``versions`` of the delivered posts are looked up.
         """
         notes = self._output.latest().notes
         arrivals = materialize(latest_fetch(fetches, "post_id"))
-        rivals = narrowed(self._split_scan(notes).where("NOT is_withdrawn"), arrivals, "post_id")
-        stored = first_per_group(rivals, ["post_id"], "layer DESC").selectExpr(
+        stored = first_per_group(self.versions(arrivals), ["post_id"], "layer DESC").selectExpr(
             "post_id", "user_id AS former_author", "struct(fetched_at, line_id) AS former_fetch"
         )
         is_news = "former_fetch IS NULL OR struct(fetched_at, line_id) > former_fetch"
@@ -93,9 +102,20 @@ class AuthorStore:
         posts = _current(calm, notes)
         return posts if crowded is None else posts.union(_current(crowded, notes))
 
-    def attributions(self) -> DataFrame:
-        """Each ``post_id`` with every ``user_id`` that it has had since the store was loaded."""
-        return self._split_scan(self._output.latest().notes).select("post_id", "user_id")
+    def versions(self, posts: DataFrame) -> DataFrame:
+        """Every author and fetch that some ``post_id``s have had since the store was loaded.
+
+        Only row groups near those ids are read. If the ids are too many to broadcast, up to one in
+        a hundred of their neighbours come along. ``posts`` is read several times.
+        """
+        notes = self._output.latest().notes
+        lists = [self._list_of(layer) for layer in notes["layers"]]
+        if all(map(self._output.files.exists, lists)):
+            listed = self._spark.read.parquet(*lists)
+        else:
+            listed = _versions(self._split_scan(notes))
+        is_near, _ = near_keys(posts, "post_id")
+        return narrowed(listed.where(is_near), posts, "post_id")
 
     def timelines(self, authors: DataFrame, timeline: Timeline) -> DataFrame:
         """The original posts on the timelines of the ``user_id``s of a table that is read twice."""
@@ -151,6 +171,7 @@ class AuthorStore:
             writer = layer.write.bucketBy(len(sizes), "user_id").sortBy("user_id", "post_id")
             writer.saveAsTable(name, "parquet", path=self._location([own]))
             written = self._spark.read.schema(layer.schema).parquet(run.folder)
+            _versions(written).orderBy("post_id").write.parquet(self._list_of(own))
             added = dict(written.groupBy(bucket).count().collect())
             run.notes.update(
                 layers=[*layers, own],
@@ -158,6 +179,9 @@ class AuthorStore:
                 schema=", ".join(f"`{column}` {data_type}" for column, data_type in layer.dtypes),
             )
 
+    def _list_of(self, layer: str) -> str:
+        return f"{self.path}/by-id/{layer}"
+
     def _location(self, layers: list[str]) -> str:
         pattern = layers[0] if len(layers) == 1 else f"{{{','.join(layers)}}}"
         return f"{self._output.files.absolute(self.path)}/{pattern}"
@@ -186,6 +210,10 @@ def _in_buckets(scan: DataFrame, buckets: Collection[int]) -> DataFrame:
     return scan.where(f"{number} IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})")
 
 
+def _versions(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT is_withdrawn").select(*_VERSION)
+
+
 def _current(rows: DataFrame, notes: dict) -> DataFrame:
     """Each author's newest row of a post, unless that withdraws it."""
     if len(notes["layers"]) > 1:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.errors import InputError
-from quillprint.operators.skew import first_per_group, not_matching, rows_fit_broadcast
+from quillprint.operators.skew import first_per_group, near_keys, not_matching, rows_fit_broadcast
 from quillprint.sources.outputs import Output, Run
 
 MAX_LAYERS = 8
 
 _TIER_RATIO = 4
-_KEY_RANGES = 32
 
 
 class KeyedTable:
@@ -52,12 +51,7 @@ class KeyedTable:
         """
         (key,) = self.keys
         keys = wanted.select(key)
-        count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-        if not count:
-            return self.read().limit(0)
-        stretches = keys.dropna().groupBy(F.expr(f"{key} DIV {(high - low) // _KEY_RANGES + 1}"))
-        ranges = stretches.agg(F.min(key), F.max(key)).collect()
-        in_range = " OR ".join(f"{key} BETWEEN {start}L AND {end}L" for _, start, end in ranges)
+        in_range, count = near_keys(keys, key)
         if rows_fit_broadcast(keys, count):
             keys = F.broadcast(keys)
         return self.read().where(in_range).join(keys, key, "left_semi")

@@ -7,7 +7,8 @@ import pytest
 
 from quillprint import Archive, Corpus, InputError, Timeline, cli
 from quillprint.columns import AUTHOR_COLUMNS
-from quillprint.operators.records import flatten_posts
+from quillprint.operators.records import flatten_posts, flatten_profiles
+from quillprint.plans import fetching
 from quillprint.plans.refresh import Refresh
 from quillprint.sources import author_store
 from quillprint.sources.author_store import AuthorStore
@@ -16,7 +17,7 @@ from quillprint.sources.filesystem import FileSystem
 from quillprint.sources.outputs import read_tables
 from quillprint.sources.tables import KeyedTable
 from tests.builders import post, profile, roster_json, rows_of, setting, table, write_archive
-from tests.metrics import scanned_files, shuffled_columns
+from tests.metrics import scanned_files, scanned_rows, shuffled_columns
 
 PROLIFIC = 7
 AUTHORS = [None, -(2**63), 2**63 - 1, *range(12)]
@@ -171,6 +172,38 @@ def test_a_refresh_stopped_after_the_merge_still_reaches_the_former_author(spark
     assert store.read().count() == 4
 
 
+@pytest.fixture(scope="module")
+def filled(spark, tmp_path_factory):
+    """A store with 2,000 posts and the profiles of their 400 authors, each list in four files."""
+    root = tmp_path_factory.mktemp("filled")
+    posts = [post(n, n % 400) for n in range(2000)]
+    archive = Archive(spark, write_archive(root, posts=posts, profiles=map(profile, range(400))))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        fetching.fill(AuthorStore(spark, f"{root}/store"), archive)
+    return Corpus.from_archive(archive, store_path=f"{root}/store")
+
+
+def test_stored_versions_are_found_without_reading_the_other_posts(filled, monkeypatch):
+    delivered = table([(1998,), (1999,), (2000,), (None,)], "post_id bigint")
+    wanted = [(1998, 398), (1999, 399)]
+    assert rows_of(filled.store.versions(delivered), "post_id", "user_id") == wanted
+    assert scanned_rows(filled.store.versions(delivered)) < 700
+    monkeypatch.setattr(AuthorStore, "_list_of", lambda store, layer: f"{store.path}/unlisted")
+    assert rows_of(filled.store.versions(delivered), "post_id", "user_id") == wanted
+
+
+def test_profiles_are_looked_up_in_the_store_and_follow_a_refresh(spark, filled, tmp_path):
+    authors, features = ids(5, 6), KeyedTable(spark, str(tmp_path), ["user_id"])
+    assert scanned_rows(filled.store.profiles.look_up(authors)) < 150
+    features.replace(filled.features(authors).select(*AUTHOR_COLUMNS))
+    lookups = [profile(5, fetched=1, protected=True), profile(6, fetched=-1, protected=True)]
+    delivered = flatten_profiles(table(lookups, "profiles"))
+    changes = Refresh(filled, authors, flat([]), delivered).update_features(features)
+    assert rows_of(changes, "user_id", "outcome") == [(5, "deleted")]
+    fetched = fetching.fetch_timelines(spark, filled.store.path, authors, limit=1)
+    assert rows_of(fetched, "user_id", "post_id") == [(6, 1606)]
+
+
 def test_command_line(spark, tmp_path):
     posts, profiles = [post(1, 1), post(2, 1), post(3, 2)], [profile(1), profile(2, protected=True)]
     archive, store = write_archive(tmp_path, posts=posts, profiles=profiles), f"{tmp_path}/store"
@@ -182,3 +215,8 @@ def test_command_line(spark, tmp_path):
     assert rows_of(read_tables(spark, output)["posts"], "post_id", "recency") == [(2, 2), (3, 1)]
     unusable = KeyedTable(spark, f"{store}/unusable-lines", LINE_KEY).read()
     assert rows_of(unusable, "line") == [("broken",)]
+
+    (tmp_path / "lookups.jsonl").write_text(json.dumps({"id": 1, "protected": True}))
+    assert cli.main(["store", archive, store, "--lookups", f"{tmp_path}/lookups.jsonl"]) == 0
+    assert cli.main(["fetch", archive, store, roster, output]) == 0
+    assert read_tables(spark, output)["posts"].count() == 0
