@@ -1,11 +1,11 @@
 """Building blocks that keep working when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions import named
@@ -75,16 +75,27 @@ def possibly_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame
     broadcast, they are cut into ranges, and the rows of one range after the other are filtered and
     stored. Where the rows lie in about the order of their keys, each pass reads only its own files.
     """
+    return sifted(rows, others, key)[0]
+
+
+def sifted(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, Iterator[DataFrame]]:
+    """``possibly_matching``, and in parts all the other rows, which are read only if asked for."""
     count = others.count()
     passes = math.ceil(count / FILTER_KEYS)
+    capacity = min(_FILTER_SLACK * count, FILTER_KEYS)
+
+    def side(how: str, in_range: Column = F.lit(True)) -> DataFrame:
+        return _bloom_joined(rows.where(in_range), others.where(in_range), key, capacity, how)
+
     if passes <= 1:
-        return _bloom_filtered(rows, others, key, min(_FILTER_SLACK * count, FILTER_KEYS))
+        return side("left_semi"), iter([side("left_anti")])
     shares = [number / passes for number in range(1, passes)]
     low, inner, high = others.agg(F.min(key), F.percentile_approx(key, shares), F.max(key)).first()
     bounds = sorted({low, *inner, high + 1})
     ranges = [F.col(key).between(start, end - 1) for start, end in pairwise(bounds)]
-    parts = (_bloom_filtered(rows.where(r), others.where(r), key, FILTER_KEYS) for r in ranges)
-    return reduce(DataFrame.union, (store(part, "matches") for part in parts))
+    passed = reduce(DataFrame.union, (store(side("left_semi", r), "matches") for r in ranges))
+    outside = rows.where(~F.col(key).between(low, high).eqNullSafe(True))
+    return passed, chain([outside], (store(side("left_anti", r), "others") for r in ranges))
 
 
 def narrowed(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -220,14 +231,16 @@ def with_sorted_position(rows: DataFrame, key: str, order: Sequence[str]) -> Dat
     )
 
 
-def _bloom_filtered(rows: DataFrame, others: DataFrame, key: str, capacity: int) -> DataFrame:
+def _bloom_joined(
+    rows: DataFrame, others: DataFrame, key: str, capacity: int, how: str
+) -> DataFrame:
     """The filter is a table of blocks of words. A key sets one bit in each word of its block."""
     block = f"pmod(xxhash64(bigint({key})), {capacity // _BLOCK_KEYS + 1})"
     bits = {f"_word{n}": f"shiftleft(1L, hash(bigint({key}), {n}))" for n in range(_BLOCK_WORDS)}
     words = named(**{word: f"bit_or({bit})" for word, bit in bits.items()})
     blocks = others.groupBy(*named(_block=block)).agg(*words)
     is_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
-    return rows.join(F.broadcast(blocks), F.expr(f"{block} = _block AND {is_set}"), "left_semi")
+    return rows.join(F.broadcast(blocks), F.expr(f"{block} = _block AND {is_set}"), how)
 
 
 def _size_on_record(table: DataFrame) -> int:

@@ -151,6 +151,16 @@ def test_the_prefilter_loses_no_match_and_passes_few_others_at_any_size(spark, m
     assert len(ids) - wanted < 0.02 * (100_000 - wanted)
 
 
+@pytest.mark.parametrize("filter_keys", [skew.FILTER_KEYS, 120])
+def test_sifting_puts_every_row_on_exactly_one_side(spark, monkeypatch, filter_keys):
+    monkeypatch.setattr(skew, "FILTER_KEYS", filter_keys)
+    rows, wanted = [(None,), *zip(range(3000))], list(zip(range(500, 2500, 10)))
+    passed, rest = skew.sifted(table(rows, "id bigint"), table(wanted, "id bigint"), "id")
+    found = rows_of(passed)
+    assert set(wanted) <= set(found) and len(found) < 250
+    assert Counter(found + [row for part in rest for row in rows_of(part)]) == Counter(rows)
+
+
 def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["id"])
     with (
