@@ -26,6 +26,7 @@ from quillprint.operators.skew import (
     look_up,
     not_matching,
     possibly_matching,
+    sifted,
 )
 from quillprint.session import local_table, store
 from quillprint.sources.outputs import Output
@@ -143,8 +144,7 @@ class LineIndex:
             .groupBy("document")
             .agg(F.sort_array(F.collect_set("line")).alias("dropped"))
         )
-        drops = broadcast_if_small(store(drops, "drops"))
-        marked = carrying_own(docs).join(drops, "document", "left")
+        marked = _with_drops(carrying_own(docs), store(drops, "drops"))
         kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"
         shortened = marked.selectExpr("*", r"split(text, '\n') AS lines").selectExpr(
             "own",
@@ -205,6 +205,18 @@ class LineIndex:
         return look_up(lines, passed, _KEY, "document", "left_semi")
 
 
+def _with_drops(docs: DataFrame, drops: DataFrame) -> DataFrame:
+    """Add ``dropped``. If that takes a shuffle, the texts that lose no line stay out of it."""
+    if fits_broadcast(drops):
+        return docs.join(F.broadcast(drops), "document", "left")
+    key = F.xxhash64("document").alias("key")
+    changed, unchanged = sifted(docs.select("*", key), drops.select(key), "key")
+    marked = changed.join(drops, "document", "left")
+    for part in unchanged:
+        marked = marked.unionByName(part, allowMissingColumns=True)
+    return marked
+
+
 def _lines(docs: DataFrame, min_length: int, wanted: Callable | None = None) -> DataFrame:
     """The number and digest of every line that is long enough and whose digest is ``wanted``."""
 
