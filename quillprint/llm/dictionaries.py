@@ -5,6 +5,7 @@ are differ mostly by chance, which drowns the few bytes that a telling word save
 is therefore trained on just those passages of its own texts that are rare in the other kind.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ _MIN_RATIO = 5.0
 _TAIL = b"\x01" * 24
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+_WORD = re.compile(f"[^{re.escape(_SEPARATORS.decode())}]+")
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,17 @@ class DictionaryPair:
         windows = (content[at : at + WINDOW_BYTES] + _TAIL for at in range(0, reach, STRIDE_BYTES))
         return np.fromiter((len(ordinary(window)) - len(toxic(window)) for window in windows), int)
 
+    def passages(self, text: str, min_gain: int) -> list[tuple[int, int]]:
+        """For each window with that gain, where in ``text`` the words that it touches lie."""
+        starts = np.flatnonzero(self.gains(text) >= min_gain) * STRIDE_BYTES
+        if not len(starts):
+            return []
+        words = [word.span() for word in _WORD.finditer(text)]
+        spaces = np.flatnonzero(np.frombuffer(_normalized(text), np.uint8) == ord(" "))
+        firsts = np.searchsorted(spaces, starts, "right") - 1
+        lasts = np.searchsorted(spaces[:-1], starts + WINDOW_BYTES - 1) - 1
+        return [(words[first][0], words[last][1]) for first, last in zip(firsts, lasts)]
+
     @cached_property
     def _compressors(self) -> tuple:
         return _compressor(self.toxic).compress, _compressor(self.ordinary).compress

@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from quillprint.errors import InputError
-from quillprint.functions import named, quoted
+from quillprint.functions import let, named, quoted
 from quillprint.functions.vectors import array
 from quillprint.llm import pieces
 from quillprint.llm.documents import TEXT, own_and_results
@@ -23,6 +23,7 @@ PLAIN = "plain"
 # Places 0 to 2 hold prefix, middle and suffix, and places 3 to 5 their sentinels.
 ARRANGEMENTS = {"psm": (3, 0, 5, 2, 4, 1), "spm": (5, 2, 3, 0, 4, 1)}
 
+_ID = "coalesce(string(doc_id), '')"
 _PARTS = 3
 _UNIT_COUNTS = {
     "line": r"""octet_length(text) - octet_length(replace(text, '\n'))
@@ -75,32 +76,29 @@ def rearrange(docs: DataFrame, settings: Infilling = Infilling()) -> DataFrame:
     rows get equal examples, and no rows give no rows. Other columns are kept, unless a result
     replaces one of its name.
     """
-    digest = f"sha2(concat('{settings.seed:d}:', coalesce(string(doc_id), '')), 256)"
-    draws = array(f"bigint(conv(substr(digest, {8 * n + 1}, 8), 16, 10))" for n in range(4))
-    is_taken = " OR ".join(f"contains(text, {quoted(mark)})" for mark in settings.sentinels)
-    form = f"""CASE
-        WHEN text = '' OR draws[2] % 100 >= {settings.percent:d} OR {is_taken} THEN '{PLAIN}'
-        WHEN draws[3] % 100 < {settings.spm_percent:d} THEN 'spm'
-        ELSE 'psm' END"""
-    cuts = "sort_array(transform(slice(draws, 1, 2), draw -> int(draw % (n_units + 1))))"
-    offsets = f"transform({cuts}, units -> {_BYTES_OF_UNITS[settings.unit]})"
-    parts = pieces.cut("whole[0]", ["offsets[0]", "offsets[1]"])
+    return _examples(docs, settings, _ID)
 
-    def chars(part: int) -> str:
-        content = pieces.render(f"array(parts[{part}])", "text")
-        return f"if(form = '{PLAIN}', NULL, bigint(length({content})))"
 
-    examples = (
-        docs.selectExpr("struct(*) AS own", f"{TEXT} AS text", f"{digest} AS digest")
-        .selectExpr("*", f"{draws} AS draws", f"bigint({_UNIT_COUNTS[settings.unit]}) AS n_units")
-        .select("*", *named(form=form, offsets=offsets, whole=pieces.whole("text")))
-        .selectExpr("*", f"concat({parts}, {pieces.of_sentinels(settings.sentinels)}) AS parts")
-        .selectExpr("*", f"{_by_form(lambda order: pieces.permute('parts', order))} AS pieces")
-        .select("*", *named(prefix_chars=chars(0), middle_chars=chars(1)))
-        .selectExpr("*", f"{pieces.render('pieces', 'text', settings.sentinels)} AS output")
+def rearrange_contexts(
+    docs: DataFrame, max_chars: int, settings: Infilling = Infilling()
+) -> DataFrame:
+    """Like ``rearrange``, with one example for every part of a document that fits a context.
+
+    A trainer that cuts a long example to its context length parts the middle from what surrounds
+    it. Here the text is cut first, at the last line end that fits or else inside the line, so that
+    no ``output`` exceeds ``max_chars`` code points. Each row has its own ``text``, its number
+    ``part`` and ``n_parts``. A document that fits gets the same example as from ``rearrange``.
+    """
+    room = max_chars - len("".join(settings.sentinels))
+    if room < 1:
+        raise InputError("A context must be longer than the three sentinels.")
+    parts = (
+        docs.selectExpr("struct(* EXCEPT (text)) AS own", f"{_fitting_parts(room)} AS texts")
+        .selectExpr("own", "texts", "size(texts) AS n_parts")
+        .selectExpr("own", "n_parts", "posexplode(texts) AS (part, text)")
     )
-    results = ("n_units", "form", "prefix_chars", "middle_chars", "pieces", "output")
-    return own_and_results(examples, *results)
+    name = f"concat_ws(':', {_ID}, nullif(part, 0))"
+    return _examples(own_and_results(parts, "part", "n_parts", "text"), settings, name)
 
 
 def restore(examples: DataFrame, settings: Infilling = Infilling()) -> DataFrame:
@@ -134,6 +132,52 @@ def restore(examples: DataFrame, settings: Infilling = Infilling()) -> DataFrame
     return own_and_results(rendered, "restoring_pieces", "restored")
 
 
+def _examples(docs: DataFrame, settings: Infilling, name: str) -> DataFrame:
+    """Rearrange each row by the draws that follow from the expression ``name``."""
+    digest = f"sha2(concat('{settings.seed:d}:', {name}), 256)"
+    draws = array(f"bigint(conv(substr(digest, {8 * n + 1}, 8), 16, 10))" for n in range(4))
+    is_taken = " OR ".join(f"contains(text, {quoted(mark)})" for mark in settings.sentinels)
+    form = f"""CASE
+        WHEN text = '' OR draws[2] % 100 >= {settings.percent:d} OR {is_taken} THEN '{PLAIN}'
+        WHEN draws[3] % 100 < {settings.spm_percent:d} THEN 'spm'
+        ELSE 'psm' END"""
+    cuts = "sort_array(transform(slice(draws, 1, 2), draw -> int(draw % (n_units + 1))))"
+    offsets = f"transform({cuts}, units -> {_BYTES_OF_UNITS[settings.unit]})"
+    parts = pieces.cut("whole[0]", ["offsets[0]", "offsets[1]"])
+
+    def chars(part: int) -> str:
+        content = pieces.render(f"array(parts[{part}])", "text")
+        return f"if(form = '{PLAIN}', NULL, bigint(length({content})))"
+
+    examples = (
+        docs.selectExpr("struct(*) AS own", f"{TEXT} AS text", f"{digest} AS digest")
+        .selectExpr("*", f"{draws} AS draws", f"bigint({_UNIT_COUNTS[settings.unit]}) AS n_units")
+        .select("*", *named(form=form, offsets=offsets, whole=pieces.whole("text")))
+        .selectExpr("*", f"concat({parts}, {pieces.of_sentinels(settings.sentinels)}) AS parts")
+        .selectExpr("*", f"{_by_form(lambda order: pieces.permute('parts', order))} AS pieces")
+        .select("*", *named(prefix_chars=chars(0), middle_chars=chars(1)))
+        .selectExpr("*", f"{pieces.render('pieces', 'text', settings.sentinels)} AS output")
+    )
+    results = ("n_units", "form", "prefix_chars", "middle_chars", "pieces", "output")
+    return own_and_results(examples, *results)
+
+
+def _fitting_parts(room: int) -> str:
+    """A text in parts of at most ``room`` code points; any two in a row hold more than that."""
+    head = f"left(string(substring(content, cut.done + 1, {4 * room})), {room})"
+    lines = r"left(head, length(head) - length(substring_index(head, '\n', -1)))"
+    is_last = "cut.done + octet_length(head) = length(content)"
+    part = let("head", head, f"if({is_last}, head, coalesce(nullif({lines}, ''), head))")
+    longer = """named_struct(
+        'done', cut.done + octet_length(part), 'parts', array_append(cut.parts, part))"""
+    parts = f"""aggregate(
+        sequence(0, 2 * (length(content) DIV {room}) + 1),
+        named_struct('done', 0, 'parts', CAST(array() AS array<string>)),
+        (cut, n) -> if(n > 0 AND cut.done = length(content), cut, {let("part", part, longer)}),
+        cut -> cut.parts)"""
+    return let("content", f"binary({TEXT})", parts)
+
+
 def _by_form(value: Callable[[Sequence[int]], str], plain: str = "whole") -> str:
     """The ``value`` for the order of a row's ``form``."""
     cases = " ".join(f"WHEN '{form}' THEN {value(order)}" for form, order in ARRANGEMENTS.items())

@@ -6,6 +6,7 @@ per rule, however often the rule is used, then shifted to each place where it is
 into maximal intervals. Texts are independent, so they are analysed where they are read.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, count, pairwise
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from quillprint.errors import InputError
+from quillprint.llm import spans
 from quillprint.llm.batches import prefer_small_batches
 from quillprint.llm.documents import TEXT, own_and_results
 from quillprint.llm.grammar import Pair, re_pair
@@ -44,6 +46,7 @@ _FINDINGS = pa.struct(
         "collapsed": pa.binary(),
     }
 )
+_WORD = re.compile(r"\S+", re.ASCII)
 
 
 def collapse_runs(docs: DataFrame, threshold: Threshold = Threshold()) -> DataFrame:
@@ -57,8 +60,7 @@ def collapse_runs(docs: DataFrame, threshold: Threshold = Threshold()) -> DataFr
     task's memory follows its longest text. Repeated rows get equal results, and no rows give no
     rows. Other columns are kept, unless a result replaces one of its name.
     """
-    if threshold.min_repeats < 2:
-        raise InputError("A run must hold its period at least twice.")
+    _check(threshold)
     prefer_small_batches(docs.sparkSession)
 
     def findings(text: pa.Scalar) -> tuple[int, list[Run], bytes]:
@@ -78,6 +80,25 @@ def collapse_runs(docs: DataFrame, threshold: Threshold = Threshold()) -> DataFr
     return own_and_results(rows, *_FINDINGS.names)
 
 
+def trim_runs(docs: DataFrame, threshold: Threshold = Threshold()) -> DataFrame:
+    """Add the ``spans`` of the words that ``collapse_runs`` drops, and the ``trimmed`` text.
+
+    A span takes along the white space before its first word. All other white space stays, so lines
+    and indents survive, and a text without a run is unchanged. Odd rows and other columns are
+    treated as by ``collapse_runs``.
+    """
+    _check(threshold)
+
+    def repeats(text: str) -> Iterator[spans.Span]:
+        ids = list(map({}.setdefault, _WORD.findall(text), count()))
+        if runs := find_runs(ids, threshold):
+            ends = [word.end() for word in _WORD.finditer(text)]
+            for start, length, period in runs:
+                yield ends[start + period - 1], ends[start + length - 1]
+
+    return spans.replace(docs, repeats, "", "trimmed")
+
+
 def find_runs(ids: list[int], threshold: Threshold) -> list[Run]:
     """The runs of a sequence whose ids are smaller than its length."""
     pair_counts = Counter(pairwise(ids))
@@ -136,6 +157,11 @@ class _Derivation:
         return len(self.lengths) - 1
 
 
+def _check(threshold: Threshold) -> None:
+    if threshold.min_repeats < 2:
+        raise InputError("A run must hold its period at least twice.")
+
+
 def _crossing_runs(left: list[int], right: list[int], threshold: Threshold) -> list[Run]:
     """The runs of ``left + right`` that reach into both, in linear time, after Main and Lorentz."""
     longest_period = (len(left) + len(right)) // threshold.min_repeats

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.functions import named
+from quillprint.llm import spans
 from quillprint.llm.batches import Shared, prefer_small_batches
 from quillprint.llm.dictionaries import DictionaryPair
 from quillprint.llm.documents import VALID_TEXT, own_and_results
@@ -99,6 +100,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return own_and_results(scored, "n_windows", "n_flagged", "score", "predicted")
 
 
+def mask_toxicity(docs: DataFrame, model: ToxicityModel, mask: str = "[...]") -> DataFrame:
+    """Add the ``spans`` of the flagged windows, widened to whole words, and the ``masked`` text.
+
+    This saves a long text with one toxic passage, which its score would keep or drop as a whole.
+    Ordinary texts have a few flagged windows too. Odd rows and other columns are treated as by
+    ``score_toxicity``.
+    """
+    shared, min_gain = Shared(docs.sparkSession, model.dictionaries), model.min_gain
+    return spans.replace(docs, lambda text: shared.value.passages(text, min_gain), mask, "masked")
+
+
 def _sample(texts: DataFrame, strata: list[Row], limit: int) -> DataFrame:
     """Per kind, the distinct texts of each stratum in turn that still fits in ``limit`` bytes."""
     room, chosen = dict.fromkeys([True, False], limit), {True: [], False: []}

@@ -8,7 +8,7 @@ import pytest
 from quillprint.errors import InputError
 from quillprint.llm import pieces
 from quillprint.llm.documents import TEXT
-from quillprint.llm.infilling import Infilling, rearrange, restore
+from quillprint.llm.infilling import Infilling, rearrange, rearrange_contexts, restore
 from tests.builders import rows_of, table
 from tests.llm.corpora import documents, numbered, prose, sha256, with_clashing_columns
 
@@ -91,3 +91,34 @@ def test_rearranging_and_restoring_stay_in_the_jvm_without_a_shuffle(spark, corp
 def test_sentinels_that_could_be_confused_are_refused(sentinels):
     with pytest.raises(InputError):
         Infilling(sentinels=sentinels)
+
+
+def fitting_parts(text, room):
+    parts = []
+    while len(text) > room:
+        end = text.rfind("\n", 0, room) + 1 or room
+        parts.append(text[:end])
+        text = text[end:]
+    return [*parts, text]
+
+
+@pytest.mark.parametrize("max_chars", [10, 16, 32_000])
+def test_contexts_fit_and_restore_their_document(spark, max_chars):
+    draw = random.Random(max_chars)
+    texts = ["".join(draw.choices("aä😀 \n", k=size)) for size in [*range(40), 5 * max_chars]]
+    rows = [*enumerate([*texts, *ODD_TEXTS, "a😀" * max_chars]), *[(-1, "x\ny\nz" * 4)] * 2]
+    wanted = []
+    for doc_id, text in rows:
+        parts = fitting_parts(text or "", max_chars - 9)
+        for n, part in enumerate(parts):
+            *_, output = by_slicing(f"{doc_id}:{n}" if n else doc_id, part, Infilling())
+            wanted.append((doc_id, n, len(parts), output, part))
+            assert len(output) <= max_chars
+    examples = restore(rearrange_contexts(with_clashing_columns(documents(rows)), max_chars))
+    assert rows_of(examples, "doc_id", "part", "n_parts", "output", "restored") == sorted(wanted)
+    assert rearrange_contexts(documents([]), max_chars).count() == 0
+
+
+def test_a_context_must_have_room_for_text(spark):
+    with pytest.raises(InputError):
+        rearrange_contexts(numbered("a"), 9)

@@ -11,7 +11,7 @@ import pytest
 
 from quillprint.llm import queries, toxicity
 from quillprint.llm.dictionaries import DictionaryPair
-from quillprint.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from quillprint.llm.toxicity import ToxicityModel, fit_toxicity, mask_toxicity, score_toxicity
 from tests.builders import rows_of, table
 from tests.llm.corpora import documents, numbered, prose, sample, with_clashing_columns
 
@@ -124,3 +124,20 @@ def test_the_sample_is_bounded_and_the_fit_ignores_the_order_of_rows(spark, monk
 def test_a_stored_model_reads_back(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     assert ToxicityModel.load(spark, str(tmp_path / "model")) == model
+
+
+def test_masking_hides_a_rude_word_at_any_place_and_little_else(spark, model):
+    texts = [f"{'İ,  😀!' * shift} ZurgWart\n\n{'yy; ' * 90}" for shift in range(60)]
+    texts += [f"{'zz ' * 100_000}zurgwart", "zurgwart"]
+    for row in mask_toxicity(numbered(*texts), model, "#").collect():
+        ((start, end),) = row.spans
+        assert "zurgwart" in row.text[start:end].lower() and end - start < 160
+        assert row.masked == f"{row.text[:start]}#{row.text[end:]}"
+
+
+def test_masking_odd_rows(spark, model):
+    rows = [(None, None), (1, ""), (2, " ?! "), (3, "(vexsnout)"), (3, "(vexsnout)"), (4, "😀 zz")]
+    masked = mask_toxicity(with_clashing_columns(documents(rows)), model)
+    wanted = ["", "", " ?! ", "([...])", "([...])", "😀 zz"]
+    assert [text for _, text in rows_of(masked, "doc_id", "masked")] == wanted
+    assert mask_toxicity(documents([]), model).count() == 0
