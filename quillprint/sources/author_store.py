@@ -7,8 +7,8 @@ A delivery adds a layer of bucket files with just the posts that it changes. Whe
 to another author, the former author's bucket gets a row that withdraws it. A layer counts only once
 its run is complete, so a merge that stops midway changes nothing.
 
-Each layer also lists its posts' authors and fetch times in order of post id. A delivery mostly holds
-recent posts, so it finds their stored versions in the few files at the end of those lists.
+Each layer also lists its posts' authors and fetch times in order of post id. A delivery mostly
+holds recent posts, so it finds their stored versions in the few files at the end of those lists.
 """
 
 import statistics

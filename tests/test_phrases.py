@@ -71,4 +71,5 @@ def test_command_line(spark, tmp_path):
     stored = read_tables(spark, f"{tmp_path}/out")
     assert rows_of(stored["phrases"]) == [("Jetzt hier gewinnen", 3, 2, 2)]
     assert rows_of(stored["gazetteer"], "phrase") == [(["Jetzt", "hier", "gewinnen"],)]
-    assert rows_of(stored["shares"]) == [(1, 4, 3, 0.75), (2, 5, 3, 0.6), (3, 2, 0, 0), (4, 0, 0, 0)]
+    wanted = [(1, 4, 3, 0.75), (2, 5, 3, 0.6), (3, 2, 0, 0), (4, 0, 0, 0)]
+    assert rows_of(stored["shares"]) == wanted
