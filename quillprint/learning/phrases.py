@@ -54,10 +54,11 @@ def maximal_phrases(posts: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
 def phrase_shares(posts: DataFrame, phrases: Gazetteer) -> DataFrame:
     """Per ``user_id``: ``n_tokens``, those ``n_in_phrases``, and their ``share``, 0 without any."""
     covered = "aggregate(spans, 0L, (total, span) -> total + span.end_idx - span.start_idx + 1)"
+    sized = with_tokens(posts).selectExpr("post_id", "user_id", "tokens", "size(tokens) AS size")
     return (
-        phrases.with_spans(with_tokens(posts).select("post_id", "user_id", "tokens"))
+        phrases.with_spans(sized)
         .groupBy("user_id")
-        .agg(*named(n_tokens="sum(size(tokens))", n_in_phrases=f"sum({covered})"))
+        .agg(*named(n_tokens="sum(size)", n_in_phrases=f"sum({covered})"))
         .selectExpr("*", "n_in_phrases / greatest(n_tokens, 1) AS share")
     )
 

@@ -8,8 +8,10 @@ import pytest
 from quillprint import InputError, cli
 from quillprint.learning import phrases
 from quillprint.learning.phrases import maximal_phrases
+from quillprint.operators.entities import Gazetteer
 from quillprint.sources.outputs import read_tables
 from tests.builders import post, rows_of, table, write_archive
+from tests.metrics import shuffled_columns
 
 
 def posts_of(texts):
@@ -73,3 +75,14 @@ def test_command_line(spark, tmp_path):
     assert rows_of(stored["gazetteer"], "phrase") == [(["Jetzt", "hier", "gewinnen"],)]
     wanted = [(1, 4, 3, 0.75), (2, 5, 3, 0.6), (3, 2, 0, 0), (4, 0, 0, 0)]
     assert rows_of(stored["shares"]) == wanted
+
+
+def test_a_large_gazetteer_shuffles_hardly_more_than_its_matches(spark, nothing_is_small):
+    known = table([(n, [*["der"] * n, "Tee"]) for n in range(2, 8)], "gazetteer")
+    texts = [f"der w{n} " * 10 + "der der der Tee" * (n < 5) for n in range(200)] + [None]
+    rows = [(n or None, n % 2, text) for n, text in enumerate(texts)]
+    posts = table(rows, "post_id bigint, user_id bigint, text string")
+    shares = phrases.phrase_shares(posts, Gazetteer(known))
+    moved = shuffled_columns(shares)
+    assert "tokens" not in moved and max(moved.values()) <= len(texts)
+    assert rows_of(shares, "user_id", "n_tokens", "n_in_phrases") == [(0, 2012, 12), (1, 2008, 8)]
