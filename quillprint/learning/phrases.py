@@ -7,23 +7,39 @@ twice its length, so a phrase of n tokens takes about log n levels.
 A phrase that always follows the same token is not grown, since nothing that starts with it can be
 maximal; this is the backward pruning of Wang and Han. A long passage is therefore followed from its
 first token alone. Only a loop that many different texts share costs the square of its length.
+
+A level sends one window of tokens per place to the bucket of its first tokens, where the phrases of
+all its lengths are counted exactly. Hashes only choose buckets and rule out places.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quillprint.errors import InputError
-from quillprint.functions import let, named
+from quillprint.functions import named
+from quillprint.learning import windows
 from quillprint.operators.annotators import with_tokens
 from quillprint.operators.entities import Gazetteer
-from quillprint.operators.skew import broadcast_if_small, look_up
 from quillprint.session import store
 
 MIN_TEXTS = 5
+# The tokens of all windows that are counted together.
+BUCKET_TOKENS = 2_000_000
+# The most words of a Bloom filter, 64 MB. An overfull one costs time, but changes no count.
+FILTER_WORDS = 2**23
 
-_DIGEST_BYTES = 32
+# A short phrase itself, and for a long one its digest after a space, which opens no phrase.
+_KEY = "if(octet_length(phrase) <= 32, phrase, concat(' ', md5(phrase)))"
+_KEYS_PER_WORD, _SPARE_WORDS = 4, 1024
+# Most texts hold a frequent phrase that is shorter, so storing their places would save nothing.
+_STORED_FROM = 8
 
 
 def maximal_phrases(posts: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
@@ -35,19 +51,21 @@ def maximal_phrases(posts: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """
     if min_texts < 2:
         raise InputError("A frequent phrase must occur in at least two texts.")
-    copies = with_tokens(posts).where("size(tokens) > 0").groupBy("tokens")
-    texts = store(copies.agg(*named(post_id="min(post_id)", copies="count(*)")), "texts")
-    frequent = reduce(DataFrame.union, _levels(texts, min_texts))
-    extended = frequent.selectExpr("stem AS key").distinct()
-    ended = store(frequent.where("is_free").join(extended, "key", "left_anti"), "phrases")
-    spelled = texts.join(broadcast_if_small(ended), "post_id").selectExpr(
-        "key", "slice(tokens, start, n_tokens) AS tokens", "n_tokens", "n_texts", "n_posts"
+    joined = with_tokens(posts).select(*named(text="array_join(tokens, ' ')", size="size(tokens)"))
+    # Filtering on an aggregate keeps Spark from tokenising once more for the test.
+    texts = joined.groupBy("text").agg(*named(copies="count(*)", size="max(size)"))
+    texts = store(texts.where("size > 0"), "texts", "zstd")
+    found = reduce(DataFrame.union, _levels(texts, min_texts))
+    tails = (
+        found.where("n_tokens > 1")
+        .selectExpr("phrase", "explode(sequence(1, n_tokens - 1)) AS kept")
+        .selectExpr("substring_index(phrase, ' ', -kept) AS phrase")
     )
-    spelled = store(spelled, "phrases")
-    tail = _key("cut + 1", "n_tokens - cut")
-    tails = spelled.selectExpr(f"explode(transform(sequence(1, n_tokens), cut -> {tail})) AS key")
-    return spelled.join(tails.distinct(), "key", "left_anti").selectExpr(
-        "array_join(tokens, ' ') AS phrase", "n_tokens", "n_texts", "n_posts"
+    parts = tails.union(found.where("n_tokens IS NULL").select("phrase"))
+    return (
+        found.where("n_tokens IS NOT NULL")
+        .join(parts.selectExpr(f"{_KEY} AS key").distinct(), F.expr(f"{_KEY} = key"), "left_anti")
+        .drop("digest")
     )
 
 
@@ -64,65 +82,64 @@ def phrase_shares(posts: DataFrame, phrases: Gazetteer) -> DataFrame:
 
 
 def _levels(texts: DataFrame, min_texts: int) -> Iterator[DataFrame]:
-    """The frequent phrases of 1, of 2, of 3 to 4, of 5 to 8 tokens and so on."""
-    places, done = texts.selectExpr("*", "sequence(1, size(tokens)) AS starts"), 0
+    """The ``windows.tally`` of 1, of 2, of 3 to 4, of 5 to 8 tokens and so on."""
+    stored = places = texts.selectExpr("text", "copies", "sequence(1, size) AS starts")
+    ((n_places,),) = texts.selectExpr("coalesce(sum(size), 0)").collect()
+    lengths, crowded, filters = range(1, 2), [], {}
     while True:
-        longest = max(2 * done, 1)
-        counted = _count(places, done + 1, longest).where(f"n_texts >= {min_texts:d}")
-        frequent = store(counted, "level")
-        yield frequent
-        growing = frequent.where(f"is_free AND n_tokens = {longest}").select("key")
-        if growing.isEmpty():
+        found = store(_count(places, n_places, lengths, crowded, min_texts), "level")
+        yield found
+        done = lengths[-1]
+        growing = found.where(f"n_tokens = {done}")
+        n_growing, n_places, crowded = growing.selectExpr(
+            "count(*)",
+            "sum(n_texts)",
+            f"collect_list(if(n_texts * {2 * done} > {BUCKET_TOKENS}, digest, NULL))",
+        ).first()
+        if not n_growing:
             return
-        places, done = store(_places_of(growing, longest, places), "places"), longest
+        filters = filters | {done: _bloom_filter(growing, n_growing)}
+        places, lengths = _places_of(filters, stored), range(done + 1, 2 * done + 1)
+        if done >= _STORED_FROM:
+            stored = places = store(places, "places")
+            filters = {}
 
 
-def _count(places: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """Tally the phrases at the ``starts`` of all texts; only partial sums are shuffled.
+def _count(
+    places: DataFrame, n_places: int, lengths: range, crowded: Sequence[int], min_texts: int
+) -> DataFrame:
+    """Tally the phrases of some ``lengths`` at the ``starts`` of all texts.
 
-    ``is_free`` says that no one token always precedes a phrase. ``post_id`` and ``start`` locate
-    one occurrence, and ``stem`` is the ``key`` of the phrase without its last token.
+    ``crowded`` has the digests of the shorter phrases whose windows would overfill one bucket.
     """
-    fitting = "filter(starts, start -> start + n_tokens - 1 <= size(tokens))"
-    marked = f"""transform(uses, (use, n) -> named_struct(
-        'key', use.key,
-        'stem', {_key("use.start", "n_tokens - 1")},
-        'start', use.start,
-        'before', xxhash64(get(tokens, use.start - 2)),
-        'is_first', NOT use.key <=> get(uses, n - 1).key))"""
-    uses = let("uses", f"sort_array({_uses(fitting, 'n_tokens')})", marked)
-    tallies = named(
-        n_texts="count_if(is_first)",
-        n_posts="sum(if(is_first, copies, 0))",
-        is_free="min(start) = 1 OR min(before) != max(before)",
-        post_id="min(post_id)",
-        start="min_by(start, post_id)",
+    cores = places.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, math.ceil(n_places * lengths[-1] / BUCKET_TOKENS))
+    blocks = places.mapInArrow(
+        lambda batches: windows.pack(batches, lengths, crowded, buckets),
+        "bucket bigint, block binary",
     )
     return (
-        places.selectExpr("*", f"explode(sequence({shortest}, {longest})) AS n_tokens")
-        .selectExpr("post_id", "copies", "n_tokens", f"inline({uses})")
-        .groupBy("key", "stem", "n_tokens")
-        .agg(*tallies)
+        blocks.repartition(buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda own: windows.tally(own, min_texts), from_arrow_schema(windows.TALLIES))
     )
 
 
-def _places_of(phrases: DataFrame, length: int, places: DataFrame) -> DataFrame:
-    """The texts with just those ``starts`` at which one of the phrases is followed by a token."""
-    followed = f"filter(starts, start -> start + {length} <= size(tokens))"
-    uses = places.selectExpr("post_id", f"inline({_uses(followed, length)})")
-    kept = look_up(uses, phrases, ["key"], "post_id", "left_semi").groupBy("post_id")
-    return places.drop("starts").join(kept.agg(*named(starts="collect_list(start)")), "post_id")
+def _places_of(filters: dict[int, Broadcast], places: DataFrame) -> DataFrame:
+    """The texts with just those ``starts`` that pass the filter of every phrase length."""
 
+    def sift(batches):
+        words = {length: shared.value for length, shared in filters.items()}
+        return (windows.sift(batch, words) for batch in batches)
 
-def _uses(starts: str, length: int | str) -> str:
-    """The ``key`` at each ``start``. Made within the row, so that its tokens are not copied."""
-    use = f"named_struct('key', {_key('start', length)}, 'start', start)"
-    return f"transform({starts}, start -> {use})"
+    return places.mapInArrow(sift, "text string, copies bigint, starts array<int>")
 
 
-def _key(start: str, length: int | str) -> str:
-    """A short phrase itself, and for a long one its digest after a space, which opens no phrase."""
-    # Inside a lambda, slice would walk the array from its beginning.
-    own = f"transform(array_repeat({start} - 1, {length}), (first, step) -> tokens[first + step])"
-    key = f"if(octet_length(joined) <= {_DIGEST_BYTES}, joined, concat(' ', md5(joined)))"
-    return let("joined", f"array_join({own}, ' ')", key)
+def _bloom_filter(phrases: DataFrame, count: int) -> Broadcast:
+    """The words of a filter that passes the ``digest`` of all ``count`` phrases."""
+    words = np.zeros(min(count // _KEYS_PER_WORD + _SPARE_WORDS, FILTER_WORDS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(digest >> {shift} & 63))" for shift in windows.BIT_SHIFTS)
+    by_word = phrases.groupBy(*named(word=f"(digest >> {windows.WORD_SHIFT}) % {len(words)}"))
+    filled = by_word.agg(*named(bits=f"bit_or({bits})")).toArrow()
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return phrases.sparkSession.sparkContext.broadcast(words)

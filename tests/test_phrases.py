@@ -1,12 +1,16 @@
 """Maximal frequent phrases against a count of every phrase. All texts are made up."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from quillprint import InputError, cli
-from quillprint.learning import phrases
+from quillprint.learning import phrases, windows
 from quillprint.learning.phrases import maximal_phrases
 from quillprint.operators.entities import Gazetteer
 from quillprint.sources.outputs import read_tables
@@ -86,3 +90,40 @@ def test_a_large_gazetteer_shuffles_hardly_more_than_its_matches(spark, nothing_
     moved = shuffled_columns(shares)
     assert "tokens" not in moved and max(moved.values()) <= len(texts)
     assert rows_of(shares, "user_id", "n_tokens", "n_in_phrases") == [(0, 2012, 12), (1, 2008, 8)]
+
+
+def test_no_level_shuffles_a_row_per_phrase(spark, monkeypatch):
+    moved, store = Counter(), phrases.store
+
+    def measuring(rows, *given):
+        nonlocal moved
+        moved |= shuffled_columns(rows)
+        return store(rows, *given)
+
+    monkeypatch.setattr(phrases, "store", measuring)
+    texts = [" ".join(f"der w{n}x{k}" for k in range(50)) for n in range(100)]
+    assert rows_of(maximal_phrases(posts_of(texts))) == [("der", 1, 100, 100)]
+    assert max(moved.values()) < 1000
+
+
+def test_crowded_phrases_short_runs_and_full_filters_change_no_count(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BUCKET_TOKENS", 100)
+    monkeypatch.setattr(phrases, "FILTER_WORDS", 1)
+    monkeypatch.setattr(windows, "_RUN_BYTES", 2000)
+    texts = tangled_texts(3)
+    assert rows_of(maximal_phrases(posts_of(texts), 3)) == brute_force(texts, 3)
+
+
+def test_what_follows_a_crowded_phrase_is_spread_over_the_buckets():
+    texts = [f"jetzt hier gewinnen w{n}" for n in range(400)]
+    places = pa.record_batch({"text": texts, "copies": [1] * 400, "starts": [[1]] * 400})
+    pairs = pa.Table.from_batches(windows.pack([places], range(2, 3), [], 8))
+    crowded = windows.tally(pairs, 5)["digest"].to_pylist()
+    (together,), (spread,) = (windows.pack([places], range(3, 5), c, 8) for c in ([], crowded))
+    assert (len(together), len(spread)) == (1, 8)
+
+
+def test_the_tasks_need_no_installed_library():
+    script = "import pickle, sys; sys.modules['quillprint'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([windows.sift, windows.pack, windows.tally])
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True)
