@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 # Propagation has settled when a round adds less than this share to what has arrived.
 TOLERANCE = 0.005
+# A cue is wide if it has more than one in so many edges, so there are fewer such cues than this.
+WIDE_CUES = 10_000
 
 _ENDINGS = (1, 2, 3, 4)
 _STEM_CUTS = (0, 1, 2)
@@ -65,15 +67,19 @@ def propagate(edges: DataFrame) -> DataFrame:
     """The ``share`` of each ``pos``, in millionths, for the words of ``edges`` that have none.
 
     An edge has a ``word``, its ``pos`` or null, and a ``cue``. Shares start at nothing and only
-    grow, so their sum tells how far a round has moved them.
+    grow, so their sum tells how far a round has moved them. A round broadcasts only the wide cues.
+    The others grow with the vocabulary, and none of them is large enough to skew a shuffle.
     """
-    votes = materialize(edges.groupBy("cue", "pos").count())
+    votes, size = materialize_observing(
+        edges.groupBy("cue", "pos").count(), edges="coalesce(sum(count), 0)"
+    )
     known = "if(pos IS NULL, 0, count)"
     # The smoothing gives a cue that only unknown words share an agreement of two thirds.
     agreement = f"(max({known}) + 0.3D) / (sum({known}) + 0.45D)"
     cues = votes.groupBy("cue").agg(
         *named(
             words="sum(count)",
+            is_wide=f"sum(count) > {size['edges'] // WIDE_CUES}",
             voices=f"sum({known}) + {_UNKNOWN_VOICE}D * (1 + sum(count) - sum({known}))",
             pull=f"bigint({_GRID} * pow({agreement}, {_SHARPNESS})) + 1",
         )
@@ -81,26 +87,39 @@ def propagate(edges: DataFrame) -> DataFrame:
     shared = materialize(cues.where("words > 1"))
     rate = "pull / sum(pull) OVER (PARTITION BY word) / voices AS rate"
     links = look_up(edges.where("pos IS NULL"), shared, ["cue"], "word")
-    links = store(links.selectExpr("word", "cue", rate), "links")
-    fixed = votes.where("pos IS NOT NULL").selectExpr("cue", "pos", f"count * {_GRID} AS mass")
-    masses, arrived, rounds = fixed, 0, 0
+    is_first = "cue = min(cue) OVER (PARTITION BY word) AS is_first"
+    links = store(links.selectExpr("word", "cue", "is_wide", rate, is_first), "links")
+    seeded = votes.where("pos IS NOT NULL").join(shared.hint("merge"), "cue")
+    fixed = seeded.selectExpr("cue", "is_wide", "pos", f"count * {_GRID} AS mass", "0L AS arrived")
+    masses = fixed = store(fixed, "masses")
+    arrived, rounds = 0, 0
     while True:
-        shares, total = materialize_observing(
-            look_up(links, masses, ["cue"], "word")
-            .groupBy("word", "pos")
-            .agg(*named(share="sum(bigint(rate * mass))"))
-            .where("share > 0"),
-            arrived="coalesce(sum(share), 0)",
+        shares = _shares(links, masses)
+        passed_on = links.join(shares.hint("merge"), "word").selectExpr(
+            "cue", "is_wide", "pos", f"bigint({_UNKNOWN_VOICE}D * share)", "if(is_first, share, 0)"
         )
-        gain, arrived, rounds = total["arrived"] - arrived, total["arrived"], rounds + 1
+        by_cue = fixed.union(passed_on).groupBy("cue", "is_wide", "pos")
+        masses = store(by_cue.agg(*named(mass="sum(mass)", arrived="sum(arrived)")), "masses")
+        ((total,),) = masses.selectExpr("coalesce(sum(arrived), 0)").collect()
+        gain, arrived, rounds = total - arrived, total, rounds + 1
         if gain <= TOLERANCE * arrived:
             log.info("The word classes settled after %d rounds.", rounds)
-            return shares
-        passed_on = links.join(shares, "word").selectExpr(
-            "cue", "pos", f"bigint({_UNKNOWN_VOICE}D * share) AS mass"
-        )
-        masses = fixed.union(passed_on).groupBy("cue", "pos").agg(*named(mass="sum(mass)"))
-        masses = store(masses, "masses")
+            return materialize(shares)
+
+
+def _shares(links: DataFrame, masses: DataFrame) -> DataFrame:
+    """What the cues give to each word. A wide cue's classes join a link only after the shuffle."""
+    given = ("word", "pos", "bigint(rate * mass) AS share")
+    by_word = links.where("is_wide").repartition("word")
+    wide = by_word.join(F.broadcast(masses.where("is_wide")), "cue")
+    narrow = links.where("NOT is_wide").join(masses.where("NOT is_wide").hint("merge"), "cue")
+    return (
+        wide.selectExpr(*given)
+        .union(narrow.selectExpr(*given).where("share > 0").repartition("word"))
+        .groupBy("word", "pos")
+        .agg(*named(share="sum(share)"))
+        .where("share > 0")
+    )
 
 
 def _with_bases(gaps: DataFrame, counts: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -241,3 +241,20 @@ def test_feature_extraction_accepts_what_was_mined(spark, tmp_path):
     assert cli.main(["features", archive, roster, output, "--enriched", mined]) == 0
     features = read_tables(spark, output)["features"]
     assert rows_of(features, "vocab_size", "adjectives", "named_entities") == [(2.5, 1, 1)]
+
+
+def test_a_round_of_propagation_broadcasts_only_the_wide_cues(spark, monkeypatch):
+    sent, broadcast = [], word_classes.F.broadcast
+
+    def measuring(rows):
+        sent.append(rows.count() if "mass" in rows.columns else 0)
+        return broadcast(rows)
+
+    words = [(f"w{n}", [None, "ADJ", None, "VERB"][n % 4], f"stem{n // 2}") for n in range(200)]
+    links = [(word, pos, cue) for word, pos, stem in words for cue in (stem, "-en")]
+    edges = table(links, "word string, pos string, cue string")
+    wanted = rows_of(word_classes.propagate(edges))
+    monkeypatch.setattr(word_classes, "WIDE_CUES", 10)
+    monkeypatch.setattr(word_classes.F, "broadcast", measuring)
+    assert rows_of(word_classes.propagate(edges)) == wanted and len(wanted) == 200
+    assert max(sent) == 2
