@@ -9,6 +9,7 @@ from quillprint.queries.catalogue import REPORTS
 
 TALLYING = [
     "linguistic_features",
+    "stream_model_update",
 ]
 
 
