@@ -11,6 +11,7 @@ TALLYING = [
     "linguistic_features",
     "stream_model_update",
     "full_history_features",
+    "deliveries_to_predictions",
 ]
 
 
