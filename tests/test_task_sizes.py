@@ -12,6 +12,7 @@ TALLYING = [
     "stream_model_update",
     "full_history_features",
     "deliveries_to_predictions",
+    "stream_score_roster_files",
 ]
 
 
