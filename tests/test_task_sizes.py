@@ -13,6 +13,7 @@ TALLYING = [
     "full_history_features",
     "deliveries_to_predictions",
     "stream_score_roster_files",
+    "timeline_limit_sweep",
 ]
 
 
