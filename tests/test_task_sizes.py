@@ -14,6 +14,7 @@ TALLYING = [
     "deliveries_to_predictions",
     "stream_score_roster_files",
     "timeline_limit_sweep",
+    "author_features",
 ]
 
 
