@@ -15,6 +15,7 @@ TALLYING = [
     "stream_score_roster_files",
     "timeline_limit_sweep",
     "author_features",
+    "cluster_authors",
 ]
 
 
