@@ -16,6 +16,7 @@ TALLYING = [
     "timeline_limit_sweep",
     "author_features",
     "cluster_authors",
+    "refresh_features",
 ]
 
 
