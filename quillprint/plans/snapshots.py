@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quillprint.columns import POST_FEATURES
 from quillprint.functions.vectors import date_array
 from quillprint.operators.features import post_features_by_view
+from quillprint.operators.skew import matching
 from quillprint.operators.timelines import POST_LIMIT, public_accounts, with_month_views
 from quillprint.plans.corpus import Corpus
 from quillprint.sources.filesystem import FileSystem
@@ -25,11 +26,8 @@ def month_end_features(corpus: Corpus, months: list[date], limit: int = POST_LIM
 
     A post is annotated once, however many months it stays on its author's timeline.
     """
-    posts = (
-        with_month_views(corpus.posts, months, limit)
-        .where("NOT is_repost")
-        .join(public_accounts(corpus.profiles), "user_id")
-    )
+    public = matching(corpus.posts, public_accounts(corpus.profiles), "user_id")
+    posts = with_month_views(public, months, limit, corpus.n_fetches).where("NOT is_repost")
     return post_features_by_view(posts, corpus.annotator, len(months)).selectExpr(
         f"{date_array(months)}[view] AS month_start", "user_id", "n_posts", *POST_FEATURES
     )
