@@ -18,6 +18,7 @@ TALLYING = [
     "cluster_authors",
     "refresh_features",
     "monthly_feature_snapshots",
+    "learned_text_classifier",
 ]
 
 
