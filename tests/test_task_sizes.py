@@ -19,6 +19,7 @@ TALLYING = [
     "refresh_features",
     "monthly_feature_snapshots",
     "learned_text_classifier",
+    "class_distances",
 ]
 
 
