@@ -10,6 +10,7 @@ from quillprint.operators import centroids
 from quillprint.operators.features import author_features, engagement_features, post_features
 from quillprint.operators.records import flatten_posts
 from quillprint.operators.skew import matching, not_matching
+from quillprint.operators.timelines import by_author
 from quillprint.plans.corpus import Corpus
 from quillprint.plans.ingestion import load_latest, newer_fetches
 from quillprint.session import materialize
@@ -105,6 +106,11 @@ class PredictionStream(TimelineStream):
         features = author_features(post_features(retained, self.corpus.annotator), self.profiles)
         return centroids.assign(features, self._centroids, "n_posts")
 
+    def _rows(self, on_timelines: DataFrame) -> DataFrame:
+        if self.corpus.timeline.limit is not None:
+            on_timelines = by_author(on_timelines, on_timelines.count())
+        return super()._rows(on_timelines)
+
 
 def _packed(on_timelines: DataFrame) -> DataFrame:
     """One row per author, with their timeline as the array ``posts``."""

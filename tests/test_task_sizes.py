@@ -21,6 +21,7 @@ TALLYING = [
     "learned_text_classifier",
     "class_distances",
     "train_evaluate_gold",
+    "stream_live_predictions",
 ]
 
 
