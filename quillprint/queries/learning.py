@@ -89,7 +89,7 @@ def learned_entity_finder(spark: SparkSession, folder: str) -> DataFrame:
 def learned_annotator_features(spark: SparkSession, folder: str) -> DataFrame:
     """The linguistic features with lemmas, adjectives and names from the three learned models."""
     inputs = Inputs(spark, folder)
-    return post_features(inputs.retained_posts(), _annotator(inputs), LINGUISTIC_FEATURES)
+    return post_features(inputs.corpus.retained_posts(), _annotator(inputs), LINGUISTIC_FEATURES)
 
 
 def train_predict_learned_annotator(spark: SparkSession, folder: str) -> DataFrame:

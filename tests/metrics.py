@@ -55,3 +55,9 @@ def shuffled_columns(frame):
 def shuffles_of(frame, column):
     """The number of shuffles that move a column."""
     return sum(column in node.schema().fieldNames() for node in _run(frame, "Exchange"))
+
+
+def partitions_of(frame, column):
+    """The number of partitions of each shuffle that moves a column."""
+    moving = (node for node in _run(frame, "Exchange") if column in node.schema().fieldNames())
+    return [node.numPartitions() for node in moving]
