@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from quillprint.operators.records import latest_fetch
+from quillprint.operators.records import fetch_portions, latest_fetch
 from quillprint.plans.corpus import Corpus
 from quillprint.session import materialize
 from quillprint.sources.deliveries import (
@@ -23,8 +23,16 @@ def store_delivery(delivery: Delivery, path: str) -> Delivery:
 
 
 def load_latest(table: KeyedTable, fetches: DataFrame) -> None:
-    """Fill ``table`` anew with the latest of the flat ``fetches``."""
-    table.replace(_latest(table, fetches), in_key_order=True)
+    """Fill ``table`` anew with the latest of the flat ``fetches``, in key order.
+
+    Many fetches are cut into ranges of keys first, so one bounded sort both picks and orders them.
+    """
+    (key,) = table.keys
+    if portions := fetch_portions(fetches, key, fetches.count()):
+        ranged = fetches.repartitionByRange(portions, key)
+        table.replace(_latest(table, ranged).sortWithinPartitions(key))
+    else:
+        table.replace(_latest(table, fetches), in_key_order=True)
 
 
 def newer_fetches(table: KeyedTable, fetches: DataFrame) -> DataFrame:
