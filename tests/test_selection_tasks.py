@@ -19,6 +19,7 @@ SELECTING = [
     "stream_score_roster_files",
     "timeline_limit_sweep",
     "cluster_authors",
+    "refresh_features",
 ]
 
 
