@@ -18,6 +18,7 @@ SELECTING = [
     "deliveries_to_predictions",
     "stream_score_roster_files",
     "timeline_limit_sweep",
+    "author_features",
     "cluster_authors",
     "refresh_features",
 ]
