@@ -22,6 +22,7 @@ SELECTING = [
     "cluster_authors",
     "refresh_features",
     "learned_text_classifier",
+    "class_distances",
 ]
 
 
