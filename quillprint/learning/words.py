@@ -12,7 +12,7 @@ from quillprint.functions.labels import AXES, axis_letter
 from quillprint.functions.numbers import exact
 from quillprint.functions.text import tokenize
 from quillprint.functions.vectors import string_array
-from quillprint.operators.skew import broadcast_if_small, first_per_group, look_up
+from quillprint.operators.skew import broadcast_if_small, first_per_group, look_up_by_demand
 from quillprint.session import materialize
 
 # Added to both the seen and the expected uses of a term, so that rare ones say little.
@@ -127,7 +127,7 @@ def _weights(rows: DataFrame, odds: str) -> DataFrame:
 
 def _scores(counts: DataFrame, model: DataFrame) -> DataFrame:
     return (
-        look_up(counts, model, ["term"], "user_id")
+        look_up_by_demand(counts, model, "term", "user_id")
         .selectExpr("user_id", "mbti", "uses", "inline(weights)")
         .groupBy("user_id", "mbti", "task", "label")
         .agg(*named(score="sum(uses * weight)"))
